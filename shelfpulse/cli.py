@@ -43,7 +43,9 @@ def _list(_: argparse.Namespace) -> None:
 
 def _report(args: argparse.Namespace) -> None:
     result = REPORTS[args.name](build_session(), args.data)
-    (write_parquet(result, args.output) if args.output else result).show(args.rows, truncate=False)
+    if args.output:
+        result = write_parquet(result, f"{args.output}/{args.name}")
+    result.show(args.rows, truncate=False)
 
 
 def _job(args: argparse.Namespace) -> None:
@@ -79,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     command("list", _list, "list the reports and jobs")
 
     report = command("report", _report, "compute a report and show it", sorted(REPORTS))
-    report.add_argument("--output", help="also save it here as Parquet, replacing what is there")
+    report.add_argument("--output", help="also save it as the Parquet table OUTPUT/NAME")
     report.add_argument("--rows", type=int, default=20, help="rows to show")
 
     job = command("job", _job, "run a job that writes tables", sorted(JOBS))

@@ -37,8 +37,9 @@ def parse_date(text: ColumnLike, *, strict: bool = False) -> Column:
 def parse_decimal(text: ColumnLike) -> Column:
     """Read a finite decimal number with optional sign, exponent and surrounding spaces."""
     text = as_column(text)
-    number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_NUMBER) & (F.abs(number) < math.inf), number)
+    # A cast that fails throws and catches an exception, so only well-formed text may reach it.
+    number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def parse_integer(text: ColumnLike) -> Column:

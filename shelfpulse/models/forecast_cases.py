@@ -17,7 +17,7 @@ from shelfpulse.functions.dates import DAYS_PER_RETAIL_YEAR
 from shelfpulse.operators.merge import join_stores, select_features
 from shelfpulse.operators.rows import without_nulls
 from shelfpulse.operators.segmentation import MIN_WEEKS
-from shelfpulse.operators.series import observed_series, value_days_earlier
+from shelfpulse.operators.series import pair_series, value_days_earlier
 from shelfpulse.workspace import broadcast_if_small, cached, stage
 
 HORIZON_DAYS = 91
@@ -67,7 +67,7 @@ def forecast_cases(
     series' ``scale``, which lets series of any volume share a model. ``spread`` is the
     series' usual error, in money.
     """
-    with cached(_with_origins(observed_series(sales), last_origin, lookbacks)) as series:
+    with cached(_with_origins(pair_series(sales), last_origin, lookbacks)) as series:
         views = (
             series.select(*GRAIN, AMOUNT, "last_year", "week_of_year", F.inline("origins"))
             .withColumn("age", F.datediff("origin", WEEK))

@@ -19,7 +19,7 @@ from shelfpulse.functions.markdowns import fill_missing
 from shelfpulse.models.least_squares import LeastSquares
 from shelfpulse.operators.binning import bin_number, quantile_edges
 from shelfpulse.operators.rows import attach_scalars, without_nulls
-from shelfpulse.operators.series import observed_series
+from shelfpulse.operators.series import pair_series
 from shelfpulse.workspace import cached, materialize
 
 SEGMENT = ["dept", "season", "size_band"]
@@ -96,7 +96,7 @@ def _typical_spends(spends: DataFrame) -> DataFrame:
 def _observations(sales: DataFrame, spends: DataFrame) -> DataFrame:
     season = F.get(F.lit(SEASONS), (F.month(WEEK) % 12 / 3).cast("int"))
     return (
-        observed_series(sales)
+        pair_series(sales)
         .where(F.col(AMOUNT) > 0)
         .join(spends, list(STORE_WEEK))
         .select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.columns import ColumnLike, as_column
 from shelfpulse.functions.arithmetic import add_all
-from shelfpulse.operators.quantiles import exact_quantiles
+from shelfpulse.operators.quantiles import cut_points, exact_quantiles
 from shelfpulse.operators.rows import without_nulls
 
 
@@ -52,7 +52,10 @@ def quantile_edges(
 ) -> list[float]:
     """The distinct exact quantiles, rising. Ties merge edges, so equal values share a bin."""
     named = {f"edge{place}": p for place, p in enumerate(probabilities)}
-    edges = exact_quantiles(df, [], value, named, weight).select(*named).first()
+    if weight is None:
+        edges = cut_points(df, **{name: (value, p) for name, p in named.items()}).values()
+    else:
+        edges = exact_quantiles(df, [], value, named, weight).select(*named).first()
     return sorted({edge for edge in edges if edge is not None})
 
 

@@ -6,12 +6,14 @@ many rows a series has, and collecting them as a set makes the shuffle very comp
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import AMOUNT, PAIR, WEEK, ColumnLike, as_column
+from shelfpulse.columns import AMOUNT, PAIR, WEEK, WEIGHT, ColumnLike, as_column
 from shelfpulse.functions.dates import DAYS_PER_WEEK, days_between
-from shelfpulse.operators.rows import collapse, repeat_rows, without_nulls
+from shelfpulse.operators.rows import collapse, repeat_rows, union_all, without_nulls
+from shelfpulse.operators.skew import split_hot_groups
+from shelfpulse.workspace import materialize
 
 
 def series_dates(df: DataFrame, keys: Sequence[str] = PAIR, time: str = WEEK) -> DataFrame:
@@ -37,38 +39,45 @@ def with_predecessors(dates: ColumnLike, time: str = WEEK) -> Column:
     return F.arrays_zip(dates.alias(time), shifted.alias("previous_date"))
 
 
-def _distinct_gaps(df: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    dated = series_dates(df, keys, time).select(*keys, F.inline(with_predecessors("dates", time)))
-    return dated.withColumn("gap_days", days_between("previous_date", time))
+def date_steps(series: DataFrame, *carried: ColumnLike, time: str = WEEK) -> DataFrame:
+    """Unpack each series' ``dates`` into rows with ``previous_date`` and ``gap_days``."""
+    dated = series.select(*carried, with_predecessors("dates", time).alias("steps"))
+    unpacked = dated.select(*dated.columns[:-1], F.inline("steps"))
+    return unpacked.withColumn("gap_days", days_between("previous_date", time))
 
 
 def date_gaps(df: DataFrame, keys: Sequence[str] = PAIR, time: str = WEEK) -> DataFrame:
     """For every dated row, the days since the series' previous row; null for its first.
 
-    Of several rows with one date, one carries the gap and the others get 0.
+    Of several rows with one date, one carries the gap and the others get 0. A series of
+    ordinary size gets that from a plain window, and a hot one from its counts by date.
     """
-    counted = collapse(without_nulls(df, *keys, time), *keys, time)
-    repeats = repeat_rows(counted, F.col("weight") - 1).select(*keys, time)
-    firsts = _distinct_gaps(df, keys, time).drop("previous_date")
-    return firsts.unionByName(repeats.withColumn("gap_days", F.lit(0)))
+
+    def with_gaps(rows: DataFrame) -> DataFrame:
+        previous = F.lag(time).over(Window.partitionBy(*keys).orderBy(time))
+        gap_days = days_between(previous, time).alias("gap_days")
+        return without_nulls(rows, time).select(*keys, time, gap_days)
+
+    ordinary, hot = split_hot_groups(df, keys)
+    if hot is None:
+        return with_gaps(ordinary)
+    counted = materialize(collapse(without_nulls(hot, time), *keys, time))
+    repeats = repeat_rows(counted, F.col(WEIGHT) - 1).select(*keys, time, F.lit(0).alias("gap_days"))
+    return union_all([with_gaps(ordinary), with_gaps(counted), repeats])
 
 
 def gap_counts(
     df: DataFrame, by: Sequence[str] = (), keys: Sequence[str] = PAIR, time: str = WEEK
 ) -> DataFrame:
     """How often each gap occurs, overall or ``by`` some of the keys. A repeated date counts as 0."""
-
-    def entry(gap_days: Column, n_gaps: Column) -> Column:
-        return F.struct(gap_days.alias("gap_days"), n_gaps.cast("bigint").alias("n_gaps"))
-
-    between_dates = F.transform(steps("dates"), lambda days: entry(days, F.lit(1)))
-    repeats = entry(F.lit(0).cast("bigint"), F.col("n_rows") - F.size("dates"))
+    n_repeats = (F.col("n_rows") - F.size("dates")).alias("n_repeats")
+    # A series' first date has no gap, so its row is free to carry the series' repeats.
+    n_gaps = F.when(F.col("gap_days").isNull(), F.col("n_repeats")).otherwise(1)
     return (
-        series_dates(df, keys, time)
-        .select(*by, F.inline(F.concat(between_dates, F.array(repeats))))
+        date_steps(series_dates(df, keys, time), *by, n_repeats, time=time)
+        .groupBy(*by, F.zeroifnull("gap_days").alias("gap_days"))
+        .agg(F.sum(n_gaps).alias("n_gaps"))
         .where(F.col("n_gaps") > 0)
-        .groupBy(*by, "gap_days")
-        .agg(F.sum("n_gaps").alias("n_gaps"))
     )
 
 
@@ -113,7 +122,7 @@ def closure_spells(sales: DataFrame, min_days: int = 2 * DAYS_PER_WEEK) -> DataF
     """The stretches in which no department of a store sold anything."""
     trading = sales.where(F.col(AMOUNT) > 0)
     return (
-        _distinct_gaps(trading, ["store"], WEEK)
+        date_steps(series_dates(trading, ["store"]), "store")
         .where(F.col("gap_days") >= min_days)
         .select(
             "store",

@@ -5,15 +5,14 @@ as "all ordinary weeks". Here a large group is never gathered or sorted:
 
 1. One pass counts the values in *cells*, each the set of values that agree in their leading
    bits. Running counts over the cells show which few hold the ranks that are needed.
-2. A second pass keeps only the values of those cells, about a thousandth of the rows, counts
+2. A second pass keeps only the values of those cells, a few thousandths of the rows, counts
    their copies and orders them.
 
-A cell that is still too large is first cut into finer ones. A double has only so many bits,
-so no step orders more than a few million rows in one task, whatever the data.
+Cells that are still too large are first cut into finer ones. A double has only so many bits,
+so this ends after two more steps at the latest, whatever the data.
 """
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,60 +29,61 @@ Quantiles = Mapping[str, float]
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
-COARSE_BITS = 10
-FINE_BITS = 31
+# The leading bits that make a cell at each level. A cell has about 2**16 cells of the next.
+COARSE_BITS = 7
+FINER_BITS = (23, 39)
 
 
 class _Place:
-    """Where a quantile lies among ``n`` sorted values: ``fraction`` of the way between two ranks.
+    """SQL for where a quantile lies among ``n`` sorted values: between two ranks, from 0.
 
     Decimal arithmetic makes a quantile that falls on a value hit it exactly.
     """
 
-    def __init__(self, n: Column, probability: float) -> None:
+    def __init__(self, n: str, probability: float) -> None:
         if not 0 <= probability <= 1:
             raise ValueError(f"A quantile needs a probability from 0 to 1, not {probability}.")
-        position = (n - 1) * F.lit(Decimal(f"{probability:.15f}"))
-        self.lower = F.floor(position).cast("bigint")
-        self.upper = F.ceil(position).cast("bigint")
-        self.fraction = (position % 1).cast("double")
+        self.position = f"({n} - 1) * {round(probability, 15)}BD"
+        self.ranks = (f"bigint(floor({self.position}))", f"bigint(ceil({self.position}))")
 
-    def interpolate(self, lower_value: Column, upper_value: Column) -> Column:
-        return lower_value + (upper_value - lower_value) * self.fraction
+    def interpolate(self, lower: str, upper: str) -> Column:
+        return F.expr(f"{lower} + ({upper} - {lower}) * double({self.position} % 1)")
 
 
-def array_quantile(sorted_values: ColumnLike, probability: float) -> Column:
-    """A quantile of a sorted array; null if it is empty."""
-    values = as_column(sorted_values)
-    place = _Place(F.size(values), probability)
-    lower, upper = (F.get(values, rank.cast("int")) for rank in (place.lower, place.upper))
-    return place.interpolate(lower, upper)
+def _holds(rank: str) -> str:
+    return f"_below <= {rank} AND {rank} < _below + _size"
+
+
+def array_quantile(sorted_values: str, probability: float) -> Column:
+    """A quantile of a column of sorted arrays; null for an empty one."""
+    place = _Place(f"size({sorted_values})", probability)
+    return place.interpolate(*(f"get({sorted_values}, int({rank}))" for rank in place.ranks))
 
 
 def weighted_values(
     df: DataFrame, keys: Sequence[str], value: ColumnLike, weight: str | None
 ) -> DataFrame:
-    """The keys, ``_value`` and ``_weight``. A null gets weight 0, which keeps its group alive."""
+    """The keys, ``_value``, ``_weight`` and the centre of the value's coarse ``_cell``.
+
+    A null becomes a 0 of weight 0, so that a group of nulls still gets its row.
+    """
     value = as_column(value).cast("double")
     copies = F.lit(1) if weight is None else F.col(weight)
-    return without_nulls(df, *keys).select(
+    values = without_nulls(df, *keys).select(
         *keys,
         F.coalesce(value, F.lit(0.0)).alias("_value"),
         F.when(value.isNull(), 0).otherwise(copies).cast("bigint").alias("_weight"),
     )
+    return values.withColumn("_cell", round_to_bits("_value", COARSE_BITS))
 
 
 def count_cells(values: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """The first pass over :func:`weighted_values`: one row per group and cell.
 
-    A cell has its centre ``_cell``, its ``_size``, the count ``_below`` it, the group's count
-    ``n`` and any further ``aggregates``.
+    A cell has its ``_size``, the count ``_below`` it, the group's count ``n`` and any further
+    ``aggregates``.
     """
-    cells = (
-        values.withColumn("_cell", _coarse_cell())
-        .groupBy(*keys, "_cell")
-        .agg(F.sum("_weight").alias("_size"), *aggregates)
-    )
+    cells = values.groupBy(*keys, "_cell").agg(F.sum("_weight").alias("_size"), *aggregates)
     in_order = Window.partitionBy(*keys).orderBy("_cell")
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     size = F.sum("_size")
@@ -104,61 +104,47 @@ def select_quantiles(
     Carried columns of ``cells`` must be the same throughout a group.
     """
     group = [*keys, "n", *carried]
-    places = {name: _Place(F.col("n"), p) for name, p in quantiles.items()}
-    is_needed = F.col("n") == 0
-    for place in places.values():
-        is_needed |= _holds(place.lower) | _holds(place.upper)
-
-    targets = materialize(cells.where(is_needed).select(*group, "_cell", "_below", "_size"))
-    n_targets, largest = targets.agg(F.count("*"), F.max("_size")).first()
-
-    def members(rows: DataFrame, chosen: DataFrame, cell: Column, n_chosen: int) -> DataFrame:
-        located = rows.select(*keys, "_value", "_weight", cell.alias("_cell"))
-        return located.join(broadcast_within_limit(chosen, n_chosen), [*keys, "_cell"])
-
-    def count_by(rows: DataFrame, cell: Column, size: str) -> DataFrame:
-        return rows.groupBy(*group, "_below", cell).agg(F.sum("_weight").alias(size))
-
-    def keep_needed(finer: DataFrame) -> DataFrame:
-        before = F.sum("_size").over(Window.partitionBy(*keys, "_below").orderBy("_cell"))
-        ranked = finer.withColumn("_below", F.col("_below") + before - F.col("_size"))
-        return ranked.where(is_needed)
-
-    candidates = members(values, targets, _coarse_cell(), n_targets)
-    if (largest or 0) > max_group_rows(values.sparkSession):
-        candidates = materialize(count_by(candidates, F.col("_value"), "_weight"))
-        fine_targets = keep_needed(count_by(candidates, _fine_cell().alias("_cell"), "_size"))
-        candidates = members(candidates, fine_targets, _fine_cell(), n_targets * 2 * len(places))
-
-    distinct_values = count_by(candidates, F.col("_value").alias("_cell"), "_size")
+    places = {name: _Place("n", probability) for name, probability in quantiles.items()}
+    ranks = [rank for place in places.values() for rank in place.ranks]
+    is_needed = " OR ".join(["n = 0", *map(_holds, ranks)])
+
+    def values_in(needed: DataFrame, rows: DataFrame, cell: list[str]) -> tuple[DataFrame, int]:
+        """The distinct values of the needed cells, and the size of the largest cell."""
+        chosen = materialize(needed.select(*group, *cell, "_below", "_size"))
+        n_chosen, largest = chosen.selectExpr("count(*)", "coalesce(max(_size), 0)").first()
+        members = rows.select(*keys, *cell, "_value", "_weight").join(
+            broadcast_within_limit(chosen, n_chosen), [*keys, *cell]
+        )
+        distinct = members.groupBy(*group, F.col("_below").alias("_start"), "_value")
+        return distinct.agg(F.sum("_weight").alias("_weight")), largest
+
+    def needed_among(parts: DataFrame) -> DataFrame:
+        """Rank the parts of the cells, which are known by the rank that they ``_start`` at."""
+        through = F.sum("_size").over(Window.partitionBy(*keys, "_start").orderBy("_cell"))
+        return parts.withColumn("_below", through + F.expr("_start - _size")).where(is_needed)
+
+    candidates, largest = values_in(cells.where(is_needed), values, ["_cell"])
+    for bits in FINER_BITS:
+        if largest <= max_group_rows(values.sparkSession):
+            break
+        candidates = materialize(candidates).withColumn("_cell", round_to_bits("_value", bits))
+        parts = candidates.groupBy(*group, "_start", "_cell").agg(F.sum("_weight").alias("_size"))
+        candidates, largest = values_in(needed_among(parts), candidates, ["_start", "_cell"])
+
+    single_values = candidates.withColumnsRenamed({"_value": "_cell", "_weight": "_size"})
     # One shuffle serves both the last window and the aggregation after it.
-    by_group = distinct_values.repartition(*keys) if keys else distinct_values.repartition(1)
-    neighbours = keep_needed(by_group).groupBy(*keys).agg(
-        F.coalesce(F.max("n"), F.lit(0)).alias("n"),
+    by_group = single_values.repartition(*keys) if keys else single_values.coalesce(1)
+    at_ranks = ", ".join(f"max(if({_holds(rank)}, _cell, NULL))" for rank in ranks)
+    found = needed_among(by_group).groupBy(*keys).agg(
+        F.expr("coalesce(max(n), 0) AS n"),
         *(F.max(name).alias(name) for name in carried),
-        *(F.array(_value_at(p.lower), _value_at(p.upper)).alias(name) for name, p in places.items()),
-    )
-    return neighbours.withColumns(
-        {name: place.interpolate(F.col(name)[0], F.col(name)[1]) for name, place in places.items()}
+        F.expr(f"array({at_ranks}) AS _found"),
     )
-
-
-def _coarse_cell() -> Column:
-    return round_to_bits("_value", COARSE_BITS)
-
-
-def _fine_cell() -> Column:
-    # The coarse cell is part of the key because a fine cell can straddle two coarse ones.
-    fine = round_to_bits("_value", FINE_BITS)
-    return F.struct(_coarse_cell().alias("coarse"), fine.alias("fine"))
-
-
-def _holds(rank: Column) -> Column:
-    return (F.col("_below") <= rank) & (rank < F.expr("_below + _size"))
-
-
-def _value_at(rank: Column) -> Column:
-    return F.max(F.when(_holds(rank), F.col("_cell")))
+    interpolated = {
+        name: place.interpolate(f"_found[{2 * number}]", f"_found[{2 * number + 1}]")
+        for number, (name, place) in enumerate(places.items())
+    }
+    return found.withColumns(interpolated).drop("_found")
 
 
 def exact_quantiles(
@@ -173,20 +159,19 @@ def exact_quantiles(
     return select_quantiles(values, count_cells(values, keys), keys, quantiles)
 
 
-def cut_points(summary: DataFrame, **cuts: tuple[ColumnLike, float]) -> dict[str, Column]:
-    """A few quantiles of a whole table as literals, each given as ``(value, probability)``.
+def cut_points(summary: DataFrame, **cuts: tuple[ColumnLike, float]) -> dict[str, float | None]:
+    """A few quantiles of a whole table, each asked for as ``(value, probability)``.
 
-    ``summary`` should be materialized. It is counted first: a small one is sorted in one
+    ``summary`` should be cheap to read. It is counted first: a small one is sorted in one
     task, and a large one goes through :func:`exact_quantiles`.
     """
     values = {name: as_column(value).cast("double") for name, (value, _) in cuts.items()}
     quantiles = {name: probability for name, (_, probability) in cuts.items()}
+    measures = summary.select(*(value.alias(name) for name, value in values.items()))
     if summary.count() <= max_group_rows(summary.sparkSession):
-        gathered = summary.agg(*(F.sort_array(F.collect_list(v)).alias(n) for n, v in values.items()))
-        row = gathered.select(*(array_quantile(n, p).alias(n) for n, p in quantiles.items())).first()
-        found = row.asDict()
-    else:
-        stacked = summary.withColumns(values).unpivot([], list(cuts), "_cut", "_measure")
-        rows = exact_quantiles(stacked, ["_cut"], "_measure", quantiles).take(len(cuts))
-        found = {row["_cut"]: row[row["_cut"]] for row in rows}
-    return {name: F.lit(found.get(name)).cast("double") for name in cuts}
+        gathered = measures.selectExpr(*(f"sort_array(collect_list({n})) AS {n}" for n in cuts))
+        found = gathered.select(*(array_quantile(n, p).alias(n) for n, p in quantiles.items()))
+        return found.first().asDict()
+    stacked = measures.unpivot([], list(cuts), "_cut", "_measure")
+    rows = exact_quantiles(stacked, ["_cut"], "_measure", quantiles).take(len(cuts))
+    return {row["_cut"]: row[row["_cut"]] for row in rows}

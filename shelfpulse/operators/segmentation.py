@@ -132,7 +132,7 @@ def with_tiers(
     found = cut_points(profile, **wanted)
 
     def tier(name: str, mode: CvMode) -> Column:
-        label = tier_label(_cv(mode), found[f"{name}_low"], found[f"{name}_high"])
+        label = tier_label(_cv(mode), F.lit(found[f"{name}_low"]), F.lit(found[f"{name}_high"]))
         return F.when(_sells(), label) if mode == "positive_only" else label
 
     return profile.withColumns({name: tier(name, mode) for name, mode in modes.items()})

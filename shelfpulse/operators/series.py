@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import AMOUNT, PAIR, WEEK
+from shelfpulse.columns import AMOUNT, GRAIN, PAIR, WEEK
 from shelfpulse.functions.aggregates import money_sum
 from shelfpulse.functions.arithmetic import cents
 from shelfpulse.functions.dates import DAYS_PER_RETAIL_YEAR, calendar_parts
 from shelfpulse.operators.boxplot import beyond_fences
 from shelfpulse.operators.quantiles import array_quantile
 from shelfpulse.operators.rows import without_nulls
+from shelfpulse.operators.skew import split_hot_groups
 from shelfpulse.operators.summaries import group_moments
 
 ROLLING_SIZES = (4, 8)
@@ -26,9 +27,24 @@ def weekly_totals(sales: DataFrame, keys: Sequence[str] = (), name: str = AMOUNT
     return without_nulls(sales, *keys, WEEK).groupBy(*keys, WEEK).agg(money_sum(AMOUNT).alias(name))
 
 
-def observed_series(sales: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
-    """Like :func:`weekly_totals`, but a date without any amount is a gap rather than a 0."""
-    return weekly_totals(without_nulls(sales, AMOUNT), keys)
+def pair_series(sales: DataFrame, *, keep_empty_weeks: bool = False) -> DataFrame:
+    """The weekly totals of every pair, partitioned by pair for the windows that follow.
+
+    A date whose amounts are all null is a gap, or a 0 with ``keep_empty_weeks``.
+
+    Most dates have one row, so summing before the shuffle would save nothing and cost a second
+    shuffle. Only hot pairs, which a scan of the keys finds, are summed beforehand.
+    """
+
+    def amounts(rows: DataFrame) -> DataFrame:
+        required = [WEEK] if keep_empty_weeks else [WEEK, AMOUNT]
+        return without_nulls(rows, *required).select(*GRAIN, AMOUNT)
+
+    ordinary, hot = split_hot_groups(sales, PAIR)
+    rows = amounts(ordinary)
+    if hot is not None:
+        rows = rows.unionByName(weekly_totals(amounts(hot), PAIR))
+    return weekly_totals(rows.repartition(*PAIR), PAIR)
 
 
 def trailing_mean(value: str, keys: Sequence[str], size: int, skip: int = 0) -> Column:

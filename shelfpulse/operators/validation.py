@@ -14,13 +14,12 @@ from shelfpulse.functions.aggregates import row_count
 from shelfpulse.functions.dates import DAYS_PER_WEEK
 from shelfpulse.operators.cadence import steps
 from shelfpulse.operators.merge import FEATURES_HOLIDAY, SALES_HOLIDAY, weighted_join
-from shelfpulse.operators.profiling import duplicate_rows
 from shelfpulse.operators.rows import (
     attach_scalars,
     collapse,
+    restrict_to_keys,
     stats_to_rows,
     union_all,
-    without_nulls,
 )
 from shelfpulse.workspace import broadcast_if_small
 
@@ -61,29 +60,36 @@ def merge_counts(sales: DataFrame, features: DataFrame, stores: DataFrame) -> Da
             F.count_if(~F.col(HOLIDAY)).alias(f"{side}_ordinary"),
         )
 
+    # Outer joins keep the unmatched keys of the right sides, so one pass profiles them too.
     weeks = flag_counts(sales, "sales").join(
-        flag_counts(features, "feature"), list(STORE_WEEK), "left"
+        flag_counts(features, "feature"), list(STORE_WEEK), "full"
     )
     by_store = weeks.groupBy("store").agg(
-        row_count("sales_rows").alias("sales_rows"),
-        row_count("sales_rows", F.col(WEEK).isNull()).alias("undated"),
-        row_count("sales_rows", F.col("feature_rows").isNull()).alias("unmatched"),
-        row_count(F.expr("sales_rows * coalesce(feature_rows, 1)")).alias("joined"),
-        row_count(
-            F.expr("sales_holiday * feature_holiday + sales_ordinary * feature_ordinary")
-        ).alias("agreeing"),
+        *_totals(
+            sales_rows="sales_rows",
+            sales_without_date=f"if({WEEK} IS NULL, sales_rows, 0)",
+            features_without_date=f"if({WEEK} IS NULL, feature_rows, 0)",
+            repeated_feature_keys="feature_rows - 1",
+            rows_with_features="sales_rows * coalesce(feature_rows, 1)",
+            unmatched_by_features="if(feature_rows IS NULL, sales_rows, 0)",
+            holiday_mismatches="sales_rows * coalesce(feature_rows, 1)"
+            " - coalesce(sales_holiday * feature_holiday + sales_ordinary * feature_ordinary, 0)",
+        )
     )
-    return by_store.join(collapse(stores, "store"), "store", "left").agg(
-        row_count("sales_rows").alias("sales_rows"),
-        row_count("undated").alias("sales_without_date"),
-        row_count("joined").alias("rows_with_features"),
-        row_count("unmatched").alias("unmatched_by_features"),
-        row_count(F.col("joined") * F.coalesce(WEIGHT, F.lit(1))).alias("rows_with_stores"),
-        row_count("joined", F.col(WEIGHT).isNull()).alias("unmatched_by_stores"),
-        row_count(F.col("joined") - F.col("agreeing")).alias("holiday_mismatches"),
+    return by_store.join(collapse(stores, "store"), "store", "full").agg(
+        *_totals(
+            **{name: name for name in by_store.columns if name != "store"},
+            repeated_store_keys=f"{WEIGHT} - 1",
+            rows_with_stores=f"rows_with_features * coalesce({WEIGHT}, 1)",
+            unmatched_by_stores=f"if({WEIGHT} IS NULL, rows_with_features, 0)",
+        )
     )
 
 
+def _totals(**terms: str) -> list[Column]:
+    return [F.expr(f"coalesce(sum({term}), 0) AS {name}") for name, term in terms.items()]
+
+
 def merge_shape(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
     """Rows, columns, added rows and unmatched rows before the merge and after each join."""
 
@@ -110,11 +116,12 @@ def merge_shape(sales: DataFrame, features: DataFrame, stores: DataFrame) -> Dat
 
 def _with_feature_repeats(df: DataFrame, features: DataFrame) -> DataFrame:
     """Add how many merged rows a sales row becomes, and how many different ones among them."""
+    # Few keys repeat, so finding them first spares parsing and shuffling the other rows' values.
+    keys = broadcast_if_small(collapse(features, *STORE_WEEK).where(F.col(WEIGHT) > 1))
     repeated = (
-        collapse(without_nulls(features, *STORE_WEEK))
+        collapse(restrict_to_keys(features, keys, STORE_WEEK))
         .groupBy(*STORE_WEEK)
         .agg(F.sum(WEIGHT).alias("n_matches"), F.count("*").alias("n_variants"))
-        .where(F.col("n_matches") > 1)
     )
     joined = df.join(broadcast_if_small(repeated), list(STORE_WEEK), "left")
     return joined.fillna({"n_matches": 1, "n_variants": 1})
@@ -176,17 +183,8 @@ def _key_findings(sales: DataFrame) -> DataFrame:
 
 def merge_report(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
     """What an operator should know about a merge, as rows of ``check_name`` and ``n_rows``."""
-
-    def repeats(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        return duplicate_rows(df, *keys).select(F.col("n_duplicates").alias(name))
-
-    figures = (
-        merge_counts(sales, features, stores),
-        features.agg(F.count_if(F.col(WEEK).isNull()).alias("features_without_date")),
-        _key_findings(sales).selectExpr("sales_rows - distinct_keys AS repeated_sales_keys"),
-        repeats(features, STORE_WEEK, "repeated_feature_keys"),
-        repeats(stores, ["store"], "repeated_store_keys"),
-    )
+    repeats = _key_findings(sales).selectExpr("sales_rows - distinct_keys AS repeated_sales_keys")
+    figures = (merge_counts(sales, features, stores), repeats)
     return union_all(stats_to_rows(row, "check_name", "n_rows", "bigint") for row in figures)
 
 

@@ -8,7 +8,7 @@ from shelfpulse.operators import boxplot, series, summaries
 from shelfpulse.operators.correlation import correlation_matrix
 from shelfpulse.operators.quantiles import exact_quantiles
 from shelfpulse.operators.ranking import highest_first, labelled, lowest_first, top_k
-from shelfpulse.operators.rows import attach_scalars, restrict_to_keys
+from shelfpulse.operators.rows import attach_scalars, restrict_to_keys, without_nulls
 from shelfpulse.operators.segmentation import MIN_WEEKS
 from shelfpulse.plans.distribution import PERCENTILES
 from shelfpulse.sources.tables import read_sales
@@ -147,5 +147,5 @@ def dept_seasonality_comparison(spark: SparkSession, data_dir: str) -> DataFrame
 
 def dept_series_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which departments share a pattern over time."""
-    totals = series.observed_series(read_sales(spark, data_dir), ["dept"])
+    totals = series.weekly_totals(without_nulls(read_sales(spark, data_dir), AMOUNT), ["dept"])
     return correlation_matrix(totals, "dept", MIN_WEEKS)

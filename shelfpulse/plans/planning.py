@@ -10,7 +10,7 @@ from shelfpulse.models.conditions import condition_effects
 from shelfpulse.models.promotion_response import promotion_response
 from shelfpulse.models.shapes import shape_clusters
 from shelfpulse.models.trend import trend_models
-from shelfpulse.operators.series import observed_series
+from shelfpulse.operators.series import pair_series
 from shelfpulse.plans.risk import stability_tiers
 from shelfpulse.sources.tables import read_features, read_merge_inputs, read_sales
 
@@ -44,12 +44,12 @@ def promo_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_trend_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' own trend and yearly cycle, and its forecast for the next week."""
-    return trend_models(observed_series(read_sales(spark, data_dir)))
+    return trend_models(pair_series(read_sales(spark, data_dir)))
 
 
 def baseline_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of four simple forecasts by tier, which show where simple patterns suffice."""
-    series = observed_series(read_sales(spark, data_dir))
+    series = pair_series(read_sales(spark, data_dir))
     return baselines.backtest_by_tier(series, stability_tiers(spark, data_dir))
 
 

@@ -32,26 +32,26 @@ def seasonality_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series divided by its own mean, so that shapes compare across volumes."""
-    totals = series.weekly_totals(read_sales(spark, data_dir), PAIR)
+    totals = series.pair_series(read_sales(spark, data_dir), keep_empty_weeks=True)
     return series.sales_index(totals, PAIR, AMOUNT, keep_if_mean_zero=True)
 
 
 def pair_rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series smoothed with trailing 4-week and 8-week means."""
-    return series.rolling_means(series.observed_series(read_sales(spark, data_dir)), PAIR, AMOUNT)
+    return series.rolling_means(series.pair_series(read_sales(spark, data_dir)), PAIR, AMOUNT)
 
 
 def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every week of every series against the same week a year earlier."""
-    return series.year_over_year(series.observed_series(read_sales(spark, data_dir)))
+    return series.year_over_year(series.pair_series(read_sales(spark, data_dir)))
 
 
 def pair_outlier_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks that are exceptional for their own series, for monitoring by exception."""
-    return series.outlier_weeks(series.observed_series(read_sales(spark, data_dir)), MIN_WEEKS)
+    return series.outlier_weeks(series.pair_series(read_sales(spark, data_dir)), MIN_WEEKS)
 
 
 def pair_vs_dept_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each series follows its department in the other stores or goes its own way."""
-    with cached(series.observed_series(read_sales(spark, data_dir))) as values:
+    with cached(series.pair_series(read_sales(spark, data_dir))) as values:
         return materialize(peer_correlation(values, MIN_WEEKS))

@@ -11,8 +11,12 @@ SETTINGS = {
     # Split the partition of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting the sales once the other side's partitions prove small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let Spark remove a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Reports share most of their steps, so it pays to keep more of the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression makes building a plan five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,8 +33,13 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local_settings = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
-        # The default of 4 MB would leave most cores idle on a file of a few megabytes.
+        # The defaults would leave most cores idle on a table of a few megabytes.
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Every sort and aggregation zeroes a page of this size before its first row.
+        "spark.buffer.pageSize": "2m",
+        # One JVM needs no class loader per session, which slows down every compilation.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local_settings, **(settings or {})})

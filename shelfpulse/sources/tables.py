@@ -50,18 +50,16 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly sales, with ``week_date`` null where the date is unreadable.
+def with_week_date(raw: DataFrame) -> DataFrame:
+    """Replace ``date_text`` by ``week_date``, which is null where the text is unreadable.
 
     Parsing a date costs several times more than scanning its row, and the same few hundred
     texts repeat throughout. So they are looked up in a small calendar and only the rest are
     parsed. Spark drops the lookup from queries that do not use the date.
     """
-    raw = read_raw(spark, data_dir, "dept_sales")
-    week = F.coalesce("known_date", parse_date("date_text"))
-    return raw.join(F.broadcast(_date_lookup(spark)), "date_text", "left").select(
-        "store", "dept", week.alias(WEEK), "weekly_sales", "is_holiday"
-    )
+    week = F.coalesce("known_date", parse_date("date_text")).alias(WEEK)
+    looked_up = raw.join(F.broadcast(_date_lookup(raw.sparkSession)), "date_text", "left")
+    return looked_up.select(*(week if name == "date_text" else name for name in raw.columns))
 
 
 def _date_lookup(spark: SparkSession) -> DataFrame:
@@ -73,11 +71,9 @@ def _date_lookup(spark: SparkSession) -> DataFrame:
     )
 
 
-def with_week_date(raw: DataFrame) -> DataFrame:
-    """Replace ``date_text`` by ``week_date`` in a batch or a stream."""
-    return raw.select(
-        *(parse_date(name).alias(WEEK) if name == "date_text" else name for name in raw.columns)
-    )
+def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by store, department and week."""
+    return with_week_date(read_raw(spark, data_dir, "dept_sales"))
 
 
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ TOLERANCE = 1e-8
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in INPUT_SCHEMAS:
         path = Path(table_path(data_dir, name))
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
