@@ -58,7 +58,8 @@ def _job(args: argparse.Namespace) -> None:
 
 def _import_csv(args: argparse.Namespace) -> None:
     folders = (args.sales, args.features, args.stores)
-    import_csv_folders(build_session(), *folders, args.output).show(truncate=False)
+    retail = import_csv_folders(build_session(), *folders, args.output, analyse=args.analyse)
+    retail.show(truncate=False)
 
 
 def _follow(args: argparse.Namespace) -> None:
@@ -92,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     for option in ("--sales", "--features", "--stores"):
         import_csv.add_argument(option, required=True, help="a file or a folder of files")
     import_csv.add_argument("--output", required=True, help="folder for the job's tables")
+    import_csv.add_argument("--analyse", action="store_true", help="also run the whole study")
 
     follow = command("follow", _follow, "process arriving report files", sorted(FEED_JOBS))
     follow.add_argument("--inbox", required=True, help="folder where the Parquet files arrive")

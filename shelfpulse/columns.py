@@ -1,12 +1,13 @@
 """Column names that the whole library shares."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WEEK = "week_date"
 AMOUNT = "weekly_sales"
 HOLIDAY = "is_holiday"
 PROMO = "markdown_active_flag"
+MARKDOWN_TOTAL = "markdown_total"
 
 # A pair, one department of one store, is the unit that has its own time series.
 PAIR = ("store", "dept")
@@ -25,3 +26,8 @@ ColumnLike = Column | str
 def as_column(column: ColumnLike) -> Column:
     """Accept a column either by name or as an expression."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def weight_of(df: DataFrame) -> str | None:
+    """The name of the table's weight column, or None if each of its rows stands for itself."""
+    return WEIGHT if WEIGHT in df.columns else None

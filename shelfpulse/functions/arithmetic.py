@@ -12,7 +12,7 @@ from shelfpulse.columns import ColumnLike, as_column
 DOUBLE_BITS = 53
 
 # About eleven decimal digits: far above the noise of summing in another order.
-CV_BITS = 36
+MEANINGFUL_BITS = 36
 
 
 def add_all(terms: Iterable[Column]) -> Column:
@@ -42,12 +42,14 @@ def round_to_bits(value: ColumnLike, bits: int) -> Column:
     return F.when(F.abs(value) < 2.0**960, scaled - (scaled - value)).otherwise(value)
 
 
-def coefficient_of_variation(std: ColumnLike, mean: ColumnLike) -> Column:
-    """Deviation over mean, with the mean's sign.
+def without_noise(value: ColumnLike) -> Column:
+    """Drop the last bits of a computed ratio, so that equal ratios also compare as equal."""
+    return round_to_bits(value, MEANINGFUL_BITS)
 
-    The last bits are dropped so that series with the same CV also compare as equal.
-    """
-    return round_to_bits(F.try_divide(std, mean), CV_BITS)
+
+def coefficient_of_variation(std: ColumnLike, mean: ColumnLike) -> Column:
+    """Deviation over mean, with the mean's sign."""
+    return without_noise(F.try_divide(std, mean))
 
 
 def uplift(value: ColumnLike, baseline: ColumnLike) -> Column:

@@ -4,8 +4,6 @@ Spark's own casts are too forgiving for exports: they take ``3d`` for 3.0 and ``
 number. Each reader here checks the form first and gives null for anything else.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,7 +37,8 @@ def parse_decimal(text: ColumnLike) -> Column:
     text = as_column(text)
     # A cast that fails throws and catches an exception, so only well-formed text may reach it.
     number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < math.inf, number)
+    # Infinity times 0 is NaN. Unlike a condition, this form lets Spark parse the text only once.
+    return F.nanvl(number + number * 0, F.lit(None).cast("double"))
 
 
 def parse_integer(text: ColumnLike) -> Column:

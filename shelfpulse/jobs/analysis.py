@@ -1,86 +1,137 @@
 """The whole study in one run: merge, validate, analyse, segment, and save every result."""
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
+from threading import Lock
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import GRAIN
-from shelfpulse.operators.ranking import labelled, lowest_first, sort_rows
-from shelfpulse.plans import (
-    continuity,
+from shelfpulse.columns import PROMO
+from shelfpulse.functions.markdowns import markdown_active_flag
+from shelfpulse.jobs.parallel import side_by_side
+from shelfpulse.operators import (
+    cadence,
     departments,
-    distribution,
-    holidays,
-    preparation,
-    promotions,
-    quadrants,
-    quality,
-    risk,
+    segmentation,
+    series,
     stores,
-    trends,
+    summaries,
+    uplift,
+    validation,
 )
-from shelfpulse.sources.filesystem import exists, touch
+from shelfpulse.operators.merge import build_retail
+from shelfpulse.operators.profiling import duplicate_rows
+from shelfpulse.operators.ranking import in_series_order, labelled
+from shelfpulse.operators.rows import without_nulls
+from shelfpulse.sources.filesystem import exists, fingerprint, touch
 from shelfpulse.sources.parquet import is_complete, write_parquet
-from shelfpulse.sources.tables import check_inputs, input_fingerprint
+from shelfpulse.sources.tables import (
+    MERGE_INPUTS,
+    MergeInputs,
+    check_inputs,
+    read_merge_inputs,
+    table_path,
+)
 from shelfpulse.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
+RETAIL_OUTPUT = "build_retail_table"
 
-def _sorted_retail(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sort_rows(preparation.retail_rows(spark, data_dir), lowest_first(*GRAIN))
-
-
-REPORTS = (
-    quality.retail_validation_report,
-    continuity.gap_distribution,
-    distribution.sales_distribution_profile,
-    trends.weekly_sales_trend,
-    trends.seasonality_by_week,
-    trends.seasonality_by_month,
-    holidays.holiday_uplift,
-    promotions.promo_uplift,
-    stores.store_type_summary,
-    stores.size_bin_summary,
-    stores.store_volatility_ranking,
-    departments.dept_stats,
-    departments.dept_seasonality_comparison,
-    quadrants.demand_quadrants,
-    quadrants.representative_pair_series,
-    risk.stability_tier_summary,
-    risk.high_impact_risk,
-)
-OUTPUTS = {"build_retail_table": _sorted_retail} | {report.__name__: report for report in REPORTS}
+Recipes = dict[str, Callable[[], DataFrame]]
 
 
-def full_analysis_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n_parallel: int = 4
-) -> DataFrame:
-    """Write one table per entry of ``OUTPUTS``, and return their names and row counts.
+class Study:
+    """The merged table and 17 reports, each saved under its name in ``output_dir``.
 
-    A finished table is marked with a fingerprint of the input files. A later run keeps the
-    tables that carry the current fingerprint and replaces all others, whether they are
-    half-written or out of date. Reports run side by side, so that the small final stages of
-    one do not leave the cluster idle.
+    A finished table is marked with the ``edition`` of the inputs that it was made from. A run
+    keeps the tables that carry the current mark, and replaces those that are half-written or
+    out of date.
     """
+
+    def __init__(self, inputs: MergeInputs, edition: str, output_dir: str) -> None:
+        self.spark = inputs.sales.sparkSession
+        self.inputs, self.output_dir = inputs, output_dir
+        self._marker = f"_INPUTS_{edition}"
+        self._profile: DataFrame | None = None
+        self._profile_lock = Lock()
+
+    def run(self) -> DataFrame:
+        """Write what is missing, and return the name and the number of rows of every table."""
+        if duplicate_rows(without_nulls(self.inputs.stores, "store"), "store").first().n_duplicates:
+            raise ValueError("The store list names a store twice, so its sales would count twice.")
+        tables = self.save(self._from_inputs())
+        tables |= self.save(self._from_retail(tables[RETAIL_OUTPUT]))
+        counts = {name: table.agg(F.count("*").alias("n_rows")) for name, table in tables.items()}
+        return labelled(counts, "output_name")
+
+    def _from_inputs(self) -> Recipes:
+        sales, features, store_list = self.inputs
+        return {
+            RETAIL_OUTPUT: lambda: in_series_order(build_retail(sales, features, store_list)),
+            "retail_validation_report": lambda: validation.validation_report(sales, features),
+            "gap_distribution": lambda: cadence.gap_distribution(sales),
+            "sales_distribution_profile": lambda: summaries.distribution_profile(sales),
+            "weekly_sales_trend": lambda: series.sales_trend(sales),
+            "seasonality_by_week": lambda: series.seasonality(sales, "week_of_year"),
+            "seasonality_by_month": lambda: series.seasonality(sales, "month_of_year"),
+            "store_type_summary": lambda: stores.store_type_summary(sales, store_list),
+            "size_bin_summary": lambda: stores.size_bin_summary(sales, store_list),
+            "store_volatility_ranking": lambda: stores.store_volatility_ranking(sales),
+            "dept_stats": lambda: departments.dept_stats(sales),
+            "dept_seasonality_comparison": lambda: departments.seasonality_comparison(sales),
+            "demand_quadrants": lambda: self._quadrants().drop("std_sales", "total_sales"),
+            "representative_pair_series": lambda: segmentation.representative_series(
+                sales, self._quadrants()
+            ),
+            "stability_tier_summary": lambda: segmentation.tier_summary(self._tiers()),
+            "high_impact_risk": lambda: segmentation.high_impact_risk(self._tiers()),
+        }
+
+    @staticmethod
+    def _from_retail(retail: DataFrame) -> Recipes:
+        """The reports on merged rows read the saved table instead of joining again."""
+        flagged = retail.withColumn(PROMO, markdown_active_flag())
+        return {
+            "holiday_uplift": lambda: uplift.holiday_uplift(flagged),
+            "promo_uplift": lambda: uplift.promo_uplift(flagged),
+        }
+
+    def _pair_profile(self) -> DataFrame:
+        """The figures of every series, computed once for the four reports that need them."""
+        with self._profile_lock:
+            if self._profile is None:
+                self._profile = segmentation.pair_profile(self.inputs.sales)
+            return self._profile
+
+    def _quadrants(self) -> DataFrame:
+        return segmentation.demand_quadrants(self._pair_profile())
+
+    def _tiers(self) -> DataFrame:
+        return segmentation.stability_tiers(self._pair_profile())
+
+    def save(self, recipes: Recipes) -> dict[str, DataFrame]:
+        """Bring the named tables up to date, and return them as read back."""
+
+        def bring_up_to_date(name: str) -> DataFrame:
+            path = f"{self.output_dir}/{name}"
+            if is_complete(self.spark, path) and exists(self.spark, f"{path}/{self._marker}"):
+                logger.info("%s is up to date.", name)
+                return self.spark.read.parquet(path)
+            table = write_parquet(recipes[name](), path)
+            touch(self.spark, f"{path}/{self._marker}")
+            logger.info("Wrote %s.", name)
+            return table
+
+        return dict(zip(recipes, side_by_side(self.spark, bring_up_to_date, recipes), strict=True))
+
+
+def full_analysis_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the merged table and 17 reports, or complete a run that was stopped."""
     check_inputs(spark, data_dir)
+    edition = fingerprint(spark, [table_path(data_dir, name) for name in MERGE_INPUTS])
     output_dir = output_dir or new_folder(spark, "analysis")
-    marker = f"_INPUTS_{input_fingerprint(spark, data_dir)}"
-
-    def bring_up_to_date(name: str) -> DataFrame:
-        path = f"{output_dir}/{name}"
-        if is_complete(spark, path) and exists(spark, f"{path}/{marker}"):
-            logger.info("%s is up to date.", name)
-            return spark.read.parquet(path)
-        table = write_parquet(OUTPUTS[name](spark, data_dir), path)
-        touch(spark, f"{path}/{marker}")
-        logger.info("Wrote %s.", name)
-        return table
-
-    with ThreadPoolExecutor(n_parallel) as pool:
-        tables = pool.map(inheritable_thread_target(spark)(bring_up_to_date), OUTPUTS)
-        counts = [table.agg(F.count("*").alias("n_rows")) for table in tables]
-    return labelled(dict(zip(OUTPUTS, counts, strict=True)), "output_name")
+    return Study(read_merge_inputs(spark, data_dir), edition, output_dir).run()

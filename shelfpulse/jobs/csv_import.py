@@ -5,12 +5,15 @@ data set is parsed once and written to ``<output_dir>/<data set>_lines``, with t
 under ``status=accepted`` and the others, with their reasons, under ``status=quarantined``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.functions.labels import conditional_label
+from shelfpulse.jobs.analysis import Study
+from shelfpulse.jobs.parallel import side_by_side
 from shelfpulse.jobs.retail_table import publish_retail
 from shelfpulse.sources.csv_files import read_lines
 from shelfpulse.sources.csv_lines import (
@@ -22,8 +25,9 @@ from shelfpulse.sources.csv_lines import (
     CsvDataset,
     parse_lines,
 )
+from shelfpulse.sources.filesystem import fingerprint
 from shelfpulse.sources.parquet import write_parquet
-from shelfpulse.sources.tables import read_raw
+from shelfpulse.sources.tables import MergeInputs, read_raw
 from shelfpulse.workspace import new_folder
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -65,25 +69,40 @@ def load_stores_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _load_delivered(spark, data_dir, STORES_CSV, output_dir)
 
 
-def _import_and_merge(lines: Sequence[DataFrame], output_dir: str) -> DataFrame:
-    sales, features, stores = (
-        load_lines(own_lines, dataset, output_dir).drop(*LINE_KEY)
-        for own_lines, dataset in zip(lines, CSV_DATASETS, strict=True)
-    )
-    return publish_retail(sales, features, stores, output_dir)
+def _load_all(
+    spark: SparkSession, lines_of: Callable[[CsvDataset], DataFrame], output_dir: str
+) -> MergeInputs:
+    def load(dataset: CsvDataset) -> DataFrame:
+        return load_lines(lines_of(dataset), dataset, output_dir).drop(*LINE_KEY)
+
+    return MergeInputs(*side_by_side(spark, load, CSV_DATASETS))
 
 
 def csv_to_retail_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load all delivered exports, merge them into ``<output_dir>/retail`` and return that table."""
-    lines = [_delivered_lines(spark, data_dir, dataset) for dataset in CSV_DATASETS]
-    return _import_and_merge(lines, output_dir or new_folder(spark, "csv-import"))
+    output_dir = output_dir or new_folder(spark, "csv-import")
+    inputs = _load_all(spark, partial(_delivered_lines, spark, data_dir), output_dir)
+    return publish_retail(*inputs, output_dir)
 
 
 def import_csv_folders(
-    spark: SparkSession, sales_dir: str, features_dir: str, stores_dir: str, output_dir: str
+    spark: SparkSession,
+    sales_dir: str,
+    features_dir: str,
+    stores_dir: str,
+    output_dir: str,
+    *,
+    analyse: bool = False,
 ) -> DataFrame:
-    """Like :func:`csv_to_retail_table` for three folders of CSV files, or three single files."""
-    lines = [read_lines(spark, folder) for folder in (sales_dir, features_dir, stores_dir)]
-    return _import_and_merge(lines, output_dir)
+    """Like :func:`csv_to_retail_table` for three folders of CSV files, or three single files.
+
+    With ``analyse``, the whole study follows and is saved under ``<output_dir>/analysis``.
+    """
+    folders = {SALES_CSV: sales_dir, FEATURES_CSV: features_dir, STORES_CSV: stores_dir}
+    inputs = _load_all(spark, lambda dataset: read_lines(spark, folders[dataset]), output_dir)
+    retail = publish_retail(*inputs, output_dir)
+    if analyse:
+        Study(inputs, fingerprint(spark, [*folders.values()]), f"{output_dir}/analysis").run()
+    return retail

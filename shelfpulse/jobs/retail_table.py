@@ -4,9 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.columns import GRAIN
 from shelfpulse.operators.merge import build_retail
-from shelfpulse.operators.ranking import lowest_first, sort_rows
+from shelfpulse.operators.ranking import in_series_order
 from shelfpulse.operators.validation import merge_report
 from shelfpulse.sources.parquet import write_parquet
 from shelfpulse.sources.tables import check_inputs, read_merge_inputs, read_sales
@@ -53,7 +52,7 @@ def publish_retail(
 
     stores_repeat = findings["repeated_store_keys"] > 0
     retail = build_retail(sales, features, stores, stores_may_repeat=stores_repeat)
-    return write_parquet(sort_rows(retail, lowest_first(*GRAIN)), f"{output_dir}/retail")
+    return write_parquet(in_series_order(retail), f"{output_dir}/retail")
 
 
 def export_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

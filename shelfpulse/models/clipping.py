@@ -10,7 +10,7 @@ from shelfpulse.operators.rows import without_nulls
 from shelfpulse.operators.segmentation import MIN_WEEKS
 from shelfpulse.operators.skew import split_hot_groups
 from shelfpulse.operators.summaries import group_moments
-from shelfpulse.workspace import broadcast_within_limit, cached, stage
+from shelfpulse.workspace import broadcast_within_limit, cached, materialize
 
 N_DEVIATIONS = 3.0
 
@@ -66,7 +66,7 @@ def _clip_by_aggregation(amounts: DataFrame, n_deviations: float) -> DataFrame:
     has_shrunk = F.col("n") < F.col("n_before")
 
     with cached(amounts) as rows:
-        state = stage(group_moments(rows, PAIR), "clipping").selectExpr(
+        state = materialize(group_moments(rows, PAIR)).selectExpr(
             "*", "n AS n_weeks", "0L AS n_rounds", "double('-inf') AS low", "double('inf') AS high"
         )
         n_series = state.count()
@@ -75,7 +75,7 @@ def _clip_by_aggregation(amounts: DataFrame, n_deviations: float) -> DataFrame:
             kept = rows.join(ranges, list(PAIR)).where(f"{AMOUNT} BETWEEN low AND high")
             moments = group_moments(kept, carried)
             n_rounds = F.col("n_rounds") + has_shrunk.cast("bigint")
-            state = stage(moments.withColumn("n_rounds", n_rounds), "clipping")
+            state = materialize(moments.withColumn("n_rounds", n_rounds))
             if state.where(has_shrunk).isEmpty():
                 break
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import AMOUNT, GRAIN, HOLIDAY, PAIR, STORE_WEEK, WEEK
+from shelfpulse.columns import AMOUNT, GRAIN, HOLIDAY, MARKDOWN_TOTAL, PAIR, STORE_WEEK, WEEK
 from shelfpulse.functions.arithmetic import clamp
 from shelfpulse.functions.dates import DAYS_PER_RETAIL_YEAR
 from shelfpulse.operators.merge import join_stores, select_features
@@ -137,9 +137,9 @@ def _levels(history: DataFrame) -> DataFrame:
 def _plans(features: DataFrame, stores: DataFrame) -> DataFrame:
     """What is planned for each store and week, in one row even where features repeat."""
     weeks = (
-        select_features(features, HOLIDAY, "markdown_total")
+        select_features(features, HOLIDAY, MARKDOWN_TOTAL)
         .groupBy(*STORE_WEEK)
-        .agg(F.bool_or(HOLIDAY).alias(HOLIDAY), F.max("markdown_total").alias("markdown_total"))
+        .agg(F.bool_or(HOLIDAY).alias(HOLIDAY), F.max(MARKDOWN_TOTAL).alias(MARKDOWN_TOTAL))
     )
     return join_stores(weeks, stores.select("store", "store_size"))
 
@@ -147,7 +147,7 @@ def _plans(features: DataFrame, stores: DataFrame) -> DataFrame:
 def _with_features(cases: DataFrame) -> DataFrame:
     level, season = F.col("level"), F.col("season")
     base = level * season
-    promotion = base * F.log1p(F.greatest("markdown_total", F.lit(0.0)) / MARKDOWN_UNIT) / 4
+    promotion = base * F.log1p(F.greatest(MARKDOWN_TOTAL, F.lit(0.0)) / MARKDOWN_UNIT) / 4
     deviations = {
         "miss": F.col(AMOUNT) - base,
         "bias": base / 4,

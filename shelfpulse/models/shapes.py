@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.columns import AMOUNT, GRAIN, PAIR, WEEK
-from shelfpulse.functions.arithmetic import add_all, cents
+from shelfpulse.functions.arithmetic import add_all, cents, without_noise
 from shelfpulse.operators.ranking import highest_first
 from shelfpulse.operators.rows import without_nulls
 from shelfpulse.workspace import materialize
@@ -41,7 +41,7 @@ def monthly_shapes(sales: DataFrame) -> DataFrame:
         .select(
             *PAIR,
             F.array_position("means", F.array_max("means")).alias("peak_month"),
-            F.transform("means", lambda mean: mean / F.col("average")).alias("shape"),
+            F.transform("means", lambda m: without_noise(m / F.col("average"))).alias("shape"),
         )
     )
 

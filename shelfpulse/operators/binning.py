@@ -10,6 +10,8 @@ from shelfpulse.functions.arithmetic import add_all
 from shelfpulse.operators.quantiles import cut_points, exact_quantiles
 from shelfpulse.operators.rows import without_nulls
 
+N_BINS = 50
+
 
 def histogram(
     df: DataFrame, value: ColumnLike, n_bins: int, weight: str | None = None

@@ -81,6 +81,16 @@ def gap_counts(
     )
 
 
+def gap_distribution(df: DataFrame, n_marked: int = 20) -> DataFrame:
+    """How often each gap occurs over all series, with the shortest and the longest marked."""
+    # The windows have one row per length of gap, which the calendar bounds.
+    rank = F.row_number().over(Window.orderBy("gap_days"))
+    n_longer = F.count("*").over(Window.partitionBy()) - rank
+    return gap_counts(df).withColumns(
+        {"among_shortest": rank <= n_marked, "among_longest": n_longer < n_marked}
+    )
+
+
 def only_abnormal(gaps: DataFrame, expected_days: int = DAYS_PER_WEEK) -> DataFrame:
     """Keep the gaps that break the rhythm. A series' first row has no gap and drops out."""
     return gaps.where(F.col("gap_days") != expected_days)

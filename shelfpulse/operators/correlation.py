@@ -37,7 +37,7 @@ def peer_correlation(series: DataFrame, min_weeks: int) -> DataFrame:
     """Correlate each pair's series with the mean of its department in all *other* stores.
 
     That mean is the department's total less the pair's own value, so stores never meet each
-    other in a join. ``series`` is read twice and is best staged.
+    other in a join. ``series`` is read twice, so it should be cached.
     """
     dept_weeks = series.groupBy("dept", WEEK).agg(
         F.sum(cents(AMOUNT)).alias("dept_cents"), (F.count("*") - 1).alias("n_peers")

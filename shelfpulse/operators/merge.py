@@ -13,17 +13,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import HOLIDAY, PROMO, STORE_WEEK, WEIGHT
+from shelfpulse.columns import HOLIDAY, MARKDOWN_TOTAL, PROMO, STORE_WEEK, WEIGHT
 from shelfpulse.functions.markdowns import markdown_active_count, markdown_total
-from shelfpulse.operators.rows import collapse, without_nulls
+from shelfpulse.operators.rows import collapse, restrict_to_keys, without_nulls
 from shelfpulse.operators.skew import left_join
 from shelfpulse.sources.schemas import RETAIL, check_schema
+from shelfpulse.workspace import broadcast_if_small
 
 SALES_HOLIDAY = "is_holiday_sales"
 FEATURES_HOLIDAY = "is_holiday_features"
 
 # The derived promotion columns, with their values for a week that has no features.
-NO_PROMOTION = {"markdown_total": 0.0, "markdown_active_count": 0, PROMO: False}
+NO_PROMOTION = {MARKDOWN_TOTAL: 0.0, "markdown_active_count": 0, PROMO: False}
 
 
 def join_features(sales: DataFrame, features: DataFrame) -> DataFrame:
@@ -71,12 +72,18 @@ def select_features(features: DataFrame, *columns: str) -> DataFrame:
     """The join key and the named columns, which may be derived ones from ``NO_PROMOTION``."""
     if "markdown_active_count" in columns:
         features = features.withColumn("markdown_active_count", markdown_active_count())
-    if "markdown_total" in columns or PROMO in columns:
-        features = features.withColumn("markdown_total", markdown_total())
-        features = features.withColumn(PROMO, F.col("markdown_total") > 0)
+    if MARKDOWN_TOTAL in columns or PROMO in columns:
+        features = features.withColumn(MARKDOWN_TOTAL, markdown_total())
+        features = features.withColumn(PROMO, F.col(MARKDOWN_TOTAL) > 0)
     return without_nulls(features, *STORE_WEEK).select(*STORE_WEEK, *columns)
 
 
+def repeated_features(features: DataFrame) -> DataFrame:
+    """The rows of the keys that occur more than once, found without parsing the other rows."""
+    keys = collapse(features, *STORE_WEEK).where(F.col(WEIGHT) > 1)
+    return restrict_to_keys(features, broadcast_if_small(keys), STORE_WEEK)
+
+
 def _fill_unmatched(joined: DataFrame, columns: Sequence[str]) -> DataFrame:
     derived = (name for name in columns if name in NO_PROMOTION)
     return joined.withColumns({n: F.coalesce(n, F.lit(NO_PROMOTION[n])) for n in derived})

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfpulse.columns import GRAIN
+from shelfpulse.limits import max_group_rows
 from shelfpulse.operators.rows import union_all
 from shelfpulse.workspace import materialize
 
@@ -24,6 +26,11 @@ def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
 
 
+def in_series_order(df: DataFrame) -> DataFrame:
+    """Sort by store, department and week."""
+    return sort_rows(df, lowest_first(*GRAIN))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows with their rank. Tasks keep ``k`` rows each; nothing is fully sorted."""
     position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
@@ -64,6 +71,8 @@ def with_running_totals(df: DataFrame, order: Sequence[Column], **terms: Column)
     )
 
 
-def with_rank(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Add ``rank``, counted from 1 over the whole table."""
-    return with_running_totals(df, order, rank=F.lit(1))
+def with_rank(summary: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Add ``rank``, counted from 1, to a materialized table; in one task if it proves small."""
+    if summary.count() <= max_group_rows(summary.sparkSession):
+        return summary.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    return with_running_totals(summary, order, rank=F.lit(1))

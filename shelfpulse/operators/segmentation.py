@@ -9,7 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import PAIR, WEEK
+from shelfpulse.columns import AMOUNT, GRAIN, PAIR, WEEK
 from shelfpulse.functions.aggregates import money_sum
 from shelfpulse.functions.arithmetic import cents, l1_distance
 from shelfpulse.functions.labels import (
@@ -18,11 +18,13 @@ from shelfpulse.functions.labels import (
     STABILITY_LABELS,
     VOLUME_LABELS,
     conditional_label,
+    series_label,
     tier_label,
 )
 from shelfpulse.operators.quantiles import cut_points, exact_quantiles
-from shelfpulse.operators.ranking import highest_first, with_running_totals
+from shelfpulse.operators.ranking import highest_first, top_k, with_running_totals
 from shelfpulse.operators.rows import attach_scalars
+from shelfpulse.operators.series import sales_index, weekly_totals
 from shelfpulse.operators.summaries import as_sales_figures, group_moments
 from shelfpulse.workspace import materialize
 
@@ -35,6 +37,8 @@ TIER_CUTS = (0.33, 0.66)
 # The quantile from which a mean counts as high volume and, in a quadrant, a CV as volatile.
 HIGH_QUANTILE = 0.75
 
+N_HIGH_IMPACT = 15
+
 # Distances to a quadrant's centre that differ by no more than this are a tie.
 DISTANCE_TOLERANCE = 1e-6
 
@@ -107,6 +111,14 @@ def representative_pairs(quadrants: DataFrame) -> DataFrame:
     )
 
 
+def representative_series(sales: DataFrame, quadrants: DataFrame) -> DataFrame:
+    """The labelled weekly totals of the :func:`representative_pairs`, and their index."""
+    label = series_label(*PAIR, "quadrant").alias("label")
+    chosen = F.broadcast(representative_pairs(quadrants).select(*PAIR, label))
+    totals = weekly_totals(sales.join(chosen, list(PAIR)), [*PAIR, "label"])
+    return sales_index(totals.select(*GRAIN, "label", AMOUNT), PAIR, AMOUNT, keep_if_mean_zero=True)
+
+
 def _cv(mode: CvMode) -> Column:
     cv = F.col("cv_sales")
     return {"signed": cv, "abs": F.abs(cv), "positive_only": F.when(_sells(), cv)}[mode]
@@ -168,6 +180,13 @@ def with_high_impact(tiers: DataFrame, quantile: float = HIGH_QUANTILE) -> DataF
     return tiers.withColumn("is_high_impact", is_volatile & is_large)
 
 
+def high_impact_risk(tiers: DataFrame, k: int = N_HIGH_IMPACT) -> DataFrame:
+    """The ``k`` largest high-impact series, ranked by mean and then by CV."""
+    figures = ("n_weeks", "mean_sales", "std_sales", "cv_sales", "total_sales", "stability_tier")
+    qualifying = with_high_impact(tiers).where(F.col("is_high_impact")).select(*PAIR, *figures)
+    return top_k(qualifying, [F.desc("mean_sales"), *highest_first("cv_sales", *PAIR)], k)
+
+
 def store_scorecard(tiers: DataFrame) -> DataFrame:
     """For each store, how many of its series and how much of its sales are highly volatile."""
     is_volatile = F.col("stability_tier") == HIGHLY_VOLATILE

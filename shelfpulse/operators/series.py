@@ -4,7 +4,7 @@ Windows are only ever applied to totals by date. A window partition therefore ha
 row per calendar day, however many sales rows its series has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,6 +66,11 @@ def rolling_means(
     return totals.withColumns({f"roll_{n}w": trailing_mean(value, keys, n) for n in sizes})
 
 
+def sales_trend(sales: DataFrame, sizes: Sequence[int] = ROLLING_SIZES) -> DataFrame:
+    """The ``total_sales`` of all rows by date, with rolling means."""
+    return rolling_means(weekly_totals(sales, name="total_sales"), [], "total_sales", sizes)
+
+
 def sales_index(
     totals: DataFrame, keys: Sequence[str], value: str, *, keep_if_mean_zero: bool = False
 ) -> DataFrame:
@@ -84,10 +89,10 @@ def seasonality(sales: DataFrame, part: str) -> DataFrame:
     return summary.select(part, F.col("n").alias("n_sales"), F.col("mean").alias("mean_sales"))
 
 
-def pivot_series(totals: DataFrame, key: str, value: str, names: Sequence[str]) -> DataFrame:
-    """One row per date and one column per named series; null where a series lacks the date."""
+def pivot_series(totals: DataFrame, key: str, value: str, columns: Mapping[str, object]) -> DataFrame:
+    """One row per date. ``columns`` gives each column's name and the key of its series."""
     return totals.groupBy(WEEK).agg(
-        *(F.max(F.when(F.col(key) == name, F.col(value))).alias(name) for name in names)
+        *(F.max(F.when(F.col(key) == own, F.col(value))).alias(name) for name, own in columns.items())
     )
 
 

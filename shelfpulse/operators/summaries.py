@@ -25,13 +25,15 @@ from shelfpulse.functions.aggregates import (
 from shelfpulse.functions.arithmetic import cents, coefficient_of_variation
 from shelfpulse.operators.quantiles import (
     MEDIAN,
+    PERCENTILES,
+    PERCENTS,
     Quantiles,
     array_quantile,
     count_cells,
     select_quantiles,
     weighted_values,
 )
-from shelfpulse.operators.rows import without_nulls
+from shelfpulse.operators.rows import stats_to_rows, without_nulls
 from shelfpulse.operators.skew import split_hot_groups
 
 SHAPE_COLUMNS = ("min", "max", "skewness", "kurtosis")
@@ -155,6 +157,20 @@ def describe_small_groups(
     return summary.unionByName(describe_large_groups(hot, keys, value, quantiles, weight=weight))
 
 
+def describe_measure(df: DataFrame, keys: Sequence[str], value: ColumnLike = AMOUNT) -> DataFrame:
+    """The scale, the exact ``PERCENTILES`` and the tail shape of each large group."""
+    summary = describe_large_groups(df, keys, value, PERCENTILES, with_shape=True)
+    figures = ("n", "mean", "std", "min", *PERCENTILES, "max", "skewness", "kurtosis")
+    return summary.select(*keys, *figures)
+
+
+def distribution_profile(df: DataFrame, value: ColumnLike = AMOUNT) -> DataFrame:
+    """:func:`describe_measure` for the whole table, as rows of ``statistic`` and ``value``."""
+    labels = {"n": "count", **{f"p{percent}": f"{percent}%" for percent in PERCENTS}}
+    named = describe_measure(df, [], value).withColumnsRenamed(labels)
+    return stats_to_rows(named, "statistic", "value", "double")
+
+
 def as_sales_figures(summary: DataFrame, count_name: str = "n_sales") -> DataFrame:
     """Give a summary of sales the column names that reports use, and add ``cv_sales``."""
     names = {name: f"{name}_sales" for name in ("total", "mean", "std", "median")}

@@ -1,29 +1,65 @@
-"""Comparing the rows that have an event, such as a holiday or a promotion, with the others."""
+"""Comparing the weeks that have an event, a holiday or a promotion, with the others.
+
+The operators take merged rows: those of the saved retail table, or those of a weighted join.
+They read them several times, so a join should be cached.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import AMOUNT
+from shelfpulse.columns import AMOUNT, HOLIDAY, MARKDOWN_TOTAL, PAIR, PROMO, WEEK, weight_of
+from shelfpulse.functions.aggregates import row_count
 from shelfpulse.functions.arithmetic import uplift
-from shelfpulse.operators.quantiles import MEDIAN, exact_quantiles
+from shelfpulse.operators.binning import bin_number, histogram, quantile_edges
+from shelfpulse.operators.boxplot import box_stats
+from shelfpulse.operators.quantiles import MEDIAN, QUARTILES, Quantiles, exact_quantiles
+from shelfpulse.operators.rows import by_dimension, without_nulls
+from shelfpulse.operators.summaries import (
+    as_sales_figures,
+    describe_large_groups,
+    describe_small_groups,
+)
 
 COMPARED = ("mean", "median")
 
+# The quantiles that cut promoted rows into five bands of markdown size.
+BAND_CUTS = (0.2, 0.4, 0.6, 0.8)
+
+
+def event_summary(rows: DataFrame, flag: str, quantiles: Quantiles = MEDIAN) -> DataFrame:
+    """The distribution of sales for each value of a flag."""
+    summary = describe_large_groups(rows, [flag], AMOUNT, quantiles, weight=weight_of(rows))
+    further = (name for name in quantiles if name != "median")
+    return as_sales_figures(summary).select(
+        flag, "n_sales", "mean_sales", "median_sales", "std_sales", *further
+    )
+
 
 def with_uplift(summary: DataFrame, flag: str, baseline_name: str) -> DataFrame:
-    """To a summary of two rows, one per flag value, add each row's uplift over the false row."""
+    """To the two rows of an :func:`event_summary`, add each one's uplift over the false row."""
 
-    def baseline(statistic: str) -> Column:
-        return F.max(F.when(~F.col(flag), F.col(statistic))).over(Window.partitionBy())
+    def over_baseline(column: str) -> Column:
+        baseline = F.max(F.when(~F.col(flag), F.col(column))).over(Window.partitionBy())
+        return uplift(column, baseline)
 
     return summary.withColumns(
-        {f"{name}_uplift_vs_{baseline_name}": uplift(name, baseline(name)) for name in COMPARED}
+        {f"{name}_uplift_vs_{baseline_name}": over_baseline(f"{name}_sales") for name in COMPARED}
     )
 
 
-def uplift_by(
+def holiday_uplift(rows: DataFrame) -> DataFrame:
+    """Sales in holiday and ordinary weeks, with the uplift of mean and median."""
+    return with_uplift(event_summary(rows, HOLIDAY, QUARTILES), HOLIDAY, "nonholiday")
+
+
+def promo_uplift(rows: DataFrame) -> DataFrame:
+    """Sales in weeks with and without markdowns, with the uplift of mean and median."""
+    return with_uplift(event_summary(rows, PROMO), PROMO, "no_promo")
+
+
+def _side_by_side(
     summary: DataFrame, keys: Sequence[str], flag: str, count_names: tuple[str, str]
 ) -> DataFrame:
     """Fold a summary by keys and flag into one row per key, with both counts and the uplifts."""
@@ -39,7 +75,63 @@ def uplift_by(
     )
 
 
-def baseline_median(df: DataFrame, flag: str, weight: str | None = None) -> Column:
-    """The exact median amount of the rows without the event, as a literal; null without any."""
-    ordinary = df.where(~F.col(flag))
-    return F.lit(exact_quantiles(ordinary, [], AMOUNT, MEDIAN, weight).first().median).cast("double")
+def holiday_uplift_by_pair(rows: DataFrame) -> DataFrame:
+    """The holiday uplift of each series that has both kinds of week."""
+    summary = describe_small_groups(rows, [*PAIR, HOLIDAY], weight=weight_of(rows))
+    compared = _side_by_side(summary, PAIR, HOLIDAY, ("n_holiday", "n_nonholiday"))
+    return compared.where("n_holiday > 0 AND n_nonholiday > 0")
+
+
+def promo_uplift_by_context(rows: DataFrame) -> DataFrame:
+    """The promotion uplift by department, by month, by store type and by holiday."""
+    contexts = {
+        "dept": F.col("dept"),
+        "month": F.month(WEEK),
+        "store_type": F.col("store_type"),
+        "holiday": F.col(HOLIDAY),
+    }
+    keys = ["dimension", "segment"]
+    segmented = by_dimension(without_nulls(rows, AMOUNT), contexts, *rows.columns)
+    summary = describe_large_groups(segmented, [*keys, PROMO], weight=weight_of(rows))
+    return _side_by_side(summary, keys, PROMO, ("n_promo", "n_no_promo"))
+
+
+def markdown_response_curve(rows: DataFrame, cuts: Sequence[float] = BAND_CUTS) -> DataFrame:
+    """Each department's sales by band: 0 without promotion, then by quantile of its size."""
+    total, weight, keys = F.col(MARKDOWN_TOTAL), weight_of(rows), ["dept", "band"]
+    # Rounding a double goes through a decimal, so the many totals of 0 are spared it.
+    to_cents = F.when(total != 0, F.round(total, 2)).otherwise(0.0)
+    kept = without_nulls(rows, "dept", AMOUNT).withColumn(MARKDOWN_TOTAL, to_cents)
+    edges = quantile_edges(kept.where(total > 0), total, cuts, weight)
+    banded = kept.withColumn("band", F.when(total > 0, bin_number(total, edges)).otherwise(0))
+
+    mean_markdown = F.sum(total * F.col(weight) if weight else total) / row_count(weight)
+    sizes = banded.groupBy(*keys).agg(mean_markdown.alias("mean_markdown"))
+    curve = as_sales_figures(describe_large_groups(banded, keys, weight=weight)).join(sizes, keys)
+    return curve.select(*keys, "n_sales", "mean_markdown", "mean_sales", "median_sales")
+
+
+def event_box_stats(rows: DataFrame) -> DataFrame:
+    """Box plot figures of sales: overall, by holiday and by promotion."""
+    segments = F.array(
+        F.lit("all"),
+        F.when(F.col(HOLIDAY), "holiday").when(~F.col(HOLIDAY), "non_holiday"),
+        F.when(F.col(PROMO), "promo").otherwise("no_promo"),
+    )
+    segmented = rows.withColumn("segment", F.explode(segments))
+    boxes = box_stats(segmented, ["segment"], weight=weight_of(rows))
+    return boxes.withColumnsRenamed({"n": "n_sales", "median": "median_sales"})
+
+
+def ordinary_median(rows: DataFrame) -> Column:
+    """The exact median amount of the weeks that are no holiday, as a literal; null without any."""
+    found = exact_quantiles(rows.where(~F.col(HOLIDAY)), [], AMOUNT, MEDIAN, weight_of(rows))
+    return F.lit(found.first().median).cast("double")
+
+
+def holiday_delta_histogram(rows: DataFrame, n_bins: int) -> DataFrame:
+    """Holiday amounts counted by their distance from the ``baseline``, the ordinary median."""
+    baseline = ordinary_median(rows)
+    holidays = rows.where(F.col(HOLIDAY))
+    counts = histogram(holidays, F.col(AMOUNT) - baseline, n_bins, weight_of(rows))
+    return counts.withColumn("baseline", baseline)

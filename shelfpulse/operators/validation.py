@@ -13,14 +13,13 @@ from shelfpulse.columns import AMOUNT, GRAIN, HOLIDAY, PAIR, STORE_WEEK, WEEK, W
 from shelfpulse.functions.aggregates import row_count
 from shelfpulse.functions.dates import DAYS_PER_WEEK
 from shelfpulse.operators.cadence import steps
-from shelfpulse.operators.merge import FEATURES_HOLIDAY, SALES_HOLIDAY, weighted_join
-from shelfpulse.operators.rows import (
-    attach_scalars,
-    collapse,
-    restrict_to_keys,
-    stats_to_rows,
-    union_all,
+from shelfpulse.operators.merge import (
+    FEATURES_HOLIDAY,
+    SALES_HOLIDAY,
+    repeated_features,
+    weighted_join,
 )
+from shelfpulse.operators.rows import collapse, stats_to_rows, union_all
 from shelfpulse.workspace import broadcast_if_small
 
 
@@ -116,10 +115,8 @@ def merge_shape(sales: DataFrame, features: DataFrame, stores: DataFrame) -> Dat
 
 def _with_feature_repeats(df: DataFrame, features: DataFrame) -> DataFrame:
     """Add how many merged rows a sales row becomes, and how many different ones among them."""
-    # Few keys repeat, so finding them first spares parsing and shuffling the other rows' values.
-    keys = broadcast_if_small(collapse(features, *STORE_WEEK).where(F.col(WEIGHT) > 1))
     repeated = (
-        collapse(restrict_to_keys(features, keys, STORE_WEEK))
+        collapse(repeated_features(features))
         .groupBy(*STORE_WEEK)
         .agg(F.sum(WEIGHT).alias("n_matches"), F.count("*").alias("n_variants"))
     )
@@ -194,8 +191,11 @@ def validation_report(sales: DataFrame, features: DataFrame) -> DataFrame:
     distinct_rows = _with_feature_repeats(distinct_sales, features).agg(
         row_count("n_variants").alias("distinct_rows")
     )
-    findings = attach_scalars(_row_findings(sales, features), _key_findings(sales))
-    checks = attach_scalars(findings, distinct_rows).selectExpr(
+    # Stacking the three one-row results lets their passes over the sales run at the same time.
+    stacked = _row_findings(sales, features)
+    for part in (_key_findings(sales), distinct_rows):
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    checks = stacked.agg(*_totals(**{name: name for name in stacked.columns})).selectExpr(
         "merged_rows",
         "unreadable_dates",
         "holiday_mismatches",

@@ -1,6 +1,6 @@
 """Continuity in time: whether series report every week, and where they do not."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.columns import PAIR
@@ -20,15 +20,9 @@ def abnormal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return cadence.only_abnormal(date_gaps(spark, data_dir))
 
 
-def gap_distribution(spark: SparkSession, data_dir: str, n_marked: int = 20) -> DataFrame:
-    """How often each gap occurs, with the shortest and the longest gaps marked."""
-    # The window has one row per length of gap, which the calendar bounds.
-    by_length = Window.orderBy("gap_days")
-    n_at_most = F.count("*").over(by_length.rowsBetween(Window.unboundedPreceding, 0))
-    n_at_least = F.count("*").over(Window.partitionBy()) - n_at_most + 1
-    return cadence.gap_counts(read_sales(spark, data_dir)).withColumns(
-        {"among_shortest": n_at_most <= n_marked, "among_longest": n_at_least <= n_marked}
-    )
+def gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each gap occurs, with the 20 shortest and the 20 longest gaps marked."""
+    return cadence.gap_distribution(read_sales(spark, data_dir))
 
 
 def gap_extremes(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:

@@ -1,55 +1,29 @@
 """How departments differ in volume, volatility and seasonal shape."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfpulse.columns import AMOUNT, GRAIN, WEEK
-from shelfpulse.operators import boxplot, series, summaries
+from shelfpulse.columns import AMOUNT, GRAIN
+from shelfpulse.operators import boxplot, departments, series, summaries
 from shelfpulse.operators.correlation import correlation_matrix
-from shelfpulse.operators.quantiles import exact_quantiles
-from shelfpulse.operators.ranking import highest_first, labelled, lowest_first, top_k
-from shelfpulse.operators.rows import attach_scalars, restrict_to_keys, without_nulls
+from shelfpulse.operators.quantiles import PERCENTILES, exact_quantiles
+from shelfpulse.operators.rows import without_nulls
 from shelfpulse.operators.segmentation import MIN_WEEKS
-from shelfpulse.plans.distribution import PERCENTILES
 from shelfpulse.sources.tables import read_sales
-from shelfpulse.workspace import materialize
-
-# The departments whose seasonal shapes are set side by side: the strongest and, for contrast,
-# the weakest.
-N_STRONGEST, N_WEAKEST = 3, 1
-ROLES = (
-    *(f"top_{rank}" for rank in range(1, N_STRONGEST + 1)),
-    *(f"bottom_{rank}" for rank in range(1, N_WEAKEST + 1)),
-)
 
 
 def dept_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and volatility of every department."""
-    summary = summaries.describe_large_groups(read_sales(spark, data_dir), ["dept"])
-    return summaries.as_sales_figures(summary, "dept_weeks").select(
-        "dept", "dept_weeks", "mean_sales", "median_sales", "std_sales", "total_sales", "cv_sales"
-    )
-
-
-def _dept_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    summary = summaries.group_moments(read_sales(spark, data_dir), ["dept"])
-    figures = summaries.as_sales_figures(summary, "dept_weeks")
-    return materialize(figures.select("dept", "dept_weeks", "mean_sales", "total_sales"))
+    return departments.dept_stats(read_sales(spark, data_dir))
 
 
-def dept_ranking(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+def dept_ranking(spark: SparkSession, data_dir: str, k: int = departments.N_RANKED) -> DataFrame:
     """The strongest and the weakest departments by average weekly sales."""
-    volumes = _dept_volumes(spark, data_dir)
-    sides = {
-        "top": top_k(volumes, highest_first("mean_sales", "dept"), k),
-        "bottom": top_k(volumes, lowest_first("mean_sales", "dept"), k),
-    }
-    return labelled(sides, "side")
+    return departments.dept_ranking(read_sales(spark, data_dir), k)
 
 
 def dept_sales_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's share of all departments' sales."""
-    totals = _dept_volumes(spark, data_dir).select("dept", "total_sales")
+    totals = departments.dept_volumes(read_sales(spark, data_dir)).select("dept", "total_sales")
     return summaries.share_of_total(totals, "total_sales", "sales_share")
 
 
@@ -76,73 +50,51 @@ def dept_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return boxplot.box_outliers(read_sales(spark, data_dir).select(*GRAIN, AMOUNT), ["dept"])
 
 
-def _dept_totals(sales: DataFrame) -> DataFrame:
-    return series.weekly_totals(sales, ["dept"], "total_sales")
+def _weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return departments.dept_weekly_totals(read_sales(spark, data_dir))
 
 
 def dept_sales_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every department's weekly total over its own mean, so that seasonal shapes compare."""
-    return series.sales_index(_dept_totals(read_sales(spark, data_dir)), ["dept"], "total_sales")
+    return series.sales_index(_weekly_totals(spark, data_dir), ["dept"], "total_sales")
 
 
 def dept_rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every department's weekly total with its 4-week and 8-week rolling means."""
-    return series.rolling_means(_dept_totals(read_sales(spark, data_dir)), ["dept"], "total_sales")
+    return series.rolling_means(_weekly_totals(spark, data_dir), ["dept"], "total_sales")
 
 
 def dept_weekly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CV of every department's weekly total: its swings in time, not between stores."""
-    totals = _dept_totals(read_sales(spark, data_dir))
-    summary = summaries.group_moments(totals, ["dept"], "total_sales").drop("total")
-    return summaries.as_sales_figures(summary, "n_weeks")
+    summary = summaries.group_moments(_weekly_totals(spark, data_dir), ["dept"], "total_sales")
+    return summaries.as_sales_figures(summary.drop("total"), "n_weeks")
 
 
 def contrast_depts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The department in each of the ``ROLES``. With few departments, one may fill two."""
-    volumes = _dept_volumes(spark, data_dir)
-    from_the_end = [F.asc_nulls_first("mean_sales"), F.desc("dept")]
-    sides = {
-        "top": top_k(volumes, highest_first("mean_sales", "dept"), N_STRONGEST),
-        "bottom": top_k(volumes, from_the_end, N_WEAKEST),
-    }
-    role = F.concat_ws("_", "side", "rank").alias("role")
-    return labelled(sides, "side").select(role, "dept", "mean_sales")
+    """The three strongest departments and the weakest, which are set side by side."""
+    return departments.contrast_depts(read_sales(spark, data_dir))
 
 
 def contrast_dept_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales rows of the contrasted departments, whose four ids are pushed into the scan."""
-    depts = [row.dept for row in contrast_depts(spark, data_dir).take(len(ROLES))]
-    return read_sales(spark, data_dir).where(F.col("dept").isin(depts))
-
-
-def _totals_by_role(sales: DataFrame, roles: DataFrame) -> DataFrame:
-    chosen = F.broadcast(roles.select("role", "dept"))
-    return _dept_totals(restrict_to_keys(sales, chosen, ["dept"])).join(chosen, "dept")
+    """The sales rows of the contrasted departments."""
+    rows, _ = departments.contrasted_sales(read_sales(spark, data_dir))
+    return rows
 
 
 def contrast_dept_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly totals of the contrasted departments, one row per role and date."""
-    roles = materialize(contrast_depts(spark, data_dir))
-    totals = _totals_by_role(read_sales(spark, data_dir), roles)
-    return totals.select("role", "dept", WEEK, "total_sales")
+    """The weekly totals of the contrasted departments, one row per department and date."""
+    return departments.dept_weekly_totals(contrast_dept_sales(spark, data_dir))
 
 
 def contrast_dept_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly totals of the contrasted departments, one column per role."""
-    return series.pivot_series(contrast_dept_totals(spark, data_dir), "role", "total_sales", ROLES)
+    """The weekly totals of the contrasted departments, one column for each."""
+    rows, depts = departments.contrasted_sales(read_sales(spark, data_dir))
+    return series.pivot_series(departments.dept_weekly_totals(rows), "dept", "total_sales", depts)
 
 
 def dept_seasonality_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The normalised weekly series of the three strongest and the weakest department."""
-    roles = materialize(contrast_depts(spark, data_dir))
-    totals = _totals_by_role(read_sales(spark, data_dir), roles)
-    indexed = series.sales_index(totals, ["role"], "total_sales")
-    wide = series.pivot_series(indexed, "role", "sales_index", ROLES)
-    cast = roles.agg(
-        *(F.max(F.when(F.col("role") == r, F.col("dept"))).alias(f"{r}_dept") for r in ROLES)
-    )
-    columns = (name for r in ROLES for name in (f"{r}_dept", F.col(r).alias(f"{r}_index")))
-    return attach_scalars(wide, cast).select(WEEK, *columns)
+    """The normalised weekly series of the three strongest departments and the weakest."""
+    return departments.seasonality_comparison(read_sales(spark, data_dir))
 
 
 def dept_series_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

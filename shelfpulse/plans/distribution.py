@@ -1,41 +1,27 @@
 """The distribution of weekly sales: quantiles, tails, histograms and extremes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import AMOUNT, CONDITIONS, GRAIN, HOLIDAY, PROMO, STORE_WEEK, WEIGHT
+from shelfpulse.columns import AMOUNT, CONDITIONS, GRAIN, HOLIDAY, PROMO, WEIGHT
 from shelfpulse.functions.arithmetic import signed_log
 from shelfpulse.operators import boxplot, merge
-from shelfpulse.operators.binning import histogram
-from shelfpulse.operators.ranking import labelled, lowest_first, top_k
-from shelfpulse.operators.rows import (
-    attach_scalars,
-    restrict_to_keys,
-    stats_to_rows,
-    without_nulls,
-)
+from shelfpulse.operators.binning import N_BINS, histogram
+from shelfpulse.operators.excerpts import extreme_rows
+from shelfpulse.operators.ranking import labelled
+from shelfpulse.operators.rows import attach_scalars, stats_to_rows, without_nulls
 from shelfpulse.operators.sampling import SAMPLE_SEED, SAMPLE_SIZE, sample_rows
-from shelfpulse.operators.summaries import describe_large_groups, group_moments
+from shelfpulse.operators.summaries import describe_measure, distribution_profile, group_moments
+from shelfpulse.operators.uplift import event_box_stats
 from shelfpulse.sources.tables import read_features, read_sales
-from shelfpulse.workspace import cached, materialize
+from shelfpulse.workspace import on_cached
 
-# The percentiles that describe a distribution.
-PERCENTS = (1, 5, 25, 50, 75, 95, 99)
-PERCENTILES = {f"p{percent}": percent / 100 for percent in PERCENTS}
-
-PROFILE_COLUMNS = ("n", "mean", "std", "min", *PERCENTILES, "max", "skewness", "kurtosis")
-
-N_BINS = 50
 N_EXTREMES = 10
 
 
 def sales_distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scale, exact percentiles and tail shape of weekly sales, one statistic per row."""
-    sales = read_sales(spark, data_dir)
-    summary = describe_large_groups(sales, [], AMOUNT, PERCENTILES, with_shape=True)
-    labels = {"n": "count", **{f"p{percent}": f"{percent}%" for percent in PERCENTS}}
-    named = summary.select(*PROFILE_COLUMNS).withColumnsRenamed(labels)
-    return stats_to_rows(named, "statistic", "value", "double")
+    return distribution_profile(read_sales(spark, data_dir))
 
 
 def sales_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +40,7 @@ def standardized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def condition_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of temperature, fuel price, price index and unemployment."""
     values = read_features(spark, data_dir).unpivot([], list(CONDITIONS), "measure", "value")
-    summary = describe_large_groups(values, ["measure"], "value", PERCENTILES, with_shape=True)
-    return summary.select("measure", *PROFILE_COLUMNS)
+    return describe_measure(values, ["measure"], "value")
 
 
 def sales_histogram(spark: SparkSession, data_dir: str, n_bins: int = N_BINS) -> DataFrame:
@@ -79,15 +64,7 @@ def sales_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = merge.with_weighted_features(
         read_sales(spark, data_dir), read_features(spark, data_dir), HOLIDAY, PROMO
     )
-    segments = F.array(
-        F.lit("all"),
-        F.when(F.col(HOLIDAY), "holiday").when(~F.col(HOLIDAY), "non_holiday"),
-        F.when(F.col(PROMO), "promo").otherwise("no_promo"),
-    )
-    with cached(joined.select(HOLIDAY, PROMO, AMOUNT, WEIGHT)) as rows:
-        segmented = rows.select(F.explode(segments).alias("segment"), AMOUNT, WEIGHT)
-        boxes = materialize(boxplot.box_stats(segmented, ["segment"], weight=WEIGHT))
-    return boxes.withColumnsRenamed({"n": "n_sales", "median": "median_sales"})
+    return on_cached(joined.select(HOLIDAY, PROMO, AMOUNT, WEIGHT), event_box_stats)
 
 
 def sales_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,25 +72,16 @@ def sales_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return boxplot.box_outliers(read_sales(spark, data_dir).select(*GRAIN, AMOUNT))
 
 
-def _first_merged_rows(spark: SparkSession, data_dir: str, by_amount: Column, k: int) -> DataFrame:
-    """The first ``k`` merged rows stem from the first ``k`` sales rows, so only those are joined."""
-    order = [by_amount, *lowest_first(*GRAIN)]
-    sales = without_nulls(read_sales(spark, data_dir), AMOUNT).select(*GRAIN, AMOUNT)
-    leaders = materialize(sales.orderBy(*order).limit(k))
-    features = restrict_to_keys(read_features(spark, data_dir), F.broadcast(leaders), STORE_WEEK)
-    copies = F.explode(F.sequence(F.lit(1), F.least(F.col(WEIGHT), F.lit(k))))
-    merged = merge.with_weighted_features(leaders, features, HOLIDAY).withColumn("copy", copies)
-    return top_k(merged.select(*GRAIN, AMOUNT, HOLIDAY), [*order, *lowest_first(HOLIDAY)], k)
-
-
 def top_sales(spark: SparkSession, data_dir: str, k: int = N_EXTREMES) -> DataFrame:
     """The highest weekly sales, with their keys and holiday flag."""
-    return _first_merged_rows(spark, data_dir, F.desc(AMOUNT), k)
+    sales, features = read_sales(spark, data_dir), read_features(spark, data_dir)
+    return extreme_rows(sales, features, F.desc(AMOUNT), k)
 
 
 def bottom_sales(spark: SparkSession, data_dir: str, k: int = N_EXTREMES) -> DataFrame:
     """The lowest weekly sales, with their keys and holiday flag."""
-    return _first_merged_rows(spark, data_dir, F.asc(AMOUNT), k)
+    sales, features = read_sales(spark, data_dir), read_features(spark, data_dir)
+    return extreme_rows(sales, features, F.asc(AMOUNT), k)
 
 
 def extreme_sales(spark: SparkSession, data_dir: str, k: int = N_EXTREMES) -> DataFrame:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.columns import HOLIDAY, PAIR, PROMO
 from shelfpulse.operators import approximate, merge, segmentation
-from shelfpulse.operators.quantiles import QUARTILES
-from shelfpulse.plans.distribution import PERCENTILES, PERCENTS
+from shelfpulse.operators.quantiles import PERCENTILES, PERCENTS, QUARTILES
 from shelfpulse.sources.tables import read_features, read_sales
 
 

@@ -3,21 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import AMOUNT, GRAIN, HOLIDAY, PAIR, WEIGHT
+from shelfpulse.columns import AMOUNT, GRAIN, HOLIDAY, PAIR, STORE_WEEK, WEIGHT
 from shelfpulse.operators import merge, uplift
-from shelfpulse.operators.binning import histogram
+from shelfpulse.operators.binning import N_BINS
 from shelfpulse.operators.quantiles import QUARTILES
 from shelfpulse.operators.rows import without_nulls
-from shelfpulse.operators.summaries import (
-    as_sales_figures,
-    describe_large_groups,
-    describe_small_groups,
-)
-from shelfpulse.plans.distribution import N_BINS
 from shelfpulse.sources.tables import read_features, read_sales
-from shelfpulse.workspace import cached, materialize
-
-SUMMARY_COLUMNS = (HOLIDAY, "n_sales", "mean_sales", "median_sales", "std_sales", "q25", "q75")
+from shelfpulse.workspace import cached, on_cached
 
 
 def _flagged_amounts(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
@@ -27,43 +19,31 @@ def _flagged_amounts(spark: SparkSession, data_dir: str, *keys: str) -> DataFram
     return without_nulls(joined, HOLIDAY, *keys).select(*keys, HOLIDAY, AMOUNT, WEIGHT)
 
 
-def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    with cached(_flagged_amounts(spark, data_dir)) as rows:
-        return materialize(describe_large_groups(rows, [HOLIDAY], AMOUNT, QUARTILES, weight=WEIGHT))
-
-
 def holiday_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of sales in holiday weeks and in ordinary weeks."""
-    return as_sales_figures(_summary(spark, data_dir)).select(*SUMMARY_COLUMNS)
+    return on_cached(_flagged_amounts(spark, data_dir), uplift.event_summary, HOLIDAY, QUARTILES)
 
 
 def holiday_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holiday summary, with the uplift of mean and median over ordinary weeks."""
-    compared = uplift.with_uplift(_summary(spark, data_dir), HOLIDAY, "nonholiday")
-    return as_sales_figures(compared).select(
-        *SUMMARY_COLUMNS, "mean_uplift_vs_nonholiday", "median_uplift_vs_nonholiday"
-    )
+    """Sales in holiday and ordinary weeks, with the uplift of mean and median."""
+    return on_cached(_flagged_amounts(spark, data_dir), uplift.holiday_uplift)
 
 
 def holiday_uplift_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holiday uplift of each series, since the overall figure hides large differences."""
-    with cached(_flagged_amounts(spark, data_dir, *PAIR)) as rows:
-        summary = describe_small_groups(rows, [*PAIR, HOLIDAY], weight=WEIGHT)
-        compared = uplift.uplift_by(summary, PAIR, HOLIDAY, ("n_holiday", "n_nonholiday"))
-        return materialize(compared.where("n_holiday > 0 AND n_nonholiday > 0"))
+    return on_cached(_flagged_amounts(spark, data_dir, *PAIR), uplift.holiday_uplift_by_pair)
 
 
 def holiday_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged rows of holiday weeks."""
     holidays = read_features(spark, data_dir).where(F.col(HOLIDAY))
-    joined = merge.with_features(read_sales(spark, data_dir), holidays, HOLIDAY)
-    return joined.where(F.col(HOLIDAY)).select(*GRAIN, AMOUNT)
+    return read_sales(spark, data_dir).join(holidays, list(STORE_WEEK)).select(*GRAIN, AMOUNT)
 
 
 def holiday_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holiday row with its distance from the median of ordinary weeks."""
     with cached(_flagged_amounts(spark, data_dir)) as rows:
-        baseline = uplift.baseline_median(rows, HOLIDAY, WEIGHT)
+        baseline = uplift.ordinary_median(rows)
     return holiday_week_sales(spark, data_dir).withColumns(
         {"baseline": baseline, "delta": F.col(AMOUNT) - baseline}
     )
@@ -71,7 +51,4 @@ def holiday_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_delta_histogram(spark: SparkSession, data_dir: str, n_bins: int = N_BINS) -> DataFrame:
     """How far holiday sales lie from the median of ordinary weeks."""
-    with cached(_flagged_amounts(spark, data_dir)) as rows:
-        baseline = uplift.baseline_median(rows, HOLIDAY, WEIGHT)
-        counts = histogram(rows.where(F.col(HOLIDAY)), F.col(AMOUNT) - baseline, n_bins, WEIGHT)
-        return materialize(counts.withColumn("baseline", baseline))
+    return on_cached(_flagged_amounts(spark, data_dir), uplift.holiday_delta_histogram, n_bins)

@@ -7,7 +7,7 @@ from shelfpulse.columns import AMOUNT, GRAIN, HOLIDAY, MARKDOWNS, STORE_WEEK, WE
 from shelfpulse.functions.dates import calendar_parts
 from shelfpulse.functions.parsing import parse_date
 from shelfpulse.operators import merge
-from shelfpulse.operators.ranking import lowest_first, sort_rows, top_k
+from shelfpulse.operators.ranking import in_series_order, lowest_first, top_k
 from shelfpulse.operators.rows import collapse
 from shelfpulse.sources.tables import (
     read_features,
@@ -66,7 +66,7 @@ def retail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales rows, ordered by store, department and week."""
-    return sort_rows(read_sales(spark, data_dir), lowest_first(*GRAIN))
+    return in_series_order(read_sales(spark, data_dir))
 
 
 def sorted_sales_preview(spark: SparkSession, data_dir: str) -> DataFrame:

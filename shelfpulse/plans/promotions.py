@@ -8,6 +8,7 @@ from shelfpulse.columns import (
     CONDITIONS,
     GRAIN,
     HOLIDAY,
+    MARKDOWN_TOTAL,
     MARKDOWNS,
     PROMO,
     STORE_WEEK,
@@ -15,20 +16,13 @@ from shelfpulse.columns import (
     WEIGHT,
 )
 from shelfpulse.functions import markdowns
-from shelfpulse.functions.aggregates import row_count
 from shelfpulse.operators import merge, uplift
-from shelfpulse.operators.binning import bin_number, quantile_edges
 from shelfpulse.operators.correlation import correlations_with
-from shelfpulse.operators.rows import by_dimension, collapse, without_nulls
-from shelfpulse.operators.sampling import SAMPLE_SEED, SAMPLE_SIZE, sample_weighted
-from shelfpulse.operators.summaries import as_sales_figures, describe_large_groups
+from shelfpulse.operators.excerpts import markdown_sample
+from shelfpulse.operators.rows import without_nulls
+from shelfpulse.operators.sampling import SAMPLE_SEED, SAMPLE_SIZE
 from shelfpulse.sources.tables import read_features, read_sales, read_stores
-from shelfpulse.workspace import cached, materialize
-
-TOTAL = "markdown_total"
-
-# The quantiles that cut promoted rows into five bands of markdown size.
-BAND_CUTS = (0.2, 0.4, 0.6, 0.8)
+from shelfpulse.workspace import on_cached
 
 
 def filled_markdowns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +34,7 @@ def filled_markdowns(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total markdown of each store and week."""
     features = read_features(spark, data_dir)
-    return features.select(*STORE_WEEK, markdowns.markdown_total().alias(TOTAL))
+    return features.select(*STORE_WEEK, markdowns.markdown_total().alias(MARKDOWN_TOTAL))
 
 
 def promotion_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,21 +69,16 @@ def _weighted_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     )
 
 
-def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    with cached(_weighted_rows(spark, data_dir, PROMO).select(PROMO, AMOUNT, WEIGHT)) as rows:
-        summary = describe_large_groups(rows, [PROMO], weight=WEIGHT)
-        return materialize(summary.select(PROMO, "n", "mean", "median", "std"))
-
-
 def promo_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of sales in weeks with and without markdowns."""
-    return as_sales_figures(_summary(spark, data_dir)).drop("cv_sales")
+    rows = _weighted_rows(spark, data_dir, PROMO).select(PROMO, AMOUNT, WEIGHT)
+    return on_cached(rows, uplift.event_summary, PROMO)
 
 
 def promo_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The promotion summary, with the uplift of mean and median over weeks without markdowns."""
-    compared = uplift.with_uplift(_summary(spark, data_dir), PROMO, "no_promo")
-    return as_sales_figures(compared).drop("cv_sales")
+    """Sales in weeks with and without markdowns, with the uplift of mean and median."""
+    rows = _weighted_rows(spark, data_dir, PROMO).select(PROMO, AMOUNT, WEIGHT)
+    return on_cached(rows, uplift.promo_uplift)
 
 
 def promo_uplift_by_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,51 +86,27 @@ def promo_uplift_by_context(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = merge.join_stores(
         _weighted_rows(spark, data_dir, HOLIDAY, PROMO), read_stores(spark, data_dir)
     )
-    contexts = {
-        "dept": F.col("dept"),
-        "month": F.month(WEEK),
-        "store_type": F.col("store_type"),
-        "holiday": F.col(HOLIDAY),
-    }
-    needed = joined.select("dept", WEEK, "store_type", HOLIDAY, PROMO, AMOUNT, WEIGHT)
-    keys = ["dimension", "segment"]
-    with cached(without_nulls(needed, AMOUNT)) as rows:
-        segmented = by_dimension(rows, contexts, PROMO, AMOUNT, WEIGHT)
-        summary = describe_large_groups(segmented, [*keys, PROMO], weight=WEIGHT)
-        return materialize(uplift.uplift_by(summary, keys, PROMO, ("n_promo", "n_no_promo")))
+    rows = joined.select("dept", WEEK, "store_type", HOLIDAY, PROMO, AMOUNT, WEIGHT)
+    return on_cached(rows, uplift.promo_uplift_by_context)
 
 
 def markdown_response_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's sales by size of markdown: band 0 has none, bands 1 to 5 are quintiles."""
-    joined = without_nulls(_weighted_rows(spark, data_dir, TOTAL), "dept", AMOUNT)
-    # Rounding a double goes through a decimal, so the many totals of 0 are spared it.
-    rounded = F.when(F.col(TOTAL) != 0, F.round(TOTAL, 2)).otherwise(0.0).alias(TOTAL)
-    is_promoted, keys = F.col(TOTAL) > 0, ["dept", "band"]
-    with cached(joined.select("dept", rounded, AMOUNT, WEIGHT)) as rows:
-        cuts = quantile_edges(rows.where(is_promoted), TOTAL, BAND_CUTS, WEIGHT)
-        banded = rows.withColumn("band", F.when(is_promoted, bin_number(TOTAL, cuts)).otherwise(0))
-        mean_markdown = F.sum(F.col(TOTAL) * F.col(WEIGHT)) / F.sum(WEIGHT)
-        sizes = banded.groupBy(*keys).agg(mean_markdown.alias("mean_markdown"))
-        curve = as_sales_figures(describe_large_groups(banded, keys, weight=WEIGHT)).join(sizes, keys)
-        return materialize(
-            curve.select(*keys, "n_sales", "mean_markdown", "mean_sales", "median_sales")
-        )
+    joined = _weighted_rows(spark, data_dir, MARKDOWN_TOTAL)
+    rows = joined.select("dept", MARKDOWN_TOTAL, AMOUNT, WEIGHT)
+    return on_cached(rows, uplift.markdown_response_curve)
 
 
 def markdown_sales_sample(
     spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """A repeatable sample of merged rows, for plotting sales against total markdown."""
-    distinct_sales = collapse(read_sales(spark, data_dir), *GRAIN, AMOUNT)
-    joined = merge.with_weighted_features(distinct_sales, read_features(spark, data_dir), TOTAL)
-    with cached(joined.select(*GRAIN, AMOUNT, TOTAL, WEIGHT)) as rows:
-        n_rows = rows.agg(row_count(WEIGHT)).first()[0]
-        return materialize(sample_weighted(rows, size, seed, n_rows))
+    return markdown_sample(read_sales(spark, data_dir), read_features(spark, data_dir), size, seed)
 
 
 def driver_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each department's sales move with weather, prices, unemployment and markdowns."""
-    influences = (*CONDITIONS, TOTAL)
+    influences = (*CONDITIONS, MARKDOWN_TOTAL)
     joined = merge.with_features(
         read_sales(spark, data_dir), read_features(spark, data_dir), *influences
     )

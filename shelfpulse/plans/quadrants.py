@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import AMOUNT, GRAIN, PAIR
+from shelfpulse.columns import PAIR
 from shelfpulse.functions.labels import series_label
-from shelfpulse.operators import segmentation, series
-from shelfpulse.operators.binning import histogram
+from shelfpulse.operators import segmentation
+from shelfpulse.operators.binning import N_BINS, histogram
 from shelfpulse.operators.profiling import value_counts
 from shelfpulse.operators.rows import order_by_categories, restrict_to_keys
 from shelfpulse.operators.summaries import as_sales_figures, describe_small_groups
-from shelfpulse.plans.distribution import N_BINS
 from shelfpulse.sources.tables import read_sales
 
 QUADRANT_COLUMNS = ("quadrant", "volume_bucket", "stability_bucket")
@@ -81,15 +80,12 @@ def representative_pair_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return restrict_to_keys(read_sales(spark, data_dir), chosen, PAIR)
 
 
-def representative_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled weekly totals of the at most four representative series."""
-    label = series_label(*PAIR, "quadrant").alias("label")
-    chosen = F.broadcast(representative_pairs(spark, data_dir).select(*PAIR, label))
-    rows = read_sales(spark, data_dir).join(chosen, list(PAIR))
-    return series.weekly_totals(rows, [*PAIR, "label"]).select(*GRAIN, "label", AMOUNT)
-
-
 def representative_pair_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly series of each quadrant's most typical pair, raw and over its own mean."""
-    totals = representative_series(spark, data_dir)
-    return series.sales_index(totals, PAIR, AMOUNT, keep_if_mean_zero=True)
+    sales = read_sales(spark, data_dir)
+    return segmentation.representative_series(sales, demand_quadrants(spark, data_dir))
+
+
+def representative_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled weekly totals of the at most four representative series."""
+    return representative_pair_series(spark, data_dir).drop("sales_index")

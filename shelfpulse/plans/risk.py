@@ -7,7 +7,7 @@ from shelfpulse.columns import PAIR
 from shelfpulse.functions.labels import TIERS
 from shelfpulse.operators import merge, segmentation
 from shelfpulse.operators.profiling import value_counts
-from shelfpulse.operators.ranking import highest_first, labelled, top_k
+from shelfpulse.operators.ranking import highest_first, labelled
 from shelfpulse.operators.rows import order_by_categories
 from shelfpulse.sources.tables import read_sales, read_stores
 
@@ -57,11 +57,11 @@ def high_impact_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.where(F.col("is_high_impact")).drop("is_high_impact")
 
 
-def high_impact_risk(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+def high_impact_risk(
+    spark: SparkSession, data_dir: str, k: int = segmentation.N_HIGH_IMPACT
+) -> DataFrame:
     """The largest high-impact series, where a wrong forecast costs the most."""
-    order = [F.desc("mean_sales"), *highest_first("cv_sales", *PAIR)]
-    figures = ("n_weeks", "mean_sales", "std_sales", "cv_sales", "total_sales", "stability_tier")
-    return top_k(high_impact_pairs(spark, data_dir).select(*PAIR, *figures), order, k)
+    return segmentation.high_impact_risk(stability_tiers(spark, data_dir), k)
 
 
 def watch_list(spark: SparkSession, data_dir: str) -> DataFrame:

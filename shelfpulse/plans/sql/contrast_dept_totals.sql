@@ -1 +1 @@
-SELECT role, dept, week_date, total_sales FROM dept_roles JOIN dept_totals USING (dept)
+SELECT * FROM dept_totals WHERE dept IN (SELECT dept FROM dept_roles)

@@ -3,80 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import AMOUNT
-from shelfpulse.operators.binning import histogram, quantile_bins
-from shelfpulse.operators.profiling import value_counts
-from shelfpulse.operators.ranking import highest_first, labelled, lowest_first, top_k, with_rank
-from shelfpulse.operators.rows import restrict_to_keys, without_nulls
-from shelfpulse.operators.summaries import as_sales_figures, describe_large_groups, group_moments
+from shelfpulse.operators import stores
+from shelfpulse.operators.binning import histogram
+from shelfpulse.operators.stores import N_RANKED, N_SIZE_BINS
 from shelfpulse.sources.tables import read_sales, read_stores
-from shelfpulse.workspace import cached, materialize
-
-N_SIZE_BINS = 5
-
-SALES_FIGURES = ("n_sales", "mean_sales", "median_sales", "std_sales")
-
-
-def _sales_by(spark: SparkSession, data_dir: str, stores: DataFrame, attribute: str) -> DataFrame:
-    """The distribution of sales for each value of a store attribute."""
-    joined = read_sales(spark, data_dir).join(without_nulls(stores, attribute), "store")
-    with cached(joined.select(attribute, AMOUNT)) as rows:
-        summary = as_sales_figures(describe_large_groups(rows, [attribute]))
-        return materialize(summary.select(attribute, *SALES_FIGURES))
+from shelfpulse.workspace import materialize
 
 
 def store_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales by store format, ranked by their mean."""
-    summary = _sales_by(spark, data_dir, read_stores(spark, data_dir), "store_type")
-    ranked = with_rank(summary, highest_first("mean_sales", "store_type"))
-    return ranked.select("store_type", "rank", *SALES_FIGURES)
+    return stores.store_type_summary(read_sales(spark, data_dir), read_stores(spark, data_dir))
 
 
 def selling_store_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed store that has sales, once, with its size."""
-    selling = read_sales(spark, data_dir).select("store").distinct()
-    listed = restrict_to_keys(read_stores(spark, data_dir), selling, ["store"])
-    return listed.select("store", "store_size")
-
-
-def _size_bins(spark: SparkSession, data_dir: str, n_bins: int) -> tuple[DataFrame, DataFrame]:
-    sizes = materialize(without_nulls(selling_store_sizes(spark, data_dir), "store_size"))
-    stores, bins = quantile_bins(sizes, "store_size", n_bins, "size_bin")
-    return stores, bins.withColumnsRenamed({"lower": "lower_size", "upper": "upper_size"})
+    selling = stores.selling_stores(read_sales(spark, data_dir), read_stores(spark, data_dir))
+    return selling.select("store", "store_size")
 
 
 def store_size_bins(spark: SparkSession, data_dir: str, n_bins: int = N_SIZE_BINS) -> DataFrame:
-    """The size quintile of each store that has sales. Every store counts once."""
-    stores, bins = _size_bins(spark, data_dir, n_bins)
-    return stores.join(bins, "size_bin", "left").select("store", "store_size", *bins.columns)
+    """The size quintile of each store that has sales."""
+    sales, listed = read_sales(spark, data_dir), read_stores(spark, data_dir)
+    binned, bins = stores.size_bins(sales, listed, n_bins)
+    return binned.join(bins, "size_bin", "left").select("store", "store_size", *bins.columns)
 
 
 def size_bin_summary(spark: SparkSession, data_dir: str, n_bins: int = N_SIZE_BINS) -> DataFrame:
-    """Weekly sales by size quintile of the store. Empty bins stay."""
-    stores, bins = _size_bins(spark, data_dir, n_bins)
-    return (
-        bins.join(value_counts(stores, ["size_bin"], "n_stores"), "size_bin", "left")
-        .join(_sales_by(spark, data_dir, stores, "size_bin"), "size_bin", "left")
-        .fillna({"n_stores": 0, "n_sales": 0})
-    )
+    """Weekly sales by size quintile of the store."""
+    sales, listed = read_sales(spark, data_dir), read_stores(spark, data_dir)
+    return stores.size_bin_summary(sales, listed, n_bins)
 
 
 def store_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The level and CV of each store's sales rows, so including the spread between departments."""
-    figures = as_sales_figures(group_moments(read_sales(spark, data_dir), ["store"]))
-    return figures.select("store", "n_sales", "mean_sales", "std_sales", "cv_sales")
-
-
-def store_volatility_ranking(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The stores with the highest CV, and the most and least volatile with a positive mean."""
-    stores = materialize(store_volatility(spark, data_dir))
-    selling = stores.where(F.col("mean_sales") > 0)
-    rankings = {
-        "highest_cv": top_k(stores, highest_first("cv_sales", "store"), k),
-        "most_volatile": top_k(selling, highest_first("cv_sales", "store"), k),
-        "most_stable": top_k(selling, lowest_first("cv_sales", "store"), k),
-    }
-    return labelled(rankings, "ranking")
+    """The level and the relative volatility of demand in every store."""
+    return stores.store_volatility(read_sales(spark, data_dir))
+
+
+def store_volatility_ranking(spark: SparkSession, data_dir: str, k: int = N_RANKED) -> DataFrame:
+    """The stores with the most and the least volatile demand."""
+    return stores.store_volatility_ranking(read_sales(spark, data_dir), k)
 
 
 def store_cv_histogram(spark: SparkSession, data_dir: str, n_bins: int = 30) -> DataFrame:

@@ -7,7 +7,7 @@ from shelfpulse.operators import series
 from shelfpulse.operators.correlation import peer_correlation
 from shelfpulse.operators.segmentation import MIN_WEEKS
 from shelfpulse.sources.tables import read_sales
-from shelfpulse.workspace import cached, materialize
+from shelfpulse.workspace import on_cached
 
 
 def weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's total sales over time, with 4-week and 8-week rolling means."""
-    return series.rolling_means(weekly_totals(spark, data_dir), [], "total_sales")
+    return series.sales_trend(read_sales(spark, data_dir))
 
 
 def seasonality_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +53,4 @@ def pair_outlier_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_vs_dept_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each series follows its department in the other stores or goes its own way."""
-    with cached(series.pair_series(read_sales(spark, data_dir))) as values:
-        return materialize(peer_correlation(values, MIN_WEEKS))
+    return on_cached(series.pair_series(read_sales(spark, data_dir)), peer_correlation, MIN_WEEKS)

@@ -1,6 +1,9 @@
 """Listing folders and placing markers on any file system that Spark can reach."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -27,3 +30,10 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it is there."""
     file_system, location = _resolve(spark, path)
     file_system.createNewFile(location)
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the names, sizes and change times of all files under the paths."""
+    listing = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return listing.agg(F.hex(F.zeroifnull(digest))).first()[0]

@@ -4,14 +4,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfpulse.sources.filesystem import exists
+from shelfpulse.sources.filesystem import child_names, exists
 
 # Spark places this file once every task of a write has committed.
 SUCCESS_MARKER = "_SUCCESS"
 
 
 def write_parquet(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write a table in place of any earlier one, and return it as read back."""
+    """Write a table in place of any earlier one, and return it as read back.
+
+    A path that holds anything but the files of such a table is left alone.
+    """
+    own_prefixes = ("part-", "_", *(f"{column}=" for column in partition_by))
+    foreign = [n for n in child_names(df.sparkSession, path) if not n.startswith(own_prefixes)]
+    if foreign:
+        raise FileExistsError(f"{path} holds files that are no part of the table: {foreign[:5]}")
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -2,6 +2,7 @@
 
 import datetime
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,14 +38,6 @@ def missing_retail_columns(spark: SparkSession, data_dir: str) -> list[str]:
     return [name for name in RETAIL.names if ("date_text" if name == WEEK else name) in lost]
 
 
-def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """A digest of the paths, sizes and change times of the merge inputs' files."""
-    paths = [table_path(data_dir, name) for name in MERGE_INPUTS]
-    listing = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return listing.agg(F.hex(digest)).first()[0]
-
-
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as it is stored."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
@@ -87,6 +80,16 @@ def read_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, "stores")
 
 
-def read_merge_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+class MergeInputs(NamedTuple):
+    """The three typed tables that the merged table is made from."""
+
+    sales: DataFrame
+    features: DataFrame
+    stores: DataFrame
+
+
+def read_merge_inputs(spark: SparkSession, data_dir: str) -> MergeInputs:
     """Sales, features and stores."""
-    return read_sales(spark, data_dir), read_features(spark, data_dir), read_stores(spark, data_dir)
+    return MergeInputs(
+        read_sales(spark, data_dir), read_features(spark, data_dir), read_stores(spark, data_dir)
+    )

@@ -4,7 +4,7 @@ A change only ever adds a folder, and readers ignore a folder until its write ha
 So a stop at any moment leaves the table as it was, and nothing in use is overwritten.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfpulse.sources.filesystem import child_names, exists, touch
-from shelfpulse.sources.parquet import is_complete
+from shelfpulse.sources.parquet import is_complete, write_parquet
 
 VERSION = "version"
 
@@ -28,11 +28,14 @@ class VersionedTable:
         """Where a version lies."""
         return f"{self.path}/{VERSION}={version}"
 
+    def _newest_first(self) -> Iterator[int]:
+        names = (name.partition("=") for name in child_names(self.spark, self.path))
+        started = (int(number) for column, _, number in names if column == VERSION)
+        return filter(self.has, sorted(started, reverse=True))
+
     def versions(self) -> list[int]:
         """The finished versions, oldest first."""
-        names = (name.partition("=") for name in child_names(self.spark, self.path))
-        started = sorted(int(number) for column, _, number in names if column == VERSION)
-        return [version for version in started if self.has(version)]
+        return sorted(self._newest_first())
 
     def has(self, version: int) -> bool:
         """Whether a version is finished."""
@@ -40,12 +43,12 @@ class VersionedTable:
 
     def next_version(self) -> int:
         """The number that the next change gets."""
-        return max(self.versions(), default=-1) + 1
+        return next(self._newest_first(), -1) + 1
 
     def write(self, df: DataFrame, version: int, *partition_by: str) -> None:
         """Write a version once: a finished one is kept, and a half-written one is redone."""
         if not self.has(version):
-            df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.folder(version))
+            write_parquet(df, self.folder(version), *partition_by)
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of some versions, each with its ``version``."""
@@ -101,11 +104,12 @@ class KeyedTable(VersionedTable):
 
     def live_versions(self) -> list[int]:
         """The versions that readers need. Older ones may be archived."""
-        versions = self.versions()
-        for place in reversed(range(len(versions))):
-            if exists(self.spark, self._snapshot_marker(versions[place])):
-                return versions[place:]
-        return versions
+        live = []
+        for version in self._newest_first():
+            live.insert(0, version)
+            if exists(self.spark, self._snapshot_marker(version)):
+                break
+        return live
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Record new and changed rows, at most one per key."""

@@ -12,7 +12,7 @@ from shelfpulse.operators.summaries import describe_small_groups
 from shelfpulse.sources.parquet import write_once
 from shelfpulse.sources.tables import read_sales
 from shelfpulse.sources.versioned import VersionedTable
-from shelfpulse.streaming.feed import FeedJob
+from shelfpulse.streaming.feed import FeedJob, first_deliveries
 
 
 def _historical_quartiles(history: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ class SalesAlerts(FeedJob):
     """Appends one alert per report beyond its series' fences. A correction withdraws none.
 
     The fences are fixed at the first start. Repeated deliveries are dropped only after the
-    comparison, so the stream's state holds just the ids that raised an alert.
+    comparison, so the stream's state holds just the alerts.
     """
 
     def __init__(self, history: DataFrame, output_dir: str | None = None) -> None:
@@ -36,8 +36,7 @@ class SalesAlerts(FeedJob):
 
     def transform(self, reports: DataFrame) -> DataFrame:
         outliers = beyond_fences(usable_reports(reports).join(self.quartiles, list(PAIR)))
-        alerts = outliers.select("report_id", *GRAIN, AMOUNT, "side", "fence")
-        return alerts.dropDuplicates(["report_id"])
+        return first_deliveries(outliers.select("report_id", *GRAIN, AMOUNT, "side", "fence"))
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         self.alerts.write(batch, batch_id)

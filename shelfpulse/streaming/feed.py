@@ -6,8 +6,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfpulse.functions.aggregates import varies
 from shelfpulse.operators.corrections import dated_reports
 from shelfpulse.sources.parquet import is_complete
 from shelfpulse.sources.schemas import SALES_REPORTS
@@ -34,6 +36,24 @@ def read_feed(spark: SparkSession, inbox: str, files_per_batch: int) -> DataFram
     return dated_reports(reader.option("maxFileAge", "36500d").parquet(inbox))
 
 
+def count_deliveries(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a batch, with its ``n_deliveries`` so far and whether it ``is_new``.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them
+    before the shuffle, and a row is new while all its deliveries carry the same batch time.
+    """
+    return (
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg(F.count("*").alias("n_deliveries"), (~varies("batch_time")).alias("is_new"))
+    )
+
+
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives."""
+    return count_deliveries(rows).where(F.col("is_new")).select(*rows.columns)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open; a query copies them at its start."""
@@ -54,15 +74,13 @@ class FeedJob(ABC):
     version that the batch writes, and a version is written once, so each batch counts once.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         self.spark = spark
         self.output_dir = output_dir or new_folder(spark, type(self).__name__)
 
     @abstractmethod
     def transform(self, reports: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
+        """The stateful part of the job. A batch of its result holds the rows that have changed."""
 
     @abstractmethod
     def save(self, batch: DataFrame, batch_id: int) -> None:
@@ -79,7 +97,7 @@ class FeedJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.transform(read_feed(self.spark, inbox, files_per_batch))
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .trigger(**trigger)
             # The state must be updated exactly once, however often ``save`` reads the batch.

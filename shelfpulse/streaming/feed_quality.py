@@ -1,53 +1,62 @@
 """The health of the feed, day by day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.columns import AMOUNT, WEEK
 from shelfpulse.functions.dates import days_between, utc_day
-from shelfpulse.sources.versioned import KeyedTable
-from shelfpulse.streaming.feed import FeedJob
+from shelfpulse.sources.versioned import VersionedTable
+from shelfpulse.streaming.feed import FeedJob, count_deliveries
 
 # A report that is issued more days than this after its week counts as delayed.
 MAX_DELAY_DAYS = 7
 
 
+def _findings() -> dict[str, Column]:
+    """For each count of distinct reports, whether a report belongs to it."""
+    return {
+        "n_reports": F.lit(True),
+        "n_bad_keys": F.isnull("store") | F.isnull("dept") | F.isnull(WEEK),
+        "n_missing": F.isnull(AMOUNT),
+        "n_negative": F.col(AMOUNT) < 0,
+        "n_zero": F.col(AMOUNT) == 0,
+        "n_delayed": days_between(WEEK, "report_day") > MAX_DELAY_DAYS,
+    }
+
+
 class FeedQuality(FeedJob):
-    """Counts deliveries, distinct reports and their faults by the UTC day of issue."""
+    """Counts deliveries, distinct reports and their faults by the UTC day of issue.
 
-    output_mode = "update"
+    The stream counts each delivery twice: under its report, to tell whether that is new, and
+    under its day alone, which gives the day's deliveries so far.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
-        self.days = KeyedTable(spark, f"{self.output_dir}/days", keys=["report_day"])
+        self.days = VersionedTable(spark, f"{self.output_dir}/days")
 
     def transform(self, reports: DataFrame) -> DataFrame:
-        report_day = utc_day("reported_at")
-        findings = {
-            "n_reports": F.lit(True),
-            "n_bad_keys": F.isnull("store") | F.isnull("dept") | F.isnull(WEEK),
-            "n_missing": F.isnull(AMOUNT),
-            "n_negative": F.col(AMOUNT) < 0,
-            "n_zero": F.col(AMOUNT) == 0,
-            "n_delayed": days_between(WEEK, report_day) > MAX_DELAY_DAYS,
-        }
-        deliveries = reports.select(report_day.alias("report_day"), F.lit(True).alias("n_deliveries"))
-        first_deliveries = reports.select(
-            "report_id",
-            report_day.alias("report_day"),
-            *(applies.alias(name) for name, applies in findings.items()),
-        ).dropDuplicates(["report_id"])
-        return (
-            deliveries.unionByName(first_deliveries, allowMissingColumns=True)
-            .groupBy("report_day")
-            .agg(*(F.count_if(name).alias(name) for name in ("n_deliveries", *findings)))
+        details = {"report_id": F.col("report_id"), **_findings()}
+        doubled = reports.withColumns(
+            {"report_day": utc_day("reported_at"), "by_report": F.explode(F.lit([True, False]))}
         )
+        keys = (F.when(F.col("by_report"), value).alias(name) for name, value in details.items())
+        return count_deliveries(doubled.select("report_day", *keys))
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        self.days.upsert(batch, batch_id)
+        names = list(_findings())
+        n_deliveries = F.max("n_deliveries").alias("n_deliveries")
+        days = batch.groupBy("report_day").agg(
+            n_deliveries, *(F.count_if(F.col("is_new") & F.col(name)).alias(name) for name in names)
+        )
+        if batch_id > 0:
+            earlier = self.days.read_versions([batch_id - 1]).select(*days.columns)
+            both = earlier.unionByName(days).groupBy("report_day")
+            days = both.agg(n_deliveries, *(F.sum(name).alias(name) for name in names))
+        self.days.write(days, batch_id)
 
     def read(self) -> DataFrame:
-        return self.days.read_current()
+        return self.days.read_latest()
 
 
 def stream_feed_quality(

@@ -19,8 +19,6 @@ class GapMonitor(FeedJob):
     all its open gaps, so writing that row anew also withdraws the gaps that have been filled.
     """
 
-    output_mode = "update"
-
     def __init__(self, history: DataFrame, output_dir: str | None = None) -> None:
         super().__init__(history.sparkSession, output_dir)
         self.history = write_once(

@@ -8,7 +8,7 @@ from shelfpulse.operators.merge import build_retail
 from shelfpulse.operators.rows import restrict_to_keys
 from shelfpulse.sources.tables import read_features, read_stores
 from shelfpulse.sources.versioned import VersionedTable
-from shelfpulse.streaming.feed import FeedJob
+from shelfpulse.streaming.feed import FeedJob, first_deliveries
 from shelfpulse.workspace import broadcast_if_small, materialize
 
 
@@ -22,7 +22,8 @@ class RetailAppend(FeedJob):
         self.quarantine = VersionedTable(self.spark, f"{self.output_dir}/quarantine")
 
     def transform(self, reports: DataFrame) -> DataFrame:
-        return reports.dropDuplicates(["report_id"])
+        # A note can be very long, and would stay in the state for good.
+        return first_deliveries(reports.drop("note"))
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.write(unusable_reports(batch), batch_id)

@@ -24,7 +24,6 @@ class StandingSummary(FeedJob):
     differences, means that a wild figure leaves no rounding error behind once it is corrected.
     """
 
-    output_mode = "update"
     group: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:

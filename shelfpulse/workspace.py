@@ -7,7 +7,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 
@@ -67,6 +67,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def on_cached(df: DataFrame, summarise: Callable[..., DataFrame], *args: object) -> DataFrame:
+    """Apply an operator that reads its input several times, computing that input only once."""
+    with cached(df) as rows:
+        return materialize(summarise(rows, *args))
+
+
 def broadcast_within_limit(df: DataFrame, n_rows: int) -> DataFrame:
     """Ask for a broadcast of a table of at most ``n_rows`` rows, if the limit allows it."""
     return F.broadcast(df) if n_rows <= max_broadcast_rows(df.sparkSession) else df

@@ -6,16 +6,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from shelfpulse.catalog import sql_definition
+from shelfpulse.catalog import find_queries, sql_definition
 from shelfpulse.columns import GRAIN
-from shelfpulse.jobs import analysis
+from shelfpulse.jobs.analysis import Study, full_analysis_run
 from shelfpulse.jobs.csv_import import csv_to_retail_table, import_csv_folders, load_sales_csv
 from shelfpulse.jobs.retail_table import UnreadableDatesError, build_retail_table
 from shelfpulse.jobs.risk_table import RiskTable, refresh_risk_table
 from shelfpulse.jobs.sales_table import SalesTable, upsert_sales_reports
 from shelfpulse.plans.quality import retail_validation_report
+from shelfpulse.sources.filesystem import fingerprint
 from shelfpulse.sources.schemas import SchemaError
-from shelfpulse.sources.tables import read_raw, read_sales, table_path
+from shelfpulse.sources.tables import read_merge_inputs, read_raw, read_sales, table_path
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.stops import stopped_while_writing
 from tests.tables import DIRTY_FILES, FEED_START, dirty_tables, week_text, write_tables
@@ -101,36 +102,37 @@ def test_files_give_the_same_table_as_their_lines(spark, dirty_dir, tmp_path):
         folder.mkdir(exist_ok=True)
         (folder / f"export {number}.csv").write_text("\n".join(lines), encoding="utf-8")
     folders = (str(tmp_path / name) for name in ("sales", "features", "stores", "output"))
-    retail = import_csv_folders(spark, *folders)
+    # The made-up store list repeats a store, which the merge allows and the study does not.
+    with pytest.raises(ValueError, match="names a store twice"):
+        import_csv_folders(spark, *folders, analyse=True)
+    retail = spark.read.parquet(f"{tmp_path}/output/retail")
     assert_matches_sql(retail, sql_definition(csv_to_retail_table), dirty_dir)
 
 
-def test_a_stopped_analysis_is_completed_without_redoing_finished_tables(spark, dirty_dir, tmp_path):
-    def data_files():
-        return {name: set((tmp_path / name).glob("*.parquet")) for name in analysis.OUTPUTS}
-
+def test_a_stopped_analysis_is_completed_without_redoing_tables(spark, dirty_dir, tmp_path):
     with stopped_while_writing("/dept_stats"):
-        analysis.full_analysis_run(spark, dirty_dir, str(tmp_path))
-    before = data_files()
-    counts = dict(analysis.full_analysis_run(spark, dirty_dir, str(tmp_path)).collect())
-    rewritten = [name for name, files in data_files().items() if before[name] not in (files, set())]
-    assert rewritten == ["dept_stats"]
+        full_analysis_run(spark, dirty_dir, str(tmp_path))
+    files_before = set(tmp_path.glob("*/*.parquet"))
+    counts = dict(full_analysis_run(spark, dirty_dir, str(tmp_path)).collect())
+    assert {file.parent.name for file in files_before if not file.exists()} == {"dept_stats"}
 
     assert len(counts) == 18
-    for query in (build_retail_table, *analysis.REPORTS):
-        table = spark.read.parquet(f"{tmp_path}/{query.__name__}")
-        assert_matches_sql(table, sql_definition(query), dirty_dir)
-        assert counts[query.__name__] == table.count()
+    queries = find_queries("plans") | find_queries("jobs")
+    for name, n_rows in counts.items():
+        table = spark.read.parquet(f"{tmp_path}/{name}")
+        assert_matches_sql(table, sql_definition(queries[name]), dirty_dir)
+        assert n_rows == pq.read_table(tmp_path / name).num_rows
 
 
-def test_changed_inputs_replace_the_tables_of_an_analysis(spark, tmp_path, monkeypatch):
-    name = "weekly_sales_trend"
-    monkeypatch.setattr(analysis, "OUTPUTS", {name: analysis.OUTPUTS[name]})
-    for n_weeks in (3, 0):
+def test_changed_inputs_replace_the_tables_of_an_analysis(spark, tmp_path):
+    def saved_rows(n_weeks):
         sales = [(1, 1, week_text(number), 1.0, False) for number in range(n_weeks)]
         data_dir = write_tables(tmp_path / "data", dept_sales=sales)
-        counts = analysis.full_analysis_run(spark, data_dir, str(tmp_path / "output"))
-        assert_same_rows(counts, [(name, n_weeks)])
+        inputs = read_merge_inputs(spark, data_dir)
+        study = Study(inputs, fingerprint(spark, [data_dir]), str(tmp_path / "output"))
+        return study.save({"sales": lambda: inputs.sales})["sales"].count()
+
+    assert [saved_rows(3), saved_rows(0)] == [3, 0]
 
 
 @pytest.fixture

@@ -7,13 +7,14 @@ from pyspark.sql.types import StructType
 
 from shelfpulse.functions.parsing import parse_date
 from shelfpulse.sources.csv_files import read_lines, scan_csv
+from shelfpulse.sources.parquet import write_parquet
 from shelfpulse.sources.schemas import STORES, SchemaError, check_schema
 from shelfpulse.sources.tables import LOOKUP_END, LOOKUP_START, with_week_date
 from shelfpulse.sources.versioned import KeyedTable, VersionedTable
 from tests.comparison import assert_same_rows
 from tests.tables import BAD_DATES, frame
 
-FILE_SCHEMA = StructType.fromDDL("Store bigint, Type string, Size double")
+FILE_SCHEMA = StructType().add("Store", "long").add("Type", "string").add("Size", "double")
 
 
 def test_a_schema_check_names_every_fault(spark):
@@ -67,6 +68,13 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path):
     assert_same_rows(read_lines(session, str(tmp_path)), expected)
 
 
+def test_a_folder_with_foreign_files_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        write_parquet(spark.range(1), str(tmp_path))
+    assert (tmp_path / "thesis.txt").exists()
+
+
 def test_a_half_written_version_is_ignored_and_redone(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.write(spark.range(0, 2), 0)
