@@ -24,7 +24,8 @@ def build_retail_table(
     """Merge the inputs into ``<output_dir>/retail`` and return that table."""
     check_inputs(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "retail-table")
-    return publish_retail(*read_merge_inputs(spark, data_dir), output_dir, strict_dates=strict_dates)
+    inputs = read_merge_inputs(spark, data_dir)
+    return publish_retail(*inputs, output_dir, strict_dates=strict_dates)
 
 
 def publish_retail(

@@ -91,7 +91,9 @@ def _with_origins(series: DataFrame, last_origin: Column, lookbacks: Sequence[in
     def view(lookback: int) -> Column:
         origin = F.date_sub(last_origin, lookback)
         mean = F.avg(F.when(F.col(WEEK) <= origin, F.col(AMOUNT))).over(Window.partitionBy(*PAIR))
-        return F.struct(F.lit(lookback).alias("lookback"), origin.alias("origin"), mean.alias("mean"))
+        return F.struct(
+            F.lit(lookback).alias("lookback"), origin.alias("origin"), mean.alias("mean")
+        )
 
     return series.withColumns(
         {

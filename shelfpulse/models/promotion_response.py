@@ -106,7 +106,7 @@ def _observations(sales: DataFrame, spends: DataFrame) -> DataFrame:
             "size_band",
             F.log(AMOUNT).alias("log_sales"),
             (F.greatest(*MARKDOWNS) > 0).alias("is_promoted"),
-            *(F.zeroifnull(F.col(kind) / F.col(f"typical_{kind}")).alias(kind) for kind in MARKDOWNS),
+            *(F.expr(f"zeroifnull({kind} / typical_{kind}) AS {kind}") for kind in MARKDOWNS),
         )
     )
 

@@ -72,7 +72,7 @@ def _with_distance(assigned: DataFrame) -> DataFrame:
 
 def _fill_empty_clusters(assigned: DataFrame, n_clusters: int) -> DataFrame:
     """Close gaps in the numbering, and let the worst-fitting shape found each missing cluster."""
-    used = sorted(row.cluster_no for row in assigned.select("cluster_no").distinct().take(n_clusters))
+    used = sorted(assigned.agg(F.collect_set("cluster_no")).first()[0])
     number = F.array_position(F.lit(used), F.col("cluster_no")) - 1
     assigned = assigned.withColumn("cluster_no", number)
     for missing in range(len(used), n_clusters):

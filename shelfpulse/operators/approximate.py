@@ -65,7 +65,8 @@ def approx_period_coverage(sales: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64(*PAIR), SKETCH_BITS).alias("pairs"),
         )
     )
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    month, year = (F.date_format("month", pattern) for pattern in ("yyyy-MM", "yyyy"))
+    periods = F.array(month, year, F.lit("all"))
     return (
         months.withColumn("period", F.explode(periods))
         .groupBy("period")

@@ -62,14 +62,14 @@ def date_gaps(df: DataFrame, keys: Sequence[str] = PAIR, time: str = WEEK) -> Da
     if hot is None:
         return with_gaps(ordinary)
     counted = materialize(collapse(without_nulls(hot, time), *keys, time))
-    repeats = repeat_rows(counted, F.col(WEIGHT) - 1).select(*keys, time, F.lit(0).alias("gap_days"))
+    repeats = repeat_rows(counted, F.col(WEIGHT) - 1).drop(WEIGHT).withColumn("gap_days", F.lit(0))
     return union_all([with_gaps(ordinary), with_gaps(counted), repeats])
 
 
 def gap_counts(
     df: DataFrame, by: Sequence[str] = (), keys: Sequence[str] = PAIR, time: str = WEEK
 ) -> DataFrame:
-    """How often each gap occurs, overall or ``by`` some of the keys. A repeated date counts as 0."""
+    """How often each gap occurs, overall or ``by`` some keys. A repeated date is a gap of 0."""
     n_repeats = (F.col("n_rows") - F.size("dates")).alias("n_repeats")
     # A series' first date has no gap, so its row is free to carry the series' repeats.
     n_gaps = F.when(F.col("gap_days").isNull(), F.col("n_repeats")).otherwise(1)

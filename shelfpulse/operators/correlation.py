@@ -1,4 +1,4 @@
-"""Correlations: of sales with outside conditions, of series with their peers and with each other."""
+"""Correlations of sales with outside conditions, and of series with their peers and each other."""
 
 from collections.abc import Sequence
 

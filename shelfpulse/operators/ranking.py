@@ -23,7 +23,8 @@ def lowest_first(*columns: str) -> list[Column]:
 
 def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Sort a whole table. Ties are broken by the task they come from, which splits a hot key."""
-    return df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    with_origin = df.withColumn("_origin", F.spark_partition_id())
+    return with_origin.orderBy(*order, "_origin").drop("_origin")
 
 
 def in_series_order(df: DataFrame) -> DataFrame:
@@ -74,5 +75,6 @@ def with_running_totals(df: DataFrame, order: Sequence[Column], **terms: Column)
 def with_rank(summary: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Add ``rank``, counted from 1, to a materialized table; in one task if it proves small."""
     if summary.count() <= max_group_rows(summary.sparkSession):
-        return summary.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+        position = F.row_number().over(Window.orderBy(*order))
+        return summary.withColumn("rank", position.cast("bigint"))
     return with_running_totals(summary, order, rank=F.lit(1))

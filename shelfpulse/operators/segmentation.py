@@ -100,7 +100,7 @@ def representative_pairs(quadrants: DataFrame) -> DataFrame:
     """
     measured = with_quadrant_distance(quadrants)
     least = measured.groupBy("quadrant").agg(F.min("distance").alias("least"))
-    is_nearest = F.col("least").isNull() | (F.col("distance") <= F.col("least") + DISTANCE_TOLERANCE)
+    is_nearest = F.isnull("least") | (F.col("distance") <= F.col("least") + DISTANCE_TOLERANCE)
     figures = [name for name in quadrants.columns if name not in (*PAIR, "quadrant")]
     return (
         measured.join(F.broadcast(least), "quadrant")

@@ -14,7 +14,7 @@ from shelfpulse.functions.aggregates import money_sum
 from shelfpulse.functions.arithmetic import cents
 from shelfpulse.functions.dates import DAYS_PER_RETAIL_YEAR, calendar_parts
 from shelfpulse.operators.boxplot import beyond_fences
-from shelfpulse.operators.quantiles import array_quantile
+from shelfpulse.operators.quantiles import QUARTILES, array_quantile
 from shelfpulse.operators.rows import without_nulls
 from shelfpulse.operators.skew import split_hot_groups
 from shelfpulse.operators.summaries import group_moments
@@ -80,7 +80,9 @@ def sales_index(
     """
     mean = F.avg(cents(value)).over(Window.partitionBy(*keys)) / 100
     index = F.try_divide(F.col(value), mean)
-    return totals.withColumn("sales_index", F.coalesce(index, value) if keep_if_mean_zero else index)
+    if keep_if_mean_zero:
+        index = F.coalesce(index, value)
+    return totals.withColumn("sales_index", index)
 
 
 def seasonality(sales: DataFrame, part: str) -> DataFrame:
@@ -89,10 +91,15 @@ def seasonality(sales: DataFrame, part: str) -> DataFrame:
     return summary.select(part, F.col("n").alias("n_sales"), F.col("mean").alias("mean_sales"))
 
 
-def pivot_series(totals: DataFrame, key: str, value: str, columns: Mapping[str, object]) -> DataFrame:
+def pivot_series(
+    totals: DataFrame, key: str, value: str, columns: Mapping[str, object]
+) -> DataFrame:
     """One row per date. ``columns`` gives each column's name and the key of its series."""
     return totals.groupBy(WEEK).agg(
-        *(F.max(F.when(F.col(key) == own, F.col(value))).alias(name) for name, own in columns.items())
+        *(
+            F.max(F.when(F.col(key) == own_key, F.col(value))).alias(name)
+            for name, own_key in columns.items()
+        )
     )
 
 
@@ -112,7 +119,7 @@ def outlier_weeks(series: DataFrame, min_weeks: int, keys: Sequence[str] = PAIR)
         .agg(points.alias("points"))
         .where(F.size("points") >= min_weeks)
         .withColumn("amounts", F.col(f"points.{AMOUNT}"))
-        .withColumns({"q25": array_quantile("amounts", 0.25), "q75": array_quantile("amounts", 0.75)})
+        .withColumns({name: array_quantile("amounts", p) for name, p in QUARTILES.items()})
         .select(*keys, F.inline("points"), "q25", "q75")
         .select(*keys, WEEK, AMOUNT, "q25", "q75")
     )

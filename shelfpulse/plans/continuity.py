@@ -35,7 +35,8 @@ def gap_extremes(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
 def abnormal_gap_counts(spark: SparkSession, data_dir: str, n_ranked: int = 10) -> DataFrame:
     """How often each series has each gap other than seven days; the top cases get a rank."""
     case = [*PAIR, "gap_days"]
-    counts = materialize(cadence.only_abnormal(cadence.gap_counts(read_sales(spark, data_dir), PAIR)))
+    all_counts = cadence.gap_counts(read_sales(spark, data_dir), by=PAIR)
+    counts = materialize(cadence.only_abnormal(all_counts))
     leaders = top_k(counts, highest_first("n_gaps", *case), n_ranked, "top_rank").drop("n_gaps")
     return counts.join(F.broadcast(leaders), case, "left")
 

@@ -25,7 +25,8 @@ def approx_event_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
         read_sales(spark, data_dir), read_features(spark, data_dir), HOLIDAY, PROMO
     )
     found = approximate.approx_quantiles(joined, [HOLIDAY, PROMO], QUARTILES)
-    return found.withColumnsRenamed({"n": "n_sales", "mean": "mean_sales", "median": "median_sales"})
+    names = {"n": "n_sales", "mean": "mean_sales", "median": "median_sales"}
+    return found.withColumnsRenamed(names)
 
 
 def approx_monthly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,8 @@ def input_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each input table are exact copies of another."""
     inputs = _raw_inputs(spark, data_dir)
-    return labelled({name: profiling.duplicate_rows(df) for name, df in inputs.items()}, "table_name")
+    counts = {name: profiling.duplicate_rows(df) for name, df in inputs.items()}
+    return labelled(counts, "table_name")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

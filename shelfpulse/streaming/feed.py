@@ -117,6 +117,7 @@ class FeedJob(ABC):
         if not is_complete(self.spark, inbox):
             archive = read_raw(self.spark, data_dir, "sales_reports")
             rows_per_file = math.ceil(archive.count() / n_batches)
-            archive.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(inbox)
+            writer = archive.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+            writer.parquet(inbox)
         n_files = len(self.spark.read.schema(SALES_REPORTS).parquet(inbox).inputFiles())
         return self.catch_up(inbox, math.ceil(n_files / n_batches))

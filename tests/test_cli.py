@@ -14,7 +14,8 @@ def shared_session(spark, monkeypatch):
 
 def test_the_list_describes_every_report_and_job(capsys):
     cli.main(["list"])
-    described = {line.split()[0] for line in capsys.readouterr().out.splitlines() if line[-1] == "."}
+    lines = capsys.readouterr().out.splitlines()
+    described = {line.split()[0] for line in lines if line.endswith(".")}
     assert described == {*cli.REPORTS, *cli.JOBS}
 
 
@@ -31,8 +32,9 @@ def test_a_job_leaves_other_files_in_its_output_folder_alone(small_dir, tmp_path
 
 
 def test_an_option_that_a_job_lacks_is_refused(small_dir, tmp_path):
+    folders = [f"--data={small_dir}", f"--output={tmp_path}"]
     with pytest.raises(SystemExit, match="strict-dates"):
-        cli.main(["job", "export_sales", f"--data={small_dir}", f"--output={tmp_path}", "--strict-dates"])
+        cli.main(["job", "export_sales", *folders, "--strict-dates"])
 
 
 def test_following_an_inbox_ends_once_caught_up(spark, small_dir, tmp_path):

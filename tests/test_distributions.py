@@ -36,7 +36,7 @@ def weighted_frame(spark, groups):
     rng = np.random.default_rng(1)
     rows, expanded = [(None, 1.0, 1), ("only nulls", None, 2)], {"only nulls": np.array([])}
     for name, numbers in groups.items():
-        weights = rng.integers(1, 4, len(numbers)) if len(numbers) > 2 else np.ones_like(numbers, int)
+        weights = rng.integers(1, 4, len(numbers)) if len(numbers) > 2 else [1] * len(numbers)
         rows += [(name, None, 5), *((name, *pair) for pair in zip(numbers, weights, strict=True))]
         expanded[name] = np.repeat(numbers, weights)
     table = frame(spark, "k string, x double, w bigint", rows).repartition(4)
@@ -111,7 +111,13 @@ def test_skewness_and_kurtosis_are_sample_estimates(spark, numbers, expected):
 
 @pytest.mark.parametrize(
     ("numbers", "n_bins"),
-    [([0, 1, 10], 5), ([3, 3], 4), ([0, 0], 3), (np.arange(-70, 71) / 10, 50), (np.arange(31) / 10, 30)],
+    [
+        ([0, 1, 10], 5),
+        ([3, 3], 4),
+        ([0, 0], 3),
+        (np.arange(-70, 71) / 10, 50),
+        (np.arange(31) / 10, 30),
+    ],
 )
 def test_histograms_match_numpy(spark, numbers, n_bins):
     counts, edges = np.histogram(numbers, n_bins)

@@ -35,7 +35,8 @@ def test_department_percentiles(spark, data_dir):
 
 
 def test_event_quartiles(spark, data_dir):
-    merged = with_features(read_sales(spark, data_dir), read_features(spark, data_dir), HOLIDAY, PROMO)
+    sales, features = read_sales(spark, data_dir), read_features(spark, data_dir)
+    merged = with_features(sales, features, HOLIDAY, PROMO)
     groups = merged.toArrow().to_pandas().dropna(subset=[AMOUNT]).groupby([HOLIDAY, PROMO])[AMOUNT]
     found = estimates.approx_event_quartiles(spark, data_dir).collect()
     assert len(found) == 4

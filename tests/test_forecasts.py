@@ -17,7 +17,9 @@ from shelfpulse.sources.tables import read_merge_inputs, read_sales
 from tests.comparison import assert_same_rows
 from tests.tables import week_text, write_tables
 
-UNSTATED = {name: query for name, query in find_queries("plans").items() if not sql_definition(query)}
+UNSTATED = {
+    name: query for name, query in find_queries("plans").items() if not sql_definition(query)
+}
 
 
 def held_out_with(spark, data_dir, forecasts):
@@ -87,7 +89,8 @@ def test_departments_that_react_in_opposite_ways_get_their_own_models(spark, tmp
     def multiplier(dept, spend):
         return 1 + (0.2 if dept == 1 else -0.2) * math.log1p(spend / 10_000)
 
-    choices = planning.segment_model_selection(spark, planted_chain(tmp_path, 12, multiplier)).collect()
+    data_dir = planted_chain(tmp_path, 12, multiplier)
+    choices = planning.segment_model_selection(spark, data_dir).collect()
     assert sum(row.n_forecasts for row in choices) == 12 * 2 * 3 * 13
     for row in choices:
         errors = {name: row[f"wape_{name}"] for name in ("global", "per_dept", "per_tier")}
@@ -99,10 +102,12 @@ def test_the_promotion_model_recovers_a_planted_response(spark, tmp_path):
     def multiplier(dept, spend):
         return 1 + (0.3 * spend / (spend + 8000) if dept == 1 else 0)
 
-    curves = planning.promo_response_model(spark, planted_chain(tmp_path, 150, multiplier)).collect()
+    data_dir = planted_chain(tmp_path, 150, multiplier)
+    curves = planning.promo_response_model(spark, data_dir).collect()
     assert len(curves) == 2 * 4 * 2 * 3
     for row in curves:
-        true_lift = multiplier(row.dept, row.markdown) - 1 if row.markdown_kind == "markdown1" else 0
+        is_planted = row.markdown_kind == "markdown1"
+        true_lift = multiplier(row.dept, row.markdown) - 1 if is_planted else 0
         assert row.lift == pytest.approx(true_lift, abs=0.025)
         assert row.extra_sales == pytest.approx(row.lift * row.baseline_sales)
 

@@ -94,18 +94,21 @@ def test_the_day_of_an_instant_is_taken_in_utc(spark):
 def test_promotion_size_breadth_and_presence(spark, amounts, expected):
     table = frame(spark, ", ".join(f"{name} double" for name in MARKDOWNS), [amounts])
     derived = table.select(
-        markdowns.markdown_total(), markdowns.markdown_active_count(), markdowns.markdown_active_flag()
+        markdowns.markdown_total(),
+        markdowns.markdown_active_count(),
+        markdowns.markdown_active_flag(),
     )
     assert tuple(derived.first()) == expected
 
 
 def test_amounts_that_cancel_sum_to_exactly_zero(spark):
-    sums = values(spark, [0.1, 0.2, -0.3]).agg(aggregates.money_sum("x"), aggregates.money_mean("x"))
+    amounts = values(spark, [0.1, 0.2, -0.3])
+    sums = amounts.agg(aggregates.money_sum("x"), aggregates.money_mean("x"))
     assert tuple(sums.first()) == (0.0, 0.0)
 
 
 def test_fractions_of_a_cent_and_huge_sums_are_kept(spark):
-    assert values(spark, [0.001] * 3).agg(aggregates.money_sum("x")).first()[0] == pytest.approx(0.003)
+    assert values(spark, [0.00125] * 2).agg(aggregates.money_sum("x")).first()[0] == 0.0025
     assert values(spark, [1e18] * 3).agg(aggregates.money_sum("x")).first()[0] == 3e18
 
 
@@ -136,5 +139,6 @@ def test_signed_log(spark):
 
 
 def test_a_cv_on_a_cut_gets_the_calmer_tier(spark):
-    tiers = values(spark, [0.1, 0.2, 0.21, None]).select(labels.tier_label("x", F.lit(0.1), F.lit(0.2)))
+    tier = labels.tier_label("x", F.lit(0.1), F.lit(0.2))
+    tiers = values(spark, [0.1, 0.2, 0.21, None]).select(tier)
     assert [row[0] for row in tiers.collect()] == [*labels.TIERS, labels.UNKNOWN_TIER]

@@ -166,7 +166,7 @@ def test_reports_may_be_merged_out_of_order_and_after_a_stop(
     assert len(set(reasons.values())) == 4
 
 
-def test_a_stopped_risk_refresh_is_completed_by_the_next(spark, dirty_dir, tmp_path, report_batches):
+def test_the_next_risk_refresh_completes_a_stopped_one(spark, dirty_dir, tmp_path, report_batches):
     later, earlier = report_batches
     table = RiskTable(read_sales(spark, dirty_dir), str(tmp_path))
     table.create()

@@ -86,7 +86,8 @@ def test_clipping_repeats_and_keeps_a_value_on_the_bound(either_session):
 def test_trend_models(spark, data_dir):
     def design(days):
         years = np.asarray(days) / 365.25
-        return np.column_stack([years**0, years, np.sin(math.tau * years), np.cos(math.tau * years)])
+        angles = math.tau * years
+        return np.column_stack([np.ones_like(years), years, np.sin(angles), np.cos(angles)])
 
     expected = []
     for pair, rows in weekly_series(spark, data_dir).groupby(list(PAIR)):
@@ -96,7 +97,8 @@ def test_trend_models(spark, data_dir):
             rmse = math.sqrt(((design(days) @ fit - rows[AMOUNT]) ** 2).mean())
             next_week = rows[WEEK].max() + datetime.timedelta(days=7)
             forecast = design([max(days) + 7])[0] @ fit
-            expected.append((*pair, len(rows), fit[1], math.hypot(*fit[2:]), rmse, next_week, forecast))
+            amplitude = math.hypot(*fit[2:])
+            expected.append((*pair, len(rows), fit[1], amplitude, rmse, next_week, forecast))
     assert_same_rows(planning.pair_trend_models(spark, data_dir), expected)
 
 
@@ -104,17 +106,23 @@ def test_condition_effects(spark, data_dir):
     terms = [*CONDITIONS, HOLIDAY, PROMO]
     merged = with_features(read_sales(spark, data_dir), read_features(spark, data_dir), *terms)
     expected = []
-    for dept, rows in complete_rows(merged, "dept", *terms).query("weekly_sales > 0").groupby("dept"):
+    kept = complete_rows(merged, "dept", *terms).query("weekly_sales > 0")
+    for dept, rows in kept.groupby("dept"):
         design = np.column_stack([rows[terms], pd.get_dummies(rows["store"])]).astype(float)
         fit, _, rank, _ = np.linalg.lstsq(design, np.log(rows[AMOUNT]))
         is_known = len(rows) >= 100 and rank == design.shape[1]
-        expected.append((dept, len(rows), rows["store"].nunique(), *(fit[:6] if is_known else [None] * 6)))
+        coefficients = fit[:6] if is_known else [None] * 6
+        expected.append((dept, len(rows), rows["store"].nunique(), *coefficients))
     assert_same_rows(planning.dept_driver_regression(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize(
     "replacement",
-    [{"cpi": "store * 0.1 + 211.3"}, {"cpi": "temperature * 0.3 + 1"}, dict.fromkeys(MARKDOWNS, "0D")],
+    [
+        {"cpi": "store * 0.1 + 211.3"},
+        {"cpi": "temperature * 0.3 + 1"},
+        dict.fromkeys(MARKDOWNS, "0D"),
+    ],
     ids=["constant within stores", "collinear", "never promoted"],
 )
 def test_terms_that_cannot_be_told_apart_give_no_coefficients(spark, dirty_dir, replacement):

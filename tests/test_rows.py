@@ -18,7 +18,8 @@ from tests.tables import frame
 
 
 def test_only_groups_above_the_limit_are_hot(cramped):
-    table = frame(cramped, "k string", [("at the limit",)] * 20 + [("above",)] * 21 + [(None,)] * 30)
+    keys = [("at the limit",)] * 20 + [("above",)] * 21 + [(None,)] * 30
+    table = frame(cramped, "k string", keys)
     ordinary, hot = split_hot_groups(table, ["k"])
     assert_same_rows(ordinary, [("at the limit",)] * 20)
     assert_same_rows(hot, [("above",)] * 21)

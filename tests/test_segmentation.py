@@ -32,7 +32,9 @@ def test_series_with_equal_cvs_share_a_tier_whatever_their_row_order(spark):
     rng = random.Random(0)
     cents = [rng.randrange(100, 900_000) for _ in range(50)]
     rows = [
-        row for dept in range(1, 21) for row in series_rows(1, dept, (c * dept / 100 for c in cents))
+        row
+        for dept in range(1, 21)
+        for row in series_rows(1, dept, (amount * dept / 100 for amount in cents))
     ]
     rng.shuffle(rows)
     profile = segmentation.pair_profile(frame(spark, SALES, rows).repartition(5))
@@ -57,4 +59,5 @@ def test_ties_and_null_distances_go_to_the_lower_key(spark):
         (5, 1, 1, 5.0, None, all_null),
     ]
     chosen = segmentation.representative_pairs(frame(spark, f"{PROFILE}, quadrant string", rows))
-    assert dict(chosen.select("quadrant", "store").collect()) == {tied: 1, partly_null: 4, all_null: 5}
+    stores = dict(chosen.select("quadrant", "store").collect())
+    assert stores == {tied: 1, partly_null: 4, all_null: 5}
