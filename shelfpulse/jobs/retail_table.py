@@ -51,8 +51,13 @@ def publish_retail(
     if n_undated:
         logger.warning("%d rows have no readable date and will match nothing.", n_undated)
 
-    stores_repeat = findings["repeated_store_keys"] > 0
-    retail = build_retail(sales, features, stores, stores_may_repeat=stores_repeat)
+    retail = build_retail(
+        sales,
+        features,
+        stores,
+        most_feature_matches=findings["most_feature_matches"],
+        most_store_matches=findings["most_store_matches"],
+    )
     return write_parquet(in_series_order(retail), f"{output_dir}/retail")
 
 

@@ -39,24 +39,27 @@ class LeastSquares:
         pairs = [*self._feature_pairs(), *((name, self.target) for name in self.features)]
         return {f"{a}__{b}": (a, b) for a, b in pairs}
 
-    def _raw_sums(self) -> list[Column]:
+    def _row_sums(self) -> list[Column]:
         terms = {name: f"{self.weight} * {a} * {b}" for name, (a, b) in self._products().items()}
+        terms = {"n_rows": "1", "total_weight": self.weight, **terms}
         return [F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]
 
     def sums(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The sums of products of each group, with its ``n_rows`` and ``total_weight``."""
-        sizes = F.count("*").alias("n_rows"), F.sum(self.weight).alias("total_weight")
-        return df.groupBy(*keys).agg(*sizes, *self._raw_sums())
+        return df.groupBy(*keys).agg(*self._row_sums())
 
-    def within_sums(self, df: DataFrame, keys: Sequence[str], absorbed: str) -> DataFrame:
+    def within_sums(
+        self, df: DataFrame, keys: Sequence[str], absorbed: str, also: Sequence[str] = ()
+    ) -> DataFrame:
         """Like :meth:`sums` for a model with one intercept per value of ``absorbed``.
 
         Centring the sums on each value's own means removes those intercepts from the problem
-        (Frisch-Waugh-Lovell), however many there are. ``n_levels`` counts them.
+        (Frisch-Waugh-Lovell), however many there are. ``n_levels`` counts them. The columns in
+        ``also`` get their plain weighted sums in the same pass.
         """
-        totals = (F.expr(f"sum({self.weight} * {c}) AS {c}") for c in (*self.features, self.target))
-        sizes = F.count("*").alias("n_rows"), F.sum(self.weight).alias("total_weight")
-        levels = df.groupBy(*keys, absorbed).agg(*sizes, *totals, *self._raw_sums())
+        summed = (*self.features, self.target, *also)
+        totals = (F.expr(f"sum({self.weight} * {name}) AS {name}") for name in summed)
+        levels = df.groupBy(*keys, absorbed).agg(*self._row_sums(), *totals)
 
         def centred(name: str, a: str, b: str) -> Column:
             rest = f"{name} - {a} * {b} / total_weight"
@@ -65,8 +68,7 @@ class LeastSquares:
 
         return levels.groupBy(*keys).agg(
             F.count("*").alias("n_levels"),
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("total_weight").alias("total_weight"),
+            *(F.sum(name).alias(name) for name in ("n_rows", "total_weight", *also)),
             *(centred(name, a, b) for name, (a, b) in self._products().items()),
         )
 

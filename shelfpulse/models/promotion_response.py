@@ -11,7 +11,7 @@ that towards the chain's.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.columns import AMOUNT, MARKDOWNS, PAIR, STORE_WEEK, WEEK, WEIGHT
@@ -19,8 +19,8 @@ from shelfpulse.functions.markdowns import fill_missing
 from shelfpulse.models.least_squares import LeastSquares
 from shelfpulse.operators.binning import bin_number, quantile_edges
 from shelfpulse.operators.rows import attach_scalars, without_nulls
-from shelfpulse.operators.series import pair_series
-from shelfpulse.workspace import cached, materialize
+from shelfpulse.operators.series import weekly_totals
+from shelfpulse.workspace import materialize, stage
 
 SEGMENT = ["dept", "season", "size_band"]
 
@@ -48,25 +48,16 @@ def promotion_response(sales: DataFrame, features: DataFrame, stores: DataFrame)
     ``lift`` is the relative gain over a week without that markdown, and ``extra_sales`` is that
     gain in money for one typical store's department in one week.
     """
-    spends = _weekly_spends(features, stores)
+    spends = stage(_weekly_spends(features, stores), "weekly-spends")
     # One row for each of the four size bands.
     typical = F.broadcast(materialize(_typical_spends(spends)))
-    with cached(_observations(sales, spends.join(typical, "size_band"))) as rows:
-        usual = materialize(
-            rows.where(~F.col("is_promoted"))
-            .groupBy(*PAIR, "season", "size_band")
-            .agg(F.avg("log_sales").alias("usual"))
-        )
-        responses = rows.join(usual, [*PAIR, "season", "size_band"]).withColumns(
-            {"response": F.col("log_sales") - F.col("usual"), WEIGHT: F.lit(1.0), **_curves()}
-        )
-        sums = materialize(MODEL.within_sums(responses, SEGMENT, absorbed=WEEK))
-
-    baselines = usual.groupBy(*SEGMENT).agg(F.exp(F.avg("usual")).alias("baseline_sales"))
+    responses = _responses(sales, spends).join(typical, "size_band").withColumns(_curves())
+    sums = materialize(MODEL.within_sums(responses, SEGMENT, absorbed=WEEK, also=["usual"]))
+
     points = (_point(kind, level) for kind in MARKDOWNS for level in SPEND_LEVELS)
     curves = (
         _fit_with_shrinkage(sums)
-        .join(baselines, SEGMENT)
+        .withColumn("baseline_sales", F.exp(F.col("usual") / F.col("n_rows")))
         .join(typical, "size_band")
         .select(*SEGMENT, F.inline(F.array(*points)), "n_rows", "baseline_sales")
     )
@@ -93,27 +84,29 @@ def _typical_spends(spends: DataFrame) -> DataFrame:
     return spends.groupBy("size_band").agg(*means)
 
 
-def _observations(sales: DataFrame, spends: DataFrame) -> DataFrame:
+def _responses(sales: DataFrame, spends: DataFrame) -> DataFrame:
+    """Each week's ``response``, for the pairs that have unpromoted weeks in its season."""
     season = F.get(F.lit(SEASONS), (F.month(WEEK) % 12 / 3).cast("int"))
-    return (
-        pair_series(sales)
+    unpromoted = F.when(F.greatest(*MARKDOWNS) == 0, F.log(AMOUNT))
+    rows = (
+        weekly_totals(sales, PAIR)
         .where(F.col(AMOUNT) > 0)
-        .join(spends, list(STORE_WEEK))
-        .select(
-            *PAIR,
-            WEEK,
-            season.alias("season"),
-            "size_band",
-            F.log(AMOUNT).alias("log_sales"),
-            (F.greatest(*MARKDOWNS) > 0).alias("is_promoted"),
-            *(F.expr(f"zeroifnull({kind} / typical_{kind}) AS {kind}") for kind in MARKDOWNS),
-        )
+        # Compressed, the sales can look like the smaller side. They must never be broadcast.
+        .join(spends.hint("merge"), list(STORE_WEEK))
+        .withColumn("season", season)
+        .withColumn("usual", F.avg(unpromoted).over(Window.partitionBy(*PAIR, "season")))
+        .withColumns({"response": F.log(AMOUNT) - F.col("usual"), WEIGHT: F.lit(1.0)})
     )
+    return without_nulls(rows, "usual")
 
 
 def _curves() -> dict[str, Column]:
-    levelling = {f"{kind}_levelling": F.col(kind) / (F.col(kind) + 1) for kind in MARKDOWNS}
-    return levelling | {f"{kind}_rising": F.log1p(kind) for kind in MARKDOWNS}
+    curves = {}
+    for kind in MARKDOWNS:
+        spend = F.zeroifnull(F.col(kind) / F.col(f"typical_{kind}"))
+        curves[f"{kind}_levelling"] = spend / (spend + 1)
+        curves[f"{kind}_rising"] = F.log1p(spend)
+    return curves
 
 
 def _fit_with_shrinkage(sums: DataFrame) -> DataFrame:
@@ -121,9 +114,8 @@ def _fit_with_shrinkage(sums: DataFrame) -> DataFrame:
     depts = attach_scalars(MODEL.pool(sums, ["dept"]), materialize(chain)).select(
         "dept", MODEL.coefficients(PRIOR_ROWS, prior="chain").alias("department")
     )
-    return sums.join(depts, "dept").select(
-        *SEGMENT, "n_rows", MODEL.coefficients(PRIOR_ROWS, prior="department").alias("fit")
-    )
+    own_fit = MODEL.coefficients(PRIOR_ROWS, prior="department")
+    return sums.join(depts, "dept").withColumn("fit", own_fit)
 
 
 def _point(kind: str, level: str) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.columns import AMOUNT, GRAIN, PAIR, WEEK
@@ -51,6 +51,12 @@ def approx_tiers(profile: DataFrame, rank_error: float = TIER_RANK_ERROR) -> Dat
     )
 
 
+def _distinct_count(sketches: str) -> Column:
+    # Until a sketch has been merged with another, its estimate depends on the order of its rows.
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+
 def approx_period_coverage(sales: DataFrame) -> DataFrame:
     """Rows, and estimated stores and series, for each month, each year and overall.
 
@@ -72,7 +78,7 @@ def approx_period_coverage(sales: DataFrame) -> DataFrame:
         .groupBy("period")
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("stores")).alias("approx_stores"),
-            F.hll_sketch_estimate(F.hll_union_agg("pairs")).alias("approx_pairs"),
+            _distinct_count("stores").alias("approx_stores"),
+            _distinct_count("pairs").alias("approx_pairs"),
         )
     )

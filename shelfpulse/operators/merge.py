@@ -27,12 +27,15 @@ FEATURES_HOLIDAY = "is_holiday_features"
 NO_PROMOTION = {MARKDOWN_TOTAL: 0.0, "markdown_active_count": 0, PROMO: False}
 
 
-def join_features(sales: DataFrame, features: DataFrame) -> DataFrame:
+def join_features(
+    sales: DataFrame, features: DataFrame, most_matches: int | None = None
+) -> DataFrame:
     """Add the store's features of the week, keeping the holiday flags of both sides."""
     return left_join(
         sales.withColumnRenamed(HOLIDAY, SALES_HOLIDAY),
         features.withColumnRenamed(HOLIDAY, FEATURES_HOLIDAY),
         STORE_WEEK,
+        most_matches,
     )
 
 
@@ -51,19 +54,18 @@ def build_retail(
     features: DataFrame,
     stores: DataFrame,
     *,
-    stores_may_repeat: bool = False,
+    most_feature_matches: int | None = None,
+    most_store_matches: int | None = 1,
     leading: Sequence[str] = (),
 ) -> DataFrame:
     """The merged table with its 16 columns verified, after any ``leading`` columns of sales.
 
-    The holiday flag is the features side's. Nulls, returns and outliers all stay.
+    The holiday flag is the features side's. Nulls, returns and outliers all stay. The numbers
+    of matches only choose the method of each :func:`left_join`.
     """
-    merged = join_features(sales, features)
+    merged = join_features(sales, features, most_feature_matches)
     merged = collapse_twin_columns(merged, FEATURES_HOLIDAY, SALES_HOLIDAY, HOLIDAY)
-    if stores_may_repeat:
-        merged = left_join(merged, stores, ["store"])
-    else:
-        merged = join_stores(merged, stores)
+    merged = left_join(merged, stores, ["store"], most_store_matches)
     check_schema(merged, RETAIL, "retail")
     return merged.select(*leading, *RETAIL.names)
 

@@ -19,35 +19,38 @@ class Split(NamedTuple):
     hot: DataFrame | None
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame | None:
-    """The keys of the groups above the size limit, ready to be joined, or None without any.
-
-    This reads only the key columns and shuffles one count per group and task.
-    """
-    sizes = without_nulls(df, *keys).groupBy(*keys).agg(row_count(weight).alias("_size"))
-    hot = materialize(sizes.where(F.col("_size") > max_group_rows(df.sparkSession)).drop("_size"))
-    n_hot = hot.count()
-    return broadcast_within_limit(hot, n_hot) if n_hot else None
+def _group_sizes(df: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    """This reads only the key columns and shuffles one count per group and task."""
+    return without_nulls(df, *keys).groupBy(*keys).agg(row_count(weight).alias("_size"))
 
 
 def split_hot_groups(df: DataFrame, keys: Sequence[str], weight: str | None = None) -> Split:
     """Separate the rows of hot groups from the rest, so that each part gets its own method."""
-    rows = without_nulls(df, *keys)
-    hot = hot_keys(rows, keys, weight)
-    if hot is None:
+    rows, keys = without_nulls(df, *keys), list(keys)
+    too_large = F.col("_size") > max_group_rows(df.sparkSession)
+    hot = materialize(_group_sizes(df, keys, weight).where(too_large).select(*keys))
+    n_hot = hot.count()
+    if n_hot == 0:
         return Split(rows, None)
-    return Split(rows.join(hot, list(keys), "left_anti"), rows.join(hot, list(keys), "left_semi"))
+    hot = broadcast_within_limit(hot, n_hot)
+    return Split(rows.join(hot, keys, "left_anti"), rows.join(hot, keys, "left_semi"))
 
 
-def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def left_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], most_matches: int | None = None
+) -> DataFrame:
     """A left join that stays balanced whichever side has a hot key.
 
     Adaptive execution splits a hot partition on the left side of a left join, but not on the
     right. It splits both sides of an inner join. So where ``right`` has a hot key, the matched
-    and the unmatched rows are produced apart.
+    and the unmatched rows are produced apart. ``most_matches``, the most rows that ``right``
+    has for one key, is measured unless the caller knows it.
     """
     keys = list(keys)
-    if hot_keys(right, keys) is None:
+    sizes = _group_sizes(right, keys)
+    if most_matches is None:
+        most_matches = sizes.agg(F.zeroifnull(F.max("_size"))).first()[0]
+    if most_matches <= max_group_rows(left.sparkSession):
         return left.join(right, keys, "left")
-    unmatched = left.join(materialize(right.select(*keys).distinct()), keys, "left_anti")
+    unmatched = left.join(materialize(sizes.select(*keys)), keys, "left_anti")
     return left.join(right, keys).unionByName(unmatched, allowMissingColumns=True)

@@ -63,28 +63,37 @@ def merge_counts(sales: DataFrame, features: DataFrame, stores: DataFrame) -> Da
     weeks = flag_counts(sales, "sales").join(
         flag_counts(features, "feature"), list(STORE_WEEK), "full"
     )
+    joined = "sales_rows * coalesce(feature_rows, 1)"
+    agreeing = "coalesce(sales_holiday * feature_holiday + sales_ordinary * feature_ordinary, 0)"
+    terms = {
+        "sales_rows": "sales_rows",
+        "sales_without_date": f"if({WEEK} IS NULL, sales_rows, 0)",
+        "features_without_date": f"if({WEEK} IS NULL, feature_rows, 0)",
+        "repeated_feature_keys": "feature_rows - 1",
+        "rows_with_features": joined,
+        "unmatched_by_features": "if(feature_rows IS NULL, sales_rows, 0)",
+        "holiday_mismatches": f"{joined} - {agreeing}",
+    }
     by_store = weeks.groupBy("store").agg(
-        *_totals(
-            sales_rows="sales_rows",
-            sales_without_date=f"if({WEEK} IS NULL, sales_rows, 0)",
-            features_without_date=f"if({WEEK} IS NULL, feature_rows, 0)",
-            repeated_feature_keys="feature_rows - 1",
-            rows_with_features="sales_rows * coalesce(feature_rows, 1)",
-            unmatched_by_features="if(feature_rows IS NULL, sales_rows, 0)",
-            holiday_mismatches="sales_rows * coalesce(feature_rows, 1)"
-            " - coalesce(sales_holiday * feature_holiday + sales_ordinary * feature_ordinary, 0)",
-        )
+        *_totals(**terms), _most("feature_rows", STORE_WEEK).alias("most_feature_matches")
     )
     return by_store.join(collapse(stores, "store"), "store", "full").agg(
         *_totals(
-            **{name: name for name in by_store.columns if name != "store"},
+            **{name: name for name in terms},
             repeated_store_keys=f"{WEIGHT} - 1",
             rows_with_stores=f"rows_with_features * coalesce({WEIGHT}, 1)",
             unmatched_by_stores=f"if({WEIGHT} IS NULL, rows_with_features, 0)",
-        )
+        ),
+        _most("most_feature_matches", ["store"]).alias("most_feature_matches"),
+        _most(WEIGHT, ["store"]).alias("most_store_matches"),
     )
 
 
+def _most(count: str, keys: Sequence[str]) -> Column:
+    """The greatest count of a key that can match at all."""
+    return F.zeroifnull(F.max(F.when(_is_complete(keys), F.col(count))))
+
+
 def _totals(**terms: str) -> list[Column]:
     return [F.expr(f"coalesce(sum({term}), 0) AS {name}") for name, term in terms.items()]
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from shelfpulse.sources.schemas import SchemaError, missing_columns
-from shelfpulse.workspace import broadcast_if_small
+from shelfpulse.workspace import broadcast_if_small, stage
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -42,16 +42,18 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the files under a folder, as ``(file_path, line_no, line)``.
 
-    A large file is read in splits, and a split's lines get consecutive ids. A first pass counts
-    the lines of each split, which turns the ids into line numbers without any shuffle of lines.
+    A large file is read in splits, and a split's lines get consecutive ids. Counting the lines
+    of each split turns the ids into line numbers, without a shuffle of the lines. The splits
+    depend on how many executors are alive, so the lines are staged to fix their ids.
     """
     split = ["file_uri", "split_start"]
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+    scanned = spark.read.text(folder, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("id"),
         F.col("value").alias("line"),
     )
+    lines = stage(scanned, "csv-lines")
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_uri").orderBy("split_start"))
     # In a path a plus is a plus, whereas url_decode would take it for a space.
     readable_path = F.url_decode(F.replace("file_uri", F.lit("+"), F.lit("%2B")))

@@ -112,7 +112,10 @@ class FeedJob(ABC):
         return self.read()
 
     def replay(self, data_dir: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Backfill from the archived reports of a data folder, in about ``n_batches`` batches."""
+        """Backfill from the archived reports of a data folder, in about ``n_batches`` batches.
+
+        The archive is cut into files once, so a second call only finishes the first backfill.
+        """
         inbox = f"{self.output_dir}/inbox"
         if not is_complete(self.spark, inbox):
             archive = read_raw(self.spark, data_dir, "sales_reports")

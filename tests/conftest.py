@@ -37,7 +37,7 @@ def cramped(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set(MAX_GROUP_ROWS, "20")
     session.conf.set(MAX_BROADCAST_ROWS, "0")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     return session
 
 

@@ -6,9 +6,11 @@ import pytest
 
 from shelfpulse.columns import AMOUNT, GRAIN, HOLIDAY, PAIR, PROMO, WEEK
 from shelfpulse.functions.labels import TIERS, UNKNOWN_TIER
+from shelfpulse.operators.approximate import approx_period_coverage
 from shelfpulse.operators.merge import with_features
 from shelfpulse.plans import estimates, risk
 from shelfpulse.sources.tables import read_features, read_sales
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture(params=["dirty_dir", "medium_dir"])
@@ -61,6 +63,16 @@ def test_period_coverage(spark, data_dir):
         assert (row.approx_stores, row.approx_pairs) == pytest.approx(exact, rel=0.05, abs=2)
 
 
+def test_coverage_of_many_series_does_not_depend_on_repeats_or_order(spark):
+    sales = spark.range(60_000, numPartitions=1).selectExpr(
+        "id div 6 AS store", "id % 6 AS dept", "date '2022-01-07' AS week_date"
+    )
+    once = approx_period_coverage(sales).drop("n_rows")
+    assert once.first()[1:] == pytest.approx((10_000, 60_000), rel=0.05)
+    twice = approx_period_coverage(sales.union(sales).repartition(5))
+    assert_same_rows(twice.drop("n_rows"), once)
+
+
 def test_tiers_follow_from_their_estimated_cuts(spark, data_dir):
     found = estimates.approx_stability_tiers(spark, data_dir).toArrow().to_pandas()
     assert len(found) == risk.established_pairs(spark, data_dir).count()

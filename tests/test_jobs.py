@@ -58,6 +58,8 @@ def test_the_merge_is_reported_and_strict_dates_stop_it(spark, tmp_path):
         "repeated_sales_keys": 1,
         "repeated_feature_keys": 2,
         "repeated_store_keys": 0,
+        "most_feature_matches": 3,
+        "most_store_matches": 1,
     }
 
 
