@@ -5,13 +5,23 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfpulse.catalog import find_queries
 from shelfpulse.jobs.csv_import import import_csv_folders
+from shelfpulse.operators.ranking import lowest_first
 from shelfpulse.session import build_session
+from shelfpulse.sources.filesystem import exists
 from shelfpulse.sources.parquet import write_parquet
-from shelfpulse.sources.tables import read_features, read_sales, read_stores
+from shelfpulse.sources.schemas import INPUT_SCHEMAS
+from shelfpulse.sources.tables import (
+    check_inputs,
+    read_features,
+    read_sales,
+    read_stores,
+    table_path,
+)
 from shelfpulse.streaming.alerts import SalesAlerts
 from shelfpulse.streaming.feed import FILES_PER_BATCH, FeedJob
 from shelfpulse.streaming.feed_quality import FeedQuality
@@ -33,27 +43,48 @@ FEED_JOBS: dict[str, Callable[[SparkSession, str, str], FeedJob]] = {
     "feed_quality": lambda spark, _, output: FeedQuality(spark, output),
 }
 
+# Faults of the input or the call, which need a message rather than a stack trace.
+USER_ERRORS = (AnalysisException, FileExistsError, FileNotFoundError, ValueError)
+
+SHOWN_ROWS = 20
+
+
+def _show(result: DataFrame, n_rows: int = SHOWN_ROWS) -> None:
+    """Results lead with their keys or ranks, so ordering by all columns reads naturally."""
+    result.orderBy(*lowest_first(*result.columns)).show(n_rows, truncate=False)
+
+
+def _session_for(data_dir: str) -> SparkSession:
+    """A session, once the tables that the data folder has are known to be well-formed."""
+    spark = build_session()
+    present = [name for name in INPUT_SCHEMAS if exists(spark, table_path(data_dir, name))]
+    if not present:
+        raise FileNotFoundError(f"{data_dir} has none of the tables {', '.join(INPUT_SCHEMAS)}.")
+    check_inputs(spark, data_dir, present)
+    return spark
+
 
 def _list(_: argparse.Namespace) -> None:
     for title, queries in (("Reports", REPORTS), ("Jobs", JOBS)):
         print(f"{title}:")
         for name, query in sorted(queries.items()):
-            print(f"  {name:32}{inspect.getdoc(query).splitlines()[0]}")
+            purpose = inspect.getdoc(query).splitlines()[0].replace("``", "")
+            print(f"  {name:32}{purpose}")
 
 
 def _report(args: argparse.Namespace) -> None:
-    result = REPORTS[args.name](build_session(), args.data)
+    result = REPORTS[args.name](_session_for(args.data), args.data)
     if args.output:
         result = write_parquet(result, f"{args.output}/{args.name}")
-    result.show(args.rows, truncate=False)
+    _show(result, args.rows)
 
 
 def _job(args: argparse.Namespace) -> None:
     job = JOBS[args.name]
     options = {"strict_dates": True} if args.strict_dates else {}
     if not options.keys() <= inspect.signature(job).parameters.keys():
-        raise SystemExit(f"{args.name} does not take --strict-dates.")
-    job(build_session(), args.data, args.output, **options).show(truncate=False)
+        raise ValueError(f"{args.name} does not take --strict-dates.")
+    job(_session_for(args.data), args.data, args.output, **options).show(truncate=False)
 
 
 def _import_csv(args: argparse.Namespace) -> None:
@@ -63,7 +94,7 @@ def _import_csv(args: argparse.Namespace) -> None:
 
 
 def _follow(args: argparse.Namespace) -> None:
-    job = FEED_JOBS[args.name](build_session(), args.data, args.output)
+    job = FEED_JOBS[args.name](_session_for(args.data), args.data, args.output)
     job.start(args.inbox, args.files_per_batch, args.interval).awaitTermination()
 
 
@@ -83,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command("report", _report, "compute a report and show it", sorted(REPORTS))
     report.add_argument("--output", help="also save it as the Parquet table OUTPUT/NAME")
-    report.add_argument("--rows", type=int, default=20, help="rows to show")
+    report.add_argument("--rows", type=int, default=SHOWN_ROWS, help="rows to show")
 
     job = command("job", _job, "run a job that writes tables", sorted(JOBS))
     job.add_argument("--output", required=True, help="folder for the job's tables")
@@ -108,4 +139,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfpulse").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
-    args.run(args)
+    try:
+        args.run(args)
+    except USER_ERRORS as error:
+        raise SystemExit(f"shelfpulse: {error}") from error

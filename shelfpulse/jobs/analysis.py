@@ -57,19 +57,22 @@ class Study:
         self._profile: DataFrame | None = None
         self._profile_lock = Lock()
 
-    def run(self) -> DataFrame:
-        """Write what is missing, and return the name and the number of rows of every table."""
+    def run(self, retail: DataFrame | None = None) -> DataFrame:
+        """Write what is missing, and return the name and the number of rows of every table.
+
+        Pass ``retail`` if the merged table of these inputs has already been saved elsewhere.
+        """
         if duplicate_rows(without_nulls(self.inputs.stores, "store"), "store").first().n_duplicates:
             raise ValueError("The store list names a store twice, so its sales would count twice.")
-        tables = self.save(self._from_inputs())
-        tables |= self.save(self._from_retail(tables[RETAIL_OUTPUT]))
+        merging = {RETAIL_OUTPUT: lambda: in_series_order(build_retail(*self.inputs))}
+        tables = self.save((merging if retail is None else {}) | self._from_inputs())
+        tables |= self.save(self._from_retail(tables.get(RETAIL_OUTPUT, retail)))
         counts = {name: table.agg(F.count("*").alias("n_rows")) for name, table in tables.items()}
         return labelled(counts, "output_name")
 
     def _from_inputs(self) -> Recipes:
         sales, features, store_list = self.inputs
         return {
-            RETAIL_OUTPUT: lambda: in_series_order(build_retail(sales, features, store_list)),
             "retail_validation_report": lambda: validation.validation_report(sales, features),
             "gap_distribution": lambda: cadence.gap_distribution(sales),
             "sales_distribution_profile": lambda: summaries.distribution_profile(sales),

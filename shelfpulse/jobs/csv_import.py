@@ -104,5 +104,6 @@ def import_csv_folders(
     inputs = _load_all(spark, lambda dataset: read_lines(spark, folders[dataset]), output_dir)
     retail = publish_retail(*inputs, output_dir)
     if analyse:
-        Study(inputs, fingerprint(spark, [*folders.values()]), f"{output_dir}/analysis").run()
+        edition = fingerprint(spark, [*folders.values()])
+        Study(inputs, edition, f"{output_dir}/analysis").run(retail)
     return retail

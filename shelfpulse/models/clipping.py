@@ -1,16 +1,17 @@
 """Baseline demand: what is left of a series once one-off spikes and returns are set aside."""
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import AMOUNT, PAIR
+from shelfpulse.columns import AMOUNT, PAIR, WEIGHT
+from shelfpulse.functions.aggregates import varies
 from shelfpulse.functions.kernels import CLIP_SLACK, clip_until_stable
-from shelfpulse.operators.rows import without_nulls
+from shelfpulse.operators.rows import collapse, without_nulls
 from shelfpulse.operators.segmentation import MIN_WEEKS
 from shelfpulse.operators.skew import split_hot_groups
-from shelfpulse.operators.summaries import group_moments
-from shelfpulse.workspace import broadcast_within_limit, cached, materialize
+from shelfpulse.operators.summaries import describe_large_groups
+from shelfpulse.workspace import broadcast_within_limit, materialize
 
 N_DEVIATIONS = 3.0
 
@@ -28,7 +29,8 @@ def clipped_baseline(
     """Drop each series' values beyond ``n_deviations`` from its mean, again until none is left.
 
     A series of ordinary size is gathered and iterated on in its task, so one shuffle serves
-    any number of repetitions. A hot series is never gathered: Spark aggregates it each time.
+    any number of repetitions. A hot series is reduced to the counts of its distinct amounts,
+    which Spark aggregates anew each time.
     """
     if n_deviations < 1:
         raise ValueError("Clipping within less than one deviation could drop every value.")
@@ -56,28 +58,41 @@ def _clip_in_tasks(amounts: DataFrame, n_deviations: float) -> DataFrame:
 
 def _clip_by_aggregation(amounts: DataFrame, n_deviations: float) -> DataFrame:
     """The kept values always form a range, so a series' state is just that range's two ends."""
-    reach = F.zeroifnull("std") * (n_deviations * (1 + CLIP_SLACK))
+    counted = materialize(collapse(amounts))
+    state = materialize(describe_large_groups(counted, PAIR, weight=WEIGHT)).selectExpr(
+        "*", "n AS n_weeks", "0L AS n_rounds", "double('-inf') AS low", "double('inf') AS high"
+    )
+    n_series = state.count()
+
+    reach = F.col("std") * (n_deviations * (1 + CLIP_SLACK))
     narrowed = {
         "low": F.greatest("low", F.when(reach > 0, F.col("mean") - reach)),
         "high": F.least("high", F.when(reach > 0, F.col("mean") + reach)),
         "n_before": F.col("n"),
     }
-    carried = [*PAIR, "n_weeks", "n_rounds", *narrowed]
+    carried = [*PAIR, "n_weeks", "n_rounds", "median", *narrowed]
     has_shrunk = F.col("n") < F.col("n_before")
-
-    with cached(amounts) as rows:
-        state = materialize(group_moments(rows, PAIR)).selectExpr(
-            "*", "n AS n_weeks", "0L AS n_rounds", "double('-inf') AS low", "double('inf') AS high"
+    while True:
+        ranges = broadcast_within_limit(state.withColumns(narrowed).select(*carried), n_series)
+        state = materialize(
+            counted.join(ranges, list(PAIR))
+            .where(F.col(AMOUNT).between(F.col("low"), F.col("high")))
+            .groupBy(*carried)
+            .agg(*_weighted_moments())
+            .withColumn("n_rounds", F.col("n_rounds") + has_shrunk.cast("bigint"))
         )
-        n_series = state.count()
-        while True:
-            ranges = broadcast_within_limit(state.withColumns(narrowed).select(*carried), n_series)
-            kept = rows.join(ranges, list(PAIR)).where(f"{AMOUNT} BETWEEN low AND high")
-            moments = group_moments(kept, carried)
-            n_rounds = F.col("n_rounds") + has_shrunk.cast("bigint")
-            state = materialize(moments.withColumn("n_rounds", n_rounds))
-            if state.where(has_shrunk).isEmpty():
-                break
+        if state.where(has_shrunk).isEmpty():
+            names = {"n": "n_kept", "mean": "baseline_mean", "std": "baseline_std"}
+            return state.withColumnsRenamed(names).select(*PAIR, "n_weeks", *RESULT_TYPES)
+
 
-    names = {"n": "n_kept", "mean": "baseline_mean", "std": "baseline_std"}
-    return state.withColumnsRenamed(names).select(*PAIR, "n_weeks", *RESULT_TYPES)
+def _weighted_moments() -> list[Column]:
+    """Sums about the median, which stays among the kept values, so no precision cancels out."""
+    offset, weight = F.col(AMOUNT) - F.col("median"), F.col(WEIGHT)
+    n, offsets, squares = F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset)
+    std = F.sqrt((squares - offsets * offsets / n) / (n - 1))
+    return [
+        n.alias("n"),
+        (F.col("median") + offsets / n).alias("mean"),
+        F.when(varies(AMOUNT), std).otherwise(0.0).alias("std"),
+    ]

@@ -1,6 +1,6 @@
 """Whether series keep their weekly rhythm.
 
-The operators work on each series' *distinct* dates. The calendar bounds their number however
+Most operators work on each series' *distinct* dates. The calendar bounds their number however
 many rows a series has, and collecting them as a set makes the shuffle very compact.
 """
 
@@ -96,6 +96,12 @@ def only_abnormal(gaps: DataFrame, expected_days: int = DAYS_PER_WEEK) -> DataFr
     return gaps.where(F.col("gap_days") != expected_days)
 
 
+def gap_maps(counts: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
+    """Fold gap counts into one row per series, with a map from days to occurrences."""
+    entries = F.sort_array(F.collect_list(F.struct("gap_days", "n_gaps")))
+    return counts.groupBy(*keys).agg(F.map_from_entries(entries).alias("gaps"))
+
+
 def series_coverage(df: DataFrame, keys: Sequence[str] = PAIR, time: str = WEEK) -> DataFrame:
     """How completely each series fills its own date range, and its longest gap and run."""
     first, last = F.array_min("dates"), F.array_max("dates")

@@ -1,8 +1,8 @@
 """Joining sales with weekly store features and the store list.
 
 Every sales row survives, null keys match nothing, and a key that the right side repeats
-multiplies the row. Features and stores both grow with the chain, so neither is hinted: Spark
-broadcasts them while their measured size allows it and otherwise shuffles and splits skew.
+multiplies the row. Features and stores both grow with the chain. The store list is counted and
+broadcast while it is small; otherwise Spark chooses the method and splits hot keys.
 
 Reports that only aggregate use the *weighted* joins. These collapse the right side first and
 carry the number of matches in ``weight``, so repeated keys never multiply the work.
@@ -18,7 +18,7 @@ from shelfpulse.functions.markdowns import markdown_active_count, markdown_total
 from shelfpulse.operators.rows import collapse, restrict_to_keys, without_nulls
 from shelfpulse.operators.skew import left_join
 from shelfpulse.sources.schemas import RETAIL, check_schema
-from shelfpulse.workspace import broadcast_if_small
+from shelfpulse.workspace import broadcast_if_small, broadcast_within_limit
 
 SALES_HOLIDAY = "is_holiday_sales"
 FEATURES_HOLIDAY = "is_holiday_features"
@@ -39,9 +39,9 @@ def join_features(
     )
 
 
-def join_stores(df: DataFrame, stores: DataFrame) -> DataFrame:
-    """Add the type and size from a store list that has each store once."""
-    return df.join(stores, "store", "left")
+def join_stores(df: DataFrame, stores: DataFrame, most_matches: int | None = 1) -> DataFrame:
+    """Add the columns of the store list, which is expected to name each store once."""
+    return left_join(df, broadcast_within_limit(stores, stores.count()), ["store"], most_matches)
 
 
 def collapse_twin_columns(df: DataFrame, keep: str, drop: str, name: str) -> DataFrame:
@@ -65,7 +65,7 @@ def build_retail(
     """
     merged = join_features(sales, features, most_feature_matches)
     merged = collapse_twin_columns(merged, FEATURES_HOLIDAY, SALES_HOLIDAY, HOLIDAY)
-    merged = left_join(merged, stores, ["store"], most_store_matches)
+    merged = join_stores(merged, stores, most_store_matches)
     check_schema(merged, RETAIL, "retail")
     return merged.select(*leading, *RETAIL.names)
 

@@ -34,6 +34,7 @@ def in_series_order(df: DataFrame) -> DataFrame:
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows with their rank. Tasks keep ``k`` rows each; nothing is fully sorted."""
+    # The window comes after the limit, so it spans only ``k`` rows.
     position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return df.orderBy(*order).limit(k).select(position.alias(rank), *df.columns)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.columns import AMOUNT
 from shelfpulse.operators.binning import quantile_bins
+from shelfpulse.operators.merge import join_stores
 from shelfpulse.operators.profiling import value_counts
 from shelfpulse.operators.ranking import highest_first, labelled, lowest_first, top_k, with_rank
 from shelfpulse.operators.rows import restrict_to_keys, without_nulls
@@ -19,7 +20,7 @@ SALES_FIGURES = ("n_sales", "mean_sales", "median_sales", "std_sales")
 
 def sales_by_attribute(sales: DataFrame, stores: DataFrame, attribute: str) -> DataFrame:
     """The distribution of sales for each value of a column of ``stores``."""
-    joined = sales.join(without_nulls(stores, attribute), "store").select(attribute, AMOUNT)
+    joined = without_nulls(join_stores(sales, stores), attribute).select(attribute, AMOUNT)
     summary = on_cached(joined, describe_large_groups, [attribute])
     return as_sales_figures(summary).select(attribute, *SALES_FIGURES)
 

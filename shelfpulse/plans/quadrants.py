@@ -43,6 +43,11 @@ def demand_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quadrants.drop("std_sales", "total_sales")
 
 
+def demand_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Just the volume and the stability label of every series, to be joined to other tables."""
+    return demand_quadrants(spark, data_dir).select(*PAIR, "volume_bucket", "stability_bucket")
+
+
 def quadrant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of series in each quadrant."""
     return value_counts(demand_quadrants(spark, data_dir), QUADRANT_COLUMNS, "pair_count")

@@ -60,6 +60,15 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(profiles, "table_name")
 
 
+def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the inputs supply each required column, and whether any merged row has a value."""
+    is_lost = F.col("column_name").isin(missing_retail_columns(spark, data_dir))
+    profile = profiling.column_profile(_retail_presence(spark, data_dir), RETAIL, WEIGHT)
+    return profile.select(
+        "column_name", (~is_lost).alias("is_present"), (F.col("n_non_null") > 0).alias("has_values")
+    )
+
+
 def retail_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each column of the merged table is missing."""
     return profiling.null_rates(_retail_presence(spark, data_dir), RETAIL.names, WEIGHT)

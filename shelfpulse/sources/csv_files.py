@@ -8,14 +8,22 @@ from shelfpulse.sources.schemas import SchemaError, missing_columns
 from shelfpulse.workspace import broadcast_if_small, stage
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, *, multi_line: bool = False
+) -> DataFrame:
     """Read well-formed files that share one header, and fail on the first fault.
 
     A schema is bound by header name, not by position; without one, types are inferred. Empty
-    fields, ``NA`` and ``NaN`` are null. For files that cannot be trusted, use :func:`read_lines`.
+    fields, ``NA`` and ``NaN`` are null. ``multi_line`` allows line breaks within quotes, but
+    then each file is read by one task. For files that cannot be trusted, use :func:`read_lines`.
     """
     reader = spark.read.options(
-        header=True, nullValue="NA", escape='"', mode="FAILFAST", enforceSchema=False
+        header=True,
+        nullValue="NA",
+        escape='"',
+        multiLine=multi_line,
+        mode="FAILFAST",
+        enforceSchema=False,
     )
     if schema is None:
         table = reader.csv(path, inferSchema=True)

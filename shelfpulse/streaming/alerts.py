@@ -12,7 +12,8 @@ from shelfpulse.operators.summaries import describe_small_groups
 from shelfpulse.sources.parquet import write_once
 from shelfpulse.sources.tables import read_sales
 from shelfpulse.sources.versioned import VersionedTable
-from shelfpulse.streaming.feed import FeedJob, first_deliveries
+from shelfpulse.streaming.feed import FeedJob, first_deliveries, rows_for_batch
+from shelfpulse.workspace import broadcast_if_small
 
 
 def _historical_quartiles(history: DataFrame) -> DataFrame:
@@ -23,8 +24,7 @@ def _historical_quartiles(history: DataFrame) -> DataFrame:
 class SalesAlerts(FeedJob):
     """Appends one alert per report beyond its series' fences. A correction withdraws none.
 
-    The fences are fixed at the first start. Repeated deliveries are dropped only after the
-    comparison, so the stream's state holds just the alerts.
+    The fences come from the history as it is at the first start, and reports never move them.
     """
 
     def __init__(self, history: DataFrame, output_dir: str | None = None) -> None:
@@ -35,11 +35,12 @@ class SalesAlerts(FeedJob):
         self.alerts = VersionedTable(self.spark, f"{self.output_dir}/alerts")
 
     def transform(self, reports: DataFrame) -> DataFrame:
-        outliers = beyond_fences(usable_reports(reports).join(self.quartiles, list(PAIR)))
-        return first_deliveries(outliers.select("report_id", *GRAIN, AMOUNT, "side", "fence"))
+        return first_deliveries(usable_reports(reports).select("report_id", *GRAIN, AMOUNT))
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.write(batch, batch_id)
+        quartiles = broadcast_if_small(rows_for_batch(self.quartiles, batch, PAIR))
+        outliers = beyond_fences(batch.join(quartiles, list(PAIR)))
+        self.alerts.write(outliers.select(*batch.columns, "side", "fence"), batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read_all()

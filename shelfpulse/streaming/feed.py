@@ -2,7 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfpulse.functions.aggregates import varies
 from shelfpulse.operators.corrections import dated_reports
-from shelfpulse.sources.parquet import is_complete
+from shelfpulse.operators.rows import restrict_to_keys
+from shelfpulse.sources.parquet import is_complete, write_parquet
 from shelfpulse.sources.schemas import SALES_REPORTS
 from shelfpulse.sources.tables import read_raw
-from shelfpulse.workspace import materialize, new_folder
+from shelfpulse.workspace import broadcast_within_limit, new_folder
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
@@ -54,6 +55,12 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
     return count_deliveries(rows).where(F.col("is_new")).select(*rows.columns)
 
 
+def rows_for_batch(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table that a batch needs, so that not all are shuffled each time."""
+    needed = broadcast_within_limit(batch.select(*keys).distinct(), batch.count())
+    return restrict_to_keys(table, needed, keys)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open; a query copies them at its start."""
@@ -90,6 +97,16 @@ class FeedJob(ABC):
     def read(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
+    def _hand_over(self, batch: DataFrame, batch_id: int) -> None:
+        """Pass a batch to :meth:`save` through a table, which the next batch replaces.
+
+        The state is then updated exactly once, however often the batch is read. And it is read
+        in the job's own session: the stream's has no adaptive execution to split hot join keys.
+        """
+        path = f"{self.output_dir}/last_batch"
+        write_parquet(batch, path)
+        self.save(self.spark.read.schema(batch.schema).parquet(path), batch_id)
+
     def start(
         self, inbox: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
     ) -> StreamingQuery:
@@ -100,8 +117,7 @@ class FeedJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .trigger(**trigger)
-            # The state must be updated exactly once, however often ``save`` reads the batch.
-            .foreachBatch(lambda batch, batch_id: self.save(materialize(batch), batch_id))
+            .foreachBatch(self._hand_over)
         )
         with _state_on_disk(self.spark):
             return writer.start()

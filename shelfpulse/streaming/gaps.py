@@ -9,7 +9,7 @@ from shelfpulse.operators.cadence import series_dates, with_predecessors
 from shelfpulse.sources.parquet import write_once
 from shelfpulse.sources.tables import read_sales
 from shelfpulse.sources.versioned import KeyedTable
-from shelfpulse.streaming.feed import FeedJob
+from shelfpulse.streaming.feed import FeedJob, rows_for_batch
 
 
 class GapMonitor(FeedJob):
@@ -38,7 +38,8 @@ class GapMonitor(FeedJob):
             lambda step: (days_between(step["previous_date"], step[WEEK]) != DAYS_PER_WEEK)
             & F.array_contains("dates", step[WEEK]),
         )
-        series = batch.join(self.history, list(PAIR), "left").withColumn("known", known)
+        history = rows_for_batch(self.history, batch, PAIR)
+        series = batch.join(history, list(PAIR), "left").withColumn("known", known)
         self.gaps.upsert(series.select(*PAIR, open_gaps.alias("gaps")), batch_id)
 
     def read(self) -> DataFrame:

@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfpulse.columns import STORE_WEEK
 from shelfpulse.operators.corrections import unusable_reports, usable_reports
 from shelfpulse.operators.merge import build_retail
-from shelfpulse.operators.rows import restrict_to_keys
 from shelfpulse.sources.tables import read_features, read_stores
 from shelfpulse.sources.versioned import VersionedTable
-from shelfpulse.streaming.feed import FeedJob, first_deliveries
-from shelfpulse.workspace import broadcast_if_small, materialize
+from shelfpulse.streaming.feed import FeedJob, first_deliveries, rows_for_batch
+from shelfpulse.workspace import materialize
 
 
 class RetailAppend(FeedJob):
@@ -28,8 +27,7 @@ class RetailAppend(FeedJob):
     def save(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.write(unusable_reports(batch), batch_id)
         reports = usable_reports(batch)
-        weeks = broadcast_if_small(reports.select(*STORE_WEEK).distinct())
-        features = materialize(restrict_to_keys(self.features, weeks, STORE_WEEK))
+        features = materialize(rows_for_batch(self.features, reports, STORE_WEEK))
         enriched = build_retail(reports, features, self.stores, leading=["report_id"])
         self.retail.write(enriched, batch_id)
 

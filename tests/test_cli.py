@@ -37,6 +37,11 @@ def test_an_option_that_a_job_lacks_is_refused(small_dir, tmp_path):
         cli.main(["job", "export_sales", *folders, "--strict-dates"])
 
 
+def test_a_folder_without_tables_gets_a_plain_message(tmp_path):
+    with pytest.raises(SystemExit, match="has none of the tables"):
+        cli.main(["report", "sign_profile", "--data", str(tmp_path)])
+
+
 def test_following_an_inbox_ends_once_caught_up(spark, small_dir, tmp_path):
     reports = read_raw(spark, small_dir, "sales_reports")
     reports.write.parquet(f"{tmp_path}/inbox")

@@ -13,7 +13,7 @@ from shelfpulse.jobs.csv_import import csv_to_retail_table, import_csv_folders,
 from shelfpulse.jobs.retail_table import UnreadableDatesError, build_retail_table
 from shelfpulse.jobs.risk_table import RiskTable, refresh_risk_table
 from shelfpulse.jobs.sales_table import SalesTable, upsert_sales_reports
-from shelfpulse.plans.quality import retail_validation_report
+from shelfpulse.plans.quality import required_columns, retail_validation_report
 from shelfpulse.sources.filesystem import fingerprint
 from shelfpulse.sources.schemas import SchemaError
 from shelfpulse.sources.tables import read_merge_inputs, read_raw, read_sales, table_path
@@ -72,6 +72,8 @@ def test_a_lost_column_stops_the_merge_but_not_the_validation(spark, tmp_path, c
     with caplog.at_level(logging.WARNING):
         assert retail_validation_report(spark, data_dir).count() == 8
     assert "lacks required columns: store_size" in caplog.text
+    lost = required_columns(spark, data_dir).where("NOT is_present")
+    assert_same_rows(lost, [("store_size", False, False)])
 
 
 def test_every_rejected_line_is_quarantined_with_its_reason(spark, dirty_dir, tmp_path):

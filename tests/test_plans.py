@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shelfpulse.catalog import find_queries
+from shelfpulse.limits import MAX_BROADCAST_ROWS
 
 REPORTS = find_queries("plans")
 
@@ -16,7 +17,9 @@ def plan_of(spark, small_dir, capsys):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
 
-    def explain(name):
+    def explain(name, settings=None):
+        for key, value in (settings or {}).items():
+            session.conf.set(key, value)
         REPORTS[name](session, small_dir).explain()
         return capsys.readouterr().out
 
@@ -50,13 +53,14 @@ def test_an_unused_date_is_neither_read_nor_looked_up(plan_of):
     assert "Join" not in plan
 
 
-def test_computed_bounds_and_keys_reach_the_scan(plan_of):
+def test_computed_keys_reach_the_scan(plan_of):
     assert re.search(r"PushedFilters: \[In\(dept", plan_of("contrast_dept_sales"))
 
 
-def test_only_the_calendar_is_broadcast_in_the_merge(plan_of):
-    joins = re.findall(r"BroadcastHashJoin \[(\w+)", plan_of("retail_rows"))
-    assert set(joins) == {"date_text"}
+@pytest.mark.parametrize(("limit", "keys"), [(1000, {"date_text", "store"}), (1, {"date_text"})])
+def test_the_merge_broadcasts_the_calendar_and_stores_within_the_limit(plan_of, limit, keys):
+    plan = plan_of("retail_rows", {MAX_BROADCAST_ROWS: limit})
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) == keys
 
 
 def test_a_rank_over_all_series_is_computed_range_by_range(plan_of):

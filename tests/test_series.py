@@ -29,6 +29,11 @@ def test_gaps_follow_the_dates_and_a_repeated_date_gives_0(spark):
     assert_same_rows(cadence.only_abnormal(cadence.gap_counts(sales)), [(0, 1), (14, 1)])
 
 
+def test_gap_counts_fold_into_one_map_per_series(spark):
+    counts = cadence.gap_counts(on_days(spark, [0, 7, 21, 28]), by=PAIR)
+    assert [tuple(row) for row in cadence.gap_maps(counts).collect()] == [(1, 1, {7: 2, 14: 1})]
+
+
 def test_coverage_counts_each_date_once(spark):
     coverage = cadence.series_coverage(on_days(spark, [0, 7, 7, 21, 28, 35, 41])).first()
     assert coverage[4:] == (6, 7, pytest.approx(6 / 7), 14, 3)
