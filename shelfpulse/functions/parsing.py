@@ -54,15 +54,14 @@ def parse_boolean(text: ColumnLike) -> Column:
 
 
 def split_csv_line(line: ColumnLike) -> Column:
-    """Split at commas outside double quotes. Fields keep their quotes; null if one stays open."""
+    """Split at commas outside double quotes and unquote the fields; null if a quote stays open."""
     line = as_column(line)
     n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(n_quotes % 2 == 0, quoted_fields)
+    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(CSV_FIELD))
+    without_quotes = F.when(~line.contains('"'), F.split(line, ","))
+    return without_quotes.when(n_quotes % 2 == 0, F.transform(raw_fields, _unquote))
 
 
-def unquote(field: ColumnLike) -> Column:
-    """Strip the quotes that wrap a CSV field and turn each doubled quote inside into one."""
-    field = as_column(field)
+def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

@@ -1,4 +1,8 @@
-"""One-pass estimates from sketches of bounded size, for when exact answers cost too much."""
+"""One-pass estimates from sketches of bounded size, for when exact answers cost too much.
+
+Every task makes one sketch per group. Those over sales rows are merged in two steps, so that
+no task has to merge a group's sketches from all of a million others.
+"""
 
 from collections.abc import Sequence
 
@@ -6,45 +10,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.columns import AMOUNT, GRAIN, PAIR, WEEK
-from shelfpulse.functions.aggregates import money_mean
+from shelfpulse.functions.aggregates import money_sum
 from shelfpulse.functions.labels import tier_label
 from shelfpulse.operators.quantiles import Quantiles
 from shelfpulse.operators.rows import attach_scalars, without_nulls
 from shelfpulse.operators.segmentation import TIER_CUTS
 
-RANK_ERROR = 0.001
-TIER_RANK_ERROR = 0.005
+# A KLL sketch of this size misses a rank by under 0.04 percent in 99 cases of 100.
+QUANTILE_SKETCH_SIZE = 8000
+
+# Tier cuts miss their rank by at most the reciprocal of this, 0.25 percent.
+TIER_ACCURACY = 400
 
 # 2**14 registers give distinct counts a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
+TASKS_PER_MERGE = 1000
 
-def _accuracy(rank_error: float) -> int:
-    # Twice what the error asks for, as headroom for merging many partial summaries.
-    return round(2 / rank_error)
+
+def _merge_group() -> Column:
+    return F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
 
 
 def approx_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    quantiles: Quantiles,
-    value: str = AMOUNT,
-    rank_error: float = RANK_ERROR,
+    df: DataFrame, keys: Sequence[str], quantiles: Quantiles, value: str = AMOUNT
 ) -> DataFrame:
-    """Exact count and mean of each group, and quantiles within ``rank_error`` of their rank."""
-    estimates = F.percentile_approx(value, list(quantiles.values()), _accuracy(rank_error))
-    return (
+    """Exact count and mean of each group, and quantiles within 0.1 percent of their rank."""
+    sketches = (
         without_nulls(df, *keys, value)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n"), money_mean(value).alias("mean"), estimates.alias("estimates"))
+        .withColumn("merge_group", _merge_group())
+        .groupBy(*keys, "merge_group")
+        .agg(
+            F.count("*").alias("n"),
+            money_sum(value).alias("total"),
+            F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+    )
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    estimates = F.kll_sketch_get_quantile_double(merged, F.lit(list(quantiles.values())))
+    n = F.sum("n")
+    return (
+        sketches.groupBy(*keys)
+        .agg(n.alias("n"), (money_sum("total") / n).alias("mean"), estimates.alias("estimates"))
         .withColumns({name: F.col("estimates")[place] for place, name in enumerate(quantiles)})
         .drop("estimates")
     )
 
 
-def approx_tiers(profile: DataFrame, rank_error: float = TIER_RANK_ERROR) -> DataFrame:
+def approx_tiers(profile: DataFrame) -> DataFrame:
     """Add estimated cuts, and the ``stability_tier`` that follows from them."""
-    cuts = F.percentile_approx("cv_sales", list(TIER_CUTS), _accuracy(rank_error))
+    cuts = F.percentile_approx("cv_sales", list(TIER_CUTS), TIER_ACCURACY)
     estimated = profile.agg(cuts[0].alias("low_cut"), cuts[1].alias("high_cut"))
     return attach_scalars(profile, estimated).withColumn(
         "stability_tier", tier_label("cv_sales", "low_cut", "high_cut")
@@ -64,7 +79,8 @@ def approx_period_coverage(sales: DataFrame) -> DataFrame:
     """
     months = (
         without_nulls(sales, *GRAIN)
-        .groupBy(F.trunc(WEEK, "month").alias("month"))
+        .withColumns({"month": F.trunc(WEEK, "month"), "merge_group": _merge_group()})
+        .groupBy("month", "merge_group")
         .agg(
             F.count("*").alias("n_rows"),
             F.hll_sketch_agg("store", SKETCH_BITS).alias("stores"),

@@ -37,11 +37,9 @@ def merged_presence(
 
 
 def merged_flags(sales: DataFrame, features: DataFrame, *further: Column) -> DataFrame:
-    """Weighted merged rows with both holiday flags, ``has_features`` and ``further`` columns."""
+    """Weighted merged rows with both holiday flags and any ``further`` columns of sales."""
     left = collapse(sales, *STORE_WEEK, F.col(HOLIDAY).alias(SALES_HOLIDAY), *further)
-    right = features.select(
-        *STORE_WEEK, F.col(HOLIDAY).alias(FEATURES_HOLIDAY), F.lit(True).alias("has_features")
-    )
+    right = features.select(*STORE_WEEK, F.col(HOLIDAY).alias(FEATURES_HOLIDAY))
     return weighted_join(left, right, STORE_WEEK)
 
 
@@ -188,7 +186,7 @@ def _key_findings(sales: DataFrame) -> DataFrame:
 
 
 def merge_report(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
-    """What an operator should know about a merge, as rows of ``check_name`` and ``n_rows``."""
+    """Row counts, repeated keys and mismatches of a merge, as ``check_name`` and ``n_rows``."""
     repeats = _key_findings(sales).selectExpr("sales_rows - distinct_keys AS repeated_sales_keys")
     figures = (merge_counts(sales, features, stores), repeats)
     return union_all(stats_to_rows(row, "check_name", "n_rows", "bigint") for row in figures)

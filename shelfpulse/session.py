@@ -4,31 +4,44 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These can only be given before the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Let Spark remove a checkpoint once no DataFrame uses it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Reports share most of their steps, so it pays to keep more of the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression makes building a plan five times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to whatever the cluster or the caller has set.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split the partition of a hot join key even where that costs a further shuffle.
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Broadcast by measured size only. The estimate from compressed files is far too low.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "4m",
     # Join by hashing instead of sorting the sales once the other side's partitions prove small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Let Spark remove a checkpoint once no DataFrame uses it any more.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Reports share most of their steps, so it pays to keep more of the compiled code.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every expression makes building a plan five times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the cluster's sizing come from ``spark-submit``."""
     builder = SparkSession.builder.appName("shelfpulse")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_defaults(spark, SQL_DEFAULTS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Fill in the settings that the session leaves open, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -43,6 +56,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.buffer.pageSize": "2m",
         # One JVM needs no class loader per session, which slows down every compilation.
         "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local_settings, **(settings or {})})

@@ -17,7 +17,6 @@ from shelfpulse.functions.parsing import (
     parse_decimal,
     parse_integer,
     split_csv_line,
-    unquote,
 )
 from shelfpulse.workspace import broadcast_if_small
 
@@ -89,7 +88,7 @@ CSV_DATASETS = (SALES_CSV, FEATURES_CSV, STORES_CSV)
 def _headers(lines: DataFrame) -> DataFrame:
     """The column ``names`` of each file that has a first line; none if a quote stays open."""
     text = F.regexp_replace("line", rf"\A{BYTE_ORDER_MARK}", "")
-    names = F.coalesce(F.transform(split_csv_line(text), unquote), F.array())
+    names = F.coalesce(split_csv_line(text), F.array())
     return lines.where(F.col("line_no") == 1).select("file_path", names.alias("names"))
 
 
@@ -131,8 +130,7 @@ def _layouts(lines: DataFrame, dataset: CsvDataset) -> DataFrame:
 
 def _field_text(place: Column) -> Column:
     field = F.get("fields", place)
-    is_null = field.isin(*NULL_TEXTS, *(f'"{text}"' for text in NULL_TEXTS))
-    return F.when(~is_null, unquote(field))
+    return F.when(~field.isin(*NULL_TEXTS), field)
 
 
 def parse_lines(lines: DataFrame, dataset: CsvDataset) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfpulse.functions.aggregates import varies
 from shelfpulse.operators.corrections import dated_reports
 from shelfpulse.operators.rows import restrict_to_keys
+from shelfpulse.session import set_defaults
 from shelfpulse.sources.parquet import is_complete, write_parquet
 from shelfpulse.sources.schemas import SALES_REPORTS
 from shelfpulse.sources.tables import read_raw
@@ -63,14 +64,12 @@ def rows_for_batch(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open; a query copies them at its start."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+    """Apply the state settings just long enough for a starting query to copy them."""
+    filled = set_defaults(spark, STATE_SETTINGS)
     try:
         yield
     finally:
-        for key in unset:
+        for key in filled:
             spark.conf.unset(key)
 
 

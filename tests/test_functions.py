@@ -58,9 +58,6 @@ def test_booleans_are_only_true_and_false(spark):
 
 
 def test_csv_lines_split_at_commas_outside_quotes(spark):
-    def fields(line):
-        return F.transform(parsing.split_csv_line(line), parsing.unquote)
-
     expected = {
         "a,,b,": ["a", "", "b", ""],
         '"a,b","say ""hi""",""': ["a,b", 'say "hi"', ""],
@@ -68,7 +65,7 @@ def test_csv_lines_split_at_commas_outside_quotes(spark):
         '"' + '"",' * 100_000 + '"': ['",' * 100_000],
         'a,"open': None,
     }
-    assert read_all(spark, fields, expected) == expected
+    assert read_all(spark, parsing.split_csv_line, expected) == expected
 
 
 def test_the_iso_week_may_belong_to_the_year_before(spark):
