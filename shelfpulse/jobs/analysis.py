@@ -7,6 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfpulse import __version__
 from shelfpulse.columns import PROMO
 from shelfpulse.functions.markdowns import markdown_active_flag
 from shelfpulse.jobs.parallel import side_by_side
@@ -45,15 +46,15 @@ Recipes = dict[str, Callable[[], DataFrame]]
 class Study:
     """The merged table and 17 reports, each saved under its name in ``output_dir``.
 
-    A finished table is marked with the ``edition`` of the inputs that it was made from. A run
-    keeps the tables that carry the current mark, and replaces those that are half-written or
-    out of date.
+    A finished table is marked with the ``edition`` of its inputs and the library's version. A
+    run keeps the tables that carry the current mark, and replaces those that are half-written
+    or out of date.
     """
 
     def __init__(self, inputs: MergeInputs, edition: str, output_dir: str) -> None:
         self.spark = inputs.sales.sparkSession
         self.inputs, self.output_dir = inputs, output_dir
-        self._marker = f"_INPUTS_{edition}"
+        self._marker = f"_MADE_FROM_{edition}_BY_{__version__}"
         self._profile: DataFrame | None = None
         self._profile_lock = Lock()
 

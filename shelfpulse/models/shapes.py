@@ -55,7 +55,10 @@ def shape_clusters(sales: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = S
     assigned = shapes.withColumn("cluster_no", F.lit(0))
     if not shapes.isEmpty():
         points = shapes.withColumn("features", array_to_vector("shape"))
-        model = KMeans(k=n_clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_no")
+        # The default solver fails where there are fewer distinct shapes than clusters.
+        model = KMeans(
+            k=n_clusters, seed=seed, maxIter=50, tol=1e-3, solver="row", predictionCol="cluster_no"
+        )
         assigned = materialize(model.fit(points).transform(points).drop("features"))
         assigned = _fill_empty_clusters(assigned, n_clusters)
     cluster_no = F.col("cluster_no").cast("bigint")

@@ -154,12 +154,13 @@ def test_shape_clusters_are_tight_and_stable(spark, data_dir):
     assert (own**2).sum() <= ((shapes - shapes.mean()) ** 2).to_numpy().sum() / 2
 
 
-def test_there_are_fewer_clusters_only_with_fewer_shapes(spark):
+@pytest.mark.parametrize("peaks", [[3] * 30 + [7, 12], [5] * 8], ids=["three shapes", "one shape"])
+def test_there_are_fewer_clusters_only_with_fewer_shapes(spark, peaks):
     def year(dept, peak):
         amounts = (dept * (5.0 if week(number).month == peak else 1.0) for number in range(53))
         return series_rows(1, dept, amounts)
 
-    peaks = [3] * 30 + [7, 12]
     rows = [row for dept, peak in enumerate(peaks, start=1) for row in year(dept, peak)]
     clusters = shape_clusters(frame(spark, SALES, rows)).collect()
-    assert sorted(n for _, n in {(row.peak_month, row.cluster_no) for row in clusters}) == [0, 1, 2]
+    numbers = [number for _, number in {(row.peak_month, row.cluster_no) for row in clusters}]
+    assert sorted(numbers) == list(range(len(set(peaks))))

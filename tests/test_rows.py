@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.columns import AMOUNT, GRAIN, HOLIDAY, PROMO, WEIGHT
 from shelfpulse.operators import merge, profiling, ranking, rows
+from shelfpulse.operators.excerpts import markdown_sample
 from shelfpulse.operators.sampling import sample_rows
 from shelfpulse.operators.skew import left_join, split_hot_groups
 from shelfpulse.plans.distribution import sales_sample
@@ -99,6 +100,15 @@ def test_a_sample_of_a_small_table_is_the_whole_table(spark, dirty_dir):
     assert_same_rows(markdown_sales_sample(spark, dirty_dir), whole)
 
 
+def test_a_markdown_sample_of_odd_rows_is_part_of_the_join_in_any_row_order(spark, dirty_dir):
+    sales, features = read_sales(spark, dirty_dir), read_features(spark, dirty_dir)
+    sample = markdown_sample(sales, features, 2000, seed=7)
+    assert sample.count() == 2000
+    assert sample.exceptAll(markdown_intensity(spark, dirty_dir).select(*sample.columns)).isEmpty()
+    reordered = sales.repartition(4), features.orderBy("cpi")
+    assert_same_rows(markdown_sample(*reordered, 2000, seed=7), sample)
+
+
 def test_the_markdown_sample_resembles_the_merged_table(spark, medium_dir):
     sample = markdown_sales_sample(spark, medium_dir)
     whole = markdown_intensity(spark, medium_dir).select(*sample.columns)
