@@ -9,6 +9,7 @@ from shelfpulse.operators import merge
 from shelfpulse.operators.ranking import lowest_first, top_k
 from shelfpulse.operators.rows import collapse, restrict_to_keys, without_nulls
 from shelfpulse.operators.sampling import sample_weighted
+from shelfpulse.operators.skew import largest_group, left_join
 from shelfpulse.workspace import broadcast_if_small, broadcast_within_limit, materialize
 
 
@@ -29,19 +30,20 @@ def markdown_sample(sales: DataFrame, features: DataFrame, size: int, seed: int)
     Only the few repeated feature keys change a sales row's chances, so only they are joined
     before the draw. The other rows get their markdown once they have been drawn.
     """
-    keys = list(STORE_WEEK)
     repeated = merge.select_features(merge.repeated_features(features), MARKDOWN_TOTAL)
     variants = broadcast_if_small(collapse(repeated).withColumnRenamed(WEIGHT, "n_matches"))
-    n_matches = F.coalesce("n_matches", F.lit(1))
-    n_rows = sales.join(variants, keys, "left").agg(row_count(n_matches)).first()[0]
-    population = (
-        collapse(sales, *GRAIN, AMOUNT)
-        .join(variants, keys, "left")
-        .select(*GRAIN, AMOUNT, MARKDOWN_TOTAL, (F.col(WEIGHT) * n_matches).alias(WEIGHT))
-    )
-    drawn = materialize(sample_weighted(population, size, seed, n_rows))
-
-    pending = drawn.where(F.col(MARKDOWN_TOTAL).isNull())
-    matches = restrict_to_keys(features, broadcast_within_limit(pending, size), keys)
-    completed = merge.with_weighted_features(pending, matches, MARKDOWN_TOTAL).drop(WEIGHT)
+    most_variants = largest_group(variants, STORE_WEEK)
+
+    def weighted(*columns: str) -> DataFrame:
+        joined = left_join(collapse(sales, *columns), variants, STORE_WEEK, most_variants)
+        weight = F.col(WEIGHT) * F.coalesce("n_matches", F.lit(1))
+        return joined.select(*columns, MARKDOWN_TOTAL, weight.alias(WEIGHT))
+
+    n_rows = weighted(*STORE_WEEK).agg(row_count(WEIGHT)).first()[0]
+    drawn = materialize(sample_weighted(weighted(*GRAIN, AMOUNT), size, seed, n_rows))
+
+    pending = drawn.where(F.isnull(MARKDOWN_TOTAL)).drop(MARKDOWN_TOTAL)
+    matches = restrict_to_keys(features, broadcast_within_limit(pending, size), STORE_WEEK)
+    totals = merge.select_features(matches, MARKDOWN_TOTAL)
+    completed = pending.join(totals, list(STORE_WEEK), "left").fillna({MARKDOWN_TOTAL: 0.0})
     return without_nulls(drawn, MARKDOWN_TOTAL).unionByName(completed)

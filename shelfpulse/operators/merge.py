@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfpulse.columns import HOLIDAY, MARKDOWN_TOTAL, PROMO, STORE_WEEK, WEIGHT
 from shelfpulse.functions.markdowns import markdown_active_count, markdown_total
 from shelfpulse.operators.rows import collapse, restrict_to_keys, without_nulls
-from shelfpulse.operators.skew import left_join
+from shelfpulse.operators.skew import largest_group, left_join
 from shelfpulse.sources.schemas import RETAIL, check_schema
 from shelfpulse.workspace import broadcast_if_small, broadcast_within_limit
 
@@ -102,9 +102,13 @@ def weighted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
     A weight that ``left`` already has is multiplied.
     """
+    types = [data_type for name, data_type in right.dtypes if name not in keys]
+    # Flags have three states each, so a key's variants need no measuring.
+    only_flags = set(types) == {"boolean"}
+    most_matches = 3 ** len(types) if only_flags else largest_group(right, keys)
     matches = collapse(right).withColumnRenamed(WEIGHT, "_matches")
+    joined = left_join(left, matches, keys, most_matches)
     own_weight = F.col(WEIGHT) if WEIGHT in left.columns else F.lit(1)
-    joined = left.join(matches, list(keys), "left")
     return joined.withColumn(WEIGHT, own_weight * F.coalesce("_matches", F.lit(1))).drop("_matches")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from shelfpulse.columns import AMOUNT, WEEK, WEIGHT
 from shelfpulse.functions.aggregates import money_sum, row_count
-from shelfpulse.operators.rows import collapse, without_nulls
+from shelfpulse.operators.rows import by_dimension, collapse, without_nulls
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -120,6 +120,16 @@ def sign_rates(
     return counts.select(*keys, "n_rows", "n_negative", "n_zero", *rates, "negative_sales")
 
 
+def sign_hotspots(sales: DataFrame) -> DataFrame:
+    """The :func:`sign_rates` of every store, every department and every week, from one pass."""
+    # Segments are grouped as numbers, and only the groups are turned into text.
+    numbers = {"store": F.col("store"), "dept": F.col("dept"), "week": F.unix_date(WEEK)}
+    rows = by_dimension(sales, numbers, AMOUNT, segment_type="bigint")
+    as_date = F.date_from_unix_date(F.col("segment").cast("int")).cast("string")
+    text = F.when(F.col("dimension") == "week", as_date).otherwise(F.col("segment").cast("string"))
+    return sign_rates(rows, ["dimension", "segment"]).withColumn("segment", text)
+
+
 def sign_profile(df: DataFrame, value: str = AMOUNT) -> DataFrame:
     """Two rows with the count and percentage of negative and of zero amounts."""
     entries = (

@@ -72,13 +72,15 @@ def stats_to_rows(one_row: DataFrame, label: str, value: str, data_type: str) ->
     return one_row.select(F.inline(F.array(*entries)))
 
 
-def by_dimension(df: DataFrame, dimensions: Mapping[str, Column], *carried: str) -> DataFrame:
+def by_dimension(
+    df: DataFrame, dimensions: Mapping[str, Column], *carried: str, segment_type: str = "string"
+) -> DataFrame:
     """Repeat each row as ``(dimension, segment)`` for every dimension where it has a segment.
 
     One aggregation over the result then serves all breakdowns.
     """
     segments = (
-        F.struct(F.lit(name).alias("dimension"), segment.cast("string").alias("segment"))
+        F.struct(F.lit(name).alias("dimension"), segment.cast(segment_type).alias("segment"))
         for name, segment in dimensions.items()
     )
     return without_nulls(df.select(F.inline(F.array(*segments)), *carried), "segment")

@@ -24,6 +24,11 @@ def _group_sizes(df: DataFrame, keys: Sequence[str], weight: str | None = None)
     return without_nulls(df, *keys).groupBy(*keys).agg(row_count(weight).alias("_size"))
 
 
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """The most rows that share one key."""
+    return _group_sizes(df, keys).agg(F.zeroifnull(F.max("_size"))).first()[0]
+
+
 def split_hot_groups(df: DataFrame, keys: Sequence[str], weight: str | None = None) -> Split:
     """Separate the rows of hot groups from the rest, so that each part gets its own method."""
     rows, keys = without_nulls(df, *keys), list(keys)
@@ -47,10 +52,9 @@ def left_join(
     has for one key, is measured unless the caller knows it.
     """
     keys = list(keys)
-    sizes = _group_sizes(right, keys)
     if most_matches is None:
-        most_matches = sizes.agg(F.zeroifnull(F.max("_size"))).first()[0]
+        most_matches = largest_group(right, keys)
     if most_matches <= max_group_rows(left.sparkSession):
         return left.join(right, keys, "left")
-    unmatched = left.join(materialize(sizes.select(*keys)), keys, "left_anti")
+    unmatched = left.join(materialize(right.select(*keys).distinct()), keys, "left_anti")
     return left.join(right, keys).unionByName(unmatched, allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfpulse.columns import AMOUNT, HOLIDAY, MARKDOWNS, STORE_WEEK, WEEK, WEIGHT
 from shelfpulse.operators import merge, profiling, validation
 from shelfpulse.operators.ranking import labelled
-from shelfpulse.operators.rows import by_dimension, collapse
+from shelfpulse.operators.rows import collapse
 from shelfpulse.sources.csv_lines import header_check
 from shelfpulse.sources.schemas import RETAIL
 from shelfpulse.sources.tables import (
@@ -146,6 +146,4 @@ def sign_rates_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_sales_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns and zero sales by store, by department and by week."""
-    dimensions = {"store": F.col("store"), "dept": F.col("dept"), "week": F.col(WEEK)}
-    rows = by_dimension(read_sales(spark, data_dir), dimensions, AMOUNT)
-    return profiling.sign_rates(rows, ["dimension", "segment"])
+    return profiling.sign_hotspots(read_sales(spark, data_dir))

@@ -4,6 +4,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,13 @@ from shelfpulse.session import set_defaults
 from shelfpulse.sources.parquet import is_complete, write_parquet
 from shelfpulse.sources.schemas import SALES_REPORTS
 from shelfpulse.sources.tables import read_raw
-from shelfpulse.workspace import broadcast_within_limit, new_folder
+from shelfpulse.workspace import broadcast_if_small, new_folder
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
+REPORTS_PER_STATE_PARTITION = 20_000
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # A correction may come weeks late and must still count, so no watermark ever expires state.
 # RocksDB keeps that state on disk, and its changelog saves only what a batch has changed.
@@ -30,6 +34,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_START_LOCK = Lock()
+
 
 def read_feed(spark: SparkSession, inbox: str, files_per_batch: int) -> DataFrame:
     """The dated reports in the Parquet files that arrive in a folder."""
@@ -58,19 +64,22 @@ def first_deliveries(rows: DataFrame) -> DataFrame:
 
 def rows_for_batch(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table that a batch needs, so that not all are shuffled each time."""
-    needed = broadcast_within_limit(batch.select(*keys).distinct(), batch.count())
-    return restrict_to_keys(table, needed, keys)
+    return restrict_to_keys(table, broadcast_if_small(batch.select(*keys).distinct()), keys)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings just long enough for a starting query to copy them."""
-    filled = set_defaults(spark, STATE_SETTINGS)
-    try:
-        yield
-    finally:
-        for key in filled:
-            spark.conf.unset(key)
+def _state_settings(spark: SparkSession, n_partitions: int | None) -> Iterator[None]:
+    """Apply the state's settings just long enough for a starting query to copy them."""
+    with _START_LOCK:
+        usual_partitions = spark.conf.get(SHUFFLE_PARTITIONS)
+        filled = set_defaults(spark, STATE_SETTINGS)
+        spark.conf.set(SHUFFLE_PARTITIONS, n_partitions or usual_partitions)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual_partitions)
+            for key in filled:
+                spark.conf.unset(key)
 
 
 class FeedJob(ABC):
@@ -107,9 +116,16 @@ class FeedJob(ABC):
         self.save(self.spark.read.schema(batch.schema).parquet(path), batch_id)
 
     def start(
-        self, inbox: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
+        self,
+        inbox: str,
+        files_per_batch: int = FILES_PER_BATCH,
+        interval: str | None = None,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
-        """Look for new files at an interval such as ``1 minute``, or else end once caught up."""
+        """Look for new files at an interval such as ``1 minute``, or else end once caught up.
+
+        The first start fixes ``state_partitions``, by default at the number of shuffle partitions.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.transform(read_feed(self.spark, inbox, files_per_batch))
@@ -118,7 +134,7 @@ class FeedJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._hand_over)
         )
-        with _state_on_disk(self.spark):
+        with _state_settings(self.spark, state_partitions):
             return writer.start()
 
     def catch_up(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -132,10 +148,16 @@ class FeedJob(ABC):
         The archive is cut into files once, so a second call only finishes the first backfill.
         """
         inbox = f"{self.output_dir}/inbox"
+        archive = read_raw(self.spark, data_dir, "sales_reports")
+        n_reports = archive.count()
         if not is_complete(self.spark, inbox):
-            archive = read_raw(self.spark, data_dir, "sales_reports")
-            rows_per_file = math.ceil(archive.count() / n_batches)
-            writer = archive.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
-            writer.parquet(inbox)
+            writer = archive.write.option("maxRecordsPerFile", math.ceil(n_reports / n_batches))
+            writer.mode("overwrite").parquet(inbox)
         n_files = len(self.spark.read.schema(SALES_REPORTS).parquet(inbox).inputFiles())
-        return self.catch_up(inbox, math.ceil(n_files / n_batches))
+
+        # Spark never merges small partitions of state, so a small archive gets fewer of them.
+        most_partitions = int(self.spark.conf.get(SHUFFLE_PARTITIONS))
+        n_partitions = min(n_reports // REPORTS_PER_STATE_PARTITION + 1, most_partitions)
+        query = self.start(inbox, math.ceil(n_files / n_batches), state_partitions=n_partitions)
+        query.awaitTermination()
+        return self.read()

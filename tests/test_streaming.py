@@ -75,8 +75,9 @@ def test_a_late_report_withdraws_a_gap(spark, inbox):
 
 
 def test_a_replay_takes_several_batches_and_a_second_one_takes_none(spark, dirty_dir):
-    job = FeedQuality(spark)
+    job, settings = FeedQuality(spark), spark.conf.getAll
     first = job.replay(dirty_dir, n_batches=2).toArrow()
     assert_same_rows(job.replay(dirty_dir, n_batches=2), first)
     assert job.days.versions() == [0, 1]
-    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+    assert spark.conf.getAll == settings
+    assert not settings.keys() & STATE_SETTINGS.keys()
