@@ -53,10 +53,10 @@ def quantile_edges(
     df: DataFrame, value: ColumnLike, probabilities: Sequence[float], weight: str | None = None
 ) -> list[float]:
     """The distinct exact quantiles, rising. Ties merge edges, so equal values share a bin."""
-    named = {f"edge{place}": p for place, p in enumerate(probabilities)}
     if weight is None:
-        edges = cut_points(df, **{name: (value, p) for name, p in named.items()}).values()
+        (edges,) = cut_points(df, [value], probabilities)
     else:
+        named = {f"edge{place}": p for place, p in enumerate(probabilities)}
         edges = exact_quantiles(df, [], value, named, weight).select(*named).first()
     return sorted({edge for edge in edges if edge is not None})
 

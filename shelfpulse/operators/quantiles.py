@@ -163,19 +163,25 @@ def exact_quantiles(
     return select_quantiles(values, count_cells(values, keys), keys, quantiles)
 
 
-def cut_points(summary: DataFrame, **cuts: tuple[ColumnLike, float]) -> dict[str, float | None]:
-    """A few quantiles of a whole table, each asked for as ``(value, probability)``.
+def cut_points(
+    summary: DataFrame, measures: Sequence[ColumnLike], probabilities: Sequence[float]
+) -> list[list[float | None]]:
+    """For each of a few measures, its quantiles over the whole table.
 
     ``summary`` should be cheap to read. It is counted first: a small one is sorted in one
     task, and a large one goes through :func:`exact_quantiles`.
     """
-    values = {name: as_column(value).cast("double") for name, (value, _) in cuts.items()}
-    quantiles = {name: probability for name, (_, probability) in cuts.items()}
-    measures = summary.select(*(value.alias(name) for name, value in values.items()))
+    values = [as_column(measure).cast("double") for measure in measures]
+    quantiles = {f"cut{place}": probability for place, probability in enumerate(probabilities)}
     if summary.count() <= max_group_rows(summary.sparkSession):
-        gathered = measures.selectExpr(*(f"sort_array(collect_list({n})) AS {n}" for n in cuts))
-        found = gathered.select(*(array_quantile(n, p).alias(n) for n, p in quantiles.items()))
-        return found.first().asDict()
-    stacked = measures.unpivot([], list(cuts), "_cut", "_measure")
-    rows = exact_quantiles(stacked, ["_cut"], "_measure", quantiles).take(len(cuts))
-    return {row["_cut"]: row[row["_cut"]] for row in rows}
+        lists = F.array(*(F.sort_array(F.collect_list(value)) for value in values))
+        found = (
+            summary.agg(lists.alias("lists"))
+            .select(F.posexplode("lists").alias("measure", "sorted"))
+            .withColumns({name: array_quantile("sorted", p) for name, p in quantiles.items()})
+            .drop("sorted")
+        )
+    else:
+        stacked = summary.select(F.posexplode(F.array(*values)).alias("measure", "value"))
+        found = exact_quantiles(stacked, ["measure"], "value", quantiles)
+    return [[row[name] for name in quantiles] for row in sorted(found.collect())]

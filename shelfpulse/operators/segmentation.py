@@ -66,9 +66,9 @@ def pair_profile(sales: DataFrame, min_weeks: int = 0, keys: Sequence[str] = PAI
 
 def demand_quadrants(profile: DataFrame, quantile: float = HIGH_QUANTILE) -> DataFrame:
     """Add each series' volume bucket, stability bucket and the quadrant that they make."""
-    cuts = cut_points(profile, volume=("mean_sales", quantile), cv=("cv_sales", quantile))
-    volume = conditional_label(F.col("mean_sales") >= cuts["volume"], *VOLUME_LABELS)
-    stability = conditional_label(F.col("cv_sales") >= cuts["cv"], *STABILITY_LABELS)
+    [volume_cut], [cv_cut] = cut_points(profile, ["mean_sales", "cv_sales"], [quantile])
+    volume = conditional_label(F.col("mean_sales") >= volume_cut, *VOLUME_LABELS)
+    stability = conditional_label(F.col("cv_sales") >= cv_cut, *STABILITY_LABELS)
     buckets = {"volume_bucket": volume, "stability_bucket": stability}
     return profile.withColumns(buckets).withColumn(
         "quadrant", F.concat_ws(QUADRANT_SEPARATOR, *buckets)
@@ -78,18 +78,13 @@ def demand_quadrants(profile: DataFrame, quantile: float = HIGH_QUANTILE) -> Dat
 def with_quadrant_distance(quadrants: DataFrame) -> DataFrame:
     """Add each series' ``distance`` to the median mean and median CV of its quadrant."""
     measures = ("mean_sales", "cv_sales")
-    members = dict(enumerate(F.col("quadrant") == name for name in QUADRANTS))
-    wanted = {
-        f"{measure}_{number}": (F.when(is_member, F.col(measure)), 0.5)
-        for measure in measures
-        for number, is_member in members.items()
-    }
-    medians = cut_points(quadrants, **wanted)
-
-    def own_median(measure: str) -> Column:
-        return F.coalesce(*(F.when(own, medians[f"{measure}_{n}"]) for n, own in members.items()))
-
-    centre = [own_median(measure) for measure in measures]
+    memberships = [F.col("quadrant") == name for name in QUADRANTS]
+    values = [F.when(is_member, F.col(name)) for name in measures for is_member in memberships]
+    medians = (median for [median] in cut_points(quadrants, values, [0.5]))
+    centre = [
+        F.coalesce(*(F.when(is_member, next(medians)) for is_member in memberships))
+        for _ in measures
+    ]
     return quadrants.withColumn("distance", l1_distance(measures, centre))
 
 
@@ -136,18 +131,12 @@ def with_tiers(
     With the ``signed`` CV, a series of net returns passes as stable. ``abs`` tiers it by the
     size of its CV instead, and ``positive_only`` leaves it out of the cuts and untiered.
     """
-    wanted = {
-        f"{name}_{side}": (_cv(mode), probability)
-        for name, mode in modes.items()
-        for side, probability in zip(("low", "high"), cuts, strict=True)
-    }
-    found = cut_points(profile, **wanted)
-
-    def tier(name: str, mode: CvMode) -> Column:
-        label = tier_label(_cv(mode), F.lit(found[f"{name}_low"]), F.lit(found[f"{name}_high"]))
-        return F.when(_sells(), label) if mode == "positive_only" else label
-
-    return profile.withColumns({name: tier(name, mode) for name, mode in modes.items()})
+    found = cut_points(profile, [_cv(mode) for mode in modes.values()], cuts)
+    tiers = {}
+    for (name, mode), (low, high) in zip(modes.items(), found, strict=True):
+        label = tier_label(_cv(mode), F.lit(low), F.lit(high))
+        tiers[name] = F.when(_sells(), label) if mode == "positive_only" else label
+    return profile.withColumns(tiers)
 
 
 def stability_tiers(
@@ -176,8 +165,8 @@ def tier_summary(tiers: DataFrame) -> DataFrame:
 def with_high_impact(tiers: DataFrame, quantile: float = HIGH_QUANTILE) -> DataFrame:
     """Add ``is_high_impact``: highly volatile, and of high volume among the tiered series."""
     is_volatile = F.col("stability_tier") == HIGHLY_VOLATILE
-    is_large = F.col("mean_sales") >= cut_points(tiers, volume=("mean_sales", quantile))["volume"]
-    return tiers.withColumn("is_high_impact", is_volatile & is_large)
+    [[volume_cut]] = cut_points(tiers, ["mean_sales"], [quantile])
+    return tiers.withColumn("is_high_impact", is_volatile & (F.col("mean_sales") >= volume_cut))
 
 
 def high_impact_risk(tiers: DataFrame, k: int = N_HIGH_IMPACT) -> DataFrame:

@@ -86,8 +86,8 @@ def test_quantiles_are_exact_to_the_last_bit(cramped, numbers):
 
 def test_cut_points_of_several_measures(either_session):
     table = frame(either_session, "a double, b double", [(float(i), None) for i in range(31)])
-    cuts = cut_points(table, low=("a", 0.33), high=("a", 0.66), none=("b", 0.5))
-    assert cuts == {"low": pytest.approx(9.9), "high": pytest.approx(19.8), "none": None}
+    cuts = cut_points(table, ["a", "b"], [0.33, 0.66])
+    assert cuts == [pytest.approx([9.9, 19.8]), [None, None]]
 
 
 def test_a_probability_outside_0_to_1_is_refused(spark):
