@@ -9,8 +9,14 @@ from shelfpulse.sources.filesystem import child_names, exists
 # Spark places this file once every task of a write has committed.
 SUCCESS_MARKER = "_SUCCESS"
 
+# Restarts rely on the marker and on no partition surviving a rewrite, whatever the cluster's habit.
+WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "partitionOverwriteMode": "static",
+}
 
-def write_parquet(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
+
+def write_parquet(df: DataFrame, path: str, *partition_by: str, **options: object) -> DataFrame:
     """Write a table in place of any earlier one, and return it as read back.
 
     A path that holds anything but the files of such a table is left alone.
@@ -19,13 +25,18 @@ def write_parquet(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     foreign = [n for n in child_names(df.sparkSession, path) if not n.startswith(own_prefixes)]
     if foreign:
         raise FileExistsError(f"{path} holds files that are no part of the table: {foreign[:5]}")
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    writer = df.write.mode("overwrite").options(**WRITE_OPTIONS, **options)
+    writer.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_once(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
+def write_once(
+    spark: SparkSession, build: Callable[[], DataFrame], path: str, **options: object
+) -> DataFrame:
     """The table at a path, which is built and written only if no finished one is there."""
-    return spark.read.parquet(path) if is_complete(spark, path) else write_parquet(build(), path)
+    if is_complete(spark, path):
+        return spark.read.parquet(path)
+    return write_parquet(build(), path, **options)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

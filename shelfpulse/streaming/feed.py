@@ -14,7 +14,7 @@ from shelfpulse.functions.aggregates import varies
 from shelfpulse.operators.corrections import dated_reports
 from shelfpulse.operators.rows import restrict_to_keys
 from shelfpulse.session import set_defaults
-from shelfpulse.sources.parquet import is_complete, write_parquet
+from shelfpulse.sources.parquet import write_once, write_parquet
 from shelfpulse.sources.schemas import SALES_REPORTS
 from shelfpulse.sources.tables import read_raw
 from shelfpulse.workspace import broadcast_if_small, new_folder
@@ -150,10 +150,9 @@ class FeedJob(ABC):
         inbox = f"{self.output_dir}/inbox"
         archive = read_raw(self.spark, data_dir, "sales_reports")
         n_reports = archive.count()
-        if not is_complete(self.spark, inbox):
-            writer = archive.write.option("maxRecordsPerFile", math.ceil(n_reports / n_batches))
-            writer.mode("overwrite").parquet(inbox)
-        n_files = len(self.spark.read.schema(SALES_REPORTS).parquet(inbox).inputFiles())
+        rows_per_file = math.ceil(n_reports / n_batches)
+        delivered = write_once(self.spark, lambda: archive, inbox, maxRecordsPerFile=rows_per_file)
+        n_files = len(delivered.inputFiles())
 
         # Spark never merges small partitions of state, so a small archive gets fewer of them.
         most_partitions = int(self.spark.conf.get(SHUFFLE_PARTITIONS))

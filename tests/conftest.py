@@ -57,7 +57,7 @@ def medium_dir() -> str:
 
 @pytest.fixture(scope="session")
 def dirty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_tables(tmp_path_factory.mktemp("dirty"), **dirty_tables())
+    return write_tables(tmp_path_factory.mktemp("dirty"), n_files=3, **dirty_tables())
 
 
 @pytest.fixture(scope="session")

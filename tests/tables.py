@@ -6,7 +6,7 @@ Everything here is made up, including the corrupted dates, numbers and CSV lines
 import datetime
 import math
 import random
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -62,11 +62,14 @@ def series_rows(store: int, dept: int, amounts: Iterable[float | None]) -> list[
     return [(store, dept, week(number), amount) for number, amount in enumerate(amounts)]
 
 
-def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
-    """Write a data folder. The tables that are not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
+def write_tables(folder: Path, n_files: int = 1, **rows: Sequence[tuple]) -> str:
+    """Write a data folder, each table dealt over ``n_files``. The tables not given are empty."""
     for name, schema in INPUT_SCHEMAS.items():
-        pq.write_table(arrow_table(rows.get(name, ()), schema), table_path(str(folder), name))
+        table_folder = Path(table_path(str(folder), name))
+        table_folder.mkdir(parents=True, exist_ok=True)
+        for number in range(n_files):
+            share = arrow_table(rows.get(name, ())[number::n_files], schema)
+            pq.write_table(share, table_folder / f"{number}.parquet")
     return str(folder)
 
 

@@ -5,6 +5,7 @@ import pytest
 from shelfpulse import cli
 from shelfpulse.sources.tables import read_raw
 from shelfpulse.streaming.feed_quality import FeedQuality
+from tests.tables import FEATURES_HEADER
 
 
 @pytest.fixture(autouse=True)
@@ -42,6 +43,25 @@ def test_a_folder_without_tables_gets_a_plain_message(tmp_path):
         cli.main(["report", "sign_profile", "--data", str(tmp_path)])
 
 
+def test_three_csv_files_lead_to_the_whole_study(spark, tmp_path):
+    contents = {
+        "sales": "Store,Dept,Date,Weekly_Sales,IsHoliday\n1,1,7/1/2022,10,\n1,1,14/1/2022,30,",
+        "features": f"{FEATURES_HEADER}\n1,7/1/2022,,,,,,,,,,FALSE\n1,14/1/2022,,,5,,,,,,,TRUE",
+        "stores": "Store,Type,Size\n1,A,100",
+    }
+    for name, text in contents.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    files = [f"--{name}={tmp_path}/{name}.csv" for name in contents]
+    cli.main(["import-csv", *files, f"--output={tmp_path}/output", "--analyse"])
+
+    assert len(list((tmp_path / "output/analysis").iterdir())) == 17
+    uplift = spark.read.parquet(f"{tmp_path}/output/analysis/holiday_uplift")
+    assert dict(uplift.select("is_holiday", "mean_uplift_vs_nonholiday").collect()) == {
+        False: 0.0,
+        True: 2.0,
+    }
+
+
 def test_following_an_inbox_ends_once_caught_up(spark, small_dir, tmp_path):
     reports = read_raw(spark, small_dir, "sales_reports")
     reports.write.parquet(f"{tmp_path}/inbox")

@@ -65,7 +65,7 @@ def test_the_merge_is_reported_and_strict_dates_stop_it(spark, tmp_path):
 
 def test_a_lost_column_stops_the_merge_but_not_the_validation(spark, tmp_path, caplog):
     data_dir = write_tables(tmp_path / "data")
-    stores = table_path(data_dir, "stores")
+    stores = Path(table_path(data_dir, "stores"), "0.parquet")
     pq.write_table(pq.read_table(stores).drop_columns("store_size"), stores)
     with pytest.raises(SchemaError, match="store_size is missing"):
         build_retail_table(spark, data_dir)

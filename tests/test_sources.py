@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from shelfpulse.functions.parsing import parse_date
 from shelfpulse.sources.csv_files import read_lines, scan_csv
-from shelfpulse.sources.parquet import write_parquet
+from shelfpulse.sources.parquet import is_complete, write_parquet
 from shelfpulse.sources.schemas import STORES, SchemaError, check_schema
 from shelfpulse.sources.tables import LOOKUP_END, LOOKUP_START, with_week_date
 from shelfpulse.sources.versioned import KeyedTable, VersionedTable
@@ -75,6 +75,16 @@ def test_a_folder_with_foreign_files_is_not_overwritten(spark, tmp_path):
     assert (tmp_path / "thesis.txt").exists()
 
 
+def test_a_rewrite_is_whole_and_marked_whatever_the_session_prefers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    for n_rows in (3, 1):
+        table = write_parquet(session.range(n_rows).selectExpr("id", "id AS p"), str(tmp_path), "p")
+    assert_same_rows(table, [(0, 0)])
+    assert is_complete(session, str(tmp_path))
+
+
 def test_a_half_written_version_is_ignored_and_redone(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.write(spark.range(0, 2), 0)
