@@ -72,18 +72,18 @@ class LeastSquares:
             *(centred(name, a, b) for name, (a, b) in self._products().items()),
         )
 
-    def pool(self, sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def pool(self, sums: DataFrame, keys: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
         """Add up sums into those of coarser groups."""
-        names = ("n_rows", "total_weight", *self._products())
+        names = ("n_rows", "total_weight", *also, *self._products())
         return sums.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in names))
 
-    def coefficients(self, prior_rows: float = 0.0, prior: str | None = None) -> Column:
+    def coefficients(self, prior_rows: float | str = 0.0, prior: str | None = None) -> Column:
         """The fitted coefficients for a row of sums; null unless they are uniquely determined.
 
-        ``prior_rows`` pulls them towards the array in column ``prior``, or towards 0, as
-        strongly as that many average rows with a feature of 1 would (ridge regression).
+        ``prior_rows``, a number or a column, pulls them towards the array in column ``prior``,
+        or towards 0, as that many average rows with a feature of 1 would (ridge regression).
         """
-        penalty = f"{prior_rows}D * total_weight / n_rows"
+        penalty = f"double({prior_rows}) * total_weight / n_rows"
         gram = (f"{a}__{b} + {penalty if a == b else 0}" for a, b in self._feature_pairs())
         moments = (
             f"{name}__{self.target} + {penalty} * {f'{prior}[{place}]' if prior else 0}"
@@ -91,6 +91,16 @@ class LeastSquares:
         )
         return _solve(F.expr(f"array({', '.join(gram)})"), F.expr(f"array({', '.join(moments)})"))
 
+    def explained(self, coefficients: str) -> Column:
+        """By how much an array of coefficients lowers the squared error behind a row of sums."""
+        own = {name: f"{coefficients}[{place}]" for place, name in enumerate(self.features)}
+        gains = (f"2 * {own[name]} * {name}__{self.target}" for name in self.features)
+        costs = (
+            f"{1 if a == b else 2} * {own[a]} * {own[b]} * {a}__{b}"
+            for a, b in self._feature_pairs()
+        )
+        return F.expr(f"{' + '.join(gains)} - ({' + '.join(costs)})")
+
     def predict(self, coefficients: str) -> Column:
         """The model's value for a row that has the features and an array of coefficients."""
         terms = (f"{name} * {coefficients}[{place}]" for place, name in enumerate(self.features))

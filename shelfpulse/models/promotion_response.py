@@ -6,9 +6,10 @@ so holidays, trend and the timing of campaigns cannot pass for an effect of mark
 
 Each kind enters through two concave curves of its spend, which together can level off early or
 keep rising. A thin segment borrows strength: it is shrunk towards its department's model, and
-that towards the chain's.
+that towards the chain's. How strongly is decided by what best predicts held-out weeks.
 """
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,8 @@ from shelfpulse.operators.rows import attach_scalars, without_nulls
 from shelfpulse.operators.series import weekly_totals
 from shelfpulse.workspace import materialize, stage
 
+logger = logging.getLogger(__name__)
+
 SEGMENT = ["dept", "season", "size_band"]
 
 # Three months each, starting with December.
@@ -32,8 +35,11 @@ SIZE_CUTS = (1 / 3, 2 / 3)
 # The spends at which the fitted curves are read, as multiples of the typical spend.
 SPEND_LEVELS = {"low": 0.25, "typical": 1.0, "high": 4.0}
 
-# How many rows a model needs before it trusts itself about as much as its parent.
-PRIOR_ROWS = 500.0
+# Candidates for how many rows a model needs before it trusts itself as much as its parent.
+PRIOR_ROWS = [30.0, 300.0, 3000.0, 30_000.0]
+
+# One week in this many is held out while choosing among them. The final fit uses all weeks.
+HOLD_OUT_EVERY = 5
 
 MODEL = LeastSquares(
     [f"{kind}_{curve}" for kind in MARKDOWNS for curve in ("levelling", "rising")],
@@ -51,12 +57,19 @@ def promotion_response(sales: DataFrame, features: DataFrame, stores: DataFrame)
     spends = stage(_weekly_spends(features, stores), "weekly-spends")
     # One row for each of the four size bands.
     typical = F.broadcast(materialize(_typical_spends(spends)))
-    responses = _responses(sales, spends).join(typical, "size_band").withColumns(_curves())
-    sums = materialize(MODEL.within_sums(responses, SEGMENT, absorbed=WEEK, also=["usual"]))
+    responses = (
+        _responses(sales, spends)
+        .join(typical, "size_band")
+        .withColumns({**_curves(), "is_held_out": F.weekofyear(WEEK) % HOLD_OUT_EVERY == 0})
+    )
+    split_sums = materialize(
+        MODEL.within_sums(responses, [*SEGMENT, "is_held_out"], absorbed=WEEK, also=["usual"])
+    )
+    sums = MODEL.pool(split_sums, SEGMENT, also=["usual"])
 
     points = (_point(kind, level) for kind in MARKDOWNS for level in SPEND_LEVELS)
     curves = (
-        _fit_with_shrinkage(sums)
+        _fit_with_shrinkage(sums, [_best_prior_rows(split_sums)])
         .withColumn("baseline_sales", F.exp(F.col("usual") / F.col("n_rows")))
         .join(typical, "size_band")
         .select(*SEGMENT, F.inline(F.array(*points)), "n_rows", "baseline_sales")
@@ -109,15 +122,33 @@ def _curves() -> dict[str, Column]:
     return curves
 
 
-def _fit_with_shrinkage(sums: DataFrame) -> DataFrame:
+def _fit_with_shrinkage(sums: DataFrame, prior_rows: list[float]) -> DataFrame:
+    """Each segment's sums with its ``fit``, once for each strength of shrinkage."""
     chain = MODEL.pool(sums, []).select(MODEL.coefficients(prior_rows=1.0).alias("chain"))
-    depts = attach_scalars(MODEL.pool(sums, ["dept"]), materialize(chain)).select(
-        "dept", MODEL.coefficients(PRIOR_ROWS, prior="chain").alias("department")
+    depts = (
+        attach_scalars(MODEL.pool(sums, ["dept"]), materialize(chain))
+        .withColumn("prior_rows", F.explode(F.lit(prior_rows)))
+        .select("dept", "prior_rows", MODEL.coefficients("prior_rows", "chain").alias("department"))
     )
-    own_fit = MODEL.coefficients(PRIOR_ROWS, prior="department")
+    own_fit = MODEL.coefficients("prior_rows", "department")
     return sums.join(depts, "dept").withColumn("fit", own_fit)
 
 
+def _best_prior_rows(split_sums: DataFrame) -> float:
+    """The shrinkage that explains the held-out weeks best; without any, the strongest."""
+    is_held_out = F.col("is_held_out")
+    fits = _fit_with_shrinkage(split_sums.where(~is_held_out), PRIOR_ROWS)
+    scores = dict(
+        split_sums.where(is_held_out)
+        .join(fits.select(*SEGMENT, "prior_rows", "fit"), SEGMENT)
+        .groupBy("prior_rows")
+        .agg(F.zeroifnull(F.sum(MODEL.explained("fit"))))
+        .collect()
+    )
+    logger.info("Held-out squared error explained, by prior rows: %s", sorted(scores.items()))
+    return max(PRIOR_ROWS, key=lambda candidate: (scores.get(candidate, 0.0), candidate))
+
+
 def _point(kind: str, level: str) -> Column:
     spend, place = SPEND_LEVELS[level], MODEL.features.index(f"{kind}_levelling")
     levelling, rising = F.col("fit")[place], F.col("fit")[place + 1]
