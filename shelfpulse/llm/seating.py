@@ -77,6 +77,6 @@ def _draw_further_tables(
         log_odds += np.where(seated < np.log(customers), step, -step)
     means = np.minimum(weights * -np.expm1(discount * log_rest) / discount, customers)
     explained = customers / (1 + (1 - discount) * np.exp(log_odds))
-    trials = np.ceil(np.clip(means**2 / explained, np.maximum(means, 1), 2.0**60))
+    trials = np.ceil(means * np.clip(means / explained, 1, 1e6))
     draws = map(lambda k, n, m: np.random.default_rng(k).binomial(n, m / n), keys, trials, means)
     return np.minimum(np.fromiter(draws, np.int64, len(customers)), customers)

@@ -16,12 +16,13 @@ from tests.llm import brute_force, corpora
 
 def planted_rows() -> list[tuple]:
     draw, base = random.Random(4), corpora.prose("base", 150)
-    crowd = [corpora.replace_words(base, draw.sample(range(150), n % 4), f"c{n}") for n in range(70)]
+    edits = {f"copy{n}-": draw.sample(range(150), n % 4) for n in range(70)}
+    crowd = [corpora.replace_words(base, places, mark) for mark, places in edits.items()]
     line = corpora.prose("line", 400)
     chain = [line[start : start + 100] for start in range(0, 300, 8)]
     # 40 of 50 shingles are exactly 0.8, and 39 of 49 are just under it.
     edge, under = corpora.prose("edge", 54), corpora.prose("under", 53)
-    texts = [*crowd, *chain, edge, edge[:44], under, under[:43], ["a", "b"], ["a", "\n", "b"], ["a"]]
+    texts = [*crowd, *chain, edge, edge[:44], under, under[:43], ["a b"], ["a\nb"], ["a"]]
     draw.shuffle(texts)
     return [*enumerate(map(" ".join, texts), 1), *corpora.odd_rows()]
 

@@ -74,7 +74,8 @@ def test_table_counts_follow_their_law(customers, weight):
     deviation = math.sqrt(np.average((tables - mean) ** 2, weights=law))
     # A narrow law shows its rare values only in many draws.
     keys = mix(np.arange(5_000 + round(500 / deviation**2)))
-    draws = seating.draw_tables(np.full(len(keys), customers), np.full(len(keys), weight), 0.8, keys)
+    dishes = np.full(len(keys), customers), np.full(len(keys), weight)
+    draws = seating.draw_tables(*dishes, 0.8, keys)
     assert draws.mean() == pytest.approx(mean, abs=0.1 * deviation)
     assert draws.std() == pytest.approx(deviation, rel=0.15)
 

@@ -20,7 +20,7 @@ LABELS = "doc_id long, quality int"
 
 
 def test_measures_of_odd_rows(spark):
-    rows = [*corpora.odd_rows(), (1, "a#b <c> | é$\n" * 3), (2, "a b c d e f g h x a b c d e f g h")]
+    rows = [*corpora.odd_rows(), (1, "a#b <c> | é$\n" * 3), (2, "a b c d e f g h " * 2 + "x")]
     docs = corpora.with_clashing_columns(corpora.documents(spark, rows), "n_words", "kept")
     found = apply_host_rules(measure_texts(docs)).collect()
     corpora.assert_clashing_columns_kept(found)

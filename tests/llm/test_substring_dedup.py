@@ -16,8 +16,8 @@ from tests.llm import brute_force, corpora
 
 def expected_cuts(rows: list[tuple], window: int) -> list[tuple]:
     """Each row's id, its number of words, the removed places and the kept words."""
-    cuts = []
-    for (doc_id, text), gone in zip(rows, brute_force.repeated_places([r[1] for r in rows], window)):
+    cuts, removed = [], brute_force.repeated_places([text for _, text in rows], window)
+    for (doc_id, text), gone in zip(rows, removed):
         words = brute_force.words(text)
         kept = " ".join(word for place, word in enumerate(words) if place not in gone)
         cuts.append((doc_id, len(words), frozenset(gone), kept))
