@@ -7,7 +7,8 @@ they were given. Any column may be null, rows may repeat and the input may be em
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.bpe_codec import decode, encode
+from shelfpulse.llm.batches import hide_columns, restore_columns
+from shelfpulse.llm.bpe_codec import encode
 from shelfpulse.llm.byte_bpe import load_vocabulary
 from shelfpulse.llm.decontamination import flag_contamination
 from shelfpulse.llm.jaccard_join import drop_near_duplicates
@@ -20,11 +21,6 @@ from shelfpulse.workspace import stage
 MIN_LANGUAGE_SCORE = 0.05
 
 
-def _wrap(docs: DataFrame) -> DataFrame:
-    """Keep each whole row in ``doc``, where no column that an operator adds can replace one."""
-    return docs.select("doc_id", "text", F.struct("*").alias("doc"))
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or resemble no language that ``lang`` names.
 
@@ -33,8 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     profiles = learn_profiles(docs)
     if not profiles:
         return docs
-    identified = identify_language(_wrap(docs), profiles)
-    return identified.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE).select("doc.*")
+    identified = identify_language(hide_columns(docs), profiles)
+    return restore_columns(identified.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,27 +43,28 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` follows the cuts. Texts without such repeats, null and empty ones too, stay as is.
     """
-    doc = F.col("doc").withField("text", F.col("kept_text"))
+    left = remove_repeats(hide_columns(docs)).where("n_removed = 0 or n_removed < n_words")
+    changes = {"text": F.col("kept_text")}
     if "n_chars" in docs.columns:
-        doc = doc.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
-    left = remove_repeats(_wrap(docs)).where("n_removed = 0 or n_removed < n_words")
-    updated = F.when(F.col("n_removed") > 0, doc).otherwise(F.col("doc"))
-    return left.select(updated.alias("doc")).select("doc.*")
+        n_chars = left.schema[docs.columns.index("n_chars")]
+        recounted = F.when(F.col("n_removed") > 0, F.length("kept_text").cast(n_chars.dataType))
+        changes[n_chars.name] = F.coalesce(recounted, n_chars.name)
+    return restore_columns(left.withColumns(changes), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the folder's ``benchmark``; null texts hold none."""
-    flagged = flag_contamination(_wrap(docs), read_table(spark, sf_dir, "benchmark"))
-    return flagged.where("not contaminated").select("doc.*")
+    flagged = flag_contamination(hide_columns(docs), read_table(spark, sf_dir, "benchmark"))
+    return restore_columns(flagged.where("not contaminated"), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add or replace ``token_ids``, ``n_tokens`` and ``round_trips``; a null text has no tokens."""
-    vocabulary = load_vocabulary()
-    coded = decode(encode(docs, vocabulary), vocabulary)
+    coded = encode(hide_columns(docs), load_vocabulary(), and_decode=True)
     is_same = F.col("decoded") == F.coalesce("text", F.lit(""))
     n_tokens = F.size("token_ids").cast("long")
-    return coded.withColumns({"n_tokens": n_tokens, "round_trips": is_same}).drop("decoded")
+    checked = coded.withColumns({"n_tokens": n_tokens, "round_trips": is_same})
+    return restore_columns(checked, docs, "token_ids", "n_tokens", "round_trips")
 
 
 STAGES = [

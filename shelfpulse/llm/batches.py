@@ -29,6 +29,18 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return docs.withColumns(dict(zip(ROW_KEY, values)))
 
 
+def hide_columns(docs: DataFrame) -> DataFrame:
+    """Rename all columns but ``doc_id`` and ``text``, so that no added one can clash with them."""
+    names = enumerate(docs.columns)
+    return docs.toDF(*(name if name in ("doc_id", "text") else f"_hidden{n}" for n, name in names))
+
+
+def restore_columns(result: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
+    """The columns of ``docs`` under their own names again, followed by the ``added`` ones."""
+    kept = [own for own in zip(hide_columns(docs).columns, docs.columns) if own[1] not in added]
+    return result.select(*(F.col(hidden).alias(name) for hidden, name in kept), *added)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

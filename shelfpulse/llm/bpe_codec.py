@@ -7,6 +7,7 @@ That is exact, because a sequence of tokens is the encoding of its bytes if ever
 in it are, and each pair of neighbours then comes from a half or from the window.
 """
 
+from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 
@@ -19,19 +20,32 @@ from shelfpulse.llm.arrays import binary_array, bounds_of, list_array, list_boun
 from shelfpulse.llm.batches import ROW_KEY, Columns, annotate, map_texts, with_row_key
 from shelfpulse.llm.byte_bpe import Vocabulary
 
-TOKEN_IDS = "token_ids array<int>"
+TOKEN_IDS, DECODED = "token_ids array<int>", "decoded string"
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = 16_384) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = 16_384, *, and_decode: bool = False
+) -> DataFrame:
     """Add ``token_ids``, the encoding of each whole text; no special token is added.
 
     Texts up to ``leaf_bytes`` are a single leaf and are not shuffled; the ids do not depend on
     it. Null and empty texts give no ids. Every row stays, also with a null or repeated id, and an
-    empty table gives no rows.
+    empty table gives no rows. ``and_decode`` also does what :func:`decode` does, in the same task.
     """
     if leaf_bytes < 4 * vocabulary.context_bytes():
         raise ValueError(f"leaf_bytes must be at least {4 * vocabulary.context_bytes()}.")
-    docs = docs.drop("token_ids")
+    docs = docs.drop("token_ids", "decoded") if and_decode else docs.drop("token_ids")
+    spellings = _spellings(vocabulary)
+
+    def finish(df: DataFrame, to_ids: Callable[[pa.Array], Columns], source: str) -> DataFrame:
+        def round_trip(values: pa.Array) -> Columns:
+            (ids,) = to_ids(values)
+            return [ids, *_spell(spellings, ids)]
+
+        if and_decode:
+            return annotate(df, round_trip, f"{TOKEN_IDS}, {DECODED}", source)
+        return annotate(df, to_ids, TOKEN_IDS, source)
+
     encode_leaves = partial(_encode_leaves, vocabulary)
     is_long = F.zeroifnull(F.octet_length("text")) > leaf_bytes
     long_docs = with_row_key(docs.where(is_long))
@@ -45,9 +59,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = 16_384) ->
     encoded = annotate(leaves.distinct(), encode_leaves, TOKEN_IDS)
     in_order = F.sort_array(F.collect_list(F.struct("place", "token_ids")))
     trees = encoded.groupBy(*ROW_KEY).agg(in_order["token_ids"].alias("leaves"))
-    joined = annotate(trees, partial(_join_leaves, vocabulary), TOKEN_IDS, "leaves").drop("leaves")
+    joined = finish(trees, partial(_join_leaves, vocabulary, spellings), "leaves").drop("leaves")
 
-    short_docs = annotate(docs.where(~is_long), encode_leaves, TOKEN_IDS).drop(*ROW_KEY)
+    short_docs = finish(docs.where(~is_long), encode_leaves, "text").drop(*ROW_KEY)
     return short_docs.union(long_docs.join(joined, ROW_KEY).drop(*ROW_KEY))
 
 
@@ -57,16 +71,20 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and unknown ids are skipped, bytes that are no UTF-8 become U+FFFD, and a null or empty
     list gives the empty text.
     """
-    spellings = pa.array([*vocabulary.tokens, b""], pa.large_binary())
-    unknown = len(vocabulary.tokens)
+    return annotate(encoded, partial(_spell, _spellings(vocabulary)), DECODED, "token_ids")
+
+
+def _spellings(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each id, and at the end none, for ids that the vocabulary lacks."""
+    return pa.array([*vocabulary.tokens, b""], pa.large_binary())
 
-    def spell(lists: pa.Array) -> Columns:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        data, token_bounds = utf8(spellings.take(np.where(ids < 0, unknown, ids.clip(max=unknown))))
-        texts = binary_array(data, token_bounds[list_bounds(lists)]).to_pylist()
-        return [[text.decode(errors="replace") for text in texts]]
 
-    return annotate(encoded, spell, "decoded string", "token_ids")
+def _spell(spellings: pa.Array, lists: pa.Array) -> Columns:
+    unknown = len(spellings) - 1
+    ids = lists.flatten().fill_null(unknown).to_numpy()
+    data, token_bounds = utf8(spellings.take(np.where(ids < 0, unknown, ids.clip(max=unknown))))
+    texts = binary_array(data, token_bounds[list_bounds(lists)]).to_pylist()
+    return [[text.decode(errors="replace") for text in texts]]
 
 
 def _halve(text: bytes, leaf_bytes: int) -> list[bytes]:
@@ -92,9 +110,9 @@ def _encode_leaves(vocabulary: Vocabulary, texts: pa.Array) -> Columns:
     return [list_array(ids.flatten(), list_bounds(ids)[bounds])]
 
 
-def _join_leaves(vocabulary: Vocabulary, trees: pa.Array) -> Columns:
-    spellings = pa.array(vocabulary.tokens, pa.large_binary())
-    return [[_concatenate(vocabulary, spellings, leaves.values) for leaves in trees]]
+def _join_leaves(vocabulary: Vocabulary, spellings: pa.Array, trees: pa.Array) -> Columns:
+    texts = [_concatenate(vocabulary, spellings, leaves.values) for leaves in trees]
+    return [pa.array(texts, pa.list_(pa.int32()))]
 
 
 def _concatenate(vocabulary: Vocabulary, spellings: pa.Array, leaves: pa.Array) -> np.ndarray:

@@ -26,8 +26,10 @@ from shelfpulse.llm.batches import (
     ROW_KEY,
     Columns,
     annotate,
+    hide_columns,
     map_batches,
     map_groups,
+    restore_columns,
     text_chunks,
     with_row_key,
 )
@@ -66,7 +68,7 @@ def similarity_classes(
     their own id. Every row stays, also with a null or repeated id; repeated rows are copies. An
     empty table gives no rows.
     """
-    return _classify(docs, forest, n, block_size).drop(*ROW_KEY, "_leads")
+    return restore_columns(_classify(docs, forest, n, block_size), docs, "class_id", "n_links")
 
 
 def drop_near_duplicates(
@@ -77,15 +79,15 @@ def drop_near_duplicates(
     It is the one with the least id; null ids come last, and ties go by a hash of the text. Rows
     that agree in both id and text are repeats, of which any one stays.
     """
-    identified = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    leading = _classify(identified, forest, n, block_size).where("_leads")
+    leading = _classify(docs, forest, n, block_size).where("leads")
     repeats = Window.partitionBy(*ROW_KEY).orderBy(F.asc_nulls_last("doc_id"))
-    return leading.withColumn("n", F.row_number().over(repeats)).where("n = 1").select("row.*")
+    first = leading.withColumn("n", F.row_number().over(repeats)).where("n = 1")
+    return restore_columns(first, docs)
 
 
 def _classify(docs: DataFrame, forest: Forest, n: int, block_size: int) -> DataFrame:
-    """Add the row key, ``class_id``, ``n_links``, and whether the row ``_leads`` its class."""
-    keyed = with_row_key(docs.drop("class_id", "n_links", "_leads"))
+    """Add the row key, ``class_id``, ``n_links``, and whether the row ``leads`` its class."""
+    keyed = with_row_key(hide_columns(docs))
     doc_id = F.col("doc_id").cast("long")
     seniority = F.struct(doc_id.isNull().alias("lacks_id"), *ROW_KEY)
     signed = annotate(
@@ -111,10 +113,10 @@ def _classify(docs: DataFrame, forest: Forest, n: int, block_size: int) -> DataF
         *(f"row.{name}" for name in ROW_KEY),
         F.when(~F.col("leader.lacks_id"), F.col("leader._id_key")).alias("class_id"),
         "n_links",
-        (key == leading_key).alias("_leads"),
+        (key == leading_key).alias("leads"),
     )
     judged = keyed.join(stage_hash_side(verdicts.distinct()), ROW_KEY, "left")
-    alone = {"class_id": doc_id, "n_links": F.lit(0), "_leads": F.lit(True)}
+    alone = {"class_id": doc_id, "n_links": F.lit(0), "leads": F.lit(True)}
     return judged.withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
 
 

@@ -7,7 +7,7 @@ Models learn from part of the documents. The others, picked by a checksum of the
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.bpe_codec import decode, encode
+from shelfpulse.llm.bpe_codec import encode
 from shelfpulse.llm.byte_bpe import load_vocabulary
 from shelfpulse.llm.decontamination import flag_contamination
 from shelfpulse.llm.jaccard_join import similarity_classes
@@ -82,9 +82,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    vocabulary = load_vocabulary()
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return decode(encode(_read_documents(spark, data_dir), vocabulary), vocabulary).select(
+    return encode(_read_documents(spark, data_dir), load_vocabulary(), and_decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
