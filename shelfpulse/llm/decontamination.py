@@ -19,6 +19,9 @@ from shelfpulse.llm.joins import stage_hash_side
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# Hits come in runs, so they are remembered by the stretch of so many words that they lie in.
+STRETCH_WORDS = 32
+
 
 class Seeds(NamedTuple):
     """What counts as a leak, and the masks that find it: 1 picks a word and 0 ignores it."""
@@ -88,11 +91,11 @@ def _leaked_windows(texts: DataFrame, benchmark: DataFrame, seeds: Seeds) -> Dat
     # broadcast. The second fetches the words around the hits.
     known = stage_hash_side(item_seeds.select("seed").distinct())
     hits = _with_seeds(_with_words(texts), _every_place(), seeds).join(known, "seed", "left_semi")
-    hit_places = stage_hash_side(
-        hits.groupBy(*ROW_KEY).agg(F.collect_set("place").alias("hit_places")), "hit_places"
-    )
-    suspects = _with_words(texts.join(hit_places, ROW_KEY))
-    around_hits = _with_seeds(suspects, F.col("hit_places"), seeds).select(
+    stretch = F.col("place") - F.col("place") % STRETCH_WORDS
+    stretches = hits.groupBy(*ROW_KEY).agg(F.collect_set(stretch).alias("stretches"))
+    suspects = _with_words(texts.join(stage_hash_side(stretches, "stretches"), ROW_KEY))
+    places = F.transform("stretches", lambda first: F.sequence(first, first + STRETCH_WORDS - 1))
+    around_hits = _with_seeds(suspects, F.flatten(places), seeds).select(
         *ROW_KEY,
         "seed",
         "place",
