@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import AMOUNT, PAIR, WEEK
+from shelfpulse.columns import AMOUNT, PAIR, WEEK, WEIGHT
 from shelfpulse.functions.aggregates import correlation
-from shelfpulse.functions.arithmetic import cents
+from shelfpulse.functions.arithmetic import cents, clamp
 from shelfpulse.functions.kernels import correlate_with_rows
 from shelfpulse.operators.rows import without_nulls
 from shelfpulse.workspace import broadcast_if_small, materialize
@@ -20,17 +20,42 @@ SERIES_PER_BLOCK = 256
 def correlations_with(
     df: DataFrame, keys: Sequence[str], columns: Sequence[str], label: str, value: str = AMOUNT
 ) -> DataFrame:
-    """For each group and column, its correlation with ``value`` over the rows that have both."""
-    entries = (
-        F.struct(
-            F.lit(name).alias(label),
-            F.count(name).alias("n_rows"),
-            correlation(name, value).alias("correlation"),
+    """For each group and column, its correlation with ``value`` over the rows that have both.
+
+    A row counts ``weight`` times. Spark's stable moments know no weights, so they are taken for
+    each distinct weight and then pooled.
+    """
+
+    def moments(name: str) -> Column:
+        x, y = F.col(name), F.when(F.col(name).isNotNull(), F.col(value))
+        figures = {label: F.lit(name), "n": F.count(x) * F.col(WEIGHT), "xy": F.covar_pop(x, y)}
+        for side, own in (("x", x), ("y", y)):
+            figures |= {side: F.avg(own), side * 2: F.var_pop(own)}
+            figures |= {f"min_{side}": F.min(own), f"max_{side}": F.max(own)}
+        return F.struct(*(figure.alias(alias) for alias, figure in figures.items()))
+
+    def deviation(side: str) -> Column:
+        group = Window.partitionBy(*keys, label)
+        total = F.sum(F.col("n") * F.col(side)).over(group)
+        return F.col(side) - F.try_divide(total, F.sum("n").over(group))
+
+    def pooled(a: str, b: str) -> Column:
+        return F.sum(F.col("n") * (F.col(a + b) + F.col(a) * F.col(b)))
+
+    ratio = F.try_divide(pooled("x", "y"), F.sqrt(pooled("x", "x")) * F.sqrt(pooled("y", "y")))
+    both_vary = (F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y"))
+    return (
+        without_nulls(df, *keys, value)
+        .groupBy(*keys, WEIGHT)
+        .agg(F.array(*map(moments, columns)).alias("entries"))
+        .select(*keys, F.inline("entries"))
+        .withColumns({side: deviation(side) for side in "xy"})
+        .groupBy(*keys, label)
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.when(both_vary, clamp(ratio, -1.0, 1.0)).alias("correlation"),
         )
-        for name in columns
     )
-    summary = without_nulls(df, *keys, value).groupBy(*keys).agg(F.array(*entries).alias("entries"))
-    return summary.select(*keys, F.inline("entries"))
 
 
 def peer_correlation(series: DataFrame, min_weeks: int) -> DataFrame:

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.columns import AMOUNT, GRAIN, HOLIDAY, MARKDOWN_TOTAL, STORE_WEEK, WEIGHT
-from shelfpulse.functions.aggregates import row_count
 from shelfpulse.operators import merge
 from shelfpulse.operators.ranking import lowest_first, top_k
 from shelfpulse.operators.rows import collapse, restrict_to_keys, without_nulls
-from shelfpulse.operators.sampling import sample_weighted
-from shelfpulse.operators.skew import largest_group, left_join
+from shelfpulse.operators.sampling import MOST_COPIES, sample_weighted, with_most_copies
+from shelfpulse.operators.skew import balanced_join
 from shelfpulse.workspace import broadcast_if_small, broadcast_within_limit, materialize
 
 
@@ -31,16 +30,11 @@ def markdown_sample(sales: DataFrame, features: DataFrame, size: int, seed: int)
     before the draw. The other rows get their markdown once they have been drawn.
     """
     repeated = merge.select_features(merge.repeated_features(features), MARKDOWN_TOTAL)
-    variants = broadcast_if_small(collapse(repeated).withColumnRenamed(WEIGHT, "n_matches"))
-    most_variants = largest_group(variants, STORE_WEEK)
-
-    def weighted(*columns: str) -> DataFrame:
-        joined = left_join(collapse(sales, *columns), variants, STORE_WEEK, most_variants)
-        weight = F.col(WEIGHT) * F.coalesce("n_matches", F.lit(1))
-        return joined.select(*columns, MARKDOWN_TOTAL, weight.alias(WEIGHT))
-
-    n_rows = weighted(*STORE_WEEK).agg(row_count(WEIGHT)).first()[0]
-    drawn = materialize(sample_weighted(weighted(*GRAIN, AMOUNT), size, seed, n_rows))
+    variants = broadcast_if_small(collapse(repeated))
+    rows = with_most_copies(sales.select(*GRAIN, AMOUNT))
+    joined = balanced_join(rows, variants, STORE_WEEK, "left").fillna({WEIGHT: 1})
+    weighted = joined.select(*rows.columns, MARKDOWN_TOTAL, WEIGHT)
+    drawn = materialize(sample_weighted(weighted, size, seed, F.col(MOST_COPIES)))
 
     pending = drawn.where(F.isnull(MARKDOWN_TOTAL)).drop(MARKDOWN_TOTAL)
     matches = restrict_to_keys(features, broadcast_within_limit(pending, size), STORE_WEEK)

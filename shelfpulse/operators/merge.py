@@ -2,7 +2,7 @@
 
 Every sales row survives, null keys match nothing, and a key that the right side repeats
 multiplies the row. Features and stores both grow with the chain. The store list is counted and
-broadcast while it is small; otherwise Spark chooses the method and splits hot keys.
+broadcast while it is small; otherwise Spark chooses the method. Hot keys are split either way.
 
 Reports that only aggregate use the *weighted* joins. These collapse the right side first and
 carry the number of matches in ``weight``, so repeated keys never multiply the work.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfpulse.columns import HOLIDAY, MARKDOWN_TOTAL, PROMO, STORE_WEEK, WEIGHT
 from shelfpulse.functions.markdowns import markdown_active_count, markdown_total
 from shelfpulse.operators.rows import collapse, restrict_to_keys, without_nulls
-from shelfpulse.operators.skew import largest_group, left_join
+from shelfpulse.operators.skew import balanced_join, largest_group
 from shelfpulse.sources.schemas import RETAIL, check_schema
 from shelfpulse.workspace import broadcast_if_small, broadcast_within_limit
 
@@ -31,17 +31,27 @@ def join_features(
     sales: DataFrame, features: DataFrame, most_matches: int | None = None
 ) -> DataFrame:
     """Add the store's features of the week, keeping the holiday flags of both sides."""
-    return left_join(
+    return balanced_join(
         sales.withColumnRenamed(HOLIDAY, SALES_HOLIDAY),
         features.withColumnRenamed(HOLIDAY, FEATURES_HOLIDAY),
         STORE_WEEK,
+        "left",
         most_matches,
     )
 
 
 def join_stores(df: DataFrame, stores: DataFrame, most_matches: int | None = 1) -> DataFrame:
     """Add the columns of the store list, which is expected to name each store once."""
-    return left_join(df, broadcast_within_limit(stores, stores.count()), ["store"], most_matches)
+    stores = broadcast_within_limit(stores, stores.count())
+    return balanced_join(df, stores, ["store"], "left", most_matches)
+
+
+def screen_stores(stores: DataFrame) -> DataFrame:
+    """Each distinct row of a store list, with the ``reason`` if it cannot be joined safely."""
+    distinct = stores.distinct()
+    reason = F.when(F.isnull("store"), "missing store").when(F.col(WEIGHT) > 1, "conflicting rows")
+    counted = distinct.join(collapse(distinct, "store"), "store", "left")
+    return counted.select(*stores.columns, reason.alias("reason"))
 
 
 def collapse_twin_columns(df: DataFrame, keep: str, drop: str, name: str) -> DataFrame:
@@ -61,7 +71,7 @@ def build_retail(
     """The merged table with its 16 columns verified, after any ``leading`` columns of sales.
 
     The holiday flag is the features side's. Nulls, returns and outliers all stay. The numbers
-    of matches only choose the method of each :func:`left_join`.
+    of matches only choose the method of each :func:`balanced_join`.
     """
     merged = join_features(sales, features, most_feature_matches)
     merged = collapse_twin_columns(merged, FEATURES_HOLIDAY, SALES_HOLIDAY, HOLIDAY)
@@ -93,7 +103,8 @@ def _fill_unmatched(joined: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def with_features(sales: DataFrame, features: DataFrame, *columns: str) -> DataFrame:
     """Add the named feature columns, with one row per match. They replace their namesakes."""
-    joined = left_join(sales.drop(*columns), select_features(features, *columns), STORE_WEEK)
+    selected = select_features(features, *columns)
+    joined = balanced_join(sales.drop(*columns), selected, STORE_WEEK, "left")
     return _fill_unmatched(joined, columns)
 
 
@@ -103,11 +114,12 @@ def weighted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     A weight that ``left`` already has is multiplied.
     """
     types = [data_type for name, data_type in right.dtypes if name not in keys]
-    # Flags have three states each, so a key's variants need no measuring.
-    only_flags = set(types) == {"boolean"}
-    most_matches = 3 ** len(types) if only_flags else largest_group(right, keys)
     matches = collapse(right).withColumnRenamed(WEIGHT, "_matches")
-    joined = left_join(left, matches, keys, most_matches)
+    if set(types) == {"boolean"}:
+        # Flags have three states each, so a key's variants need no measuring.
+        joined = left.join(matches, list(keys), "left")
+    else:
+        joined = balanced_join(left, matches, keys, "left", largest_group(right, keys))
     own_weight = F.col(WEIGHT) if WEIGHT in left.columns else F.lit(1)
     return joined.withColumn(WEIGHT, own_weight * F.coalesce("_matches", F.lit(1))).drop("_matches")
 

@@ -32,8 +32,8 @@ def collapse(df: DataFrame, *columns: ColumnLike) -> DataFrame:
     return df.groupBy(*(columns or df.columns)).agg(F.count("*").alias(WEIGHT))
 
 
-def repeat_rows(df: DataFrame, times: ColumnLike) -> DataFrame:
-    """Give each row ``times`` times.
+def repeat_rows(df: DataFrame, times: ColumnLike, number: str | None = None) -> DataFrame:
+    """Give each row ``times`` times, with the copies counted from 1 in column ``number``.
 
     Counts are cut into chunks that are shuffled apart first, so that many tasks share the
     copies of one hot row.
@@ -47,8 +47,8 @@ def repeat_rows(df: DataFrame, times: ColumnLike) -> DataFrame:
     copies = F.sequence("_start", F.least(F.col("_start") + chunk - 1, F.col("_times")))
     return (
         chunks.repartition(n_partitions, *df.columns, "_start")
-        .withColumn("_copy", F.explode(copies))
-        .select(*df.columns)
+        .withColumn(number or "_copy", F.explode(copies))
+        .drop("_times", "_start", "_copy")
     )
 
 

@@ -2,11 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import WEIGHT
-from shelfpulse.operators.rows import collapse
+from shelfpulse.columns import PAIR, WEEK, WEIGHT
+from shelfpulse.functions.dates import DAYS_PER_WEEK
+from shelfpulse.workspace import broadcast_if_small
 
 # Enough rows for a scatter plot, and the seed that makes it the same plot every time.
 SAMPLE_SIZE = 30_000
@@ -14,31 +15,55 @@ SAMPLE_SEED = 42
 
 UNIFORM_BITS = 53
 
+# A bound on how many rows equal a row. Only bounds above FEW_COPIES are looked up.
+MOST_COPIES = "most_copies"
+FEW_COPIES = 4
+
+
+def with_most_copies(sales: DataFrame) -> DataFrame:
+    """Add ``MOST_COPIES``, from counts that shuffle one row per series and 64 weeks.
+
+    Of n rows on d different weeks, at most n - d + 1 can be equal.
+    """
+    week = f"coalesce(unix_date({WEEK}) div {DAYS_PER_WEEK}, 0)"
+    stretches = sales.withColumn("_stretch", F.xxhash64(*PAIR, F.expr(f"{week} >> 6")))
+    bound = F.expr(f"count(*) - bit_count(bit_or(shiftleft(1L, int({week} & 63)))) + 1")
+    bounds = stretches.groupBy("_stretch").agg(bound.alias(MOST_COPIES))
+    unusual = broadcast_if_small(bounds.where(F.col(MOST_COPIES) > FEW_COPIES))
+    bounded = stretches.join(unusual, "_stretch", "left").drop("_stretch")
+    return bounded.fillna({MOST_COPIES: FEW_COPIES})
+
 
 def sample_rows(df: DataFrame, size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows, or all if there are fewer, without replacement and with equal chances.
 
-    The sample depends on the rows and the seed, not on their order or partitioning.
+    The sample depends on the rows and the seed, not on their order or partitioning. If the rows
+    carry ``MOST_COPIES``, only the few that stand a chance are shuffled.
     """
-    return sample_weighted(collapse(df), size, seed, df.count())
+    most_copies = F.col(MOST_COPIES) if MOST_COPIES in df.columns else F.lit(math.inf)
+    return sample_weighted(df.withColumn(WEIGHT, F.lit(1)), size, seed, most_copies)
 
 
-def sample_weighted(distinct_rows: DataFrame, size: int, seed: int, n_rows: int) -> DataFrame:
-    """Like :func:`sample_rows` for distinct rows whose weights add up to ``n_rows``.
+def sample_weighted(rows: DataFrame, size: int, seed: int, most_copies: Column) -> DataFrame:
+    """Like :func:`sample_rows` for rows that each count ``weight`` times, equal ones alike.
 
     Each row hashes to a number ``u`` from 0 to 1, and copy ``i`` of its ``w`` copies draws the
     lot ``(u + i) / w``. The lowest lots win. Copies thus spread evenly over the lots, and the
-    number below a threshold is known without listing them. The threshold lets barely more than
-    ``size`` candidates reach the final sort.
+    number below a threshold is known without listing them. A bound on ``w`` rules most rows out
+    before they are counted, and barely more than ``size`` candidates reach the final sort.
     """
-    columns = [name for name in distinct_rows.columns if name != WEIGHT]
+    columns = [name for name in rows.columns if name not in (WEIGHT, MOST_COPIES)]
+    n_rows = rows.agg(F.sum(WEIGHT)).first()[0] or 1
     # Ten deviations of headroom: the chance of too few candidates is below 1e-20.
-    threshold = min(1.0, (size + 10 * math.sqrt(size) + 100) / max(n_rows, 1))
+    threshold = min(1.0, (size + 10 * math.sqrt(size) + 100) / n_rows)
     # The hash skips nulls, so it is told where they are.
     digest = F.xxhash64(F.lit(seed), *columns, *(F.isnull(name) for name in columns))
     uniform = F.shiftrightunsigned(digest, 64 - UNIFORM_BITS) / float(2**UNIFORM_BITS)
     return (
-        distinct_rows.withColumn("_uniform", uniform)
+        rows.where(uniform < most_copies * F.col(WEIGHT) * threshold)
+        .groupBy(*columns)
+        .agg(F.sum(WEIGHT).alias(WEIGHT))
+        .withColumn("_uniform", uniform)
         .withColumn("_candidates", F.ceil(F.col(WEIGHT) * threshold - F.col("_uniform")))
         .where(F.col("_candidates") > 0)
         .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_candidates") - 1)))

@@ -1,16 +1,23 @@
 """Finding the groups that are too large for one task."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfpulse.columns import WEIGHT
 from shelfpulse.functions.aggregates import row_count
 from shelfpulse.limits import max_group_rows
-from shelfpulse.operators.rows import without_nulls
+from shelfpulse.operators.rows import collapse, repeat_rows, without_nulls
 from shelfpulse.workspace import broadcast_within_limit, materialize
 
+# While no row has more matches than this, a join's input tells how large its output is.
+FEW_MATCHES = 16
+
+# Tiles are hashed to tasks, so it takes many for each task to get about the same number.
+TILES_PER_TASK = 32
+
 
 class Split(NamedTuple):
     """The rows of the groups that fit one task, and those of the others if there are any."""
@@ -41,20 +48,83 @@ def split_hot_groups(df: DataFrame, keys: Sequence[str], weight: str | None = No
     return Split(rows.join(hot, keys, "left_anti"), rows.join(hot, keys, "left_semi"))
 
 
-def left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], most_matches: int | None = None
+def within_groups(
+    df: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply aggregations and windows whose keys all include ``keys``, with a single shuffle.
+
+    Hot groups, found by a scan of the keys alone, take the shuffles that each step asks for
+    instead, in which tasks aggregate first. Null is a key like any other.
+    """
+    group = F.xxhash64(*keys)
+    sizes = collapse(df, group.alias("_group"))
+    hot = materialize(sizes.where(F.col(WEIGHT) > max_group_rows(df.sparkSession)).drop(WEIGHT))
+    n_hot = hot.count()
+    if n_hot == 0:
+        return steps(df.repartition(*keys))
+    hot, is_own = broadcast_within_limit(hot, n_hot), group == F.col("_group")
+    ordinary = df.join(hot, is_own, "left_anti").repartition(*keys)
+    return steps(ordinary).unionByName(steps(df.join(hot, is_own, "left_semi")))
+
+
+def balanced_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left"],
+    most_matches: int | None = None,
 ) -> DataFrame:
-    """A left join that stays balanced whichever side has a hot key.
+    """A join that stays balanced whether a key is hot on the left, on the right or on both.
 
-    Adaptive execution splits a hot partition on the left side of a left join, but not on the
-    right. It splits both sides of an inner join. So where ``right`` has a hot key, the matched
-    and the unmatched rows are produced apart. ``most_matches``, the most rows that ``right``
-    has for one key, is measured unless the caller knows it.
+    Adaptive execution splits a large partition of the left side, which is enough while rows have
+    few matches. It never sees a key's output, the product of its two counts. So the keys with a
+    large product are joined apart, in tiles. ``most_matches``, the most rows that ``right`` has
+    for one key, is measured unless the caller knows it.
     """
     keys = list(keys)
-    if most_matches is None:
-        most_matches = largest_group(right, keys)
-    if most_matches <= max_group_rows(left.sparkSession):
-        return left.join(right, keys, "left")
-    unmatched = left.join(materialize(right.select(*keys).distinct()), keys, "left_anti")
-    return left.join(right, keys).unionByName(unmatched, allowMissingColumns=True)
+    if (largest_group(right, keys) if most_matches is None else most_matches) <= FEW_MATCHES:
+        return left.join(right, keys, how)
+    grids = materialize(_tile_grids(left, right, keys))
+    n_hot = grids.count()
+    if n_hot == 0:
+        return left.join(right, keys, how)
+
+    grids = broadcast_within_limit(grids, n_hot)
+    ordinary_left, ordinary_right = (df.join(grids, keys, "left_anti") for df in (left, right))
+    tiled = _deal_to_tiles(left, grids, keys, "_across", "_down").join(
+        _deal_to_tiles(right, grids, keys, "_down", "_across"), [*keys, "_across", "_down"]
+    )
+    return ordinary_left.join(ordinary_right, keys, how).unionByName(tiled.drop("_across", "_down"))
+
+
+def _n_tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _tile_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys whose output overloads a task, and into how many parts each side is cut."""
+    matches = _group_sizes(right, keys).where(F.col("_size") > FEW_MATCHES).toDF(*keys, "_matches")
+    n_left, n_right = F.coalesce("_size", F.lit(1)).cast("double"), F.col("_matches")
+    wanted = F.ceil(n_left * n_right / max_group_rows(left.sparkSession))
+    n_tiles = F.least(wanted, F.lit(TILES_PER_TASK * _n_tasks(left)))
+    # Square tiles need the fewest copies of rows.
+    across = F.least(F.ceil(F.sqrt(n_tiles * n_left / n_right)), n_tiles)
+    hot = matches.join(_group_sizes(left, keys), keys, "left").where(n_tiles > 1)
+    return hot.select(*keys, across.alias("_across"), F.ceil(n_tiles / across).alias("_down"))
+
+
+def _deal_to_tiles(
+    df: DataFrame, grids: DataFrame, keys: list[str], own: str, other: str
+) -> DataFrame:
+    """Send each row of a hot key to one line of its grid.
+
+    Equal rows are numbered first, so that they part ways, and do so alike when a task is rerun.
+    """
+    numbered = repeat_rows(collapse(df.join(grids, keys)), WEIGHT, "_number")
+    return (
+        numbered.withColumn(own, F.pmod(F.hash(*df.columns) + F.col("_number"), F.col(own)))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        .drop(WEIGHT, "_number")
+        # An explicit number keeps adaptive execution from merging the small inputs again.
+        .repartition(_n_tasks(df), *keys, "_across", "_down")
+    )

@@ -10,7 +10,7 @@ from shelfpulse.operators.binning import N_BINS, histogram
 from shelfpulse.operators.excerpts import extreme_rows
 from shelfpulse.operators.ranking import labelled
 from shelfpulse.operators.rows import attach_scalars, stats_to_rows, without_nulls
-from shelfpulse.operators.sampling import SAMPLE_SEED, SAMPLE_SIZE, sample_rows
+from shelfpulse.operators.sampling import SAMPLE_SEED, SAMPLE_SIZE, sample_rows, with_most_copies
 from shelfpulse.operators.summaries import describe_measure, distribution_profile, group_moments
 from shelfpulse.operators.uplift import event_box_stats
 from shelfpulse.sources.tables import read_features, read_sales
@@ -94,4 +94,4 @@ def sales_sample(
     spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """A repeatable sample of sales rows, small enough to explore on one machine."""
-    return sample_rows(read_sales(spark, data_dir), size, seed)
+    return sample_rows(with_most_copies(read_sales(spark, data_dir)), size, seed)

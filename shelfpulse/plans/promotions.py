@@ -107,7 +107,5 @@ def markdown_sales_sample(
 def driver_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each department's sales move with weather, prices, unemployment and markdowns."""
     influences = (*CONDITIONS, MARKDOWN_TOTAL)
-    joined = merge.with_features(
-        read_sales(spark, data_dir), read_features(spark, data_dir), *influences
-    )
+    joined = _weighted_rows(spark, data_dir, *influences)
     return correlations_with(joined, ["dept"], influences, "driver")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from shelfpulse.columns import AMOUNT, GRAIN, HOLIDAY, PROMO, WEIGHT
 from shelfpulse.operators import merge, profiling, ranking, rows
 from shelfpulse.operators.excerpts import markdown_sample
-from shelfpulse.operators.sampling import sample_rows
-from shelfpulse.operators.skew import left_join, split_hot_groups
+from shelfpulse.operators.sampling import sample_rows, with_most_copies
+from shelfpulse.operators.skew import balanced_join, split_hot_groups
 from shelfpulse.plans.distribution import sales_sample
 from shelfpulse.plans.promotions import markdown_intensity, markdown_sales_sample
 from shelfpulse.sources.tables import read_features, read_sales
@@ -31,7 +31,31 @@ def test_a_left_join_keeps_unmatched_rows_and_multiplies_repeated_keys(either_se
     left = frame(either_session, "k bigint, a string", [(1, "hot"), (2, "alone"), (None, "null")])
     right = frame(either_session, "k bigint, b bigint", [(None, 0), *((1, b) for b in range(25))])
     expected = [(2, "alone", None), (None, "null", None), *((1, "hot", b) for b in range(25))]
-    assert_same_rows(left_join(left, right, ["k"]), expected)
+    assert_same_rows(balanced_join(left, right, ["k"], "left"), expected)
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_joining_in_tiles_changes_no_row(cramped, how):
+    left = frame(cramped, "k int, a int", [(k, n % 3) for k in (1, 2, None) for n in range(30)])
+    right = frame(cramped, "k int, b int", [(k, n % 4) for k in (1, 3, None) for n in range(40)])
+    assert_same_rows(balanced_join(left, right, ["k"], how), left.join(right, "k", how))
+
+
+@pytest.mark.parametrize("n_variants", [1, 5_000], ids=["copies", "distinct rows"])
+def test_a_key_that_is_hot_on_both_sides_is_shared_by_all_tasks(spark, n_variants):
+    session, n_tasks = spark.newSession(), 8
+    session.conf.set("spark.sql.shuffle.partitions", n_tasks)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    side = session.range(6_000).select(F.greatest("id", F.lit(4_999)), F.col("id") % n_variants)
+    joined = balanced_join(side.toDF("k", "a"), side.toDF("k", "b"), ["k"], "left")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5_000 * 5_000 + 1_000
+    assert max(sizes) < 2 * sum(sizes) / n_tasks
+
+
+def test_ruling_rows_out_before_the_shuffle_leaves_the_sample_as_it_is(spark, dirty_dir):
+    sales = read_sales(spark, dirty_dir)
+    assert_same_rows(sample_rows(with_most_copies(sales), 200, 1), sample_rows(sales, 200, 1))
 
 
 def test_a_weighted_join_stands_for_the_plain_one(spark, dirty_dir):
