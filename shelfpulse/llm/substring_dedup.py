@@ -36,7 +36,16 @@ from shelfpulse.llm.arrays import (
     segment_sums,
     utf8,
 )
-from shelfpulse.llm.batches import ROW_KEY, Columns, annotate, map_groups, map_texts, with_row_key
+from shelfpulse.llm.batches import (
+    ROW_KEY,
+    Columns,
+    annotate,
+    hide_columns,
+    map_groups,
+    map_texts,
+    restore_columns,
+    with_row_key,
+)
 from shelfpulse.llm.joins import hash_side, look_up
 from shelfpulse.llm.suffix_tree import SuffixTree
 from shelfpulse.llm.words import WHITE_SPACE, Words, ngram_prints, split_words
@@ -46,6 +55,13 @@ from shelfpulse.workspace import stage
 PASSAGE_KEY = [*ROW_KEY, "start"]
 PASSAGE = "_id_key long, _text_key long, start int"
 
+ADDED = {
+    "n_words": "long",
+    "n_removed": "long",
+    "removed_spans": "array<struct<start: int, end: int>>",
+    "kept_text": "string",
+}
+
 
 class Windows(NamedTuple):
     """For each window of a chunk: its text, its first word, its anchor and the anchor's prefix."""
@@ -72,35 +88,34 @@ def remove_repeats(docs: DataFrame, window: int = 35, group_size: int = 20_000)
     stays, also with a null or repeated id; repeated rows repeat each other's words. An empty
     table gives no rows.
     """
-    keyed = with_row_key(docs)
-    spans = _repeated_spans(keyed.select(*ROW_KEY, "text"), window, group_size)
-    by_text = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
-    added = (
-        "n_words long, n_removed long, removed_spans array<struct<start: int, end: int>>, "
-        "kept_text string"
-    )
-    marked = keyed.drop("_spans").join(by_text.hint("shuffle_hash"), ROW_KEY, "left")
-    return annotate(marked, _cut_out, added, F.struct("text", "_spans")).drop(*ROW_KEY, "_spans")
-
-
-def _repeated_spans(texts: DataFrame, window: int, group_size: int) -> DataFrame:
+    keyed = with_row_key(hide_columns(docs))
+    spans = _repeated_spans(keyed, window, group_size)
+    by_text = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    marked = keyed.join(by_text.hint("shuffle_hash"), ROW_KEY, "left")
+    ddl = ", ".join(f"{name} {data_type}" for name, data_type in ADDED.items())
+    return restore_columns(annotate(marked, _cut_out, ddl, F.struct("text", "spans")), docs, *ADDED)
+
+
+def _repeated_spans(keyed: DataFrame, window: int, group_size: int) -> DataFrame:
     """The row key, ``start`` and ``end`` of spans that together cover all repeated windows."""
-    passages, spans = texts.withColumn("start", F.lit(0)), []
+    passages, spans = keyed.withColumn("start", F.lit(0)), []
     step = -(-window // 3)
     for length in (*range(step, window, step), window):
-        shared = stage(_shared_prefixes(passages, window, length, group_size), "prefixes")
+        texts = passages.select(*PASSAGE_KEY, "text")
+        shared = stage(_shared_prefixes(texts, window, length, group_size), "prefixes")
         sizes = dict(shared.groupBy("is_crowded").agg(F.sum(F.size("prefixes"))).collect())
         if False in sizes:
-            fitting = _with_prefixes(passages, shared.where("not is_crowded"), sizes[False])
-            spans.append(_spans_from_subtrees(fitting, window, length))
+            # With all their columns, the documents are shuffled once for this and the last join.
+            fitting = shared.where("not is_crowded").hint("shuffle_hash")
+            spans.append(_spans_from_subtrees(passages.join(fitting, PASSAGE_KEY), window, length))
         if True not in sizes:
             break
-        crowded = _with_prefixes(passages, shared.where("is_crowded"), sizes[True])
+        crowded = texts.join(hash_side(shared.where("is_crowded"), sizes[True]), PASSAGE_KEY)
         cut = partial(_cut_passages, window, length)
         passages = stage(map_texts(crowded, cut, f"{PASSAGE}, text string"), "passages")
     else:
         spans.append(_spans_of_crowded_windows(passages, window))
-    no_spans = texts.sparkSession.createDataFrame([], f"{PASSAGE}, end int")
+    no_spans = keyed.sparkSession.createDataFrame([], f"{PASSAGE}, end int")
     return reduce(DataFrame.union, spans) if spans else no_spans
 
 
@@ -123,10 +138,6 @@ def _shared_prefixes(passages: DataFrame, window: int, length: int, group_size:
     return shared.groupBy(*PASSAGE_KEY, is_crowded).agg(F.collect_set("prefix").alias("prefixes"))
 
 
-def _with_prefixes(passages: DataFrame, prefixes: DataFrame, n_prefixes: int) -> DataFrame:
-    return passages.join(hash_side(prefixes.drop("is_crowded"), n_prefixes), PASSAGE_KEY)
-
-
 def _spans_from_subtrees(passages: DataFrame, window: int, length: int) -> DataFrame:
     cut = partial(_cut_leaves, window, length)
     leaves = map_texts(passages, cut, f"{PASSAGE}, text string, prefix long, lead int")
@@ -227,7 +238,7 @@ def _maximal_repeats(window: int, length: int, leaves: pa.RecordBatch) -> Column
 
 
 def _cut_out(marked: pa.StructArray) -> Columns:
-    texts, spans = marked.field("text"), marked.field("_spans")
+    texts, spans = marked.field("text"), marked.field("spans")
     words = split_words(texts)
     first_words = words.bounds[segment_ids(list_bounds(spans))]
     starts, ends = (edge.to_numpy() + first_words for edge in spans.flatten().flatten())
