@@ -6,22 +6,28 @@ a sum of products of per-key counts, and the inputs are aggregated before they a
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import AMOUNT, GRAIN, HOLIDAY, PAIR, STORE_WEEK, WEEK, WEIGHT
-from shelfpulse.functions.aggregates import row_count
-from shelfpulse.functions.dates import DAYS_PER_WEEK
-from shelfpulse.operators.cadence import steps
+from shelfpulse.columns import AMOUNT, GRAIN, HOLIDAY, PAIR, STORE_WEEK, WEEK, WEIGHT, ColumnLike
+from shelfpulse.functions.dates import DAYS_PER_WEEK, days_between
 from shelfpulse.operators.merge import (
     FEATURES_HOLIDAY,
     SALES_HOLIDAY,
     repeated_features,
     weighted_join,
 )
-from shelfpulse.operators.rows import collapse, stats_to_rows, union_all
+from shelfpulse.operators.rows import collapse, stats_to_rows
+from shelfpulse.operators.skew import within_groups
 from shelfpulse.workspace import broadcast_if_small
 
+# Terms over the counts of one store and week.
+MATCHES = "coalesce(feature_rows, 1)"
+HOLIDAY_MISMATCHES = (
+    f"sales_rows * {MATCHES}"
+    " - coalesce(sales_holiday * feature_holiday + sales_ordinary * feature_ordinary, 0)"
+)
+
 
 def merged_presence(
     sales: DataFrame, features: DataFrame, stores: DataFrame | None = None
@@ -36,41 +42,54 @@ def merged_presence(
     return merged if stores is None else weighted_join(merged, presence(stores), ["store"])
 
 
-def merged_flags(sales: DataFrame, features: DataFrame, *further: Column) -> DataFrame:
-    """Weighted merged rows with both holiday flags and any ``further`` columns of sales."""
-    left = collapse(sales, *STORE_WEEK, F.col(HOLIDAY).alias(SALES_HOLIDAY), *further)
+def merged_flags(sales: DataFrame, features: DataFrame) -> DataFrame:
+    """Weighted merged rows with both holiday flags."""
+    left = collapse(sales, *STORE_WEEK, F.col(HOLIDAY).alias(SALES_HOLIDAY))
     right = features.select(*STORE_WEEK, F.col(HOLIDAY).alias(FEATURES_HOLIDAY))
     return weighted_join(left, right, STORE_WEEK)
 
 
-def _flags_mismatch() -> Column:
-    return F.coalesce(F.col(SALES_HOLIDAY) != F.col(FEATURES_HOLIDAY), F.lit(True))
+def _flag_counts(side: str) -> dict[str, Column]:
+    return {
+        f"{side}_rows": F.count("*"),
+        f"{side}_holiday": F.count_if(F.col(HOLIDAY)),
+        f"{side}_ordinary": F.count_if(~F.col(HOLIDAY)),
+    }
 
 
-def merge_counts(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
-    """One row that tells what each join of the merge does to the number of rows."""
+def _aggregate(df: DataFrame, keys: Sequence[ColumnLike], **figures: Column) -> DataFrame:
+    return df.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
 
-    def flag_counts(df: DataFrame, side: str) -> DataFrame:
-        return df.groupBy(*STORE_WEEK).agg(
-            F.count("*").alias(f"{side}_rows"),
-            F.count_if(F.col(HOLIDAY)).alias(f"{side}_holiday"),
-            F.count_if(~F.col(HOLIDAY)).alias(f"{side}_ordinary"),
-        )
 
+def _add_up(df: DataFrame, keys: Sequence[str], without: str) -> DataFrame:
+    """Sum the counts of finer groups, whose further key is ``without``."""
+    counts = (name for name in df.columns if name not in (*keys, without))
+    return _aggregate(df, keys, **{name: F.sum(name) for name in counts})
+
+
+def merge_counts(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
+    """One row that tells what each join of the merge does to the number of rows."""
+    # A bit per department counts the distinct keys of a week, without a shuffle of all keys.
+    dept_bit = F.expr("shiftleft(1L, int(coalesce(dept, 0) & 63))")
+    dept_ranges = _aggregate(
+        sales,
+        [*STORE_WEEK, F.shiftright("dept", 6).alias("dept_range")],
+        **_flag_counts("sales"),
+        sales_keys=F.bit_count(F.bit_or(dept_bit)),
+    )
     # Outer joins keep the unmatched keys of the right sides, so one pass profiles them too.
-    weeks = flag_counts(sales, "sales").join(
-        flag_counts(features, "feature"), list(STORE_WEEK), "full"
+    weeks = _add_up(dept_ranges, STORE_WEEK, "dept_range").join(
+        _aggregate(features, STORE_WEEK, **_flag_counts("feature")), list(STORE_WEEK), "full"
     )
-    joined = "sales_rows * coalesce(feature_rows, 1)"
-    agreeing = "coalesce(sales_holiday * feature_holiday + sales_ordinary * feature_ordinary, 0)"
     terms = {
         "sales_rows": "sales_rows",
         "sales_without_date": f"if({WEEK} IS NULL, sales_rows, 0)",
         "features_without_date": f"if({WEEK} IS NULL, feature_rows, 0)",
+        "repeated_sales_keys": "sales_rows - sales_keys",
         "repeated_feature_keys": "feature_rows - 1",
-        "rows_with_features": joined,
+        "rows_with_features": f"sales_rows * {MATCHES}",
         "unmatched_by_features": "if(feature_rows IS NULL, sales_rows, 0)",
-        "holiday_mismatches": f"{joined} - {agreeing}",
+        "holiday_mismatches": HOLIDAY_MISMATCHES,
     }
     by_store = weeks.groupBy("store").agg(
         *_totals(**terms), _most("feature_rows", STORE_WEEK).alias("most_feature_matches")
@@ -136,11 +155,11 @@ def duplicate_keys(sales: DataFrame, features: DataFrame) -> DataFrame:
 
     Nulls equal each other here.
     """
-    keys = (
-        collapse(sales, *GRAIN, AMOUNT)
-        .groupBy(*GRAIN)
-        .agg(F.sum(WEIGHT).alias("n_sales"), F.count("*").alias("n_amounts"))
-    )
+
+    def count_amounts(rows: DataFrame) -> DataFrame:
+        return _aggregate(collapse(rows), GRAIN, n_sales=F.sum(WEIGHT), n_amounts=F.count("*"))
+
+    keys = within_groups(sales.select(*GRAIN, AMOUNT), PAIR, count_amounts)
     n_rows = F.col("n_sales") * F.col("n_matches")
     return (
         _with_feature_repeats(keys, features)
@@ -158,59 +177,51 @@ def _is_complete(columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
-def _row_findings(sales: DataFrame, features: DataFrame) -> DataFrame:
-    further = (F.signum(AMOUNT).alias("sign"), _is_complete(GRAIN).alias("has_key"))
-    return merged_flags(sales, features, *further).agg(
-        row_count(WEIGHT).alias("merged_rows"),
-        row_count(WEIGHT, F.col("has_key")).alias("keyed_rows"),
-        row_count(WEIGHT, F.col(WEEK).isNull()).alias("unreadable_dates"),
-        row_count(WEIGHT, _flags_mismatch()).alias("holiday_mismatches"),
-        row_count(WEIGHT, F.col("sign") < 0).alias("negative_sales"),
-        row_count(WEIGHT, F.col("sign") == 0).alias("zero_sales"),
-    )
-
-
-def _key_findings(sales: DataFrame) -> DataFrame:
-    pairs = sales.groupBy(*PAIR).agg(
-        F.sort_array(F.collect_set(WEEK)).alias("dates"),
-        F.count("*").alias(WEIGHT),
-        F.bool_or(F.col(WEEK).isNull()).cast("int").alias("n_undated_keys"),
-    )
-    n_irregular = F.size(F.array_remove(steps("dates"), DAYS_PER_WEEK))
-    return pairs.agg(
-        row_count(WEIGHT).alias("sales_rows"),
-        row_count(F.size("dates") + F.col("n_undated_keys")).alias("distinct_keys"),
-        row_count(F.size("dates"), _is_complete(PAIR)).alias("complete_keys"),
-        row_count(n_irregular, _is_complete(PAIR)).alias("irregular_steps"),
-    )
-
-
 def merge_report(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
     """Row counts, repeated keys and mismatches of a merge, as ``check_name`` and ``n_rows``."""
-    repeats = _key_findings(sales).selectExpr("sales_rows - distinct_keys AS repeated_sales_keys")
-    figures = (merge_counts(sales, features, stores), repeats)
-    return union_all(stats_to_rows(row, "check_name", "n_rows", "bigint") for row in figures)
+    return stats_to_rows(merge_counts(sales, features, stores), "check_name", "n_rows", "bigint")
+
+
+def _sales_findings(sales: DataFrame) -> DataFrame:
+    """All that the checks need to know of the sales, as counts for each store and week."""
+    amounts = _aggregate(
+        sales,
+        [*GRAIN, AMOUNT],
+        **_flag_counts("sales"),
+        negative=F.count_if(F.col(AMOUNT) < 0),
+        zero=F.count_if(F.col(AMOUNT) == 0),
+        distinct_rows=F.lit(1),
+    )
+    gap = days_between(F.lag(WEEK).over(Window.partitionBy(*PAIR).orderBy(WEEK)), WEEK)
+    # Every repeat of a complete key is a step of 0 days.
+    is_regular = _is_complete(GRAIN) & F.coalesce(gap == DAYS_PER_WEEK, F.lit(True))
+    keys = _add_up(amounts, GRAIN, AMOUNT).withColumns(
+        {
+            "distinct_keys": F.lit(1),
+            "keyed_rows": F.when(_is_complete(GRAIN), F.col("sales_rows")).otherwise(0),
+            "regular_rows": is_regular.cast("int"),
+        }
+    )
+    return _add_up(keys, STORE_WEEK, "dept")
 
 
 def validation_report(sales: DataFrame, features: DataFrame) -> DataFrame:
     """One row per check of the merged table, with the number of rows that it finds."""
-    distinct_sales = sales.select(*GRAIN, AMOUNT).distinct()
-    distinct_rows = _with_feature_repeats(distinct_sales, features).agg(
-        row_count("n_variants").alias("distinct_rows")
+    variant = F.struct(*features.drop(*STORE_WEEK).columns).alias("variant")
+    variants = _aggregate(
+        features, [*STORE_WEEK, variant], **_flag_counts("feature"), variants=F.lit(1)
+    )
+    weeks = within_groups(sales, ["store"], _sales_findings).join(
+        _add_up(variants, STORE_WEEK, "variant"), list(STORE_WEEK), "left"
     )
-    # Stacking the three one-row results lets their passes over the sales run at the same time.
-    stacked = _row_findings(sales, features)
-    for part in (_key_findings(sales), distinct_rows):
-        stacked = stacked.unionByName(part, allowMissingColumns=True)
-    checks = stacked.agg(*_totals(**{name: name for name in stacked.columns})).selectExpr(
-        "merged_rows",
-        "unreadable_dates",
-        "holiday_mismatches",
-        "merged_rows - distinct_rows AS duplicate_rows",
-        "merged_rows - distinct_keys AS duplicate_keys",
-        "negative_sales",
-        "zero_sales",
-        # Every repeat of a complete key is a step of 0 days.
-        "keyed_rows - complete_keys + irregular_steps AS abnormal_gaps",
+    checks = _totals(
+        merged_rows=f"sales_rows * {MATCHES}",
+        unreadable_dates=f"if({WEEK} IS NULL, sales_rows, 0)",
+        holiday_mismatches=HOLIDAY_MISMATCHES,
+        duplicate_rows=f"sales_rows * {MATCHES} - distinct_rows * coalesce(variants, 1)",
+        duplicate_keys=f"sales_rows * {MATCHES} - distinct_keys",
+        negative_sales=f"negative * {MATCHES}",
+        zero_sales=f"zero * {MATCHES}",
+        abnormal_gaps=f"keyed_rows * {MATCHES} - regular_rows",
     )
-    return stats_to_rows(checks, "check_name", "n_rows", "bigint")
+    return stats_to_rows(weeks.agg(*checks), "check_name", "n_rows", "bigint")
