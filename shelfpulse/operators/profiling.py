@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from shelfpulse.columns import AMOUNT, WEEK, WEIGHT
 from shelfpulse.functions.aggregates import money_sum, row_count
+from shelfpulse.operators.ranking import highest_first
 from shelfpulse.operators.rows import by_dimension, collapse, without_nulls
 
 
@@ -38,6 +39,19 @@ def column_profile(
     return df.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
+def control_totals(df: DataFrame) -> DataFrame:
+    """For each bigint or double column: the rows, its values, and the sum of their magnitudes."""
+    entries = (
+        F.expr(
+            f"struct('{name}' AS column_name, count(*) AS n_rows, count(`{name}`) AS n_values,"
+            f" coalesce(sum(abs(double(`{name}`))), 0) AS abs_total)"
+        )
+        for name, data_type in df.dtypes
+        if data_type in ("bigint", "double")
+    )
+    return df.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+
+
 def null_rates(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """How often each column is null, as a count and in percent."""
     profile = column_profile(df, df.select(*columns).schema, weight)
@@ -76,8 +90,9 @@ def duplicate_rows(df: DataFrame, *columns: str) -> DataFrame:
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    """How often each combination of non-null values occurs."""
-    return without_nulls(df, *columns).groupBy(*columns).agg(F.count("*").alias(name))
+    """How often each combination of non-null values occurs, the most frequent first."""
+    counts = without_nulls(df, *columns).groupBy(*columns).agg(F.count("*").alias(name))
+    return counts.orderBy(*highest_first(name, *columns))
 
 
 def coverage_summary(sales: DataFrame) -> DataFrame:

@@ -7,11 +7,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import MARKDOWNS, WEEK
+from shelfpulse.columns import AMOUNT, CONDITIONS, HOLIDAY, MARKDOWNS, PAIR, WEEK
 from shelfpulse.functions.parsing import parse_date, parse_decimal
 from shelfpulse.sources.schemas import INPUT_SCHEMAS, RETAIL, check_schema, missing_columns
 
-MERGE_INPUTS = ("dept_sales", "store_features", "stores")
+# Which input each column of the merged table comes from.
+SUPPLIED_COLUMNS = {
+    "dept_sales": (*PAIR, "date_text", AMOUNT),
+    "store_features": (*CONDITIONS, *MARKDOWNS, HOLIDAY),
+    "stores": ("store_type", "store_size"),
+}
+MERGE_INPUTS = tuple(SUPPLIED_COLUMNS)
 
 # The days whose usual spelling is looked up instead of parsed: a fixed 14,610 rows.
 LOOKUP_START = datetime.date(2005, 1, 1)
@@ -34,7 +40,7 @@ def missing_retail_columns(spark: SparkSession, data_dir: str) -> list[str]:
     lost = set()
     for name in MERGE_INPUTS:
         stored = spark.read.parquet(table_path(data_dir, name))
-        lost.update(missing_columns(stored, INPUT_SCHEMAS[name].names))
+        lost.update(missing_columns(stored, SUPPLIED_COLUMNS[name]))
     return [name for name in RETAIL.names if ("date_text" if name == WEEK else name) in lost]
 
 
