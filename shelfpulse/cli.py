@@ -28,6 +28,7 @@ from shelfpulse.streaming.feed_quality import FeedQuality
 from shelfpulse.streaming.gaps import GapMonitor
 from shelfpulse.streaming.retail_append import RetailAppend
 from shelfpulse.streaming.standing import PairVolatility, WeeklyTotals
+from shelfpulse.workspace import releasing_staged_tables
 
 REPORTS = find_queries("plans")
 JOBS = find_queries("jobs") | find_queries("streaming")
@@ -95,7 +96,8 @@ def _import_csv(args: argparse.Namespace) -> None:
 
 def _follow(args: argparse.Namespace) -> None:
     job = FEED_JOBS[args.name](_session_for(args.data), args.data, args.output)
-    job.start(args.inbox, args.files_per_batch, args.interval).awaitTermination()
+    query = job.start(args.inbox, args.files_per_batch, args.interval, args.state_partitions)
+    query.awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -131,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--output", required=True, help="folder for the tables and the checkpoint")
     follow.add_argument("--interval", help="such as '1 minute'; without it, end once caught up")
     follow.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    follow.add_argument("--state-partitions", type=int, help="fixed for good by the first start")
     return parser
 
 
@@ -140,6 +143,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("shelfpulse").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
     try:
-        args.run(args)
+        with releasing_staged_tables():
+            args.run(args)
     except USER_ERRORS as error:
         raise SystemExit(f"shelfpulse: {error}") from error

@@ -23,7 +23,8 @@ def dated_reports(raw_reports: DataFrame) -> DataFrame:
     return raw_reports.withColumn(WEEK, parse_date("date_text"))
 
 
-def _fault() -> Column:
+def fault() -> Column:
+    """Why a dated report is unusable; null if it is usable."""
     return (
         F.when(F.col("store").isNull(), "missing store")
         .when(F.col("dept").isNull(), "missing dept")
@@ -39,7 +40,7 @@ def usable_reports(reports: DataFrame) -> DataFrame:
 
 def unusable_reports(reports: DataFrame) -> DataFrame:
     """The other dated reports, each with the ``reason``."""
-    return without_nulls(reports.withColumn("reason", _fault()), "reason")
+    return without_nulls(reports.withColumn("reason", fault()), "reason")
 
 
 def standing_reports(reports: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -32,8 +32,19 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made, with all that is in it."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of all data files under the paths."""
+    listing = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    return listing.select("path", "length", "modificationTime")
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the names, sizes and change times of all files under the paths."""
-    listing = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return listing.agg(F.hex(F.zeroifnull(digest))).first()[0]
+    return list_files(spark, paths).agg(F.hex(F.zeroifnull(digest))).first()[0]

@@ -4,18 +4,26 @@ A change only ever adds a folder, and readers ignore a folder until its write ha
 So a stop at any moment leaves the table as it was, and nothing in use is overwritten.
 """
 
-from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfpulse.sources.filesystem import child_names, exists, touch
+from shelfpulse.sources.filesystem import child_names
 from shelfpulse.sources.parquet import is_complete, write_parquet
 
 VERSION = "version"
 
+# The folders of a keyed table: a bucket's rows in one version, and the table's layout.
+PART = "part"
+LAYOUT = "buckets-"
+N_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -28,10 +36,12 @@ class VersionedTable:
         """Where a version lies."""
         return f"{self.path}/{VERSION}={version}"
 
-    def _newest_first(self) -> Iterator[int]:
+    def _started(self) -> Iterator[int]:
         names = (name.partition("=") for name in child_names(self.spark, self.path))
-        started = (int(number) for column, _, number in names if column == VERSION)
-        return filter(self.has, sorted(started, reverse=True))
+        return (int(number) for column, _, number in names if column == VERSION)
+
+    def _newest_first(self) -> Iterator[int]:
+        return filter(self.has, sorted(self._started(), reverse=True))
 
     def versions(self) -> list[int]:
         """The finished versions, oldest first."""
@@ -91,44 +101,80 @@ class PartitionedTable(VersionedTable):
 class KeyedTable(VersionedTable):
     """A table whose versions hold only changed rows, so that a change costs what it changes.
 
-    Of a key's rows, the one that is greatest in ``precedence`` is current. Every
-    ``snapshot_every`` versions all current rows are written, and readers start from there.
+    Of a key's rows, the one that is greatest in ``precedence`` is current. Rows are hashed into
+    buckets by the keys in ``bucket_by``, and the first write fixes ``n_buckets``. A bucket that
+    has gathered ``snapshot_every`` parts is written whole, and its readers start from there.
     """
 
     keys: Sequence[str]
     precedence: Sequence[str] = (VERSION,)
     snapshot_every: int = 16
-
-    def _snapshot_marker(self, version: int) -> str:
-        return f"{self.folder(version)}/_SNAPSHOT"
-
-    def live_versions(self) -> list[int]:
-        """The versions that readers need. Older ones may be archived."""
-        live = []
-        for version in self._newest_first():
-            live.insert(0, version)
-            if exists(self.spark, self._snapshot_marker(version)):
-                break
+    bucket_by: Sequence[str] = ()
+    n_buckets: int = N_BUCKETS
+    _listings: dict[int, list[str]] = field(default_factory=dict, init=False, compare=False)
+
+    def live_parts(self) -> dict[int, list[str]]:
+        """For each bucket, the folders that readers need. All others may be archived."""
+        live = {}
+        for version in sorted(self._started()):
+            # A finished version never changes, so it is listed only once.
+            if version not in self._listings and self.has(version):
+                self._listings[version] = child_names(self.spark, self.folder(version))
+            for name in self._listings.get(version, ()):
+                if found := re.fullmatch(rf"{PART}=(\d+)-(whole|changes)", name):
+                    earlier = live.get(int(found[1]), []) if found[2] == "changes" else []
+                    live[int(found[1])] = [*earlier, f"{self.folder(version)}/{name}"]
         return live
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Record new and changed rows, at most one per key."""
         if self.has(version):
             return
-        live = self.live_versions()
-        if len(live) < self.snapshot_every:
-            self.write(changes, version)
-            return
-        log = self.read_versions(live).unionByName(changes.withColumn(VERSION, F.lit(version)))
-        self.write(self._current_rows(log), version)
-        touch(self.spark, self._snapshot_marker(version))
+        if not self._layout_names():
+            write_parquet(changes.limit(0), f"{self.path}/{LAYOUT}{self.n_buckets}")
+        due = {b: own for b, own in self.live_parts().items() if len(own) >= self.snapshot_every}
+        if due:
+            log = self._read(chain.from_iterable(due.values()))
+            newest = changes.withColumn(VERSION, F.lit(version))
+            changes = self._current_rows(log.unionByName(newest))
+        kind = F.when(self._bucket().isin(list(due)), "whole").otherwise("changes")
+        parted = changes.withColumn(PART, F.format_string("%d-%s", self._bucket(), kind))
+        self.write(parted.hint("rebalance", PART) if self.bucket_by else parted, version, PART)
+
+    def read_versions(self, versions: Sequence[int]) -> DataFrame:
+        return self._read(map(self.folder, versions))
 
     def read_current(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` in its key columns."""
-        log = self.read_versions(self.live_versions())
-        if matching is not None:
-            log = log.join(matching, matching.columns, "left_semi").select(*log.columns)
-        return self._current_rows(log)
+        """The current rows, or those that agree with a row of ``matching`` in its key columns.
+
+        Those must include ``bucket_by``, and only their buckets are read.
+        """
+        live = self.live_parts()
+        if matching is None:
+            return self._current_rows(self._read(chain.from_iterable(live.values())))
+        buckets = matching.agg(F.collect_set(self._bucket())).first()[0]
+        log = self._read(folder for bucket in buckets for folder in live.get(bucket, ()))
+        matches = log.join(matching, matching.columns, "left_semi")
+        return self._current_rows(matches.select(*log.columns))
+
+    def _layout_names(self) -> list[str]:
+        names = (name for name in child_names(self.spark, self.path) if name.startswith(LAYOUT))
+        return [name for name in names if is_complete(self.spark, f"{self.path}/{name}")]
+
+    @cached_property
+    def _layout(self) -> tuple[StructType, int]:
+        """The schema and the number of buckets, from an empty table that is named for it."""
+        for name in self._layout_names():
+            schema = self.spark.read.parquet(f"{self.path}/{name}").schema
+            return schema.add(VERSION, "integer"), int(name.removeprefix(LAYOUT))
+        raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.lit(0), *self.bucket_by), F.lit(self._layout[1]))
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._layout[0]).option("basePath", self.path)
+        return reader.parquet(*folders).drop(PART)
 
     def _current_rows(self, log: DataFrame) -> DataFrame:
         values = [name for name in log.columns if name not in (*self.keys, VERSION)]

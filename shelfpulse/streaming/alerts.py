@@ -27,6 +27,8 @@ class SalesAlerts(FeedJob):
     The fences come from the history as it is at the first start, and reports never move them.
     """
 
+    further_inputs = ("dept_sales",)
+
     def __init__(self, history: DataFrame, output_dir: str | None = None) -> None:
         super().__init__(history.sparkSession, output_dir)
         self.quartiles = write_once(

@@ -14,14 +14,14 @@ from shelfpulse.functions.aggregates import varies
 from shelfpulse.operators.corrections import dated_reports
 from shelfpulse.operators.rows import restrict_to_keys
 from shelfpulse.session import set_defaults
-from shelfpulse.sources.parquet import write_once, write_parquet
+from shelfpulse.sources.parquet import write_parquet
 from shelfpulse.sources.schemas import SALES_REPORTS
-from shelfpulse.sources.tables import read_raw
+from shelfpulse.sources.tables import check_inputs, table_path
+from shelfpulse.streaming.archive import ArchiveInbox
 from shelfpulse.workspace import broadcast_if_small, new_folder
 
 FILES_PER_BATCH = 1000
-REPLAY_BATCHES = 3
-REPORTS_PER_STATE_PARTITION = 20_000
+MIN_REPLAY_BATCHES = 3
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -38,10 +38,11 @@ _START_LOCK = Lock()
 
 
 def read_feed(spark: SparkSession, inbox: str, files_per_batch: int) -> DataFrame:
-    """The dated reports in the Parquet files that arrive in a folder."""
+    """The dated reports in the Parquet files that arrive in a folder or below it."""
     reader = spark.readStream.schema(SALES_REPORTS).option("maxFilesPerTrigger", files_per_batch)
     # By default a file that looks a week older than the newest one would be ignored.
-    return dated_reports(reader.option("maxFileAge", "36500d").parquet(inbox))
+    reader = reader.option("maxFileAge", "36500d")
+    return dated_reports(reader.parquet(inbox, recursiveFileLookup=True))
 
 
 def count_deliveries(rows: DataFrame) -> DataFrame:
@@ -89,6 +90,9 @@ class FeedJob(ABC):
     version that the batch writes, and a version is written once, so each batch counts once.
     """
 
+    # The tables of a data folder that the job reads besides the reports.
+    further_inputs: tuple[str, ...] = ()
+
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         self.spark = spark
         self.output_dir = output_dir or new_folder(spark, type(self).__name__)
@@ -137,26 +141,29 @@ class FeedJob(ABC):
         with _state_settings(self.spark, state_partitions):
             return writer.start()
 
-    def catch_up(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def catch_up(
+        self,
+        inbox: str,
+        files_per_batch: int = FILES_PER_BATCH,
+        state_partitions: int | None = None,
+    ) -> DataFrame:
         """Process what is new in the inbox and return the stored result."""
-        self.start(inbox, files_per_batch).awaitTermination()
+        self.start(inbox, files_per_batch, None, state_partitions).awaitTermination()
         return self.read()
 
-    def replay(self, data_dir: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Backfill from the archived reports of a data folder, in about ``n_batches`` batches.
+    def replay(
+        self,
+        data_dir: str,
+        min_batches: int = MIN_REPLAY_BATCHES,
+        files_per_batch: int = FILES_PER_BATCH,
+        state_partitions: int | None = None,
+    ) -> DataFrame:
+        """Process the archived reports of a data folder that earlier calls have not covered.
 
-        The archive is cut into files once, so a second call only finishes the first backfill.
+        They take about ``min_batches`` batches, or more if those would exceed ``files_per_batch``.
         """
-        inbox = f"{self.output_dir}/inbox"
-        archive = read_raw(self.spark, data_dir, "sales_reports")
-        n_reports = archive.count()
-        rows_per_file = math.ceil(n_reports / n_batches)
-        delivered = write_once(self.spark, lambda: archive, inbox, maxRecordsPerFile=rows_per_file)
-        n_files = len(delivered.inputFiles())
-
-        # Spark never merges small partitions of state, so a small archive gets fewer of them.
-        most_partitions = int(self.spark.conf.get(SHUFFLE_PARTITIONS))
-        n_partitions = min(n_reports // REPORTS_PER_STATE_PARTITION + 1, most_partitions)
-        query = self.start(inbox, math.ceil(n_files / n_batches), state_partitions=n_partitions)
-        query.awaitTermination()
-        return self.read()
+        check_inputs(self.spark, data_dir, ["sales_reports", *self.further_inputs])
+        inbox = ArchiveInbox(self.spark, self.output_dir)
+        n_files = inbox.deliver(table_path(data_dir, "sales_reports"), min_batches)
+        files_per_batch = min(files_per_batch, math.ceil(n_files / min_batches))
+        return self.catch_up(inbox.deliveries.path, files_per_batch, state_partitions)

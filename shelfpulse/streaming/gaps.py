@@ -19,6 +19,8 @@ class GapMonitor(FeedJob):
     all its open gaps, so writing that row anew also withdraws the gaps that have been filled.
     """
 
+    further_inputs = ("dept_sales",)
+
     def __init__(self, history: DataFrame, output_dir: str | None = None) -> None:
         super().__init__(history.sparkSession, output_dir)
         self.history = write_once(
@@ -26,7 +28,7 @@ class GapMonitor(FeedJob):
             lambda: series_dates(history).select(*PAIR, F.col("dates").alias("history_dates")),
             f"{self.output_dir}/history_dates",
         )
-        self.gaps = KeyedTable(self.spark, f"{self.output_dir}/gaps", keys=PAIR)
+        self.gaps = KeyedTable(self.spark, f"{self.output_dir}/gaps", PAIR, bucket_by=["store"])
 
     def transform(self, reports: DataFrame) -> DataFrame:
         return series_dates(reports).select(*PAIR, "dates")

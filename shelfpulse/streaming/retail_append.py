@@ -1,33 +1,45 @@
 """Arriving reports, enriched like the rows of the merged table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfpulse.columns import STORE_WEEK
-from shelfpulse.operators.corrections import unusable_reports, usable_reports
+from shelfpulse.columns import STORE_WEEK, WEEK
+from shelfpulse.operators.corrections import fault, unusable_reports, usable_reports
 from shelfpulse.operators.merge import build_retail
 from shelfpulse.sources.tables import read_features, read_stores
 from shelfpulse.sources.versioned import VersionedTable
 from shelfpulse.streaming.feed import FeedJob, first_deliveries, rows_for_batch
-from shelfpulse.workspace import materialize
+from shelfpulse.workspace import materialize, stage
+
+
+def _quarter() -> Column:
+    return F.year(WEEK) * 10 + F.quarter(WEEK)
 
 
 class RetailAppend(FeedJob):
     """Appends each usable report once, with features and store data, and quarantines the rest."""
 
+    further_inputs = ("store_features", "stores")
+
     def __init__(self, features: DataFrame, stores: DataFrame, output_dir: str | None = None):
         super().__init__(features.sparkSession, output_dir)
-        self.features, self.stores = features, stores
+        # Each start parses the features once, and a batch then reads only its own quarters.
+        by_quarter = features.withColumn("quarter", _quarter()).hint("rebalance", "quarter")
+        self.features, self.stores = stage(by_quarter, "features", "quarter"), stores
         self.retail = VersionedTable(self.spark, f"{self.output_dir}/retail")
         self.quarantine = VersionedTable(self.spark, f"{self.output_dir}/quarantine")
 
     def transform(self, reports: DataFrame) -> DataFrame:
-        # A note can be very long, and would stay in the state for good.
-        return first_deliveries(reports.drop("note"))
+        # A note can be very long and stays in the state for good. Only the quarantine needs it.
+        note = F.when(fault().isNotNull(), F.col("note"))
+        return first_deliveries(reports.withColumn("note", note))
 
     def save(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.write(unusable_reports(batch), batch_id)
         reports = usable_reports(batch)
-        features = materialize(rows_for_batch(self.features, reports, STORE_WEEK))
+        quarters = reports.agg(F.collect_set(_quarter())).first()[0]
+        features = self.features.where(F.col("quarter").isin(quarters)).drop("quarter")
+        features = materialize(rows_for_batch(features, reports, STORE_WEEK))
         enriched = build_retail(reports, features, self.stores, leading=["report_id"])
         self.retail.write(enriched, batch_id)
 

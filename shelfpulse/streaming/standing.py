@@ -9,7 +9,7 @@ from shelfpulse.columns import AMOUNT, GRAIN, PAIR, WEEK
 from shelfpulse.functions.aggregates import money_mean, money_sum, sample_std
 from shelfpulse.functions.arithmetic import coefficient_of_variation
 from shelfpulse.operators.corrections import PRECEDENCE, standing_reports
-from shelfpulse.sources.versioned import KeyedTable
+from shelfpulse.sources.versioned import N_BUCKETS, KeyedTable
 from shelfpulse.streaming.feed import FeedJob
 from shelfpulse.workspace import broadcast_if_small
 
@@ -26,10 +26,16 @@ class StandingSummary(FeedJob):
 
     group: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
+    # The column of the group that the tables are bucketed by. A batch reads only its own buckets.
+    bucket_column: str
+
+    def __init__(
+        self, spark: SparkSession, output_dir: str | None = None, n_buckets: int = N_BUCKETS
+    ) -> None:
         super().__init__(spark, output_dir)
-        self.figures = KeyedTable(spark, f"{self.output_dir}/figures", keys=GRAIN)
-        self.summary = KeyedTable(spark, f"{self.output_dir}/summary", keys=self.group)
+        layout = {"bucket_by": [self.bucket_column], "n_buckets": n_buckets}
+        self.figures = KeyedTable(spark, f"{self.output_dir}/figures", GRAIN, **layout)
+        self.summary = KeyedTable(spark, f"{self.output_dir}/summary", self.group, **layout)
 
     @abstractmethod
     def summarise(self, figures: DataFrame) -> DataFrame:
@@ -51,6 +57,7 @@ class WeeklyTotals(StandingSummary):
     """Each department's total and number of reporting stores, week by week."""
 
     group = ("dept", WEEK)
+    bucket_column = WEEK
 
     def summarise(self, figures: DataFrame) -> DataFrame:
         return figures.groupBy(*self.group).agg(
@@ -62,6 +69,7 @@ class PairVolatility(StandingSummary):
     """Each series' mean, deviation and CV, and the mean of its latest four weeks."""
 
     group = PAIR
+    bucket_column = "store"
 
     def summarise(self, figures: DataFrame) -> DataFrame:
         mean, std = money_mean(AMOUNT), sample_std(AMOUNT)

@@ -8,16 +8,19 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.limits import max_broadcast_rows
+from shelfpulse.sources.filesystem import delete_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_open_runs: list[ExitStack] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -50,13 +53,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame, purpose: str) -> DataFrame:
+def stage(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Like :func:`materialize` for large tables: Parquet is compressed and readers can prune it."""
     path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    if _open_runs:
+        _open_runs[-1].callback(delete_folder, df.sparkSession, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def releasing_staged_tables() -> Iterator[None]:
+    """Remove, at the end of a run, the tables that this process has staged during it."""
+    with ExitStack() as run:
+        _open_runs.append(run)
+        run.callback(_open_runs.remove, run)
+        yield
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a few passes. Materialize results before leaving."""

@@ -103,6 +103,7 @@ def test_a_keyed_table_needs_only_the_versions_since_its_snapshot(spark, tmp_pat
     changes = [[("a", 9), ("b", 9)], [("a", None)], [("c", 3), ("b", 2)], []]
     for version, rows in enumerate(changes):
         table.upsert(frame(spark, "k string, x bigint", rows), version)
-    assert table.live_versions() == [2, 3]
+    (live,) = table.live_parts().values()
+    assert [folder.rpartition("/")[0] for folder in live] == [table.folder(2)]
     assert_same_rows(table.read_current(), [("a", None), ("b", 2), ("c", 3)])
     assert_same_rows(table.read_current(frame(spark, "k string", [("b",)])), [("b", 2)])

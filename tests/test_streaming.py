@@ -1,15 +1,19 @@
 """The streams across restarts, stops and late reports."""
 
 import datetime
+from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from shelfpulse.catalog import find_queries, sql_definition
 from shelfpulse.cli import FEED_JOBS
-from shelfpulse.sources.schemas import SALES_REPORTS
+from shelfpulse.sources.schemas import SALES_REPORTS, SchemaError
+from shelfpulse.streaming import archive
 from shelfpulse.streaming.feed import STATE_SETTINGS
-from shelfpulse.streaming.feed_quality import FeedQuality
+from shelfpulse.streaming.feed_quality import FeedQuality, stream_feed_quality
 from shelfpulse.streaming.gaps import GapMonitor
 from shelfpulse.streaming.standing import WeeklyTotals
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -19,10 +23,12 @@ from tests.tables import (
     SALES,
     arrow_table,
     dirty_reports,
+    dirty_tables,
     frame,
     series_rows,
     week,
     week_text,
+    write_tables,
 )
 
 
@@ -76,8 +82,66 @@ def test_a_late_report_withdraws_a_gap(spark, inbox):
 
 def test_a_replay_takes_several_batches_and_a_second_one_takes_none(spark, dirty_dir):
     job, settings = FeedQuality(spark), spark.conf.getAll
-    first = job.replay(dirty_dir, n_batches=2).toArrow()
-    assert_same_rows(job.replay(dirty_dir, n_batches=2), first)
+    first = job.replay(dirty_dir, min_batches=2).toArrow()
+    assert_same_rows(job.replay(dirty_dir, min_batches=2), first)
     assert job.days.versions() == [0, 1]
     assert spark.conf.getAll == settings
     assert not settings.keys() & STATE_SETTINGS.keys()
+
+
+@pytest.mark.parametrize("name", FEED_JOBS)
+def test_reports_added_between_runs_count(spark, tmp_path, name):
+    tables, query = dirty_tables(), find_queries("streaming")[f"stream_{name}"]
+    reports = tables.pop("sales_reports")
+    data_dir = write_tables(tmp_path / "data", sales_reports=reports[:1], **tables)
+    query(spark, data_dir, str(tmp_path / "output"))
+    added = tmp_path / "data/sales_reports.parquet/late [2] 100%.parquet"
+    pq.write_table(arrow_table(reports[1:], SALES_REPORTS), added)
+    result = query(spark, data_dir, str(tmp_path / "output"))
+    assert_matches_sql(result, sql_definition(query), data_dir)
+
+
+def test_a_rewritten_archive_repeats_nothing_even_after_a_stop(spark, tmp_path):
+    job, reports = FeedQuality(spark), dirty_reports()
+    job.replay(write_tables(tmp_path, sales_reports=reports[:300]), min_batches=1)
+    data_dir = write_tables(tmp_path, n_files=2, sales_reports=reports)
+    with stopped_while_writing("inbox/version=1"):
+        job.replay(data_dir)
+    result = job.replay(data_dir, min_batches=1)
+    assert_matches_sql(result, sql_definition(stream_feed_quality), data_dir)
+
+
+def test_batches_stay_within_their_bound(spark, dirty_dir, monkeypatch):
+    monkeypatch.setattr(archive, "MAX_REPORTS_PER_FILE", 120)
+    job = FeedQuality(spark)
+    job.replay(dirty_dir, min_batches=1, files_per_batch=2, state_partitions=1)
+    days = job.days.read_versions(job.days.versions())
+    so_far = sorted(total for _, total in days.groupBy("version").sum("n_deliveries").collect())
+    assert so_far[-1] == len(dirty_reports())
+    assert max(after - before for before, after in pairwise([0, *so_far])) <= 240
+
+
+def test_a_lost_column_stops_a_replay(spark, tmp_path):
+    file = Path(write_tables(tmp_path), "sales_reports.parquet/0.parquet")
+    pq.write_table(pq.read_table(file).drop_columns("dept"), file)
+    with pytest.raises(SchemaError, match="dept is missing"):
+        stream_feed_quality(spark, str(tmp_path))
+
+
+def test_a_small_batch_reads_only_its_own_bucket(spark, inbox):
+    job = WeeklyTotals(spark)
+    job.catch_up(deliver(inbox, [report(number, 0, number, 1.0) for number in range(40)]))
+    own_rows = job.figures.read_current(frame(spark, "week_date date", [(week(3),)]))
+    others = set(job.figures.read_current().inputFiles()) - set(own_rows.inputFiles())
+    assert len(others) > 8
+    for file in others:
+        Path(urlparse(file).path).write_text("Damaged for the test, so that reading it fails.")
+    totals = job.catch_up(deliver(inbox, [report(99, 1, 3, 5.0)]))
+    assert_same_rows(totals, [(1, week(n), 1, 5.0 if n == 3 else 1.0) for n in range(40)])
+
+
+def test_the_quarantine_keeps_notes(spark, dirty_dir, tmp_path, inbox):
+    job = FEED_JOBS["retail_append"](spark, dirty_dir, str(tmp_path / "output"))
+    job.catch_up(deliver(inbox, [(*report(1, 0, 0, None)[:-1], "till is down")]))
+    quarantined = job.quarantine.read_all().select("report_id", "note", "reason")
+    assert_same_rows(quarantined, [(1, "till is down", "missing amount")])

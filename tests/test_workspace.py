@@ -6,6 +6,7 @@ import pytest
 
 from shelfpulse import workspace
 from shelfpulse.limits import MAX_BROADCAST_ROWS
+from shelfpulse.sources.filesystem import exists
 
 
 def session_without_shared_folder(master):
@@ -38,3 +39,12 @@ def test_cached_rows_are_released_even_after_a_failure(spark):
         assert rows.is_cached
         raise ZeroDivisionError
     assert not rows.is_cached
+
+
+def test_a_run_releases_only_the_tables_that_it_staged(spark):
+    earlier = workspace.stage(spark.range(3), "numbers")
+    with workspace.releasing_staged_tables():
+        own = workspace.stage(spark.range(3), "numbers")
+        assert own.count() == 3
+    assert not any(exists(spark, path) for path in own.inputFiles())
+    assert earlier.count() == 3
