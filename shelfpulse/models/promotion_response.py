@@ -15,12 +15,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import AMOUNT, MARKDOWNS, PAIR, STORE_WEEK, WEEK, WEIGHT
+from shelfpulse.columns import AMOUNT, GRAIN, MARKDOWNS, PAIR, STORE_WEEK, WEEK, WEIGHT
+from shelfpulse.functions.aggregates import money_sum
 from shelfpulse.functions.markdowns import fill_missing
 from shelfpulse.models.least_squares import LeastSquares
 from shelfpulse.operators.binning import bin_number, quantile_edges
 from shelfpulse.operators.rows import attach_scalars, without_nulls
-from shelfpulse.operators.series import weekly_totals
+from shelfpulse.operators.skew import within_groups
 from shelfpulse.workspace import materialize, stage
 
 logger = logging.getLogger(__name__)
@@ -100,17 +101,27 @@ def _typical_spends(spends: DataFrame) -> DataFrame:
 def _responses(sales: DataFrame, spends: DataFrame) -> DataFrame:
     """Each week's ``response``, for the pairs that have unpromoted weeks in its season."""
     season = F.get(F.lit(SEASONS), (F.month(WEEK) % 12 / 3).cast("int"))
+    shared = [*MARKDOWNS, "size_band"]
     unpromoted = F.when(F.greatest(*MARKDOWNS) == 0, F.log(AMOUNT))
-    rows = (
-        weekly_totals(sales, PAIR)
-        .where(F.col(AMOUNT) > 0)
-        # Compressed, the sales can look like the smaller side. They must never be broadcast.
-        .join(spends.hint("merge"), list(STORE_WEEK))
-        .withColumn("season", season)
-        .withColumn("usual", F.avg(unpromoted).over(Window.partitionBy(*PAIR, "season")))
-        .withColumns({"response": F.log(AMOUNT) - F.col("usual"), WEIGHT: F.lit(1.0)})
-    )
-    return without_nulls(rows, "usual")
+
+    def respond(rows: DataFrame) -> DataFrame:
+        # A week's spends are its row without a department, which sorts first.
+        store_week = Window.partitionBy(*STORE_WEEK).orderBy("dept")
+        so_far = store_week.rowsBetween(Window.unboundedPreceding, 0)
+        return (
+            rows.groupBy(*GRAIN)
+            .agg(money_sum(AMOUNT).alias(AMOUNT), *(F.max(name).alias(name) for name in shared))
+            .withColumns({name: F.first(name).over(so_far) for name in shared})
+            .where((F.col(AMOUNT) > 0) & F.col("size_band").isNotNull())
+            .withColumn("season", season)
+            .withColumn("usual", F.avg(unpromoted).over(Window.partitionBy(*PAIR, "season")))
+        )
+
+    # Stacked, not joined: a join would not accept the partitioning by store that serves all steps.
+    amounts = without_nulls(sales, *GRAIN).select(*GRAIN, AMOUNT)
+    rows = within_groups(amounts.unionByName(spends, allowMissingColumns=True), ["store"], respond)
+    response = F.log(AMOUNT) - F.col("usual")
+    return without_nulls(rows, "usual").withColumns({"response": response, WEIGHT: F.lit(1.0)})
 
 
 def _curves() -> dict[str, Column]:
