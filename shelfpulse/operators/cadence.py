@@ -97,9 +97,10 @@ def only_abnormal(gaps: DataFrame, expected_days: int = DAYS_PER_WEEK) -> DataFr
 
 
 def gap_maps(counts: DataFrame, keys: Sequence[str] = PAIR) -> DataFrame:
-    """Fold gap counts into one row per series, with a map from days to occurrences."""
+    """Fold gap counts into one row per series, with their sum and a map from days to counts."""
     entries = F.sort_array(F.collect_list(F.struct("gap_days", "n_gaps")))
-    return counts.groupBy(*keys).agg(F.map_from_entries(entries).alias("gaps"))
+    gaps = F.map_from_entries(entries).alias("gaps")
+    return counts.groupBy(*keys).agg(F.sum("n_gaps").alias("n_gaps"), gaps)
 
 
 def series_coverage(df: DataFrame, keys: Sequence[str] = PAIR, time: str = WEEK) -> DataFrame:

@@ -41,6 +41,14 @@ def abnormal_gap_counts(spark: SparkSession, data_dir: str, n_ranked: int = 10)
     return counts.join(F.broadcast(leaders), case, "left")
 
 
+def abnormal_gap_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each series with a broken rhythm, a JSON object from each abnormal gap to its count."""
+    counts = cadence.only_abnormal(cadence.gap_counts(read_sales(spark, data_dir), by=PAIR))
+    return cadence.gap_maps(counts).select(
+        *PAIR, F.col("n_gaps").alias("n_abnormal"), F.to_json("gaps").alias("gap_counts")
+    )
+
+
 def pair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every series, whether its timeline is continuous enough to plan on."""
     return cadence.series_coverage(read_sales(spark, data_dir))

@@ -31,7 +31,7 @@ def test_gaps_follow_the_dates_and_a_repeated_date_gives_0(spark):
 
 def test_gap_counts_fold_into_one_map_per_series(spark):
     counts = cadence.gap_counts(on_days(spark, [0, 7, 21, 28]), by=PAIR)
-    assert [tuple(row) for row in cadence.gap_maps(counts).collect()] == [(1, 1, {7: 2, 14: 1})]
+    assert [tuple(row) for row in cadence.gap_maps(counts).collect()] == [(1, 1, 3, {7: 2, 14: 1})]
 
 
 def test_coverage_counts_each_date_once(spark):
