@@ -105,8 +105,7 @@ def _cut_leaves(leaf_bytes: int, docs: pa.RecordBatch) -> Columns:
 
 def _encode_leaves(vocabulary: Vocabulary, texts: pa.Array) -> Columns:
     pieces, bounds = vocabulary.pre_tokenize(texts)
-    distinct = map(vocabulary.encode_piece, pieces.dictionary.to_numpy(zero_copy_only=False))
-    ids = pa.array(list(distinct), pa.list_(pa.int32())).take(pieces.indices)
+    ids = vocabulary.encode_pieces(pieces.dictionary).take(pieces.indices)
     return [list_array(ids.flatten(), list_bounds(ids)[bounds])]
 
 

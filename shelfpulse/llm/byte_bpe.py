@@ -4,15 +4,16 @@ import heapq
 import json
 import os
 import re
-from dataclasses import dataclass, field
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import pre_tokenizers
 
-from shelfpulse.llm.arrays import binary_array, utf8
+from shelfpulse.llm.arrays import binary_array, list_array, utf8
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -26,24 +27,31 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 CLASS_EXAMPLES = "a1!\t"
 SPACE_CLASS = CLASS_EXAMPLES.index("\t")
 
-# Bounds on what a task remembers of the pre-tokens that it has merged.
-MEMO_ENTRIES = 400_000
-MEMO_PIECE_BYTES = 64
+# Pre-tokens up to this many bytes are merged side by side in arrays; longer ones one at a time.
+SHORT_PIECE_BYTES = 32
 
 
-@dataclass
 class Vocabulary:
-    """The bytes of each token id, the (rank, result) of each merge, and the special tokens."""
-
-    tokens: list[bytes]
-    byte_ids: list[int]
-    merges: dict[tuple[int, int], tuple[int, int]]
-    specials: dict[bytes, int]
-    _memo: dict[bytes, tuple[int, ...]] = field(default_factory=dict, repr=False)
-
-    def merge(self, piece: bytes) -> tuple[int, ...]:
+    """The bytes of each token id, the (left, right, result) merges by rank, and special tokens."""
+
+    def __init__(
+        self,
+        tokens: list[bytes],
+        byte_ids: list[int],
+        merges: list[tuple[int, int, int]],
+        specials: dict[bytes, int],
+    ) -> None:
+        self.tokens, self.byte_ids, self.specials = tokens, byte_ids, specials
+        self._merges = np.array(merges, np.int32)
+        self._pairs = pd.Index([left * len(tokens) + right for left, right, _ in merges])
+        self._merge_of = {}
+
+    def merge(self, piece: bytes) -> list[int]:
         """Merge neighbours, lowest rank and then leftmost first, in O(n log n) time."""
-        merge_of = self.merges.get
+        if not self._merge_of:
+            ranked = enumerate(self._merges.tolist())
+            self._merge_of = {(a, b): (rank, result) for rank, (a, b, result) in ranked}
+        merge_of = self._merge_of.get
         ids = [*map(self.byte_ids.__getitem__, piece), None]
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids)))
         queue = [(found, at) for at, found in enumerate(map(merge_of, pairwise(ids))) if found]
@@ -59,18 +67,62 @@ class Vocabulary:
                 heapq.heappush(queue, (found, left))
             if found := merge_of((merge[1], ids[right])):
                 heapq.heappush(queue, (found, at))
-        return tuple([token for token in ids if token is not None])
+        return [token for token in ids if token is not None]
 
-    def encode_piece(self, piece: bytes) -> tuple[int, ...]:
+    def encode_piece(self, piece: bytes) -> list[int]:
         """The token ids of one pre-token."""
-        ids = self._memo.get(piece)
-        if ids is None:
-            ids = (self.specials[piece],) if piece in self.specials else self.merge(piece)
-            if len(self._memo) >= MEMO_ENTRIES:
-                self._memo.clear()
-            if len(piece) <= MEMO_PIECE_BYTES:
-                self._memo[piece] = ids
-        return ids
+        return [self.specials[piece]] if piece in self.specials else self.merge(piece)
+
+    def encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The list of token ids of each pre-token."""
+        data, bounds = utf8(pieces)
+        is_special = pc.is_in(pieces, pa.array(list(self.specials), pieces.type))
+        is_alone = is_special.to_numpy(zero_copy_only=False) | (np.diff(bounds) > SHORT_PIECE_BYTES)
+        slots = self._merge_side_by_side(data, bounds[:-1][~is_alone], np.diff(bounds)[~is_alone])
+        for start, piece in zip(bounds[:-1][is_alone], pieces.filter(is_alone).to_pylist()):
+            ids = self.encode_piece(piece)
+            slots[start : start + len(ids)] = ids
+        filled = np.flatnonzero(slots >= 0)
+        return list_array(slots[filled], np.searchsorted(filled, bounds))
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair. That of a pair which never merges, -1, wraps to the greatest."""
+        pairs = left.astype(np.int64) * len(self.tokens) + right
+        return self._pairs.get_indexer(pairs.ravel()).astype(np.uint32).reshape(pairs.shape)
+
+    def _merge_side_by_side(
+        self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
+        """A slot per byte: each piece's ids from its start on, and -1 in all others.
+
+        Pieces join a matrix as its width comes down to their size. Each step takes one merge in
+        every row, and a row that has none left is finished.
+        """
+        slots, widest = np.full(len(data), -1, np.int32), sizes.max(initial=1)
+        symbols = np.array(self.byte_ids, np.int32)[data]
+        own, ids = starts[:0], np.empty((0, widest), np.int32)
+        ranks = np.empty((0, widest - 1), np.uint32)
+        for width in range(widest, 0, -1):
+            joining = starts[sizes == width]
+            new = symbols[joining[:, None] + np.arange(width)]
+            own, ids = np.append(own, joining), np.vstack([ids, new])
+            ranks = np.vstack([ranks, self._ranks(new[:, :-1], new[:, 1:])])
+            goes_on = (ranks < len(self._merges)).any(axis=1)
+            slots[own[~goes_on, None] + np.arange(width)] = ids[~goes_on]
+            if width > 1:
+                own, (ids, ranks) = own[goes_on], self._merge_once(ids[goes_on], ranks[goes_on])
+        return slots
+
+    def _merge_once(self, ids: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows, at = np.arange(len(ids)), ranks.argmin(axis=1)
+        ids[rows, at] = self._merges[ranks[rows, at], 2]
+        stays = np.arange(ranks.shape[1]) <= at[:, None]
+        ids = np.where(stays, ids[:, :-1], ids[:, 1:])
+        ranks = np.where(stays[:, :-1], ranks[:, :-1], ranks[:, 1:])
+        for left in (at - 1, at):
+            own = rows[(left >= 0) & (left < ranks.shape[1])]
+            ranks[own, left[own]] = self._ranks(ids[own, left[own]], ids[own, left[own] + 1])
+        return ids, ranks
 
     def pre_tokenize(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The pre-tokens of all texts, each distinct one stored once, and each text's bounds."""
@@ -152,7 +204,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary(
         tokens=[tokens.get(token_id, b"") for token_id in range(max(tokens) + 1)],
         byte_ids=[ids[name] for name in sorted(byte_of, key=byte_of.get)],
-        merges={(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)},
+        merges=[(ids[a], ids[b], ids[a + b]) for a, b in pairs],
         specials=specials,
     )
 

@@ -10,14 +10,14 @@ from shelfpulse.llm.batches import Columns, annotate
 from shelfpulse.llm.byte_bpe import Vocabulary
 
 
-def whole_tokens(vocabulary: Vocabulary) -> list[bytes]:
+def whole_tokens(vocabulary: Vocabulary) -> pa.Array:
     """The vocabulary strings that are proven, by merging each once, to encode as one token.
 
     Being in the vocabulary is not enough: an earlier merge can take bytes that the string's own
     merges need.
     """
-    proven = [token for token in vocabulary.tokens if len(vocabulary.merge(token)) == 1]
-    return [*proven, *vocabulary.specials]
+    strings = pa.array(vocabulary.tokens, pa.large_binary())
+    return strings.filter(pc.equal(vocabulary.encode_pieces(strings).value_lengths(), 1))
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -27,14 +27,14 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     special token's string counts 1, and none is added. Null and empty texts count 0. Every row
     is counted on its own, whatever its id, and an empty table gives no rows.
     """
-    whole = pa.array(whole_tokens(vocabulary), pa.large_binary())
+    whole = whole_tokens(vocabulary)
 
     def count(texts: pa.Array) -> Columns:
         pieces, bounds = vocabulary.pre_tokenize(texts)
         is_whole = pc.is_in(pieces.dictionary, whole).to_numpy(zero_copy_only=False)
-        others = pieces.dictionary.filter(~is_whole).to_numpy(zero_copy_only=False)
+        others = pieces.dictionary.filter(~is_whole)
         sizes = np.ones(len(is_whole), np.int64)
-        sizes[~is_whole] = [len(vocabulary.encode_piece(piece)) for piece in others]
+        sizes[~is_whole] = vocabulary.encode_pieces(others).value_lengths()
         return [segment_sums(sizes[pieces.indices.to_numpy()], bounds)]
 
     return annotate(docs, count, "n_tokens long")

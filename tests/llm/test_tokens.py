@@ -41,16 +41,18 @@ def ids_of(library: Tokenizer, text: str | None) -> tuple[int, ...]:
 def test_pre_tokens_merge_to_the_library_ids(vocabulary, library, texts):
     pieces, bounds = vocabulary.pre_tokenize(pa.array(texts, pa.string()))
     for text, (start, end) in zip(texts, pairwise(bounds), strict=True):
-        ids = sum(map(vocabulary.encode_piece, pieces[start:end].to_pylist()), ())
-        assert ids == ids_of(library, text)
+        own = pieces[start:end].dictionary_decode()
+        one_by_one = sum(map(vocabulary.encode_piece, own.to_pylist()), [])
+        side_by_side = vocabulary.encode_pieces(own).flatten().to_pylist()
+        assert one_by_one == side_by_side == list(ids_of(library, text))
 
 
 def test_a_vocabulary_string_that_merges_otherwise_is_no_whole_token(spark):
     # "abc" is made of "ab" and "c", but "bc" merges first.
     tokens = [*(bytes([byte]) for byte in range(256)), b"bc", b"ab", b"abc"]
-    merges = {(98, 99): (0, 256), (97, 98): (1, 257), (257, 99): (2, 258)}
+    merges = [(98, 99, 256), (97, 98, 257), (257, 99, 258)]
     made_up = Vocabulary(tokens, list(range(256)), merges, {})
-    assert set(tokens) - set(whole_tokens(made_up)) == {b"abc"}
+    assert set(tokens) - set(whole_tokens(made_up).to_pylist()) == {b"abc"}
     counted = count_tokens(corpora.documents(spark, [(1, "abc"), (2, "ab")]), made_up)
     assert_same_rows(counted.select("doc_id", "n_tokens"), [(1, 2), (2, 1)])
 
