@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from shelfpulse.limits import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from shelfpulse.session import local_session
 from shelfpulse.workspace import CHECKPOINT_DIR
+from tests.events import log_settings
 from tests.tables import dirty_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -21,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
         "spark.sql.shuffle.partitions": "3",
+        **log_settings(tmp_path_factory.mktemp("events")),
         # Far from UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
@@ -45,14 +47,25 @@ def either_session(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

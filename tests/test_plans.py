@@ -6,6 +6,8 @@ import pytest
 
 from shelfpulse.catalog import find_queries
 from shelfpulse.limits import MAX_BROADCAST_ROWS
+from shelfpulse.sources.tables import read_sales
+from tests.events import measure
 
 REPORTS = find_queries("plans")
 
@@ -41,7 +43,7 @@ def plan_of(spark, small_dir, capsys):
         ("sorted_sales_preview", 0),
     ],
 )
-def test_shuffles_are_few_and_python_is_absent(plan_of, name, n_shuffles):
+def test_the_last_plan_has_few_shuffles_and_no_python(plan_of, name, n_shuffles):
     plan = plan_of(name)
     assert len(re.findall(r"- Exchange ", plan)) == n_shuffles
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
@@ -66,3 +68,27 @@ def test_the_merge_broadcasts_the_calendar_and_stores_within_the_limit(plan_of,
 def test_a_rank_over_all_series_is_computed_range_by_range(plan_of):
     windows = re.findall(r"windowspecdefinition\((\w+)", plan_of("sales_concentration"))
     assert set(windows) == {"_range"}
+
+
+@pytest.mark.parametrize(
+    ("name", "options", "most_scans", "most_shuffles"),
+    [
+        ("weekly_sales_trend", {}, 1, 0),
+        ("sales_box_outliers", {}, 3, 0),
+        ("merge_shape_check", {}, 1, 0),
+        ("sales_sample", {"size": 500}, 3, 0),
+        ("markdown_sales_sample", {"size": 500}, 3, 0),
+        # One of their scans reads only keys, to find the hot ones.
+        ("retail_validation_report", {}, 2, 1),
+        ("duplicate_keys", {}, 2, 1),
+        ("promo_response_model", {}, 2, 1),
+    ],
+)
+def test_all_jobs_together_pass_over_the_sales_few_times(
+    spark, large_dir, name, options, most_scans, most_shuffles
+):
+    n_sales = read_sales(spark, large_dir).count()
+    work = measure(spark, lambda: REPORTS[name](spark, large_dir, **options))
+    # The features have a tenth as many rows, and may be handled a few times.
+    assert work.rows_read / n_sales < most_scans + 0.7
+    assert work.rows_shuffled / n_sales < most_shuffles + 0.55
