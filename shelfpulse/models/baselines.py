@@ -47,6 +47,11 @@ def error_measures(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def overall_errors(forecasts: DataFrame) -> DataFrame:
+    """One row with the :func:`error_measures` of all forecasts, if there are any."""
+    return error_measures(error_sums(forecasts, []), []).where(F.col("n_forecasts") > 0)
+
+
 def backtest_by_tier(series: DataFrame, tiers: DataFrame) -> DataFrame:
     """Score the simple forecasts over the whole history. Tiers are joined to sums, not to rows."""
     by_pair = error_sums(baseline_forecasts(series), [*PAIR, "method"])

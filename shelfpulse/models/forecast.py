@@ -5,8 +5,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import GRAIN, PAIR, WEEK
-from shelfpulse.functions.dates import DAYS_PER_RETAIL_YEAR
+from shelfpulse.columns import GRAIN, PAIR, WEEK, WEIGHT
 from shelfpulse.functions.labels import UNKNOWN_TIER
 from shelfpulse.models.baselines import error_sums
 from shelfpulse.models.forecast_cases import FEATURES, HORIZON_DAYS, cut_off, forecast_cases
@@ -16,17 +15,13 @@ from shelfpulse.operators.rows import attach_scalars, by_dimension
 from shelfpulse.operators.segmentation import pair_profile, stability_tiers
 from shelfpulse.workspace import broadcast_if_small, materialize
 
-# Weighting by scale makes a series count as much as the money that it moves.
-MODEL = LeastSquares(FEATURES, target="miss", weight="scale")
+MODEL = LeastSquares(FEATURES, target="miss", weight=WEIGHT)
 
 # With little to learn from, the model stays close to the base forecast.
 PRIOR_ROWS = 5.0
 
-# The cut-off, and the origins to learn from: the quarter before it and its season a year ago.
-LOOKBACKS = (0, HORIZON_DAYS, DAYS_PER_RETAIL_YEAR)
-
-# Fewer errors than this say too little about their upper quantile.
-MIN_CALIBRATION_ROWS = 200
+# A quantile of errors is pulled towards that of a wider pool, as if by this many further errors.
+PRIOR_ERRORS = 50.0
 
 N_FOLDS = 3
 
@@ -39,7 +34,7 @@ def _forecast() -> Column:
 
 
 def _forecast_all_cases(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
-    cases = forecast_cases(sales, features, stores, cut_off(sales), LOOKBACKS)
+    cases = forecast_cases(sales, features, stores, cut_off(sales))
     sums = MODEL.sums(cases.where(F.col("lookback") > 0), [])
     fitted = materialize(sums.select(MODEL.coefficients(PRIOR_ROWS).alias("coefficients")))
     return attach_scalars(cases, fitted).withColumn("forecast", _forecast())
@@ -58,14 +53,20 @@ def upper_forecast(
 
     It lies some multiple of the series' spread above the forecast. The multiple is the quantile
     of the model's earlier errors among series that are about as noisy (conformal prediction).
+    The fewer those are, the more it leans on all errors, and those on the normal distribution.
     """
     noise_band = F.floor(F.log2(F.try_divide("spread", "scale")))
     cases = _forecast_all_cases(sales, features, stores).withColumn("noise_band", noise_band)
     error = F.try_divide(F.col("actual_sales") - F.col("forecast"), F.col("spread"))
-    learnt = exact_quantiles(
-        cases.where(F.col("lookback") > 0), ["noise_band"], error, {"multiple": probability}
-    ).where(F.col("n") >= MIN_CALIBRATION_ROWS)
-    multiple = F.coalesce("multiple", F.lit(NormalDist().inv_cdf(probability)))
+
+    def multiples(keys: list[str], prior: float) -> DataFrame:
+        found = exact_quantiles(cases.where(F.col("lookback") > 0), keys, error, {"q": probability})
+        blended = (F.col("n") * F.col("q") + PRIOR_ERRORS * prior) / (F.col("n") + PRIOR_ERRORS)
+        return found.select(*keys, blended.alias("multiple")).dropna()
+
+    normal = NormalDist().inv_cdf(probability)
+    (pooled,) = multiples([], normal).first() or (normal,)
+    learnt, multiple = multiples(["noise_band"], pooled), F.coalesce("multiple", F.lit(pooled))
     return (
         cases.where(F.col("lookback") == 0)
         # A band is a binary exponent, of which a double has about two thousand.
@@ -80,16 +81,16 @@ def select_models(
 ) -> DataFrame:
     """For each department and tier, choose between a global, a department and a tier model.
 
-    Each of the last ``n_folds`` quarters is forecast by models learnt from the quarters before
+    Each of the last ``n_folds`` quarters is forecast by models learnt from all quarters before
     it. Tiers come from the time before the first of those quarters.
     """
     last_origin = cut_off(sales)
-    lookbacks = [quarter * HORIZON_DAYS for quarter in range(n_folds + 1)]
-    folds, segment = lookbacks[:-1], ["dept", "stability_tier"]
+    folds = [quarter * HORIZON_DAYS for quarter in range(n_folds)]
+    segment = ["dept", "stability_tier"]
     early_sales = sales.where(F.col(WEEK) <= F.date_sub(last_origin, max(folds)))
     tiers = stability_tiers(pair_profile(early_sales)).select(*PAIR, "stability_tier")
     cases = (
-        forecast_cases(sales, features, stores, last_origin, lookbacks)
+        forecast_cases(sales, features, stores, last_origin)
         .join(tiers, list(PAIR), "left")
         .fillna({"stability_tier": UNKNOWN_TIER})
     )

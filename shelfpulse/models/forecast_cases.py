@@ -1,17 +1,25 @@
 """Forecasting cases: each a value to predict, with only what was known when it was forecast.
 
-A forecast is made at an *origin* for the 13 weeks after it. Origins are named by their
-``lookback``, the days that they lie before the cut-off; the cut-off itself has lookback 0 and
-its cases are the held-out ones. A case's features use sales up to its origin only, plus the
-holidays and markdowns that are planned for its week. So nothing leaks from the future.
+A forecast is made at an *origin* for the 13 weeks after it. Origins lie every 13 weeks back
+through the whole history, so each value is a target once. They are named by their ``lookback``,
+the days that they lie before the cut-off; the cut-off itself has lookback 0 and its cases are the
+held-out ones. A case's features use sales up to its origin only, plus the holidays and markdowns
+that are planned for its week. So nothing leaks from the future.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import AMOUNT, GRAIN, HOLIDAY, MARKDOWN_TOTAL, PAIR, STORE_WEEK, WEEK
+from shelfpulse.columns import (
+    AMOUNT,
+    GRAIN,
+    HOLIDAY,
+    MARKDOWN_TOTAL,
+    PAIR,
+    STORE_WEEK,
+    WEEK,
+    WEIGHT,
+)
 from shelfpulse.functions.arithmetic import clamp
 from shelfpulse.functions.dates import DAYS_PER_RETAIL_YEAR
 from shelfpulse.operators.merge import join_stores, select_features
@@ -28,6 +36,10 @@ HALF_LIVES = {"recent_level": 28, "level": 182, "lasting_level": 3650}
 # A seasonal index is pulled towards 1 as if by this many further values.
 SEASON_PRIOR_VALUES = 1.0
 
+# A week of the year that was never seen before is missed mostly by its season, which drowns the
+# other effects. Its case counts this much, and more with every value behind its index.
+UNSEEN_SEASON_WEIGHT = 0.05
+
 # Spikes are cut off at this many times a series' scale, so that they do not steer the model.
 MAX_DEVIATION = 1.5
 
@@ -47,36 +59,32 @@ FEATURES = (
 )
 
 
-def cut_off(sales: DataFrame) -> Column:
+def cut_off(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> Column:
     """The last date to learn from, one horizon before the latest value of any series."""
     latest = without_nulls(sales, *GRAIN, AMOUNT).agg(F.max(WEEK)).first()[0]
-    return F.date_sub(F.lit(latest).cast("date"), HORIZON_DAYS)
+    return F.date_sub(F.lit(latest).cast("date"), horizon_days)
 
 
 def forecast_cases(
-    sales: DataFrame,
-    features: DataFrame,
-    stores: DataFrame,
-    last_origin: Column,
-    lookbacks: Sequence[int],
+    sales: DataFrame, features: DataFrame, stores: DataFrame, last_origin: Column
 ) -> DataFrame:
-    """One staged row per origin and value in its horizon, for series with enough history.
+    """One staged row per value whose series has enough history before the value's origin.
 
     ``base`` is a first forecast: the series' level times its department's seasonal index.
     ``miss`` is what that leaves to be learnt. It and the ``FEATURES`` are in units of the
     series' ``scale``, which lets series of any volume share a model. ``spread`` is the
-    series' usual error, in money.
+    series' usual error, in money. A case's ``weight`` grows with the money that its series moves.
     """
-    with cached(_with_origins(pair_series(sales), last_origin, lookbacks)) as series:
+    with cached(_with_origins(pair_series(sales), last_origin)) as series:
         views = (
             series.select(*GRAIN, AMOUNT, "last_year", "week_of_year", F.inline("origins"))
-            .withColumn("age", F.datediff("origin", WEEK))
+            .withColumn("age", F.datediff(last_origin, WEEK) - F.col("lookback"))
             .where(F.col("age") >= -HORIZON_DAYS)
         )
         is_known = F.col("age") >= 0
         seasons = broadcast_if_small(_seasonal_indexes(views.where(is_known)))
         views = views.join(seasons, ["lookback", "dept", "week_of_year"], "left")
-        views = views.fillna({"season": 1.0})
+        views = views.fillna({"season": 1.0, "n_seasonal": 0})
         cases = (
             views.where(~is_known)
             .join(_levels(views.where(is_known)), ["lookback", *PAIR])
@@ -85,22 +93,23 @@ def forecast_cases(
         return stage(_with_features(cases), "forecast-cases")
 
 
-def _with_origins(series: DataFrame, last_origin: Column, lookbacks: Sequence[int]) -> DataFrame:
-    """Add last year's value and, for every origin, the series' mean up to it."""
-
-    def view(lookback: int) -> Column:
-        origin = F.date_sub(last_origin, lookback)
-        mean = F.avg(F.when(F.col(WEEK) <= origin, F.col(AMOUNT))).over(Window.partitionBy(*PAIR))
-        return F.struct(
-            F.lit(lookback).alias("lookback"), origin.alias("origin"), mean.alias("mean")
+def _with_origins(series: DataFrame, last_origin: Column) -> DataFrame:
+    """Add last year's value and, for each origin of the series, its mean up to that origin."""
+    quarters_back = F.floor(F.datediff(last_origin, WEEK) / HORIZON_DAYS) + 1
+    whole, is_past = Window.partitionBy(*PAIR), F.col("lookback") > 0
+    earlier = whole.orderBy(F.desc("lookback")).rangeBetween(Window.unboundedPreceding, -1)
+    past_origins = F.collect_set(F.when(is_past, F.struct("lookback", "mean"))).over(whole)
+    last_mean = F.avg(F.when(is_past, F.col(AMOUNT))).over(whole)
+    last = F.struct(F.lit(0).alias("lookback"), last_mean.alias("mean"))
+    return (
+        series.withColumn("lookback", (quarters_back * HORIZON_DAYS).cast("int"))
+        .withColumn("mean", F.avg(AMOUNT).over(earlier))
+        .select(
+            *series.columns,
+            value_days_earlier(AMOUNT, PAIR, DAYS_PER_RETAIL_YEAR).alias("last_year"),
+            F.weekofyear(WEEK).alias("week_of_year"),
+            F.concat(past_origins, F.array(last)).alias("origins"),
         )
-
-    return series.withColumns(
-        {
-            "last_year": value_days_earlier(AMOUNT, PAIR, DAYS_PER_RETAIL_YEAR),
-            "week_of_year": F.weekofyear(WEEK),
-            "origins": F.array(*map(view, lookbacks)),
-        }
     )
 
 
@@ -110,7 +119,8 @@ def _seasonal_indexes(history: DataFrame) -> DataFrame:
     observed = F.sum(F.greatest(AMOUNT, F.lit(0.0))) / F.sum("mean")
     index = (observed * n_values + SEASON_PRIOR_VALUES) / (n_values + SEASON_PRIOR_VALUES)
     selling = history.where(F.col("mean") > 0)
-    return selling.groupBy("lookback", "dept", "week_of_year").agg(index.alias("season"))
+    weeks = selling.groupBy("lookback", "dept", "week_of_year")
+    return weeks.agg(index.alias("season"), n_values.alias("n_seasonal"))
 
 
 def _levels(history: DataFrame) -> DataFrame:
@@ -166,12 +176,14 @@ def _with_features(cases: DataFrame) -> DataFrame:
         relative = F.zeroifnull(F.try_divide(money, F.col("scale")))
         return clamp(relative, -MAX_DEVIATION, MAX_DEVIATION)
 
+    doubt = SEASON_PRIOR_VALUES / (F.col("n_seasonal") + SEASON_PRIOR_VALUES)
     return cases.select(
         "lookback",
         *GRAIN,
         F.col(AMOUNT).alias("actual_sales"),
         base.alias("base"),
         "scale",
+        (F.col("scale") * (1 - doubt * (1 - UNSEEN_SEASON_WEIGHT))).alias(WEIGHT),
         (F.col("noise") * season).alias("spread"),
         *(in_scale_units(money).alias(name) for name, money in deviations.items()),
     )

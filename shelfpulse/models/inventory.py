@@ -3,13 +3,22 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import PAIR
+from shelfpulse.columns import AMOUNT, PAIR, WEEK
+from shelfpulse.functions.aggregates import money_sum
+from shelfpulse.functions.dates import DAYS_PER_WEEK
 from shelfpulse.functions.labels import HIGHLY_VOLATILE, SEMI_VOLATILE, STABLE
+from shelfpulse.models.forecast_cases import cut_off
+from shelfpulse.operators.segmentation import MIN_WEEKS, pair_profile, stability_tiers
+from shelfpulse.operators.series import pair_series
 
 LEAD_TIME_WEEKS = 2
+BACKTEST_WEEKS = 52
+
+# Losing less than half a cent is rounding, not a stock-out.
+MIN_LOSS = 0.005
 
 # The normal quantiles for service levels of about 90, 95 and 98 percent.
 SAFETY_FACTORS = {STABLE: 1.28, SEMI_VOLATILE: 1.65, HIGHLY_VOLATILE: 2.05}
@@ -37,3 +46,58 @@ def reorder_points(
         safety_stock.alias("safety_stock"),
         (F.col("mean_sales") * lead_time_weeks + safety_stock).alias("reorder_point"),
     )
+
+
+def backtest_reorder_points(
+    sales: DataFrame, n_weeks: int = BACKTEST_WEEKS, lead_time_weeks: int = LEAD_TIME_WEEKS
+) -> DataFrame:
+    """Replay the last weeks of each series under the reorder point from the time before them.
+
+    Stock starts at the reorder point. Each week the order that is due arrives, demand is served
+    from stock or else lost, and a new order replaces what was sold. Net returns are no demand.
+    """
+    start = cut_off(sales, n_weeks * DAYS_PER_WEEK)
+    tiers = stability_tiers(pair_profile(sales.where(F.col(WEEK) <= start), MIN_WEEKS))
+    demands = (
+        pair_series(sales.where(F.col(WEEK) > start))
+        .groupBy(*PAIR, F.ceil(F.datediff(WEEK, start) / DAYS_PER_WEEK).cast("int").alias("week"))
+        .agg(money_sum(AMOUNT).alias("demand"))
+        .groupBy(*PAIR)
+        .agg(F.map_from_entries(F.collect_list(F.struct("week", "demand"))).alias("demands"))
+    )
+    replayed = (
+        reorder_points(tiers, lead_time_weeks)
+        .join(demands, list(PAIR), "left")
+        .select("*", F.inline(F.array(_replay(n_weeks, lead_time_weeks))))
+    )
+    return replayed.select(
+        *PAIR,
+        "stability_tier",
+        "reorder_point",
+        "total_demand",
+        "served_sales",
+        F.try_divide("served_sales", "total_demand").alias("fill_rate"),
+        F.col("stockout_weeks").cast("bigint"),
+        (F.col("stock_held") / n_weeks).alias("mean_stock"),
+    )
+
+
+def _replay(n_weeks: int, lead_time_weeks: int) -> Column:
+    """Fold a series' ``demands`` into its stock, its open orders (oldest first) and totals."""
+    totals = ("total_demand", "served_sales", "stockout_weeks", "stock_held")
+
+    def state(stock: Column, orders: Column, sums: list[Column]) -> Column:
+        named = (value.alias(name) for value, name in zip(sums, totals, strict=True))
+        return F.struct(stock.alias("stock"), orders.alias("orders"), *named)
+
+    def advance(before: Column, week: Column) -> Column:
+        demand = F.greatest(F.try_element_at("demands", week), F.lit(0.0))
+        available = before["stock"] + before["orders"][0]
+        served = F.least(available, demand)
+        orders = F.array_append(F.slice(before["orders"], 2, lead_time_weeks), served)
+        terms = (demand, served, (demand - served > MIN_LOSS).cast("int"), available - served)
+        return state(available - served, orders, [before[n] + x for n, x in zip(totals, terms)])
+
+    nothing = F.lit(0.0)
+    start = state(F.col("reorder_point"), F.array_repeat(nothing, lead_time_weeks), [nothing] * 4)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(n_weeks)), start, advance)

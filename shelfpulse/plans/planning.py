@@ -56,11 +56,16 @@ def baseline_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 13 weeks as one model for all series forecasts them. Its errors are logged."""
     forecasts = forecast.global_forecast(*read_merge_inputs(spark, data_dir))
-    errors = baselines.error_measures(baselines.error_sums(forecasts, []), []).first()
-    logger.info("%s held-out forecasts: MAE %s, RMSE %s, WAPE %s", *errors)
+    for errors in baselines.overall_errors(forecasts).collect():
+        logger.info("%s held-out forecasts: MAE %s, RMSE %s, WAPE %s", *errors)
     return forecasts
 
 
+def global_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean absolute, root mean squared and weighted errors of the global forecast."""
+    return baselines.overall_errors(forecast.global_forecast(*read_merge_inputs(spark, data_dir)))
+
+
 def upper_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A level that demand stays under in nine weeks of ten, for sizing buffers."""
     return forecast.upper_forecast(*read_merge_inputs(spark, data_dir))
@@ -74,3 +79,8 @@ def segment_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' safety stock and reorder point, larger the more volatile its tier."""
     return inventory.reorder_points(stability_tiers(spark, data_dir))
+
+
+def replenishment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demand served and the stock held, had the last year been ordered by reorder points."""
+    return inventory.backtest_reorder_points(read_sales(spark, data_dir))

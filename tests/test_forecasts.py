@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfpulse.catalog import find_queries, sql_definition
 from shelfpulse.columns import AMOUNT, GRAIN, PAIR, WEEK
 from shelfpulse.models import forecast
-from shelfpulse.models.forecast_cases import cut_off
+from shelfpulse.models.forecast_cases import cut_off, forecast_cases
 from shelfpulse.plans import planning
 from shelfpulse.sources.tables import read_merge_inputs, read_sales
 from tests.comparison import assert_same_rows
@@ -66,6 +66,28 @@ def test_held_out_amounts_do_not_affect_any_forecast(spark, dirty_dir, model):
     assert_same_rows(altered.drop("actual_sales"), original.drop("actual_sales"))
 
 
+def test_every_value_with_enough_history_is_a_target_once(spark, dirty_dir):
+    sales, features, stores = read_merge_inputs(spark, dirty_dir)
+    values = sales.dropna(subset=[*GRAIN, AMOUNT]).select(*GRAIN).distinct().collect()
+    last, expected = max(value.week_date for value in values), []
+    for *pair, date in values:
+        lookback = (last - date).days // 91 * 91
+        origin = last - datetime.timedelta(days=lookback + 91)
+        if sum(own == pair and day <= origin for *own, day in values) >= 12:
+            expected.append((lookback, *pair, date))
+    cases = forecast_cases(sales, features, stores, cut_off(sales))
+    assert len({lookback for lookback, *_ in expected}) > 6
+    assert_same_rows(cases.select("lookback", *GRAIN), expected)
+
+
+def test_the_reported_errors_are_those_of_the_forecasts(spark, dirty_dir):
+    rows = planning.global_demand_forecast(spark, dirty_dir).toArrow().to_pandas()
+    errors = (rows["forecast"] - rows["actual_sales"]).abs()
+    wape = errors.sum() / rows["actual_sales"].abs().sum()
+    expected = (len(rows), errors.mean(), math.sqrt((errors**2).mean()), wape)
+    assert_same_rows(planning.global_forecast_errors(spark, dirty_dir), [expected])
+
+
 def planted_chain(folder, n_stores, multiplier):
     """Made-up stores whose sales are ``multiplier(dept, markdown1)`` times a noisy level."""
     rng = random.Random(0)
