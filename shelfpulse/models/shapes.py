@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.columns import AMOUNT, GRAIN, PAIR, WEEK
@@ -18,6 +18,9 @@ SEED = 42
 # Shapes that are closer than this differ only by rounding.
 SAME_SHAPE = 1e-9
 
+# Clustering goes on until this share of the series is nearest to its own cluster's mean.
+MIN_SETTLED_SHARE = 0.95
+
 
 def monthly_shapes(sales: DataFrame) -> DataFrame:
     """Each pair's twelve monthly means over their average, if all are there and above 0."""
@@ -46,31 +49,53 @@ def monthly_shapes(sales: DataFrame) -> DataFrame:
     )
 
 
-def shape_clusters(sales: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = SEED) -> DataFrame:
+def shape_clusters(
+    sales: DataFrame, n_clusters: int = N_CLUSTERS, seed: int = SEED, unchecked_steps: int = 50
+) -> DataFrame:
     """Each pair's peak month, its k-means cluster and its distance to the cluster's mean shape.
 
-    There are fewer than ``n_clusters`` clusters only if there are fewer distinct shapes.
+    There are fewer than ``n_clusters`` clusters only if there are fewer distinct shapes. After
+    at most ``unchecked_steps``, each further step is taken only if too few series have settled.
     """
     shapes = materialize(monthly_shapes(sales))
     assigned = shapes.withColumn("cluster_no", F.lit(0))
     if not shapes.isEmpty():
         points = shapes.withColumn("features", array_to_vector("shape"))
         # The default solver fails where there are fewer distinct shapes than clusters.
-        model = KMeans(
-            k=n_clusters, seed=seed, maxIter=50, tol=1e-3, solver="row", predictionCol="cluster_no"
-        )
-        assigned = materialize(model.fit(points).transform(points).drop("features"))
-        assigned = _fill_empty_clusters(assigned, n_clusters)
+        model = KMeans(k=n_clusters, seed=seed, maxIter=unchecked_steps, tol=1e-3, solver="row")
+        fitted = model.setPredictionCol("cluster_no").fit(points)
+        assigned = _settle(fitted.transform(points).drop("features"), n_clusters)
     cluster_no = F.col("cluster_no").cast("bigint")
     return _with_distance(assigned).select(*PAIR, "peak_month", cluster_no, "distance")
 
 
+def _centres(assigned: DataFrame) -> DataFrame:
+    centre = F.array(*(F.avg(F.col("shape")[month]) for month in range(N_MONTHS)))
+    return assigned.groupBy("cluster_no").agg(centre.alias("centre"))
+
+
+def _distance(centre: Column) -> Column:
+    differences = (F.col("shape")[month] - centre[month] for month in range(N_MONTHS))
+    return F.sqrt(add_all(difference**2 for difference in differences))
+
+
 def _with_distance(assigned: DataFrame) -> DataFrame:
-    months = range(N_MONTHS)
-    centre = F.array(*(F.avg(F.col("shape")[month]) for month in months)).alias("centre")
-    centres = F.broadcast(assigned.groupBy("cluster_no").agg(centre))
-    squares = (F.expr(f"pow(shape[{month}] - centre[{month}], 2)") for month in months)
-    return assigned.join(centres, "cluster_no").withColumn("distance", F.sqrt(add_all(squares)))
+    centred = assigned.join(F.broadcast(_centres(assigned)), "cluster_no")
+    return centred.withColumn("distance", _distance(F.col("centre")))
+
+
+def _settle(assigned: DataFrame, n_clusters: int) -> DataFrame:
+    """Take Lloyd's steps until enough series stay. Each lowers the distances, so they end."""
+    while True:
+        assigned = _fill_empty_clusters(materialize(assigned), n_clusters)
+        centres = F.lit([centre for _, centre in sorted(_centres(assigned).collect())])
+        measured = assigned.withColumn("distances", F.transform(centres, _distance))
+        least = F.array_min("distances")
+        stays = F.get("distances", F.col("cluster_no").cast("int")) <= least + SAME_SHAPE
+        if measured.agg(F.avg(stays.cast("int"))).first()[0] >= MIN_SETTLED_SHARE:
+            return assigned
+        nearest = F.array_position("distances", least) - 1
+        assigned = measured.withColumn("cluster_no", nearest).drop("distances")
 
 
 def _fill_empty_clusters(assigned: DataFrame, n_clusters: int) -> DataFrame:

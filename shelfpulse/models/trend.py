@@ -55,7 +55,8 @@ def trend_models(series: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFrame:
             varies(AMOUNT).alias("is_varying"),
             F.date_add(F.max(WEEK), DAYS_PER_WEEK).alias("next_week"),
             F.avg(AMOUNT).alias("mean"),
-            F.var_pop(AMOUNT).alias("variance"),
+            # A series has one value per date, so the calendar bounds this list.
+            F.collect_list(F.array(*names, AMOUNT)).alias("points"),
             F.array(*(F.avg(name) for name in names)).alias("centre"),
             *(
                 F.array(*(F.covar_pop(*sorted((row, name))) for name in names)).alias(f"with_{row}")
@@ -71,14 +72,19 @@ def trend_models(series: DataFrame, min_weeks: int = MIN_WEEKS) -> DataFrame:
     solution = F.array(*(F.try_divide(_dot(row, with_sales), determinant) for row in cofactors))
 
     slopes = _unpack("slopes")
-    unexplained = F.greatest(F.col("variance") - _dot(slopes, with_sales), F.lit(0.0))
-    ahead = [a - b for a, b in zip(_terms(F.col("next_week")), _unpack("centre"), strict=True)]
+
+    def fitted(terms: Vector | Column) -> Column:
+        centred = [terms[place] - mean for place, mean in enumerate(_unpack("centre"))]
+        return F.col("mean") + _dot(slopes, centred)
+
+    # Variance less explained variance would leave rounding noise where the fit is close.
+    squares = F.aggregate("points", F.lit(0.0), lambda total, x: total + (x[3] - fitted(x)) ** 2)
     return moments.withColumn("slopes", solution).select(
         *PAIR,
         "n_weeks",
         slopes[0].alias("yearly_trend"),
         F.hypot(slopes[1], slopes[2]).alias("amplitude"),
-        F.sqrt(unexplained).alias("rmse"),
+        F.sqrt(squares / F.col("n_weeks")).alias("rmse"),
         "next_week",
-        (F.col("mean") + _dot(slopes, ahead)).alias("forecast"),
+        fitted(_terms(F.col("next_week"))).alias("forecast"),
     )

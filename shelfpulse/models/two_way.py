@@ -21,6 +21,9 @@ MAX_DIRECT_DEPTS = 512
 # The iteration ends once the departments' mean residuals are this small, as a root mean square.
 TOLERANCE = 1e-11
 
+# The error may rise for a while, but this many steps without a new low mean that it is stuck.
+PATIENCE = 50
+
 
 def store_dept_effects(sales: DataFrame, max_direct_depts: int = MAX_DIRECT_DEPTS) -> DataFrame:
     """Each pair's typical sales, what its store and department predict, and the ratio of both."""
@@ -100,7 +103,12 @@ def _solve_iteratively(cells: DataFrame, depts: DataFrame, n_depts: int) -> Data
     mean_residual = F.col("residual") / F.col("n_rows")
     state = depts.withColumns({"effect": F.lit(0.0), "direction": mean_residual})
     error, goal = total(state, "pow(residual, 2) / n_rows"), TOLERANCE**2 * total(state, "n_rows")
+    least_error, idle_steps = error, 0
     while error > goal:
+        idle_steps = 0 if error < least_error else idle_steps + 1
+        least_error = min(error, least_error)
+        if idle_steps > PATIENCE:
+            raise ArithmeticError(f"The effects do not converge: error {error:g}, goal {goal:g}.")
         directions = broadcast_within_limit(state.select("dept", "direction"), n_depts)
         centred = _centre_on_store(cells.join(directions, "dept"), F.col("direction"), "centred")
         responses = _sum_by_dept(centred, "centred", "response").drop("n_rows")

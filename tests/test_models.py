@@ -8,11 +8,15 @@ import pandas as pd
 import pytest
 
 from shelfpulse.columns import AMOUNT, CONDITIONS, GRAIN, HOLIDAY, MARKDOWNS, PAIR, PROMO, WEEK
+from shelfpulse.models import two_way
 from shelfpulse.models.clipping import clipped_baseline
 from shelfpulse.models.conditions import condition_effects
+from shelfpulse.models.inventory import reorder_points
 from shelfpulse.models.shapes import shape_clusters
+from shelfpulse.models.trend import trend_models
 from shelfpulse.models.two_way import store_dept_effects
 from shelfpulse.operators.merge import with_features
+from shelfpulse.operators.segmentation import pair_profile, stability_tiers
 from shelfpulse.plans import planning
 from shelfpulse.sources.tables import read_features, read_sales
 from tests.comparison import assert_same_rows
@@ -133,14 +137,16 @@ def test_terms_that_cannot_be_told_apart_give_no_coefficients(spark, dirty_dir,
     assert {value for row in effects for value in row[3:]} == {None}
 
 
-def test_shape_clusters_are_tight_and_stable(spark, data_dir):
+@pytest.mark.parametrize("unchecked_steps", [50, 0])
+def test_shape_clusters_are_tight_and_stable(spark, data_dir, unchecked_steps):
     series = weekly_series(spark, data_dir)
     months = pd.to_datetime(series[WEEK]).dt.month
     means = series.groupby([*PAIR, months])[AMOUNT].mean().unstack().round(9)
     means = means[(means > 0).all(axis=1)]
     shapes = means.div(means.mean(axis=1), axis=0)
 
-    found = planning.seasonal_shape_clusters(spark, data_dir).toArrow().to_pandas()
+    found = shape_clusters(read_sales(spark, data_dir), unchecked_steps=unchecked_steps)
+    found = found.toArrow().to_pandas()
     found = found.set_index(list(PAIR)).sort_index()
     assert list(found.index) == list(shapes.index)
     assert list(found["peak_month"]) == list(means.idxmax(axis=1))
@@ -164,3 +170,37 @@ def test_there_are_fewer_clusters_only_with_fewer_shapes(spark, peaks):
     clusters = shape_clusters(frame(spark, SALES, rows)).collect()
     numbers = [number for _, number in {(row.peak_month, row.cluster_no) for row in clusters}]
     assert sorted(numbers) == list(range(len(set(peaks))))
+
+
+def test_a_straight_series_is_fitted_without_error(spark):
+    series = frame(spark, SALES, series_rows(1, 1, (1_000.0 + 9_000 * n for n in range(150))))
+    assert trend_models(series).first().rmse < 1e-6
+
+
+def test_effects_that_cannot_converge_raise(spark, dirty_dir, monkeypatch):
+    monkeypatch.setattr(two_way, "PATIENCE", 0)
+    with pytest.raises(ArithmeticError, match="do not converge"):
+        store_dept_effects(read_sales(spark, dirty_dir), max_direct_depts=0)
+
+
+def test_the_backtest_follows_each_order_week_by_week(spark, data_dir):
+    series, sales = weekly_series(spark, data_dir), read_sales(spark, data_dir)
+    start = series[WEEK].max() - datetime.timedelta(days=364)
+    numbers = series[WEEK].map(lambda date: ((date - start).days - 1) // 7)
+    demands = series.groupby([*PAIR, numbers])[AMOUNT].sum().clip(lower=0).to_dict()
+    tiers = stability_tiers(pair_profile(sales.where(sales[WEEK] <= start)))
+
+    expected = []
+    for *pair, tier, _, _, _, point in reorder_points(tiers).collect():
+        stock, orders, weeks = point, [0.0, 0.0], []
+        for number in range(52):
+            stock += orders.pop(0)
+            demand = demands.get((*pair, number), 0.0)
+            served = min(stock, demand)
+            stock -= served
+            orders.append(point - stock - sum(orders))
+            weeks.append((demand, served, demand - served > 0.005, stock))
+        demand, served, n_out, held = np.sum(weeks, axis=0)
+        fill_rate = served / demand if demand else None
+        expected.append((*pair, tier, point, demand, served, fill_rate, int(n_out), held / 52))
+    assert_same_rows(planning.replenishment_backtest(spark, data_dir), expected)
