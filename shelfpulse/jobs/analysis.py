@@ -58,8 +58,8 @@ class Study:
         self._profile: DataFrame | None = None
         self._profile_lock = Lock()
 
-    def run(self, retail: DataFrame | None = None) -> DataFrame:
-        """Write what is missing, and return the name and the number of rows of every table.
+    def run(self, retail: DataFrame | None = None) -> dict[str, DataFrame]:
+        """Write what is missing, and return every table as read back.
 
         Pass ``retail`` if the merged table of these inputs has already been saved elsewhere.
         """
@@ -67,9 +67,7 @@ class Study:
             raise ValueError("The store list names a store twice, so its sales would count twice.")
         merging = {RETAIL_OUTPUT: lambda: in_series_order(build_retail(*self.inputs))}
         tables = self.save((merging if retail is None else {}) | self._from_inputs())
-        tables |= self.save(self._from_retail(tables.get(RETAIL_OUTPUT, retail)))
-        counts = {name: table.agg(F.count("*").alias("n_rows")) for name, table in tables.items()}
-        return labelled(counts, "output_name")
+        return tables | self.save(self._from_retail(tables.get(RETAIL_OUTPUT, retail)))
 
     def _from_inputs(self) -> Recipes:
         sales, features, store_list = self.inputs
@@ -138,4 +136,6 @@ def full_analysis_run(
     check_inputs(spark, data_dir)
     edition = fingerprint(spark, [table_path(data_dir, name) for name in MERGE_INPUTS])
     output_dir = output_dir or new_folder(spark, "analysis")
-    return Study(read_merge_inputs(spark, data_dir), edition, output_dir).run()
+    tables = Study(read_merge_inputs(spark, data_dir), edition, output_dir).run()
+    counts = {name: table.agg(F.count("*").alias("n_rows")) for name, table in tables.items()}
+    return labelled(counts, "output_name")

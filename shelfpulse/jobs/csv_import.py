@@ -15,6 +15,10 @@ from shelfpulse.functions.labels import conditional_label
 from shelfpulse.jobs.analysis import Study
 from shelfpulse.jobs.parallel import side_by_side
 from shelfpulse.jobs.retail_table import publish_retail
+from shelfpulse.operators.merge import screen_stores
+from shelfpulse.operators.profiling import control_totals
+from shelfpulse.operators.ranking import labelled
+from shelfpulse.operators.rows import without_nulls
 from shelfpulse.sources.csv_files import read_lines
 from shelfpulse.sources.csv_lines import (
     CSV_DATASETS,
@@ -27,8 +31,8 @@ from shelfpulse.sources.csv_lines import (
 )
 from shelfpulse.sources.filesystem import fingerprint
 from shelfpulse.sources.parquet import write_parquet
-from shelfpulse.sources.tables import MergeInputs, read_raw
-from shelfpulse.workspace import new_folder
+from shelfpulse.sources.tables import MergeInputs, read_raw, table_path
+from shelfpulse.workspace import materialize, new_folder
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
@@ -87,6 +91,31 @@ def csv_to_retail_table(
     return publish_retail(*inputs, output_dir)
 
 
+def _study(
+    inputs: MergeInputs, edition: str, output_dir: str, retail: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Run the study with each store listed once; ``retail`` serves if it was merged from that list.
+
+    Store rows without a key or in conflict go to ``stores_set_aside``. Their sales stay.
+    """
+    screened = materialize(screen_stores(inputs.stores))
+    write_parquet(without_nulls(screened, "reason"), f"{output_dir}/stores_set_aside")
+    stores = screened.where(F.isnull("reason")).drop("reason")
+    if retail is not None and stores.count() < without_nulls(inputs.stores, "store").count():
+        retail = None
+    return Study(inputs._replace(stores=stores), edition, f"{output_dir}/analysis").run(retail)
+
+
+def csv_to_full_analysis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the whole study on the delivered exports, and return control totals of its tables."""
+    output_dir = output_dir or new_folder(spark, "csv-import")
+    inputs = _load_all(spark, partial(_delivered_lines, spark, data_dir), output_dir)
+    tables = _study(inputs, fingerprint(spark, [table_path(data_dir, "csv_lines")]), output_dir)
+    return labelled({name: control_totals(table) for name, table in tables.items()}, "output_name")
+
+
 def import_csv_folders(
     spark: SparkSession,
     sales_dir: str,
@@ -104,6 +133,5 @@ def import_csv_folders(
     inputs = _load_all(spark, lambda dataset: read_lines(spark, folders[dataset]), output_dir)
     retail = publish_retail(*inputs, output_dir)
     if analyse:
-        edition = fingerprint(spark, [*folders.values()])
-        Study(inputs, edition, f"{output_dir}/analysis").run(retail)
+        _study(inputs, fingerprint(spark, [*folders.values()]), output_dir, retail)
     return retail

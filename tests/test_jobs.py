@@ -9,7 +9,12 @@ import pytest
 from shelfpulse.catalog import find_queries, sql_definition
 from shelfpulse.columns import GRAIN
 from shelfpulse.jobs.analysis import Study, full_analysis_run
-from shelfpulse.jobs.csv_import import csv_to_retail_table, import_csv_folders, load_sales_csv
+from shelfpulse.jobs.csv_import import (
+    csv_to_full_analysis,
+    csv_to_retail_table,
+    import_csv_folders,
+    load_sales_csv,
+)
 from shelfpulse.jobs.retail_table import UnreadableDatesError, build_retail_table
 from shelfpulse.jobs.risk_table import RiskTable, refresh_risk_table
 from shelfpulse.jobs.sales_table import SalesTable, upsert_sales_reports
@@ -76,6 +81,13 @@ def test_a_lost_column_stops_the_merge_but_not_the_validation(spark, tmp_path, c
     assert_same_rows(lost, [("store_size", False, False)])
 
 
+def test_a_column_is_present_if_the_input_that_supplies_it_has_it(spark, tmp_path):
+    data_dir = write_tables(tmp_path)
+    sales = Path(table_path(data_dir, "dept_sales"), "0.parquet")
+    pq.write_table(pq.read_table(sales).drop_columns("is_holiday"), sales)
+    assert required_columns(spark, data_dir).where("NOT is_present").isEmpty()
+
+
 def test_every_rejected_line_is_quarantined_with_its_reason(spark, dirty_dir, tmp_path):
     load_sales_csv(spark, dirty_dir, str(tmp_path))
     quarantine = spark.read.parquet(f"{tmp_path}/sales_lines/status=quarantined")
@@ -106,12 +118,40 @@ def test_files_give_the_same_table_as_their_lines(spark, dirty_dir, tmp_path):
         folder.mkdir(exist_ok=True)
         (folder / f"export {number}.csv").write_text("\n".join(lines), encoding="utf-8")
     folders = (str(tmp_path / name) for name in ("sales", "features", "stores", "output"))
-    # The made-up store list repeats a store, which the merge allows and the study does not.
-    with pytest.raises(ValueError, match="names a store twice"):
-        import_csv_folders(spark, *folders, analyse=True)
+    import_csv_folders(spark, *folders, analyse=True)
     retail = spark.read.parquet(f"{tmp_path}/output/retail")
     assert_matches_sql(retail, sql_definition(csv_to_retail_table), dirty_dir)
 
+    # The made-up store list repeats a store. That multiplies merged rows, but not in the study.
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/output/stores_set_aside").drop("store_type"),
+        [(1, 9, "conflicting rows"), (1, 8, "conflicting rows"), (None, 7, "missing store")],
+    )
+    studied = spark.read.parquet(f"{tmp_path}/output/analysis/build_retail_table")
+    n_sales, n_features, n_listings = 4, 2, 2
+    assert retail.where("store = 1").count() == n_sales * n_features * n_listings
+    sizes = studied.where("store = 1").select("store_size")
+    assert_same_rows(sizes, [(None,)] * n_sales * n_features)
+
+
+def test_delivered_exports_give_control_totals_of_the_study(spark, medium_dir, tmp_path):
+    with stopped_while_writing("/promo_uplift"):
+        csv_to_full_analysis(spark, medium_dir, str(tmp_path))
+    totals = csv_to_full_analysis(spark, medium_dir, str(tmp_path))
+
+    tables = {path.name: pq.read_table(path) for path in (tmp_path / "analysis").iterdir()}
+    columns = [
+        (name, field.name, table[field.name].to_pandas())
+        for name, table in tables.items()
+        for field in table.schema
+        if field.type in ("int64", "double")
+    ]
+    assert len(tables) == 18
+    expected = [(*key, len(own), own.count(), float(own.abs().sum())) for *key, own in columns]
+    assert_same_rows(totals, expected)
+    merged = tables["retail_validation_report"].to_pandas().set_index("check_name")["n_rows"]
+    assert tables["build_retail_table"].num_rows == merged["merged_rows"]
+
 
 def test_a_stopped_analysis_is_completed_without_redoing_tables(spark, dirty_dir, tmp_path):
     with stopped_while_writing("/dept_stats"):
