@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -67,6 +68,12 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(changes[:size]) > 0
 
 
+def number(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's place among the distinct ones, and those in order of appearance."""
+    places, distinct = pd.factorize(values, size_hint=len(values) // 8 + 1)
+    return places.astype(np.int32), distinct
+
+
 def is_repeated(values: np.ndarray) -> np.ndarray:
     """Which values occur more than once."""
     order = np.argsort(values)

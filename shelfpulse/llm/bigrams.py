@@ -5,7 +5,8 @@ hashing; Xie et al., 2014). Bigrams of two very common words are spread by both
 occurrences of a very common bigram are salted.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,15 +17,17 @@ from pyspark import RDD
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.arrays import bounds_of, combine, mix, segment_ids
-from shelfpulse.llm.batches import CHUNK_SIZE, Columns, map_texts, shuffle_partitions
-from shelfpulse.llm.shards import deal, gather
+from shelfpulse.llm.arrays import bounds_of, combine, mix, number, segment_ids
+from shelfpulse.llm.batches import CHUNK_SIZE, shuffle_partitions
+from shelfpulse.llm.shards import Inbox, Table, deal
 from shelfpulse.llm.words import split_words
 from shelfpulse.workspace import stage
 
 # The token that ends a text, and the context of its first word.
 BOUNDARY = 0
 
+TOKENS = "tokens"
+
 # Bounds on the layout, which every task gets. It affects the balance, never a result.
 N_COMMON_WORDS = 1 << 18
 N_HOT_BIGRAMS = 1 << 12
@@ -46,38 +49,54 @@ class Layout(NamedTuple):
 
 
 class Shard(NamedTuple):
-    """The distinct words and bigrams of a shard, and the bigram and text of each scored token."""
+    """The distinct words of a shard, in the order of their owners, and its distinct bigrams."""
 
     words: np.ndarray
     contexts: np.ndarray
     dishes: np.ndarray
     counts: np.ndarray
     is_copy: np.ndarray
-    token_bigrams: np.ndarray
-    token_docs: np.ndarray
+
+    def take(self, bigrams: np.ndarray) -> "Shard":
+        """All words, with only some of the bigrams."""
+        return Shard(self.words, *(column[bigrams] for column in self[1:]))
 
 
-def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def tokenize(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The fingerprints of each text's words, A to Z lowered, and of its end; and their number."""
-    words = split_words(pc.ascii_lower(texts))
+    words = split_words(pc.ascii_lower(pa.array(texts, pa.large_string())))
     # The top bit tells fingerprints from the ranks that stand in for those of common words.
     prints = words.fingerprints() | np.uint64(1 << 63)
     return np.insert(prints, words.bounds[1:], BOUNDARY), words.counts() + 1
 
 
+def _text_chunks(rows: Iterable[Row]) -> Iterator[list[Row]]:
+    held, n_chars = [], 0
+    for row in rows:
+        held.append(row)
+        n_chars += len(row.text or "") + 8
+        if n_chars >= 2 * CHUNK_SIZE:
+            yield held
+            held, n_chars = [], 0
+    if held:
+        yield held
+
+
 def plan_layout(docs: DataFrame, shard_tokens: int) -> Layout:
     """Measure the corpus, and find the words and bigrams that are common in its chunks."""
 
-    def census(chunk: pa.RecordBatch) -> Columns:
-        tokens, _ = tokenize(chunk["text"])
-        found = [(np.zeros(1, np.uint64), np.array([len(tokens)]))]
-        for keys, least in ((tokens, 3), (combine(np.roll(tokens, 1), tokens), 10)):
-            keys, counts = np.unique(keys, return_counts=True)
-            found.append((keys[counts >= least], counts[counts >= least]))
-        keys, counts = map(np.concatenate, zip(*found))
-        return [np.repeat([0, 1, 2], [len(own) for own, _ in found]), keys.view(np.int64), counts]
-
-    counts = map_texts(docs.select("text"), census, "order int, key long, n long")
+    def census(rows: list[Row]) -> Iterator[tuple]:
+        tokens, _ = tokenize([row.text for row in rows])
+        yield 0, [0], [len(tokens)]
+        for order, keys, least in ((1, tokens, 3), (2, combine(np.roll(tokens, 1), tokens), 20)):
+            keys, counts = np.unique(keys.view(np.int64), return_counts=True)
+            yield order, keys[counts >= least].tolist(), counts[counts >= least].tolist()
+
+    # An RDD like the later steps: UDFs have Python workers of their own, which would sit idle.
+    found = docs.select("text").rdd.mapPartitions(_text_chunks).flatMap(census)
+    schema = "order int, key array<long>, n array<long>"
+    lists = docs.sparkSession.createDataFrame(found, schema, verifySchema=False)
+    counts = lists.select("order", F.inline(F.arrays_zip("key", "n")))
     totals = stage(counts.groupBy("order", "key").agg(F.sum("n").alias("n")), "census")
 
     def leading(order: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,24 +116,14 @@ def plan_layout(docs: DataFrame, shard_tokens: int) -> Layout:
 
 def deal_bigrams(docs: DataFrame, layout: Layout) -> RDD:
     """Shuffle each token of rows of (``doc_id``, ``text``, ``is_training``) to its shard."""
+    chunks = docs.rdd.mapPartitions(_text_chunks)
+    return deal(chunks.map(partial(_route, layout)), layout.n_shards)
 
-    def tables(rows: Iterable[Row]) -> Iterator[tuple]:
-        held, n_chars = [], 0
-        for row in rows:
-            held.append(row)
-            n_chars += len(row.text or "") + 8
-            if n_chars >= 2 * CHUNK_SIZE:
-                yield _route(layout, *zip(*held))
-                held, n_chars = [], 0
-        if held:
-            yield _route(layout, *zip(*held))
-
-    return deal(docs.rdd.mapPartitions(tables), layout.n_shards)
 
-
-def _route(layout: Layout, doc_ids: tuple, texts: tuple, is_training: tuple) -> tuple:
-    """The target shards and the columns (rarer word, other word, flags, text's id) of tokens."""
-    tokens, n_tokens = tokenize(pa.array(texts, pa.large_string()))
+def _route(layout: Layout, rows: list[Row]) -> Table:
+    """A row of (rarer word, other word, flags, text's id) for each token."""
+    doc_ids, texts, is_training = zip(*rows)
+    tokens, n_tokens = tokenize(texts)
     docs = np.repeat(np.array(doc_ids, np.int64).view(np.uint64), n_tokens)
     weights = np.repeat(np.array(is_training, np.uint64), n_tokens)
 
@@ -140,24 +149,37 @@ def _route(layout: Layout, doc_ids: tuple, texts: tuple, is_training: tuple) ->
     targets[hot] += mix(docs[hot]) % n_salts[kinds].astype(np.uint64)
 
     order = np.argsort(rarer)
-    rows = (rarer, other, weights << FLAG_BITS | IS_SCORED | flags, docs)
-    columns = np.array([np.append(row[order], more) for row, more in zip(rows, count_rows)])
-    return np.append(targets[order], count_targets) % layout.n_shards, columns
+    token_rows = (rarer, other, weights << FLAG_BITS | IS_SCORED | flags, docs)
+    columns = np.array([np.append(own[order], more) for own, more in zip(token_rows, count_rows)])
+    return Table(TOKENS, np.append(targets[order], count_targets) % layout.n_shards, columns)
+
+
+def owners(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard that adds up the figures of each word or text."""
+    return mix(keys) % n_shards
 
 
-def read_shard(blocks: Iterable, layout: Layout) -> Shard:
-    """Count the bigrams of one shard from its blocks."""
-    columns = gather(blocks)
+def read_shard(inbox: Inbox, layout: Layout) -> tuple[Shard, np.ndarray, np.ndarray]:
+    """Count the bigrams of a shard. Also returns the bigram and the text of each scored token."""
+    columns = inbox.take(TOKENS)
     flags = columns[2].astype(np.uint8)
     is_scored = flags & IS_SCORED > 0
-    (rarer, rare_codes), (other, other_codes) = pd.factorize(columns[0]), pd.factorize(columns[1])
-    rows, bigrams = pd.factorize(rarer << 32 | other << 1 | flags & IS_REVERSED)
+    (rarer, rare_codes), (other, other_codes) = number(columns[0]), number(columns[1])
+    cells = rarer.astype(np.int64) * len(other_codes) + other
+    rows, bigrams = number(cells << 1 | flags & IS_REVERSED)
+    counts = np.bincount(rows, columns[2] >> FLAG_BITS).astype(np.int64)
+    docs = columns[3][is_scored]
+    del columns, cells
     is_copy = np.zeros(len(bigrams), bool)
     is_copy[rows[flags & IS_COPY > 0]] = True
 
-    places, codes = pd.factorize(np.append(rare_codes, other_codes))
-    words = np.where(codes >> 63, codes, layout.common_words.take(codes.view(np.int64), mode="clip"))
-    rarer, other = places[bigrams >> 32], places[len(rare_codes) + (bigrams >> 1 & 0x7FFFFFFF)]
+    places, codes = number(np.append(rare_codes, other_codes))
+    common = layout.common_words.take(codes.view(np.int64), mode="clip")
+    words = np.where(codes >> 63, codes, common)
+    order = np.lexsort([words, owners(words, layout.n_shards)])
+    places = np.argsort(order).astype(np.int32)[places]
+
+    rarer, other = np.divmod(bigrams >> 1, len(other_codes))
+    rarer, other = places[rarer], places[len(rare_codes) + other]
     contexts, dishes = np.where(bigrams & IS_REVERSED, (rarer, other), (other, rarer))
-    counts = np.bincount(rows, columns[2] >> FLAG_BITS).astype(np.int64)
-    return Shard(words, contexts, dishes, counts, is_copy, rows[is_scored], columns[3][is_scored])
+    return Shard(words[order], contexts, dishes, counts, is_copy), rows[is_scored], docs

@@ -10,27 +10,43 @@ bigrams are independent, so shards resample theirs in parallel. Between sweeps t
 customers and tables by word. Only four totals reach the process that plans the job.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from pyspark import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.arrays import combine, mix
-from shelfpulse.llm.bigrams import Layout, Shard, deal_bigrams, plan_layout, read_shard
+from shelfpulse.llm.arrays import combine, mix, number
+from shelfpulse.llm.bigrams import (
+    TOKENS,
+    Layout,
+    Shard,
+    deal_bigrams,
+    owners,
+    plan_layout,
+    read_shard,
+)
 from shelfpulse.llm.seating import draw_tables, gamma
-from shelfpulse.llm.shards import deal, gather
+from shelfpulse.llm.shards import Inbox, Table, deal, inboxes
 
-# Log probabilities are summed as whole multiples of this, so that their order does not matter.
-LOG_UNIT = 2.0**-36
+# Log probabilities are summed as whole multiples of a unit, so that their order does not matter.
+# The model's is far below the sampler's noise.
+BASE_UNIT, MODEL_UNIT = 2.0**-36, 2.0**-16
 
 # Stands for a null id in the shuffles.
 NO_ID = -(2**63)
 
+SUMS_SCHEMA = "doc_id long, n_tokens long, n_unknown long, base long, model long"
+
+# Kinds of rows: what a shard keeps, what it tells the owners of words and texts, and their answers.
+WORDS, REPEATED = "words", "repeated bigrams"
+START, ADDED, SHARES = "starting figures", "added tables", "shares of scores"
+TOTALS, PARENT = "totals", "parts of the parent"
+
 
 class Prior(NamedTuple):
     """Discount (strictly between 0 and 1) and strength (above 0) of both levels, and a seed."""
@@ -82,42 +98,33 @@ def score_texts(
     null ids do, are each learnt and scored, and their figures add up. Without training rows every
     token has probability 1, and an empty table gives no rows. Other columns are not returned.
     """
+    if docs.isEmpty():
+        return _as_scores(docs.sparkSession.createDataFrame([], SUMS_SCHEMA), 0)
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
     layout = plan_layout(docs, shard_tokens)
     bigrams = deal_bigrams(docs.select(doc_id, "text", is_training.eqNullSafe(True)), layout)
+    totals, parents = _sample(bigrams, layout, prior, burn_in + n_samples)
 
-    def by_shard(first: RDD, *others: RDD) -> RDD:
-        """Each shard that has blocks in the first RDD, with a list of its blocks from each."""
-        zipped = first.values().glom().map(lambda blocks: [blocks])
-        for other in others:
-            zipped = zipped.zip(other.values().glom()).map(lambda pair: [*pair[0], pair[1]])
-        return zipped.mapPartitionsWithIndex(lambda i, own: ((i, *x) for x in own if x[0]))
+    sweeps = [Sweep(prior, sweep, parent) for sweep, parent in enumerate(parents, 1)][burn_in:]
+    shares = inboxes(TOKENS, bigrams, *totals[burn_in:]).map(partial(_score, layout, sweeps))
+    sums = inboxes(SHARES, deal(shares, layout.n_shards)).flatMap(_sum_by_doc)
+    return _as_scores(sums.toDF(SUMS_SCHEMA), parents[-1].n_tokens)
 
-    totals, parents = [], []
-    for sweep in range(1 + burn_in + n_samples):
-        sampler = Sweep(prior, sweep, parents[-1] if parents else None)
-        tallies = by_shard(bigrams, *totals[-1:]).map(partial(_tally, layout, sampler))
-        pooled = by_shard(deal(tallies, layout.n_shards)).values().map(partial(_pool, sampler))
-        totals.append(deal(pooled.keys(), layout.n_shards))
-        parents.append(Parent(*pooled.values().fold(np.zeros(4, np.int64), np.add).tolist()))
 
-    sweeps = [Sweep(prior, sweep, parent) for sweep, parent in enumerate(parents, 1)][burn_in:]
-    shares = by_shard(bigrams, *totals[burn_in:]).map(partial(_score, layout, sweeps))
-    sums = by_shard(deal(shares, layout.n_shards)).values().flatMap(_sum_by_doc)
-    scores = sums.toDF("doc_id long, n_tokens long, n_known long, base long, model long")
-    return scores.select(
+def _as_scores(sums: DataFrame, train_tokens: int) -> DataFrame:
+    return sums.select(
         F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"),
         "n_tokens",
-        "n_known",
-        F.lit(parents[-1].n_tokens).cast("long").alias("train_tokens"),
-        (-F.col("base") * LOG_UNIT).alias("base_score"),
-        (-F.col("model") * LOG_UNIT).alias("score"),
-        F.pow(10.0, F.col("model") * LOG_UNIT / F.col("n_tokens")).alias("perplexity"),
+        (F.col("n_tokens") - F.col("n_unknown")).alias("n_known"),
+        F.lit(train_tokens).cast("long").alias("train_tokens"),
+        (-F.col("base") * BASE_UNIT).alias("base_score"),
+        (-F.col("model") * MODEL_UNIT).alias("score"),
+        F.pow(10.0, F.col("model") * MODEL_UNIT / F.col("n_tokens")).alias("perplexity"),
     )
 
 
 class Sweep(NamedTuple):
-    """One Gibbs sweep, given the parent as the last one left it. The first seats dishes together."""
+    """One Gibbs sweep, given the parent as the last one left it. Number 0 is the start."""
 
     prior: Prior
     number: int
@@ -126,16 +133,16 @@ class Sweep(NamedTuple):
     def seat_contexts(self, shard: Shard, totals: Totals) -> np.ndarray:
         """The tables of each bigram."""
         prior, parent = self.prior, self.parent
-        shares = gamma(_parent_weights(prior, parent, totals), self._keys(shard.words, 0))
-        probabilities = shares / (prior.parent_strength + parent.customers)
-        urges = gamma(prior.strength / prior.discount + totals.tables, self._keys(shard.words, 1))
 
-        tables, free = np.minimum(shard.counts, 1), np.flatnonzero(shard.counts > 1)
-        contexts, dishes = shard.contexts[free], shard.dishes[free]
-        weights = prior.discount * urges[contexts] * probabilities[dishes]
-        keys = self._keys(combine(shard.words[contexts], shard.words[dishes]), 2)
-        tables[free] = draw_tables(shard.counts[free], weights, prior.discount, keys)
-        return tables
+        def gamma_of(places: np.ndarray, shapes: np.ndarray, purpose: int) -> np.ndarray:
+            at, used = number(places)
+            return gamma(shapes[used], self._keys(shard.words[used], purpose))[at]
+
+        shares = gamma_of(shard.dishes, _parent_weights(prior, parent, totals), 0)
+        urges = gamma_of(shard.contexts, prior.strength / prior.discount + totals.tables, 1)
+        weights = prior.discount * urges * shares / (prior.parent_strength + parent.customers)
+        keys = self._keys(combine(shard.words[shard.contexts], shard.words[shard.dishes]), 2)
+        return draw_tables(shard.counts, weights, prior.discount, keys)
 
     def seat_parent(self, words: np.ndarray, customers: np.ndarray) -> np.ndarray:
         """The parent's tables for each word."""
@@ -164,60 +171,113 @@ def _sum_by(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return sums
 
 
-def _read_totals(blocks: Iterable, shard: Shard) -> Totals:
-    columns = gather(blocks)
-    return Totals(*columns[1:, pd.Index(columns[0]).get_indexer(shard.words)].astype(float))
+def _sample(
+    bigrams: RDD, layout: Layout, prior: Prior, n_sweeps: int
+) -> tuple[list[RDD], list[Parent]]:
+    """The shards' :class:`Totals` and the parent, at the start and after each sweep.
+
+    At the start every bigram has one table. Only those seen twice can ever have more, so the
+    sweeps work on them alone and report the tables that they add.
+    """
+    start = deal(inboxes(TOKENS, bigrams).flatMap(partial(_open, layout)), layout.n_shards)
+    totals, parents = [], []
+    for sweep_number in range(1 + n_sweeps):
+        sweep, added = Sweep(prior, sweep_number, parents[-1] if parents else None), []
+        if totals:
+            tallies = inboxes(WORDS, start, totals[-1]).map(partial(_reseat, layout, sweep))
+            added = [deal(tallies, layout.n_shards)]
+        pooled = inboxes(START, start, *added).flatMap(partial(_pool, sweep))
+        totals.append(deal(pooled, layout.n_shards))
+        sums = inboxes(PARENT, totals[-1]).flatMap(lambda inbox: inbox.take(PARENT).sum(axis=1))
+        parents.append(Parent(*bigrams.context.runJob(sums, partial(map, int), [0])))
+    return totals, parents
+
+
+def _sum_by_word(shard: Shard, *figures: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    return [_sum_by(places, own * ~shard.is_copy, len(shard.words)) for places, own in figures]
+
+
+def _addressed(inbox: Inbox, *columns: np.ndarray) -> np.ndarray:
+    """Put an address before each word's figures: its shard and its place there."""
+    return np.array([np.arange(len(columns[0]), dtype=np.uint64) | inbox.shard << 32, *columns])
+
+
+def _by_address(inbox: Inbox, kind: Hashable) -> np.ndarray:
+    columns = inbox.take(kind)
+    return columns.take(np.argsort(columns[0], kind="stable"), axis=1)
 
 
-def _tally(layout: Layout, sweep: Sweep, inputs: tuple) -> tuple:
-    """Resample a shard, and send its part of each word's figures to the word's owner."""
-    number, blocks, *last_totals = inputs
-    shard = read_shard(blocks, layout)
-    tables = np.minimum(shard.counts, 1)
-    if last_totals:
-        tables = sweep.seat_contexts(shard, _read_totals(last_totals[0], shard))
-    figures = ((shard.dishes, shard.counts), (shard.contexts, tables), (shard.dishes, tables))
-    sums = (_sum_by(words, own * ~shard.is_copy, len(shard.words)) for words, own in figures)
-    columns = np.array([np.full_like(shard.words, number), shard.words, *sums])
-    return mix(shard.words) % layout.n_shards, columns
+def _totals_after(inbox: Inbox, sweep_number: int) -> Totals:
+    return Totals(*_by_address(inbox, (TOTALS, sweep_number))[1:].astype(float))
 
 
-def _pool(sweep: Sweep, blocks: Iterable) -> tuple[tuple, np.ndarray]:
+def _open(layout: Layout, inbox: Inbox) -> Iterator[Table]:
+    """Tell the owners how a shard's words start, and keep what the sweeps need of the shard."""
+    shard = read_shard(inbox, layout)[0]
+    seen = shard.counts > 0
+    figures = (shard.contexts, seen), (shard.dishes, seen), (shard.dishes, shard.counts)
+    tallies = _addressed(inbox, *_sum_by_word(shard, *figures), shard.words)
+    yield Table(START, owners(shard.words, layout.n_shards), tallies)
+    repeated = np.array(shard.take(shard.counts > 1)[1:], np.uint64)
+    for kind, columns in ((WORDS, _addressed(inbox, shard.words)), (REPEATED, repeated)):
+        yield Table(kind, np.full(columns.shape[1], inbox.shard), columns)
+
+
+def _reseat(layout: Layout, sweep: Sweep, inbox: Inbox) -> Table:
+    """The tables that a shard's repeated bigrams have beyond their first, summed by word."""
+    repeated = inbox.take(REPEATED) if REPEATED in inbox.blocks else np.zeros((4, 0))
+    *bigrams, is_copy = repeated.astype(np.int64)
+    shard = Shard(_by_address(inbox, WORDS)[1], *bigrams, is_copy > 0)
+    added = sweep.seat_contexts(shard, _totals_after(inbox, sweep.number - 1)) - 1
+    figures = _sum_by_word(shard, (shard.contexts, added), (shard.dishes, added))
+    return Table(ADDED, owners(shard.words, layout.n_shards), _addressed(inbox, *figures))
+
+
+def _pool(sweep: Sweep, inbox: Inbox) -> Iterator[Table]:
     """The totals of an owner's words for the shards that have them, and its part of the parent."""
-    senders, prints, *figures = gather(blocks)
-    places, words = pd.factorize(prints)
-    counts, tables, customers = (_sum_by(places, own, len(words)).view(np.int64) for own in figures)
+    columns = _by_address(inbox, START)
+    if sweep.number:
+        columns[1:3] += _by_address(inbox, ADDED)[1:]
+    addresses, *figures, prints = columns
+    places, words = number(prints)
+    tables, customers, counts = (_sum_by(places, own, len(words)).view(np.int64) for own in figures)
     parent_tables = sweep.seat_parent(words, customers)
     totals = np.array([counts, tables, customers, parent_tables], np.uint64)
-    parent = np.sum([counts, counts > 0, customers, parent_tables], axis=1)
-    return (senders, np.vstack([prints, totals[:, places]])), parent
+    yield Table((TOTALS, sweep.number), addresses >> 32, np.vstack([addresses, totals[:, places]]))
+    parent = np.sum([counts, counts > 0, customers, parent_tables], axis=1, keepdims=True)
+    yield Table(PARENT, np.zeros(1, np.uint64), parent.astype(np.uint64))
 
 
-def _score(layout: Layout, sweeps: Sequence[Sweep], inputs: tuple) -> tuple:
+def _score(layout: Layout, sweeps: Sequence[Sweep], inbox: Inbox) -> Table:
     """A shard's part of each text's figures. Seatings are drawn again rather than stored."""
-    _, blocks, *history = inputs
-    shard = read_shard(blocks, layout)
-    probabilities, totals = np.zeros(len(shard.counts)), _read_totals(history[0], shard)
-    for sweep, (prior, _, parent), outcome in zip(sweeps, sweeps[1:], history[1:]):
-        tables, totals = sweep.seat_contexts(shard, totals), _read_totals(outcome, shard)
+    shard, token_bigrams, token_docs = read_shard(inbox, layout)
+    is_free, tables = shard.counts > 1, np.minimum(shard.counts, 1)
+    probabilities, totals = np.zeros(len(tables)), _totals_after(inbox, sweeps[0].number - 1)
+    for sweep, (prior, _, parent) in pairwise(sweeps):
+        tables[is_free] = sweep.seat_contexts(shard.take(is_free), totals)
+        totals = _totals_after(inbox, sweep.number)
         shared = _parent_weights(prior, parent, totals) / (prior.parent_strength + parent.customers)
         to_parent = prior.strength + prior.discount * totals.tables
         weights = shard.counts - prior.discount * tables
         weights += to_parent[shard.contexts] * shared[shard.dishes]
         probabilities += weights / (prior.strength + totals.counts)[shard.contexts]
 
-    counts = totals.counts[shard.dishes]
-    base = (counts + 0.5) / (parent.n_tokens + 0.5 * (parent.n_words + 1))
-    surprises = (np.rint(-np.log10(p) / LOG_UNIT) for p in (base, probabilities / len(sweeps[1:])))
-    places, docs = pd.factorize(shard.token_docs)
-    figures = (np.ones(len(counts), bool), counts > 0, *surprises)
-    sums = np.array([docs, *(_sum_by(places, x[shard.token_bigrams], len(docs)) for x in figures)])
+    token_dishes = shard.dishes[token_bigrams]
+    base = (totals.counts + 0.5) / (parent.n_tokens + 0.5 * (parent.n_words + 1))
+    figures = (
+        (np.ones(len(base)), token_dishes),
+        (totals.counts == 0, token_dishes),
+        (np.rint(-np.log10(base) / BASE_UNIT), token_dishes),
+        (np.rint(-np.log10(probabilities / (len(sweeps) - 1)) / MODEL_UNIT), token_bigrams),
+    )
+    places, docs = number(token_docs)
+    sums = np.array([docs, *(_sum_by(places, own[at], len(docs)) for own, at in figures)])
     sums = sums[:, np.argsort(docs)]
-    return mix(sums[0]) % layout.n_shards, sums
+    return Table(SHARES, owners(sums[0], layout.n_shards), sums)
 
 
-def _sum_by_doc(blocks: Iterable) -> Iterator[list[int]]:
-    ids, *figures = gather(blocks)
-    places, docs = pd.factorize(ids)
+def _sum_by_doc(inbox: Inbox) -> list[list[int]]:
+    ids, *figures = inbox.take(SHARES)
+    places, docs = number(ids)
     sums = np.array([docs, *(_sum_by(places, own, len(docs)) for own in figures)])
-    return iter(sums.view(np.int64).T.tolist())
+    return sums.view(np.int64).T.tolist()

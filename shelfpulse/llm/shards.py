@@ -4,9 +4,11 @@ A Spark row costs several times the few bytes that such a row holds. These are R
 jobs can read an RDD's shuffle again, while a DataFrame would have to store a second copy.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections import defaultdict
+from collections.abc import Hashable, Iterable, Iterator
+from functools import partial, reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import zstandard
@@ -19,52 +21,83 @@ from shelfpulse.llm.arrays import run_bounds
 FAN_OUT = 1024
 
 
-def deal(tables: RDD, n_shards: int, fan_out: int = FAN_OUT) -> RDD:
-    """Turn (targets, columns) tables into (shard, block) pairs, with shard i in partition i.
+class Table(NamedTuple):
+    """Rows of one kind, as a matrix of unsigned 64-bit columns, and the shard of each row."""
 
-    ``columns`` is a matrix with a row of unsigned 64-bit integers for each column.
-    """
+    kind: Hashable
+    targets: np.ndarray
+    columns: np.ndarray
+
+
+class Inbox:
+    """The blocks that have reached one shard."""
+
+    def __init__(self, shard: int, blocks: Iterable[tuple]) -> None:
+        self.shard, self.blocks = shard, defaultdict(list)
+        for _, (kind, *block) in blocks:
+            self.blocks[kind].append(block)
+
+    def take(self, kind: Hashable) -> np.ndarray:
+        """Remove the rows of one kind, and return their columns."""
+        blocks, unzip = self.blocks.pop(kind), zstandard.ZstdDecompressor().decompress
+        sizes = [size for size, _, _ in blocks]
+        columns = np.zeros((len(blocks[0][1]), sum(sizes), 8), np.uint8)
+        for (size, widths, data), end in zip(blocks, np.cumsum(sizes)):
+            planes = np.frombuffer(unzip(data), np.uint8).reshape(-1, size)
+            for (column, place), plane in zip(_used_bytes(widths), planes):
+                columns[column, end - size : end, place] = plane
+        return columns.view("<u8")[:, :, 0]
+
+
+def deal(tables: RDD, n_shards: int, fan_out: int = FAN_OUT) -> RDD:
+    """Shuffle an RDD of :class:`Table` into blocks, with those of shard i in partition i."""
     strides = [1]
     while strides[-1] * fan_out < n_shards:
         strides.append(strides[-1] * fan_out)
     for stride in reversed(strides):
         blocks = tables.mapPartitionsWithIndex(partial(_cut, stride, n_shards))
         blocks = blocks.partitionBy(n_shards, int)
-        tables = blocks.values().mapPartitions(_forward)
+        tables = blocks.mapPartitionsWithIndex(_forward)
     return blocks
 
 
-def gather(blocks: Iterable[tuple[int, bytes]]) -> np.ndarray:
-    """The columns of one or more blocks."""
-    blocks, unzip = list(blocks), zstandard.ZstdDecompressor().decompress
-    n_columns = blocks[0][0]
-    sizes = [zstandard.frame_content_size(data) // (8 * n_columns) for _, data in blocks]
-    columns = np.empty((n_columns, sum(sizes), 8), np.uint8)
-    for (_, data), end, size in zip(blocks, np.cumsum(sizes), sizes):
-        planes = np.frombuffer(unzip(data), np.uint8).reshape(8, n_columns, size)
-        for place, plane in enumerate(planes):
-            columns[:, end - size : end, place] = plane
-    return columns.view("<u8")[:, :, 0]
+def inboxes(kind: Hashable, *dealt: RDD) -> RDD:
+    """The :class:`Inbox` of each shard that has rows of some kind, over several shuffles.
+
+    A union of equally partitioned RDDs merges their partitions and needs a single Python worker,
+    where zipping them would start two for each.
+    """
+    merged = reduce(RDD.union, dealt)
+    opened = merged.mapPartitionsWithIndex(lambda shard, blocks: [Inbox(shard, blocks)])
+    return opened.filter(lambda inbox: kind in inbox.blocks)
 
 
-def _cut(stride: int, n_shards: int, task: int, tables: Iterable[tuple]) -> Iterator[tuple]:
+def _used_bytes(widths: list[int]) -> list[tuple[int, int]]:
+    return [(column, place) for column, width in enumerate(widths) for place in range(width)]
+
+
+def _cut(stride: int, n_shards: int, task: int, tables: Iterable[Table]) -> Iterator[tuple]:
     """Send each row to a shard among the ``stride`` ones around its target."""
     compress = zstandard.ZstdCompressor(1).compress
-    for targets, columns in tables:
+    for kind, targets, columns in tables:
         if stride > 1:
             columns = np.vstack([targets.astype(np.uint64), columns])
         ranges = targets // stride
         # A task's ranges are few, and 16-bit values are sorted in linear time.
         order = np.argsort(ranges.astype(np.uint16), kind="stable")
-        for start, end in pairwise(run_bounds(ranges[order])):
+
+        # Bytes of equal significance compress far better side by side.
+        widths = [(int(most).bit_length() + 7) // 8 for most in columns.max(axis=1, initial=1)]
+        octets = columns.take(order, axis=1).astype("<u8", copy=False)[:, :, None].view(np.uint8)
+        planes = np.array([octets[column, :, place] for column, place in _used_bytes(widths)])
+        for start, end in pairwise(run_bounds(ranges[order]).tolist()):
             first = int(ranges[order[start]]) * stride
-            own = np.ascontiguousarray(columns.take(order[start:end], axis=1), "<u8")
-            # Bytes of equal significance compress far better side by side.
-            planes = own.view(np.uint8).reshape(-1, 8).T.tobytes()
-            yield first + task % min(stride, n_shards - first), (len(own), compress(planes))
+            block = (kind, end - start, widths, compress(planes[:, start:end].copy()))
+            yield first + task % min(stride, n_shards - first), block
 
 
-def _forward(blocks: Iterable[tuple[int, bytes]]) -> Iterator[tuple]:
-    if blocks := list(blocks):
-        columns = gather(blocks)
-        yield columns[0], columns[1:]
+def _forward(shard: int, blocks: Iterable[tuple]) -> Iterator[Table]:
+    inbox = Inbox(shard, blocks)
+    for kind in list(inbox.blocks):
+        columns = inbox.take(kind)
+        yield Table(kind, columns[0], columns[1:])

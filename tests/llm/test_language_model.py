@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfpulse.llm import queries, seating
 from shelfpulse.llm.arrays import mix
 from shelfpulse.llm.language_model import Prior, score_texts
-from shelfpulse.llm.shards import deal, gather
+from shelfpulse.llm.shards import Table, deal, inboxes
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force, corpora
 
@@ -87,9 +87,10 @@ def test_stirling_numbers_of_three_customers():
 @pytest.mark.parametrize("fan_out", [2, 100])
 def test_rows_reach_their_shard_in_any_number_of_hops(spark, fan_out):
     values = np.arange(60, dtype=np.uint64).reshape(3, 1, 20)
-    tables = spark.sparkContext.parallelize([(own[0] % 5, own) for own in values], 3)
-    for shard, blocks in enumerate(deal(tables, 5, fan_out).values().glom().collect()):
-        assert sorted(gather(blocks)[0]) == list(range(shard, 60, 5))
+    tables = spark.sparkContext.parallelize(values, 3).map(lambda own: Table("n", own[0] % 5, own))
+    dealt = inboxes("n", deal(tables, 5, fan_out))
+    arrived = dealt.map(lambda inbox: (inbox.shard, sorted(inbox.take("n")[0].tolist())))
+    assert arrived.collect() == [(shard, list(range(shard, 60, 5))) for shard in range(5)]
 
 
 def test_scores_match_the_textbook_sampler(spark):
