@@ -165,11 +165,10 @@ def read_shard(inbox: Inbox, layout: Layout) -> tuple[Shard, np.ndarray, np.ndar
     flags = columns[2].astype(np.uint8)
     is_scored = flags & IS_SCORED > 0
     (rarer, rare_codes), (other, other_codes) = number(columns[0]), number(columns[1])
-    cells = rarer.astype(np.int64) * len(other_codes) + other
-    rows, bigrams = number(cells << 1 | flags & IS_REVERSED)
-    counts = np.bincount(rows, columns[2] >> FLAG_BITS).astype(np.int64)
-    docs = columns[3][is_scored]
-    del columns, cells
+    weights, docs = (columns[2] >> FLAG_BITS).astype(np.uint32), columns[3][is_scored]
+    del columns
+    rows, bigrams = number((rarer * np.int64(len(other_codes)) + other) << 1 | flags & IS_REVERSED)
+    counts = np.bincount(rows, weights).astype(np.int64)
     is_copy = np.zeros(len(bigrams), bool)
     is_copy[rows[flags & IS_COPY > 0]] = True
 

@@ -7,7 +7,7 @@ jobs can read an RDD's shuffle again, while a DataFrame would have to store a se
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -77,23 +77,28 @@ def _used_bytes(widths: list[int]) -> list[tuple[int, int]]:
 
 
 def _cut(stride: int, n_shards: int, task: int, tables: Iterable[Table]) -> Iterator[tuple]:
+    # Unlike a loop, this lets go of each table before the next one is made.
+    return chain.from_iterable(map(partial(_cut_table, stride, n_shards, task), tables))
+
+
+def _cut_table(stride: int, n_shards: int, task: int, table: Table) -> Iterator[tuple]:
     """Send each row to a shard among the ``stride`` ones around its target."""
+    kind, targets, columns = table
+    if stride > 1:
+        columns = np.vstack([targets.astype(np.uint64), columns])
+    ranges = targets // stride
+    # A task's ranges are few, and 16-bit values are sorted in linear time.
+    order = np.argsort(ranges.astype(np.uint16), kind="stable")
+
+    # Bytes of equal significance compress far better side by side.
+    widths = [(int(most).bit_length() + 7) // 8 for most in columns.max(axis=1, initial=1)]
+    octets = columns.take(order, axis=1).astype("<u8", copy=False)[:, :, None].view(np.uint8)
+    planes = np.array([octets[column, :, place] for column, place in _used_bytes(widths)])
     compress = zstandard.ZstdCompressor(1).compress
-    for kind, targets, columns in tables:
-        if stride > 1:
-            columns = np.vstack([targets.astype(np.uint64), columns])
-        ranges = targets // stride
-        # A task's ranges are few, and 16-bit values are sorted in linear time.
-        order = np.argsort(ranges.astype(np.uint16), kind="stable")
-
-        # Bytes of equal significance compress far better side by side.
-        widths = [(int(most).bit_length() + 7) // 8 for most in columns.max(axis=1, initial=1)]
-        octets = columns.take(order, axis=1).astype("<u8", copy=False)[:, :, None].view(np.uint8)
-        planes = np.array([octets[column, :, place] for column, place in _used_bytes(widths)])
-        for start, end in pairwise(run_bounds(ranges[order]).tolist()):
-            first = int(ranges[order[start]]) * stride
-            block = (kind, end - start, widths, compress(planes[:, start:end].copy()))
-            yield first + task % min(stride, n_shards - first), block
+    for start, end in pairwise(run_bounds(ranges[order]).tolist()):
+        first = int(ranges[order[start]]) * stride
+        block = (kind, end - start, widths, compress(planes[:, start:end].copy()))
+        yield first + task % min(stride, n_shards - first), block
 
 
 def _forward(shard: int, blocks: Iterable[tuple]) -> Iterator[Table]:
