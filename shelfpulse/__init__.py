@@ -9,4 +9,4 @@ The layers, from the bottom up:
 - ``jobs`` and ``streaming``: restartable work that writes tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.columns import WEIGHT, ColumnLike, as_column
+from shelfpulse.limits import shuffle_partitions
 
 MIN_REPEAT_CHUNK = 10_000
 
@@ -43,7 +44,7 @@ def repeat_rows(df: DataFrame, times: ColumnLike, number: str | None = None) ->
     starts = F.sequence(F.lit(1).cast("bigint"), F.col("_times"), chunk)
     chunks = counted.withColumn("_start", F.explode(starts))
     # An explicit number keeps adaptive execution from merging the small chunk rows again.
-    n_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = shuffle_partitions(df.sparkSession)
     copies = F.sequence("_start", F.least(F.col("_start") + chunk - 1, F.col("_times")))
     return (
         chunks.repartition(n_partitions, *df.columns, "_start")

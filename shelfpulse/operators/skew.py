@@ -1,4 +1,4 @@
-"""Finding the groups that are too large for one task."""
+"""Finding the groups and join keys that are too large for one task, and spreading them out."""
 
 from collections.abc import Callable, Sequence
 from typing import Literal, NamedTuple
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfpulse.columns import WEIGHT
 from shelfpulse.functions.aggregates import row_count
-from shelfpulse.limits import max_group_rows
+from shelfpulse.limits import max_group_rows, shuffle_partitions
 from shelfpulse.operators.rows import collapse, repeat_rows, without_nulls
 from shelfpulse.workspace import broadcast_within_limit, materialize
 
@@ -97,16 +97,12 @@ def balanced_join(
     return ordinary_left.join(ordinary_right, keys, how).unionByName(tiled.drop("_across", "_down"))
 
 
-def _n_tasks(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _tile_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """The keys whose output overloads a task, and into how many parts each side is cut."""
     matches = _group_sizes(right, keys).where(F.col("_size") > FEW_MATCHES).toDF(*keys, "_matches")
     n_left, n_right = F.coalesce("_size", F.lit(1)).cast("double"), F.col("_matches")
     wanted = F.ceil(n_left * n_right / max_group_rows(left.sparkSession))
-    n_tiles = F.least(wanted, F.lit(TILES_PER_TASK * _n_tasks(left)))
+    n_tiles = F.least(wanted, F.lit(TILES_PER_TASK * shuffle_partitions(left.sparkSession)))
     # Square tiles need the fewest copies of rows.
     across = F.least(F.ceil(F.sqrt(n_tiles * n_left / n_right)), n_tiles)
     hot = matches.join(_group_sizes(left, keys), keys, "left").where(n_tiles > 1)
@@ -126,5 +122,5 @@ def _deal_to_tiles(
         .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         .drop(WEIGHT, "_number")
         # An explicit number keeps adaptive execution from merging the small inputs again.
-        .repartition(_n_tasks(df), *keys, "_across", "_down")
+        .repartition(shuffle_partitions(df.sparkSession), *keys, "_across", "_down")
     )
