@@ -57,12 +57,12 @@ def fit_classifier(
     labelled = docs.select("doc_id", "text").join(classes, "doc_id")
     counts = _count_features(labelled)
 
-    # Finding the last ticket from the ids alone keeps all other texts out of the shuffle.
+    # Finding the first losing ticket from the ids alone keeps the other texts out of the shuffle.
     ticket = F.xxhash64("doc_id")
-    drawn = labelled.select(ticket.alias("ticket")).orderBy("ticket").limit(max_svm_rows)
-    last_ticket = drawn.agg(F.max("ticket")).first()[0]
-    sample = labelled.where(ticket <= F.lit(last_ticket)).repartition(1)
-    sample = sample.sortWithinPartitions(ticket, "text").limit(max_svm_rows)
+    drawn = labelled.select(ticket.alias("ticket")).orderBy("ticket").limit(max_svm_rows + 1)
+    n_drawn, last_ticket = drawn.agg(F.count("*"), F.max("ticket")).first()
+    sample = labelled.where(ticket < last_ticket) if n_drawn > max_svm_rows else labelled
+    sample = sample.repartition(1).sortWithinPartitions(ticket, "text")
     fitted = map_batches(sample, partial(_fit_svm, counts, cost), "feature int, weight double")
 
     features, values = fitted.toArrow().columns
