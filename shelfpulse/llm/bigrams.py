@@ -17,8 +17,9 @@ from pyspark import RDD
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from shelfpulse.limits import shuffle_partitions
 from shelfpulse.llm.arrays import bounds_of, combine, mix, number, segment_ids
-from shelfpulse.llm.batches import CHUNK_SIZE, shuffle_partitions
+from shelfpulse.llm.batches import CHUNK_SIZE
 from shelfpulse.llm.shards import Inbox, Table, deal
 from shelfpulse.llm.words import split_words
 from shelfpulse.workspace import stage

@@ -108,7 +108,7 @@ def score_texts(
     sweeps = [Sweep(prior, sweep, parent) for sweep, parent in enumerate(parents, 1)][burn_in:]
     shares = inboxes(TOKENS, bigrams, *totals[burn_in:]).map(partial(_score, layout, sweeps))
     sums = inboxes(SHARES, deal(shares, layout.n_shards)).flatMap(_sum_by_doc)
-    return _as_scores(sums.toDF(SUMS_SCHEMA), parents[-1].n_tokens)
+    return _as_scores(docs.sparkSession.createDataFrame(sums, SUMS_SCHEMA), parents[-1].n_tokens)
 
 
 def _as_scores(sums: DataFrame, train_tokens: int) -> DataFrame:

@@ -1,12 +1,14 @@
 """Spaced seeds find every leak that aligning all words finds, without Python in the plan."""
 
+import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
 
-from shelfpulse.llm import queries
+from shelfpulse.llm import joins, queries
 from shelfpulse.llm.decontamination import Seeds, flag_contamination
+from shelfpulse.workspace import stage
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force, corpora
 
@@ -74,3 +76,15 @@ def test_query_on_the_sample_corpus(spark, small_dir):
     assert any(n for _, _, n in leaks)
     expected = [(doc_id, n > 0, len(found), n) for doc_id, found, n in leaks]
     assert_same_rows(queries.benchmark_contamination(spark, small_dir), expected)
+
+
+def test_no_step_runs_python_on_the_executors(spark, small_dir, monkeypatch, capsys):
+    def explain_and_stage(df, purpose):
+        df.explain()
+        return stage(df, purpose)
+
+    monkeypatch.setattr(joins, "stage", explain_and_stage)
+    queries.benchmark_contamination(spark, small_dir).explain()
+    plans = capsys.readouterr().out
+    assert "regexp_extract_all" in plans
+    assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plans)
