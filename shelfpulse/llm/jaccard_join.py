@@ -2,16 +2,17 @@
 
 1. Documents with equal shingle sets become one *text*, which is filed in every trie.
 2. The tries are cut into subtrees, large subtrees into tiles, and tasks search those.
-3. Each text lives in a *block* of bounded size, with others from its largest subtree. It is sent
-   once to each block that holds a candidate of its own, and compared exactly with all of it.
-4. A block reports link counts and a spanning forest, whose components are the classes.
+3. Each text has a *home*, a block of bounded size that it shares with others from its largest
+   subtree. For every two homes, the texts that have a candidate in the other one meet, and are
+   compared exactly. A text thus travels once per home of its candidates, not once per candidate.
+4. A meeting reports link counts and a spanning forest, whose components are the classes.
 
 So a large group of near copies is spread over many tasks, and its pairs never become rows.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
-from itertools import chain, groupby, islice
+from itertools import groupby, islice
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -21,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.arrays import bounds_of, list_array, run_bounds, segment_ids, utf8
+from shelfpulse.llm.arrays import bounds_of, list_array, number, run_bounds, segment_ids, utf8
 from shelfpulse.llm.batches import (
     ROW_KEY,
     Columns,
@@ -45,9 +46,10 @@ SHINGLES_PER_PLACE = 2_000
 
 
 class Arrival(NamedTuple):
-    """A text in a block, which is its home unless it is a visitor."""
+    """A text at the meeting of two homes, or of one. The texts of the greater home are visitors."""
 
-    block: int
+    lesser_home: int
+    greater_home: int
     is_visitor: bool
     node: bytes
     n_copies: int
@@ -103,9 +105,9 @@ def _classify(docs: DataFrame, forest: Forest, n: int, block_size: int) -> DataF
     )
     texts = stage(texts, "texts")
 
-    visits = stage_hash_side(_plan_visits(texts, forest, block_size), "blocks")
+    visits = stage_hash_side(_plan_visits(texts, forest, block_size), "homes")
     fetched = keyed.select(*ROW_KEY, "text").join(visits, ROW_KEY).dropDuplicates(ROW_KEY)
-    findings = stage(_compare_in_blocks(fetched, forest.threshold, n), "findings")
+    findings = stage(_compare(fetched, forest.threshold, n), "findings")
     classes = stage_hash_side(_summarise_classes(texts, findings))
 
     key, leading_key = (F.col(row).dropFields("lacks_id") for row in ("row", "leader"))
@@ -132,7 +134,7 @@ def _part(n_places: Column, block_size: int) -> tuple[Column, Column]:
 
 
 def _plan_visits(texts: DataFrame, forest: Forest, block_size: int) -> DataFrame:
-    """Each text that has candidates, with its ``home`` block and all ``blocks`` that it goes to."""
+    """Each text that has candidates, with its own ``home`` and their ``homes``."""
     label_bytes, prefix_bytes = 2 * forest.depth, 2 * forest.subtree_depth()
     tree = F.explode(F.sequence(F.lit(0), F.lit(forest.n_trees - 1)))
     prefix = F.substring("signature", F.col("tree") * label_bytes + 1, prefix_bytes)
@@ -159,33 +161,37 @@ def _plan_visits(texts: DataFrame, forest: Forest, block_size: int) -> DataFrame
         tiled.select(tile, "tree", "node", "size", "signature", "home"),
         "tile",
         partial(_search_tiles, forest),
-        "node binary, home long, blocks array<long>",
+        "node binary, home long, homes array<long>",
     )
-    blocks = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks")
-    visits = found.groupBy("node").agg(F.first("home").alias("home"), blocks)
+    homes = F.array_distinct(F.flatten(F.collect_set("homes"))).alias("homes")
+    visits = found.groupBy("node").agg(F.first("home").alias("home"), homes)
     return visits.join(texts.select("node", "n_copies", "row.*").drop("lacks_id"), "node")
 
 
 def _search_tiles(forest: Forest, leaves: pa.RecordBatch) -> Columns:
-    """The blocks that each leaf must go to. Candidates meet in the lesser of their two homes."""
+    """Each leaf that has candidates in its tile, with their homes."""
     signatures = utf8(leaves["signature"])[0].view("<u2").reshape(len(leaves), -1)
     tiles, trees, sizes = (leaves[name].to_numpy() for name in ("tile", "tree", "size"))
-    blocks, homes = np.unique(leaves["home"].to_numpy(), return_inverse=True)
+    places, homes = number(leaves["home"].to_numpy())
     trips = [np.empty(0, np.int64)]
     for a, b in forest.candidates(tiles, trees, signatures, sizes):
-        meeting = np.minimum(homes[a], homes[b])
-        trips += [a * len(blocks) + meeting, b * len(blocks) + meeting]
+        trips += [a * len(homes) + places[b], b * len(homes) + places[a]]
     trips = np.sort(np.concatenate(trips))
-    rows, targets = np.divmod(trips[run_bounds(trips)[:-1]], len(blocks))
+    rows, targets = np.divmod(trips[run_bounds(trips)[:-1]], len(homes))
     bounds = run_bounds(rows)
     travellers = leaves.select(["node", "home"]).take(rows[bounds[:-1]])
-    return [*travellers.columns, list_array(blocks[targets], bounds)]
+    return [*travellers.columns, list_array(homes[targets], bounds)]
 
 
-def _compare_in_blocks(texts: DataFrame, threshold: float, n: int) -> DataFrame:
+def _compare(texts: DataFrame, threshold: float, n: int) -> DataFrame:
     """Rows of a ``node``, a ``partner`` in its class, and a share of its ``n_links``."""
-    sent = texts.withColumn("block", F.explode("blocks")).select(
-        "block", (F.col("block") != F.col("home")).alias("is_visitor"), "node", "n_copies", "text"
+    meeting = {"lesser_home": F.least("home", "other"), "greater_home": F.greatest("home", "other")}
+    sent = (
+        texts.withColumn("other", F.explode("homes"))
+        .withColumns({**meeting, "is_visitor": F.col("home") > F.col("other")})
+        .select(*meeting, "is_visitor", "node", "n_copies", "text")
+        .repartition(*meeting)
+        .sortWithinPartitions(*meeting, "is_visitor", "node")
     )
 
     def arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrival]:
@@ -194,21 +200,18 @@ def _compare_in_blocks(texts: DataFrame, threshold: float, n: int) -> DataFrame:
             yield from map(Arrival, *details, shingle_sets(chunk["text"], n))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        blocks = groupby(arrivals(batches), key=attrgetter("block"))
-        findings = (found for _, block in blocks for found in _link_block(block, threshold))
+        meetings = groupby(arrivals(batches), key=attrgetter("lesser_home", "greater_home"))
+        findings = (found for _, own in meetings for found in _link(list(own), threshold))
         while rows := list(islice(findings, 10_000)):
             yield list(zip(*rows))
 
-    residents_first = sent.repartition("block").sortWithinPartitions("block", "is_visitor", "node")
-    return map_batches(residents_first, compare, "node binary, partner binary, n_links long")
+    return map_batches(sent, compare, "node binary, partner binary, n_links long")
 
 
-def _link_block(block: Iterable[Arrival], threshold: float) -> Iterator[tuple[bytes, bytes, int]]:
-    """Hold a block's residents, and compare them with each other and with one visitor at a time."""
-    parties = groupby(block, key=attrgetter("is_visitor"))
-    residents = list(next(parties)[1])
-    visitors = (visitor for _, party in parties for visitor in party)
-
+def _link(meeting: list[Arrival], threshold: float) -> Iterator[tuple[bytes, bytes, int]]:
+    """Compare each visitor with all residents, or in a single home each with the earlier ones."""
+    residents = [text for text in meeting if not text.is_visitor]
+    first = len(residents) if meeting[-1].is_visitor else 0
     sets = [resident.shingles for resident in residents]
     sizes, copies = np.array([(len(text.shingles), text.n_copies) for text in residents]).T
     known, places = np.unique(np.concatenate(sets), return_inverse=True)
@@ -216,7 +219,7 @@ def _link_block(block: Iterable[Arrival], threshold: float) -> Iterator[tuple[by
     owners[places, segment_ids(bounds_of(sizes))] = True
 
     roots, n_links = np.arange(len(residents)), np.zeros(len(residents), np.int64)
-    for place, text in enumerate(chain(residents, visitors)):
+    for place, text in enumerate(meeting[first:], first):
         at = np.searchsorted(known, text.shingles)
         common = owners[at[known.take(at, mode="clip") == text.shingles]].sum(axis=0)
         is_similar = common / (sizes + len(text.shingles) - common) >= threshold
