@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.llm.batches import ROW_KEY, with_row_key
+from shelfpulse.llm.batches import ROW_KEY, hide_columns, restore_columns, with_row_key
 from shelfpulse.llm.joins import stage_hash_side
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -58,7 +58,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = See
     """
     if not seeds.is_lossless():
         raise ValueError(f"The masks of {seeds} would miss some leaks.")
-    keyed = with_row_key(docs.drop("leaked_items", "n_leaked_words"))
+    keyed = with_row_key(hide_columns(docs))
     windows = _leaked_windows(keyed.select(*ROW_KEY, "text"), benchmark, seeds)
     leaked_words = windows.select(*ROW_KEY, "item_id", F.explode("places").alias("place"))
     leaks = leaked_words.groupBy(*ROW_KEY).agg(
@@ -71,7 +71,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = See
         "contaminated": F.col("n_leaked_words").isNotNull(),
     }
     leaks = stage_hash_side(leaks, "leaked_items")
-    return keyed.join(leaks, ROW_KEY, "left").withColumns(flags).drop(*ROW_KEY)
+    return restore_columns(keyed.join(leaks, ROW_KEY, "left").withColumns(flags), docs, *flags)
 
 
 def _leaked_windows(texts: DataFrame, benchmark: DataFrame, seeds: Seeds) -> DataFrame:

@@ -35,7 +35,7 @@ ODD_TEXTS = [
 # Names that the operators use inside, and one that needs quoting.
 CLASHING = (
     "row doc node size start end prefix seed place words key n count rank lead block tree signature"
-    " leaves item_id is_good n_docs a.b"
+    " leaves item_id is_good n_docs _id_key _leaves _hidden2 a.b"
 ).split()
 
 
