@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.llm.arrays import binary_array, bounds_of, list_array, list_bounds, utf8
-from shelfpulse.llm.batches import ROW_KEY, Columns, annotate, map_texts, with_row_key
+from shelfpulse.llm.batches import (
+    ROW_KEY,
+    Columns,
+    annotate,
+    hide_columns,
+    map_texts,
+    restore_columns,
+    with_row_key,
+)
 from shelfpulse.llm.byte_bpe import Vocabulary
 
 TOKEN_IDS, DECODED = "token_ids array<int>", "decoded string"
@@ -34,7 +42,7 @@ def encode(
     """
     if leaf_bytes < 4 * vocabulary.context_bytes():
         raise ValueError(f"leaf_bytes must be at least {4 * vocabulary.context_bytes()}.")
-    docs = docs.drop("token_ids", "decoded") if and_decode else docs.drop("token_ids")
+    added = ("token_ids", "decoded") if and_decode else ("token_ids",)
     spellings = _spellings(vocabulary)
 
     def finish(df: DataFrame, to_ids: Callable[[pa.Array], Columns], source: str) -> DataFrame:
@@ -48,7 +56,7 @@ def encode(
 
     encode_leaves = partial(_encode_leaves, vocabulary)
     is_long = F.zeroifnull(F.octet_length("text")) > leaf_bytes
-    long_docs = with_row_key(docs.where(is_long))
+    long_docs = with_row_key(hide_columns(docs).where(is_long))
 
     leaves = map_texts(
         long_docs.select(*ROW_KEY, "text"),
@@ -58,11 +66,12 @@ def encode(
     # Dropping the leaves of repeated rows also deals the leaves of each text out to many tasks.
     encoded = annotate(leaves.distinct(), encode_leaves, TOKEN_IDS)
     in_order = F.sort_array(F.collect_list(F.struct("place", "token_ids")))
-    trees = encoded.groupBy(*ROW_KEY).agg(in_order["token_ids"].alias("leaves"))
-    joined = finish(trees, partial(_join_leaves, vocabulary, spellings), "leaves").drop("leaves")
+    trees = encoded.groupBy(*ROW_KEY).agg(in_order["token_ids"].alias("_leaves"))
+    join_leaves = partial(_join_leaves, vocabulary, spellings)
+    joined = finish(long_docs.join(trees, ROW_KEY), join_leaves, "_leaves")
 
-    short_docs = finish(docs.where(~is_long), encode_leaves, "text").drop(*ROW_KEY)
-    return short_docs.union(long_docs.join(joined, ROW_KEY).drop(*ROW_KEY))
+    short_docs = finish(hide_columns(docs).where(~is_long), encode_leaves, "text")
+    return restore_columns(short_docs, docs, *added).union(restore_columns(joined, docs, *added))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
