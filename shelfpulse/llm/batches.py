@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfpulse.llm.arrays import list_bounds, run_bounds
+from shelfpulse.llm.arrays import bounds_of, list_bounds, run_bounds
+from shelfpulse.session import set_defaults
 
-# Bytes of text, or list elements, that a task works on at once. A longer value is a chunk alone.
+# Bytes of text, or list elements, that a task works on at once; the last value may run over.
 CHUNK_SIZE = 1 << 21
 
+# Spark and Python both hold a whole batch, and nothing is gained by more than a few chunks in it.
+# This gives way to whatever the cluster or the caller has set.
+ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_SIZE)}
+
 # Joins results back to rows even where ids are null or repeated. Rows that share the key have the
 # same text, and so the same result. The id spreads the copies of one text over the cluster.
 ROW_KEY = ["_id_key", "_text_key"]
@@ -49,10 +54,10 @@ def chunks(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[slice]:
     if pa.types.is_struct(values.type):
         values = values.field(0)
     if pa.types.is_nested(values.type):
-        ends = list_bounds(values)[1:]
+        bounds = list_bounds(values)
     else:
-        ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64)
-    return (slice(start, end) for start, end in pairwise(run_bounds(ends // size).tolist()))
+        bounds = bounds_of(pc.binary_length(values).fill_null(0).to_numpy())
+    return (slice(*ends) for ends in pairwise(run_bounds(bounds[:-1] // size).tolist()))
 
 
 def annotate(
@@ -62,6 +67,7 @@ def annotate(
 
     Only that column travels to Python, and Spark can still prune the others.
     """
+    set_defaults(df.sparkSession, ARROW_DEFAULTS)
     schema = StructType.fromDDL(added)
     arrow_schema = to_arrow_schema(schema)
 
@@ -79,6 +85,7 @@ def map_batches(
     df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], ddl: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns."""
+    set_defaults(df.sparkSession, ARROW_DEFAULTS)
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
