@@ -1,9 +1,12 @@
 """Sizes at which operators change strategy. They affect speed and memory, never results."""
 
+import math
+
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.shelfpulse.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.shelfpulse.maxBroadcastRows"
+MAX_TASK_ROWS = "spark.shelfpulse.maxTaskRows"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -19,3 +22,13 @@ def max_broadcast_rows(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
+    """How many tasks must share so many rows; None while Spark's own choice is enough.
+
+    Spark sizes tasks by compressed bytes, and sales take ten times that or more in memory.
+    """
+    needed = math.ceil(n_rows / int(spark.conf.get(MAX_TASK_ROWS, "500000")))
+    given = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return needed if needed > given else None

@@ -89,11 +89,8 @@ def select_models(
     segment = ["dept", "stability_tier"]
     early_sales = sales.where(F.col(WEEK) <= F.date_sub(last_origin, max(folds)))
     tiers = stability_tiers(pair_profile(early_sales)).select(*PAIR, "stability_tier")
-    cases = (
-        forecast_cases(sales, features, stores, last_origin)
-        .join(tiers, list(PAIR), "left")
-        .fillna({"stability_tier": UNKNOWN_TIER})
-    )
+    cases = forecast_cases(sales, features, stores, last_origin, labels=tiers)
+    cases = cases.fillna({"stability_tier": UNKNOWN_TIER})
 
     scopes = {"global": F.lit("all"), "per_dept": F.col("dept"), "per_tier": F.col(segment[1])}
     model_key = ["lookback", "dimension", "segment"]

@@ -7,6 +7,8 @@ held-out ones. A case's features use sales up to its origin only, plus the holid
 that are planned for its week. So nothing leaks from the future.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +25,10 @@ from shelfpulse.columns import (
 from shelfpulse.functions.arithmetic import clamp
 from shelfpulse.functions.dates import DAYS_PER_RETAIL_YEAR
 from shelfpulse.operators.merge import join_stores, select_features
-from shelfpulse.operators.rows import without_nulls
+from shelfpulse.operators.rows import union_all, without_nulls
 from shelfpulse.operators.segmentation import MIN_WEEKS
 from shelfpulse.operators.series import pair_series, value_days_earlier
+from shelfpulse.operators.skew import Part, shared_parts
 from shelfpulse.workspace import broadcast_if_small, cached, stage
 
 HORIZON_DAYS = 91
@@ -66,7 +69,11 @@ def cut_off(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> Column:
 
 
 def forecast_cases(
-    sales: DataFrame, features: DataFrame, stores: DataFrame, last_origin: Column
+    sales: DataFrame,
+    features: DataFrame,
+    stores: DataFrame,
+    last_origin: Column,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """One staged row per value whose series has enough history before the value's origin.
 
@@ -74,39 +81,75 @@ def forecast_cases(
     ``miss`` is what that leaves to be learnt. It and the ``FEATURES`` are in units of the
     series' ``scale``, which lets series of any volume share a model. ``spread`` is the
     series' usual error, in money. A case's ``weight`` grows with the money that its series moves.
+    ``labels`` has at most one row per pair, whose further columns the pair's cases get.
+
+    All inputs are shuffled once, by store. Only what the features are made from is staged: it
+    mostly repeats from row to row, and takes a fraction of their space.
     """
-    with cached(_with_origins(pair_series(sales), last_origin)) as series:
-        views = (
-            series.select(*GRAIN, AMOUNT, "last_year", "week_of_year", F.inline("origins"))
-            .withColumn("age", F.datediff(last_origin, WEEK) - F.col("lookback"))
-            .where(F.col("age") >= -HORIZON_DAYS)
-        )
-        is_known = F.col("age") >= 0
-        seasons = broadcast_if_small(_seasonal_indexes(views.where(is_known)))
-        views = views.join(seasons, ["lookback", "dept", "week_of_year"], "left")
-        views = views.fillna({"season": 1.0, "n_seasonal": 0})
-        cases = (
-            views.where(~is_known)
-            .join(_levels(views.where(is_known)), ["lookback", *PAIR])
-            .join(_plans(features, stores), list(STORE_WEEK), "left")
-        )
-        return stage(_with_features(cases), "forecast-cases")
+
+    def cases_of(part: Part, series: DataFrame, seasons: DataFrame) -> DataFrame:
+        levels = _levels(_with_season(_history(series, last_origin), seasons))
+        targets = _with_season(_targets(series, last_origin), seasons)
+        cases = part.join(targets, levels, [*PAIR, "lookback"], "inner")
+        if labels is not None:
+            cases = part.join(cases, part.rows_of(labels), PAIR)
+        return part.join(cases, _plans(part, features, stores), STORE_WEEK)
+
+    parts = shared_parts(["store"], *(without_nulls(df, "store") for df in (sales, features)))
+    with ExitStack() as caches:
+        totals = (pair_series(part.rows_of(sales), in_place=not part.is_hot) for part in parts)
+        series = [caches.enter_context(cached(own)) for own in totals]
+        history = union_all(_history(own, last_origin) for own in series)
+        seasons = broadcast_if_small(_seasonal_indexes(history))
+        cases = union_all(cases_of(*own, seasons) for own in zip(parts, series, strict=True))
+        staged = stage(cases.drop("week_of_year", "n_weeks"), "forecast-cases")
+    return _with_features(staged, [] if labels is None else labels.drop(*PAIR).columns)
+
+
+def _own_lookback(last_origin: Column) -> Column:
+    """The origin at which a value is forecast."""
+    quarters_back = F.floor(F.datediff(last_origin, WEEK) / HORIZON_DAYS) + 1
+    return (quarters_back * HORIZON_DAYS).cast("int")
+
+
+def _targets(series: DataFrame, last_origin: Column) -> DataFrame:
+    """Each value up to the end of the last horizon, with its origin and last year's value."""
+    return series.withColumns(
+        {
+            "last_year": value_days_earlier(AMOUNT, PAIR, DAYS_PER_RETAIL_YEAR),
+            "week_of_year": F.weekofyear(WEEK),
+            "lookback": _own_lookback(last_origin),
+        }
+    ).where(F.col("lookback") >= 0)
+
+
+def _history(series: DataFrame, last_origin: Column) -> DataFrame:
+    """Each value once for every origin at which it is known, with its ``age`` then."""
+    return (
+        _with_origins(series, last_origin)
+        .select(*GRAIN, AMOUNT, "week_of_year", F.inline("origins"))
+        .withColumn("age", F.datediff(last_origin, WEEK) - F.col("lookback"))
+        .where(F.col("age") >= 0)
+    )
+
+
+def _with_season(values: DataFrame, seasons: DataFrame) -> DataFrame:
+    joined = values.join(seasons, ["lookback", "dept", "week_of_year"], "left")
+    return joined.fillna({"season": 1.0, "n_seasonal": 0})
 
 
 def _with_origins(series: DataFrame, last_origin: Column) -> DataFrame:
-    """Add last year's value and, for each origin of the series, its mean up to that origin."""
-    quarters_back = F.floor(F.datediff(last_origin, WEEK) / HORIZON_DAYS) + 1
+    """Add, for each origin of the series, its mean up to that origin."""
     whole, is_past = Window.partitionBy(*PAIR), F.col("lookback") > 0
     earlier = whole.orderBy(F.desc("lookback")).rangeBetween(Window.unboundedPreceding, -1)
     past_origins = F.collect_set(F.when(is_past, F.struct("lookback", "mean"))).over(whole)
     last_mean = F.avg(F.when(is_past, F.col(AMOUNT))).over(whole)
     last = F.struct(F.lit(0).alias("lookback"), last_mean.alias("mean"))
     return (
-        series.withColumn("lookback", (quarters_back * HORIZON_DAYS).cast("int"))
+        series.withColumn("lookback", _own_lookback(last_origin))
         .withColumn("mean", F.avg(AMOUNT).over(earlier))
         .select(
             *series.columns,
-            value_days_earlier(AMOUNT, PAIR, DAYS_PER_RETAIL_YEAR).alias("last_year"),
             F.weekofyear(WEEK).alias("week_of_year"),
             F.concat(past_origins, F.array(last)).alias("origins"),
         )
@@ -146,17 +189,17 @@ def _levels(history: DataFrame) -> DataFrame:
     )
 
 
-def _plans(features: DataFrame, stores: DataFrame) -> DataFrame:
+def _plans(part: Part, features: DataFrame, stores: DataFrame) -> DataFrame:
     """What is planned for each store and week, in one row even where features repeat."""
     weeks = (
-        select_features(features, HOLIDAY, MARKDOWN_TOTAL)
+        part.rows_of(select_features(features, HOLIDAY, MARKDOWN_TOTAL))
         .groupBy(*STORE_WEEK)
         .agg(F.bool_or(HOLIDAY).alias(HOLIDAY), F.max(MARKDOWN_TOTAL).alias(MARKDOWN_TOTAL))
     )
     return join_stores(weeks, stores.select("store", "store_size"))
 
 
-def _with_features(cases: DataFrame) -> DataFrame:
+def _with_features(cases: DataFrame, carried: list[str]) -> DataFrame:
     level, season = F.col("level"), F.col("season")
     base = level * season
     promotion = base * F.log1p(F.greatest(MARKDOWN_TOTAL, F.lit(0.0)) / MARKDOWN_UNIT) / 4
@@ -186,4 +229,5 @@ def _with_features(cases: DataFrame) -> DataFrame:
         (F.col("scale") * (1 - doubt * (1 - UNSEEN_SEASON_WEIGHT))).alias(WEIGHT),
         (F.col("noise") * season).alias("spread"),
         *(in_scale_units(money).alias(name) for name, money in deviations.items()),
+        *carried,
     )

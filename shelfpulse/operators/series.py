@@ -15,8 +15,8 @@ from shelfpulse.functions.arithmetic import cents
 from shelfpulse.functions.dates import DAYS_PER_RETAIL_YEAR, calendar_parts
 from shelfpulse.operators.boxplot import beyond_fences
 from shelfpulse.operators.quantiles import QUARTILES, array_quantile
-from shelfpulse.operators.rows import without_nulls
-from shelfpulse.operators.skew import split_hot_groups
+from shelfpulse.operators.rows import union_all, without_nulls
+from shelfpulse.operators.skew import group_parts
 from shelfpulse.operators.summaries import group_moments
 
 ROLLING_SIZES = (4, 8)
@@ -27,24 +27,29 @@ def weekly_totals(sales: DataFrame, keys: Sequence[str] = (), name: str = AMOUNT
     return without_nulls(sales, *keys, WEEK).groupBy(*keys, WEEK).agg(money_sum(AMOUNT).alias(name))
 
 
-def pair_series(sales: DataFrame, *, keep_empty_weeks: bool = False) -> DataFrame:
+def pair_series(
+    sales: DataFrame, *, keep_empty_weeks: bool = False, in_place: bool = False
+) -> DataFrame:
     """The weekly totals of every pair, partitioned by pair for the windows that follow.
 
     A date whose amounts are all null is a gap, or a 0 with ``keep_empty_weeks``.
 
     Most dates have one row, so summing before the shuffle would save nothing and cost a second
-    shuffle. Only hot pairs, which a scan of the keys finds, are summed beforehand.
+    shuffle. Only hot pairs, which a scan of the keys finds, are summed beforehand. The same scan
+    sets the number of tasks. Pass ``in_place`` if each pair already lies in one bounded task.
     """
 
     def amounts(rows: DataFrame) -> DataFrame:
         required = [WEEK] if keep_empty_weeks else [WEEK, AMOUNT]
         return without_nulls(rows, *required).select(*GRAIN, AMOUNT)
 
-    ordinary, hot = split_hot_groups(sales, PAIR)
-    rows = amounts(ordinary)
-    if hot is not None:
-        rows = rows.unionByName(weekly_totals(amounts(hot), PAIR))
-    return weekly_totals(rows.repartition(*PAIR), PAIR)
+    rows = without_nulls(sales, *PAIR)
+    if in_place:
+        return weekly_totals(amounts(rows), PAIR)
+    ordinary, *hot = group_parts(rows, PAIR)
+    summed = (weekly_totals(amounts(part.restrict(rows)), PAIR) for part in hot)
+    stacked = union_all([amounts(ordinary.restrict(rows)), *summed])
+    return weekly_totals(ordinary.deal(stacked), PAIR)
 
 
 def trailing_mean(value: str, keys: Sequence[str], size: int, skip: int = 0) -> Column:

@@ -1,6 +1,7 @@
 """Finding the groups and join keys that are too large for one task, and spreading them out."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfpulse.columns import WEIGHT
 from shelfpulse.functions.aggregates import row_count
-from shelfpulse.limits import max_group_rows, shuffle_partitions
-from shelfpulse.operators.rows import collapse, repeat_rows, without_nulls
+from shelfpulse.limits import max_group_rows, shuffle_partitions, tasks_for
+from shelfpulse.operators.rows import collapse, repeat_rows, union_all, without_nulls
 from shelfpulse.workspace import broadcast_within_limit, materialize
 
 # While no row has more matches than this, a join's input tells how large its output is.
@@ -26,6 +27,59 @@ class Split(NamedTuple):
     hot: DataFrame | None
 
 
+class Part(NamedTuple):
+    """Either the ordinary groups, which each lie in one task, or the hot ones, which are spread."""
+
+    keys: Sequence[str]
+    n_tasks: int | None
+    hot_groups: DataFrame | None
+    is_hot: bool
+
+    def restrict(self, df: DataFrame) -> DataFrame:
+        """The rows that belong to these groups."""
+        if self.hot_groups is None:
+            return df
+        is_listed = [F.col(key).eqNullSafe(F.col("_group")[key]) for key in self.keys]
+        return df.join(self.hot_groups, is_listed, "left_semi" if self.is_hot else "left_anti")
+
+    def deal(self, df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Shuffle by group, or by finer ``keys``, into as many tasks as the rows call for."""
+        keys = keys or self.keys
+        return df.repartition(self.n_tasks, *keys) if self.n_tasks else df.repartition(*keys)
+
+    def rows_of(self, df: DataFrame) -> DataFrame:
+        """The rows of these groups. Ordinary ones need no further shuffle within a group."""
+        return self.restrict(df) if self.is_hot else self.deal(self.restrict(df))
+
+    def join(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        keys: Sequence[str],
+        how: Literal["inner", "left"] = "left",
+    ) -> DataFrame:
+        """Join two tables that derive from :meth:`rows_of`, on keys that include the group's.
+
+        Spark would shuffle both again by all the keys. So an ordinary group's right side is
+        folded into one map, nested by further key, in which its left rows look up their matches.
+        """
+        if self.is_hot:
+            return left.join(right, list(keys), how)
+        further = [key for key in keys if key not in self.keys]
+        matches = F.collect_list(F.struct(F.lit(True).alias("_hit"), *right.drop(*keys).columns))
+        index = without_nulls(right, *keys).groupBy(*keys).agg(matches.alias("_found"))
+        for depth, key in reversed(list(enumerate(further))):
+            by_key = F.map_from_entries(F.collect_list(F.struct(key, "_found")))
+            index = index.groupBy(*self.keys, *further[:depth]).agg(by_key.alias("_found"))
+        unpack = F.inline_outer if how == "left" else F.inline
+        return (
+            left.join(index.hint("shuffle_hash"), list(self.keys), how)
+            .withColumn("_found", reduce(F.try_element_at, map(F.col, further), F.col("_found")))
+            .select(*keys, *left.drop(*keys).columns, unpack("_found"))
+            .drop("_hit")
+        )
+
+
 def _group_sizes(df: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """This reads only the key columns and shuffles one count per group and task."""
     return without_nulls(df, *keys).groupBy(*keys).agg(row_count(weight).alias("_size"))
@@ -48,6 +102,26 @@ def split_hot_groups(df: DataFrame, keys: Sequence[str], weight: str | None = No
     return Split(rows.join(hot, keys, "left_anti"), rows.join(hot, keys, "left_semi"))
 
 
+def group_parts(df: DataFrame, keys: Sequence[str], weight: str | None = None) -> list[Part]:
+    """The ordinary groups, then the hot ones if there are any. Null is a key like any other."""
+    spark = df.sparkSession
+    sizes = df.groupBy(*keys).agg(row_count(weight).alias("_size"))
+    # All ordinary groups add up in one row, so the same scan also counts the table.
+    if_hot = F.when(F.col("_size") > max_group_rows(spark), F.struct(*keys)).alias("_group")
+    totals = materialize(sizes.groupBy(if_hot).agg(F.sum("_size").alias("_size")))
+    n_hot, n_rows = totals.agg(F.count("_group"), row_count("_size")).first()
+    n_tasks = tasks_for(spark, n_rows)
+    if n_hot == 0:
+        return [Part(keys, n_tasks, None, False)]
+    hot = broadcast_within_limit(without_nulls(totals, "_group").select("_group"), n_hot)
+    return [Part(keys, n_tasks, hot, is_hot) for is_hot in (False, True)]
+
+
+def shared_parts(keys: Sequence[str], *tables: DataFrame) -> list[Part]:
+    """The :func:`group_parts` of tables that meet in the same tasks, so that their rows add up."""
+    return group_parts(union_all(df.select(*keys) for df in tables), keys)
+
+
 def within_groups(
     df: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
@@ -56,15 +130,7 @@ def within_groups(
     Hot groups, found by a scan of the keys alone, take the shuffles that each step asks for
     instead, in which tasks aggregate first. Null is a key like any other.
     """
-    group = F.xxhash64(*keys)
-    sizes = collapse(df, group.alias("_group"))
-    hot = materialize(sizes.where(F.col(WEIGHT) > max_group_rows(df.sparkSession)).drop(WEIGHT))
-    n_hot = hot.count()
-    if n_hot == 0:
-        return steps(df.repartition(*keys))
-    hot, is_own = broadcast_within_limit(hot, n_hot), group == F.col("_group")
-    ordinary = df.join(hot, is_own, "left_anti").repartition(*keys)
-    return steps(ordinary).unionByName(steps(df.join(hot, is_own, "left_semi")))
+    return union_all(steps(part.rows_of(df)) for part in group_parts(df, keys))
 
 
 def balanced_join(

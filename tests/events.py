@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Work(NamedTuple):
-    """Rows that tasks read from files and that they wrote to shuffles."""
+    """Rows that tasks read from files and wrote to shuffles, and the most that one task got."""
 
     rows_read: int
     rows_shuffled: int
+    largest_task: int
 
 
 def log_settings(folder: Path) -> dict[str, str]:
@@ -59,4 +60,5 @@ def measure(spark: SparkSession, build: Callable[[], DataFrame]) -> Work:
     return Work(
         sum(task["Input Metrics"]["Records Read"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
     )
