@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfpulse.columns import HOLIDAY, MARKDOWN_TOTAL, PROMO, STORE_WEEK, WEIGHT
 from shelfpulse.functions.markdowns import markdown_active_count, markdown_total
 from shelfpulse.operators.rows import collapse, restrict_to_keys, without_nulls
-from shelfpulse.operators.skew import balanced_join, largest_group
+from shelfpulse.operators.skew import balanced_join, largest_group, sized_join
 from shelfpulse.sources.schemas import RETAIL, check_schema
 from shelfpulse.workspace import broadcast_if_small, broadcast_within_limit
 
@@ -31,12 +31,14 @@ def join_features(
     sales: DataFrame, features: DataFrame, most_matches: int | None = None
 ) -> DataFrame:
     """Add the store's features of the week, keeping the holiday flags of both sides."""
-    return balanced_join(
+    return sized_join(
         sales.withColumnRenamed(HOLIDAY, SALES_HOLIDAY),
         features.withColumnRenamed(HOLIDAY, FEATURES_HOLIDAY),
         STORE_WEEK,
         "left",
         most_matches,
+        # The rows of a week then follow each other, so their copies of its features compress well.
+        keep_groups=False,
     )
 
 
@@ -104,7 +106,7 @@ def _fill_unmatched(joined: DataFrame, columns: Sequence[str]) -> DataFrame:
 def with_features(sales: DataFrame, features: DataFrame, *columns: str) -> DataFrame:
     """Add the named feature columns, with one row per match. They replace their namesakes."""
     selected = select_features(features, *columns)
-    joined = balanced_join(sales.drop(*columns), selected, STORE_WEEK, "left")
+    joined = sized_join(sales.drop(*columns), selected, STORE_WEEK, "left")
     return _fill_unmatched(joined, columns)
 
 
@@ -113,13 +115,18 @@ def weighted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
     A weight that ``left`` already has is multiplied.
     """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return collapse(rows).withColumnRenamed(WEIGHT, "_matches")
+
     types = [data_type for name, data_type in right.dtypes if name not in keys]
-    matches = collapse(right).withColumnRenamed(WEIGHT, "_matches")
-    if set(types) == {"boolean"}:
-        # Flags have three states each, so a key's variants need no measuring.
-        joined = left.join(matches, list(keys), "left")
+    # Flags have three states each, so a key's variants need no measuring.
+    most_matches = 1 if set(types) == {"boolean"} else largest_group(right, keys)
+    if WEIGHT in left.columns:
+        # Collapsed rows are few, and measuring them would mean collapsing them twice.
+        joined = balanced_join(left, counted(right), keys, "left", most_matches)
     else:
-        joined = balanced_join(left, matches, keys, "left", largest_group(right, keys))
+        joined = sized_join(left, right, keys, "left", most_matches, condense=counted)
     own_weight = F.col(WEIGHT) if WEIGHT in left.columns else F.lit(1)
     return joined.withColumn(WEIGHT, own_weight * F.coalesce("_matches", F.lit(1))).drop("_matches")
 

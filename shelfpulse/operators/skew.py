@@ -133,6 +133,45 @@ def within_groups(
     return union_all(steps(part.rows_of(df)) for part in group_parts(df, keys))
 
 
+def sized_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left"],
+    most_matches: int | None = None,
+    *,
+    keep_groups: bool = True,
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """A :func:`balanced_join` whose tasks keep their size however large the tables get.
+
+    With ``keep_groups``, rows that share the first key stay in one task, so that a later
+    aggregation within such groups is done before its shuffle. ``condense`` is a step that merges
+    rows of one key on the right side, and shares that side's shuffle.
+    """
+    most_matches = largest_group(right, keys) if most_matches is None else most_matches
+    loads = [df.select(keys[0], F.lit(1).alias(WEIGHT)) for df in (left, right)]
+    if most_matches > FEW_MATCHES:
+        # The output of a key with many matches may need tiles, so its group counts as hot.
+        too_many = F.lit(max_group_rows(left.sparkSession) + 1).alias(WEIGHT)
+        crowded = _group_sizes(right, keys).where(F.col("_size") > FEW_MATCHES)
+        loads.append(crowded.select(keys[0], too_many).distinct())
+    ordinary, *hot = group_parts(union_all(loads), keys[:1], WEIGHT)
+    if ordinary.n_tasks is None:
+        return balanced_join(left, condense(right), keys, how, most_matches)
+
+    if keep_groups:
+        joined = ordinary.join(ordinary.rows_of(left), condense(ordinary.rows_of(right)), keys, how)
+    else:
+        own_left, own_right = (ordinary.deal(ordinary.restrict(df), keys) for df in (left, right))
+        joined = own_left.join(condense(own_right).hint("merge"), list(keys), how)
+    spread = (
+        balanced_join(part.rows_of(left), condense(part.rows_of(right)), keys, how, most_matches)
+        for part in hot
+    )
+    return union_all([joined, *spread])
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,

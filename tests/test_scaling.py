@@ -59,6 +59,7 @@ def session_with(spark, settings):
     ("name", "settings", "most_shuffles"),
     [
         ("segment_model_selection", {}, 2),
+        ("dept_driver_regression", {}, 1.6),
     ],
 )
 def test_few_rows_are_shuffled_for_each_sales_row(spark, chain_dir, name, settings, most_shuffles):
@@ -79,3 +80,16 @@ def test_a_hot_store_has_the_same_forecast_cases(spark, dirty_dir):
         return forecast_cases(sales, features, stores, cut_off(sales), labels)
 
     assert_same_rows(cases(limit=5000, n_parts=2), cases(limit=100_000, n_parts=1))
+
+
+@pytest.mark.parametrize(("how", "keep_groups"), [("left", True), ("inner", True), ("left", False)])
+def test_a_sized_join_gives_the_rows_of_a_plain_one(spark, how, keep_groups):
+    session = session_with(spark, {MAX_TASK_ROWS: 40, MAX_GROUP_ROWS: 50})
+    keys = [(group, day) for group in (None, 1, 2, 3, 4) for day in (None, 1, 2, 3)]
+    unmatched, hot, crowded = [(1, 9), (9, 1)], [(2, 1), (None, 1)] * 60, [(3, 1)] * 30
+    left = frame(session, "g bigint, d int", keys * 2 + unmatched + hot)
+    matches = [(*key, x) for key in keys + [(8, 1)] for x in (None, 1)]
+    right = frame(session, "g bigint, d int, x int", matches + [(*key, 2) for key in crowded])
+    joined = skew.sized_join(left, right, ["g", "d"], how, keep_groups=keep_groups)
+    assert joined.columns == ["g", "d", "x"]
+    assert_same_rows(joined, left.join(right, ["g", "d"], how))
