@@ -17,8 +17,8 @@ from shelfpulse.operators.merge import (
     repeated_features,
     weighted_join,
 )
-from shelfpulse.operators.rows import collapse, stats_to_rows
-from shelfpulse.operators.skew import within_groups
+from shelfpulse.operators.rows import collapse, stats_to_rows, union_all
+from shelfpulse.operators.skew import Part, shared_parts, within_groups
 from shelfpulse.workspace import broadcast_if_small
 
 # Terms over the counts of one store and week.
@@ -208,12 +208,14 @@ def _sales_findings(sales: DataFrame) -> DataFrame:
 def validation_report(sales: DataFrame, features: DataFrame) -> DataFrame:
     """One row per check of the merged table, with the number of rows that it finds."""
     variant = F.struct(*features.drop(*STORE_WEEK).columns).alias("variant")
-    variants = _aggregate(
-        features, [*STORE_WEEK, variant], **_flag_counts("feature"), variants=F.lit(1)
-    )
-    weeks = within_groups(sales, ["store"], _sales_findings).join(
-        _add_up(variants, STORE_WEEK, "variant"), list(STORE_WEEK), "left"
-    )
+    counts = {**_flag_counts("feature"), "variants": F.lit(1)}
+
+    def weekly_counts(part: Part) -> DataFrame:
+        variants = _aggregate(part.rows_of(features), [*STORE_WEEK, variant], **counts)
+        findings = _sales_findings(part.rows_of(sales))
+        return part.join(findings, _add_up(variants, STORE_WEEK, "variant"), STORE_WEEK)
+
+    weeks = union_all(map(weekly_counts, shared_parts(["store"], sales, features)))
     checks = _totals(
         merged_rows=f"sales_rows * {MATCHES}",
         unreadable_dates=f"if({WEEK} IS NULL, sales_rows, 0)",

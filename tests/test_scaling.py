@@ -69,6 +69,19 @@ def test_few_rows_are_shuffled_for_each_sales_row(spark, chain_dir, name, settin
     assert work.rows_shuffled / N_SALES < most_shuffles
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "retail_validation_report",
+    ],
+)
+def test_no_task_gets_far_more_rows_than_its_share(spark, chain_dir, name):
+    session = session_with(spark, {})
+    work = measure(session, lambda: QUERIES[name](session, chain_dir))
+    # So few stores hash unevenly.
+    assert work.largest_task < 2.25 * TASK_ROWS
+
+
 def test_a_hot_store_has_the_same_forecast_cases(spark, dirty_dir):
     def cases(limit, n_parts):
         session = session_with(spark, {MAX_GROUP_ROWS: limit})
