@@ -19,7 +19,7 @@ from shelfpulse.operators.merge import (
 )
 from shelfpulse.operators.rows import collapse, stats_to_rows, union_all
 from shelfpulse.operators.skew import Part, shared_parts, within_groups
-from shelfpulse.workspace import broadcast_if_small
+from shelfpulse.workspace import hashed_side, materialize
 
 # Terms over the counts of one store and week.
 MATCHES = "coalesce(feature_rows, 1)"
@@ -141,12 +141,12 @@ def merge_shape(sales: DataFrame, features: DataFrame, stores: DataFrame) -> Dat
 
 def _with_feature_repeats(df: DataFrame, features: DataFrame) -> DataFrame:
     """Add how many merged rows a sales row becomes, and how many different ones among them."""
-    repeated = (
+    repeated = materialize(
         collapse(repeated_features(features))
         .groupBy(*STORE_WEEK)
         .agg(F.sum(WEIGHT).alias("n_matches"), F.count("*").alias("n_variants"))
     )
-    joined = df.join(broadcast_if_small(repeated), list(STORE_WEEK), "left")
+    joined = df.join(hashed_side(repeated, repeated.count()), list(STORE_WEEK), "left")
     return joined.fillna({"n_matches": 1, "n_variants": 1})
 
 

@@ -92,6 +92,15 @@ def broadcast_within_limit(df: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(df) if n_rows <= max_broadcast_rows(df.sparkSession) else df
 
 
+def hashed_side(df: DataFrame, n_rows: int) -> DataFrame:
+    """Like :func:`broadcast_within_limit`, and beyond the limit the other side is not sorted.
+
+    This is for a table with one row per key that is far smaller than the other side.
+    """
+    is_small = n_rows <= max_broadcast_rows(df.sparkSession)
+    return df.hint("broadcast" if is_small else "shuffle_hash")
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Materialize and count a join side, and broadcast it only if it proves to be small.
 
