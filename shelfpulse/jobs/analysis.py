@@ -65,10 +65,13 @@ class Study:
         """
         if duplicate_rows(without_nulls(self.inputs.stores, "store"), "store").first().n_duplicates:
             raise ValueError("The store list names a store twice, so its sales would count twice.")
-        merging = {RETAIL_OUTPUT: lambda: in_series_order(build_retail(*self.inputs))}
+        merging = {RETAIL_OUTPUT: self._retail}
         tables = self.save((merging if retail is None else {}) | self._from_inputs())
         return tables | self.save(self._from_retail(tables.get(RETAIL_OUTPUT, retail)))
 
+    def _retail(self) -> DataFrame:
+        return in_series_order(build_retail(*self.inputs), self.inputs.sales.count())
+
     def _from_inputs(self) -> Recipes:
         sales, features, store_list = self.inputs
         return {

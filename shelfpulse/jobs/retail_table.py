@@ -58,7 +58,8 @@ def publish_retail(
         most_feature_matches=findings["most_feature_matches"],
         most_store_matches=findings["most_store_matches"],
     )
-    return write_parquet(in_series_order(retail), f"{output_dir}/retail")
+    ordered = in_series_order(retail, findings["rows_with_stores"])
+    return write_parquet(ordered, f"{output_dir}/retail")
 
 
 def export_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

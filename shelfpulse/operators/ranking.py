@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfpulse.columns import GRAIN
-from shelfpulse.limits import max_group_rows
+from shelfpulse.limits import max_group_rows, tasks_for
 from shelfpulse.operators.rows import union_all
 from shelfpulse.workspace import materialize
 
@@ -21,15 +21,20 @@ def lowest_first(*columns: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in columns]
 
 
-def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Sort a whole table. Ties are broken by the task they come from, which splits a hot key."""
-    with_origin = df.withColumn("_origin", F.spark_partition_id())
-    return with_origin.orderBy(*order, "_origin").drop("_origin")
+def sort_rows(df: DataFrame, order: Sequence[Column], n_rows: int = 0) -> DataFrame:
+    """Sort a whole table. Ties are broken by the task they come from, which splits a hot key.
+
+    ``n_rows``, about the size of the table, keeps each task's share bounded.
+    """
+    rows, keys = df.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
+    if n_tasks := tasks_for(df.sparkSession, n_rows):
+        return rows.repartitionByRange(n_tasks, *keys).sortWithinPartitions(*keys).drop("_origin")
+    return rows.orderBy(*keys).drop("_origin")
 
 
-def in_series_order(df: DataFrame) -> DataFrame:
+def in_series_order(df: DataFrame, n_rows: int = 0) -> DataFrame:
     """Sort by store, department and week."""
-    return sort_rows(df, lowest_first(*GRAIN))
+    return sort_rows(df, lowest_first(*GRAIN), n_rows)
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:

@@ -66,7 +66,8 @@ def retail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales rows, ordered by store, department and week."""
-    return in_series_order(read_sales(spark, data_dir))
+    sales = read_sales(spark, data_dir)
+    return in_series_order(sales, sales.count())
 
 
 def sorted_sales_preview(spark: SparkSession, data_dir: str) -> DataFrame:
