@@ -63,6 +63,7 @@ def session_with(spark, settings):
         ("holiday_uplift_by_pair", {}, 1.35),
         ("upper_demand_forecast", {}, 2.2),
         ("global_demand_forecast", {}, 2),
+        ("global_forecast_errors", {}, 2),
     ],
 )
 def test_few_rows_are_shuffled_for_each_sales_row(spark, chain_dir, name, settings, most_shuffles):
