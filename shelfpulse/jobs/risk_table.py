@@ -14,7 +14,7 @@ from shelfpulse.operators.segmentation import (
 )
 from shelfpulse.sources.tables import check_inputs, read_raw, read_sales
 from shelfpulse.sources.versioned import KeyedTable, VersionedTable
-from shelfpulse.workspace import broadcast_if_small, materialize, new_folder
+from shelfpulse.workspace import hashed_side, materialize, new_folder
 
 
 class RiskTable:
@@ -45,7 +45,8 @@ class RiskTable:
         self.standing.upsert(corrections.standing_reports(reports), version)
 
         pending = self.standing.read_versions(range(self.table.next_version(), version + 1))
-        reported = broadcast_if_small(pending.select(*PAIR).distinct())
+        pairs = materialize(pending.select(*PAIR).distinct())
+        reported = hashed_side(pairs, pairs.count())
         corrected = corrections.apply_reports(
             corrections.as_stored_sales(restrict_to_keys(self.history, reported, PAIR)),
             materialize(self.standing.read_current(reported)),

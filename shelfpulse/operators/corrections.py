@@ -8,11 +8,11 @@ the order of the reports, nor on how they are batched, nor on how often each is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfpulse.columns import AMOUNT, GRAIN, HOLIDAY, WEEK
+from shelfpulse.columns import AMOUNT, GRAIN, HOLIDAY, PAIR, WEEK
 from shelfpulse.functions.parsing import parse_date
 from shelfpulse.operators.rows import restrict_to_keys, without_nulls
 from shelfpulse.sources.schemas import STORED_SALES
-from shelfpulse.workspace import broadcast_within_limit
+from shelfpulse.workspace import broadcast_within_limit, hashed_side
 
 # Reports are ordered by issue time, then by id.
 PRECEDENCE = ("reported_at", "report_id")
@@ -62,8 +62,16 @@ def apply_reports(stored: DataFrame, standing: DataFrame) -> DataFrame:
 
     A stored row from a later report is kept, so reports may be applied twice or out of order.
     ``standing`` should be materialized; while it is small, the stored rows are not shuffled.
+    Beyond that they are shuffled by pair, which keeps each series together for later steps.
     """
-    keys = broadcast_within_limit(standing.select(*GRAIN), standing.count())
+    n_standing = standing.count()
+    keys = broadcast_within_limit(standing.select(*GRAIN), n_standing)
     rivals = restrict_to_keys(without_nulls(stored, "report_id"), keys, GRAIN)
-    untouched = stored.join(keys, list(GRAIN), "left_anti")
+    # The calendar bounds each pair's set of dates.
+    reported = standing.groupBy(*PAIR).agg(F.collect_set(WEEK).alias("_reported"))
+    untouched = (
+        stored.join(hashed_side(reported, n_standing), list(PAIR), "left")
+        .where(~F.coalesce(F.array_contains("_reported", F.col(WEEK)), F.lit(False)))
+        .select(*GRAIN, *stored.drop(*GRAIN).columns)
+    )
     return untouched.unionByName(standing_reports(standing.unionByName(rivals)))
