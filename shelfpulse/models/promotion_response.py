@@ -82,11 +82,13 @@ def promotion_response(sales: DataFrame, features: DataFrame, stores: DataFrame)
 def _weekly_spends(features: DataFrame, stores: DataFrame) -> DataFrame:
     """One row per store and week, with its size band: 1 to 3, or 0 for an unknown size."""
     band = bin_number("store_size", quantile_edges(stores, "store_size", SIZE_CUTS))
-    spends = (F.greatest(F.avg(fill_missing(kind)), F.lit(0.0)).alias(kind) for kind in MARKDOWNS)
+    spends = [F.greatest(F.avg(fill_missing(kind)), F.lit(0.0)).alias(kind) for kind in MARKDOWNS]
+
+    def by_week(rows: DataFrame) -> DataFrame:
+        return without_nulls(rows, WEEK).groupBy(*STORE_WEEK).agg(*spends)
+
     return (
-        without_nulls(features, *STORE_WEEK)
-        .groupBy(*STORE_WEEK)
-        .agg(*spends)
+        within_groups(without_nulls(features, "store"), ["store"], by_week)
         .join(stores.select("store", band.alias("size_band")), "store", "left")
         .fillna({"size_band": 0})
     )
