@@ -81,6 +81,7 @@ def test_few_rows_are_shuffled_for_each_sales_row(spark, chain_dir, name, settin
         "duplicate_keys",
         "full_analysis_run",
         "promo_response_model",
+        "replenishment_backtest",
     ],
 )
 def test_no_task_gets_far_more_rows_than_its_share(spark, chain_dir, name):
