@@ -8,7 +8,7 @@ from shelfpulse.operators import merge, uplift
 from shelfpulse.operators.binning import N_BINS
 from shelfpulse.operators.quantiles import QUARTILES
 from shelfpulse.operators.rows import without_nulls
-from shelfpulse.operators.skew import balanced_join
+from shelfpulse.operators.skew import sized_join
 from shelfpulse.sources.tables import read_features, read_sales
 from shelfpulse.workspace import cached, on_cached
 
@@ -39,7 +39,7 @@ def holiday_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged rows of holiday weeks."""
     sales = read_sales(spark, data_dir).drop(HOLIDAY)
     holidays = read_features(spark, data_dir).where(F.col(HOLIDAY)).select(*STORE_WEEK)
-    return balanced_join(sales, holidays, STORE_WEEK, "inner").select(*GRAIN, AMOUNT)
+    return sized_join(sales, holidays, STORE_WEEK, "inner").select(*GRAIN, AMOUNT)
 
 
 def holiday_delta(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,7 @@ def session_with(spark, settings):
         ("global_demand_forecast", {}, 2),
         ("global_forecast_errors", {}, 2),
         ("refresh_risk_table", {MAX_BROADCAST_ROWS: 0}, 1.35),
+        ("holiday_delta", {}, 2.4),
     ],
 )
 def test_few_rows_are_shuffled_for_each_sales_row(spark, chain_dir, name, settings, most_shuffles):
