@@ -18,13 +18,14 @@ from shelfpulse.functions.arithmetic import add_all
 from shelfpulse.functions.dates import DAYS_PER_WEEK, calendar_parts, days_between
 from shelfpulse.functions.markdowns import fill_missing
 from shelfpulse.operators.merge import join_stores
-from shelfpulse.operators.rows import without_nulls
+from shelfpulse.operators.rows import union_all, without_nulls
 from shelfpulse.operators.series import (
     ROLLING_SIZES,
     pair_series,
     trailing_mean,
     value_days_earlier,
 )
+from shelfpulse.operators.skew import Part, shared_parts
 
 LAG_WEEKS = (1, 52)
 
@@ -52,8 +53,15 @@ def feature_rows(sales: DataFrame, features: DataFrame, stores: DataFrame) -> Da
 
     No column but the value itself depends on that week's sales, and none on later ones.
     """
-    dated = with_history(pair_series(sales)).withColumns(calendar_parts(WEEK))
-    joined = dated.join(weekly_conditions(features), list(STORE_WEEK), "left")
+
+    def with_conditions(part: Part) -> DataFrame:
+        series = pair_series(part.rows_of(sales), in_place=not part.is_hot)
+        dated = with_history(series).withColumns(calendar_parts(WEEK))
+        return part.join(dated, weekly_conditions(part.rows_of(features)), STORE_WEEK)
+
+    # One shuffle by store serves both the windows and the join, so the wide rows never move.
+    parts = shared_parts(["store"], *(without_nulls(df, "store") for df in (sales, features)))
+    joined = union_all(map(with_conditions, parts))
     rows = join_stores(joined.fillna(0.0, [*MARKDOWNS, MARKDOWN_TOTAL]), stores)
     rows = rows.withColumnRenamed("year", "calendar_year")
     return rows.select(*GRAIN, *rows.drop(*GRAIN).columns)

@@ -66,6 +66,7 @@ def session_with(spark, settings):
         ("global_forecast_errors", {}, 2),
         ("refresh_risk_table", {MAX_BROADCAST_ROWS: 0}, 1.35),
         ("holiday_delta", {}, 2.4),
+        ("build_feature_table", {}, 1.35),
     ],
 )
 def test_few_rows_are_shuffled_for_each_sales_row(spark, chain_dir, name, settings, most_shuffles):
@@ -83,6 +84,7 @@ def test_few_rows_are_shuffled_for_each_sales_row(spark, chain_dir, name, settin
         "full_analysis_run",
         "promo_response_model",
         "replenishment_backtest",
+        "build_feature_table",
     ],
 )
 def test_no_task_gets_far_more_rows_than_its_share(spark, chain_dir, name):
