@@ -90,6 +90,7 @@ def test_few_rows_are_shuffled_for_each_sales_row(spark, chain_dir, name, settin
         "year_over_year_growth",
         "baseline_forecast_backtest",
         "pair_outlier_weeks",
+        "pair_trend_models",
     ],
 )
 def test_no_task_gets_far_more_rows_than_its_share(spark, chain_dir, name):
