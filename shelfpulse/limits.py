@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.shelfpulse.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.shelfpulse.maxBroadcastRows"
 MAX_TASK_ROWS = "spark.shelfpulse.maxTaskRows"
+MAX_SCAN_BYTES = "spark.shelfpulse.maxScanBytes"
+
+MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -32,3 +35,14 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
     needed = math.ceil(n_rows / int(spark.conf.get(MAX_TASK_ROWS, "500000")))
     given = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     return needed if needed > given else None
+
+
+def scan_tasks_for(spark: SparkSession, n_bytes: int) -> int | None:
+    """How many tasks must share files of this size; None while Spark's own choice is enough.
+
+    A task that feeds a wide shuffle keeps all its rows in memory, at over ten times their stored
+    size.
+    """
+    needed = math.ceil(n_bytes / int(spark.conf.get(MAX_SCAN_BYTES, "16000000")))
+    given = int(spark.conf.get(MIN_SCAN_TASKS, None) or spark.sparkContext.defaultParallelism)
+    return needed if needed > given else None

@@ -26,6 +26,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or under a path, which may be a pattern."""
+    file_system, location = _resolve(spark, path)
+    matches = file_system.globStatus(location) or ()
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it is there."""
     file_system, location = _resolve(spark, path)

@@ -2,13 +2,17 @@
 
 import datetime
 from collections.abc import Iterable
+from contextlib import suppress
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.columns import AMOUNT, CONDITIONS, HOLIDAY, MARKDOWNS, PAIR, WEEK
 from shelfpulse.functions.parsing import parse_date, parse_decimal
+from shelfpulse.limits import MIN_SCAN_TASKS, scan_tasks_for
+from shelfpulse.sources.filesystem import stored_bytes
 from shelfpulse.sources.schemas import INPUT_SCHEMAS, RETAIL, check_schema, missing_columns
 
 # Which input each column of the merged table comes from.
@@ -49,6 +53,26 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_in_splits(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_raw`, in tasks that keep their size however large the table gets.
+
+    Spark splits files by the settings of the session that opened them. So a large table is opened
+    in a copy of the session, and the caller's settings and other scans stay as they are.
+    """
+    table = read_raw(spark, data_dir, name)
+    n_tasks = scan_tasks_for(spark, stored_bytes(spark, table_path(data_dir, name)))
+    if n_tasks is None:
+        return table
+    reader = spark.newSession()
+    for key, value in spark.conf.getAll.items() - reader.conf.getAll.items():
+        # A session may list settings of the whole application, which are refused here.
+        with suppress(AnalysisException):
+            reader.conf.set(key, value)
+    reader.conf.set(MIN_SCAN_TASKS, n_tasks)
+    # A union belongs to the session of its first table, which adds no rows here.
+    return table.where(F.lit(False)).union(read_raw(reader, data_dir, name))
+
+
 def with_week_date(raw: DataFrame) -> DataFrame:
     """Replace ``date_text`` by ``week_date``, which is null where the text is unreadable.
 
@@ -72,7 +96,7 @@ def _date_lookup(spark: SparkSession) -> DataFrame:
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by store, department and week."""
-    return with_week_date(read_raw(spark, data_dir, "dept_sales"))
+    return with_week_date(read_in_splits(spark, data_dir, "dept_sales"))
 
 
 def read_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Work(NamedTuple):
-    """Rows that tasks read from files and wrote to shuffles, and the most that one task got."""
+    """Rows that tasks read from files and wrote to shuffles, and the most one task got or sent."""
 
     rows_read: int
     rows_shuffled: int
     largest_task: int
+    largest_sender: int
 
 
 def log_settings(folder: Path) -> dict[str, str]:
@@ -61,4 +62,5 @@ def measure(spark: SparkSession, build: Callable[[], DataFrame]) -> Work:
         sum(task["Input Metrics"]["Records Read"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+        max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
     )

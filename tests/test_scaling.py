@@ -2,14 +2,22 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shelfpulse.catalog import find_queries
-from shelfpulse.limits import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, MAX_TASK_ROWS
+from shelfpulse.limits import (
+    MAX_BROADCAST_ROWS,
+    MAX_GROUP_ROWS,
+    MAX_SCAN_BYTES,
+    MAX_TASK_ROWS,
+    MIN_SCAN_TASKS,
+)
 from shelfpulse.models.forecast_cases import cut_off, forecast_cases
 from shelfpulse.operators import skew
-from shelfpulse.sources.tables import read_merge_inputs
+from shelfpulse.sources.tables import read_in_splits, read_merge_inputs, read_raw, table_path
 from tests.comparison import assert_same_rows
 from tests.events import measure
 from tests.tables import FEED_START, frame, week_text, write_tables
@@ -20,6 +28,9 @@ N_STORES, N_DEPTS, N_WEEKS = 150, 4, 120
 N_SALES = N_STORES * N_DEPTS * N_WEEKS
 TASK_ROWS = 4000
 
+# Left to itself, Spark would read the sales in two tasks.
+SMALL_SCANS = {MAX_SCAN_BYTES: 16_000, MIN_SCAN_TASKS: 2, "spark.sql.files.openCostInBytes": 1}
+
 
 @pytest.fixture(scope="module")
 def chain_dir(tmp_path_factory):
@@ -45,6 +56,15 @@ def chain_dir(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def long_file_dir(chain_dir, tmp_path_factory):
+    """The chain's sales in one file of many row groups."""
+    folder = str(tmp_path_factory.mktemp("long_file"))
+    sales = pq.read_table(table_path(chain_dir, "dept_sales"))
+    pq.write_table(sales, table_path(folder, "dept_sales"), row_group_size=1000)
+    return folder
+
+
 def session_with(spark, settings):
     """A session that neither broadcasts nor merges partitions just because the tables are tiny."""
     session = spark.newSession()
@@ -100,6 +120,31 @@ def test_no_task_gets_far_more_rows_than_its_share(spark, chain_dir, name):
     assert work.largest_task < 2.25 * TASK_ROWS
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "pair_outlier_weeks",
+    ],
+)
+def test_no_task_sends_more_rows_than_its_share(spark, long_file_dir, name):
+    session = session_with(spark, SMALL_SCANS)
+    work = measure(session, lambda: QUERIES[name](session, long_file_dir))
+    assert work.largest_sender <= TASK_ROWS
+
+
+def test_reading_in_splits_changes_neither_the_rows_nor_the_session(spark, long_file_dir):
+    session = session_with(spark, SMALL_SCANS)
+    settings, active = session.conf.getAll, SparkSession.active()
+    split = read_in_splits(session, long_file_dir, "dept_sales")
+    assert split.sparkSession is session
+    assert SparkSession.active() is active
+    assert session.conf.getAll == settings
+    plain = read_raw(session, long_file_dir, "dept_sales")
+    assert plain.rdd.getNumPartitions() == 2
+    assert split.rdd.getNumPartitions() > N_SALES / TASK_ROWS
+    assert split.exceptAll(plain).isEmpty() and plain.exceptAll(split).isEmpty()
+
+
 def test_a_hot_store_has_the_same_forecast_cases(spark, dirty_dir):
     def cases(limit, n_parts):
         session = session_with(spark, {MAX_GROUP_ROWS: limit})
