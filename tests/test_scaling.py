@@ -124,6 +124,7 @@ def test_no_task_gets_far_more_rows_than_its_share(spark, chain_dir, name):
     "name",
     [
         "replenishment_backtest",
+        "pair_sales_index",
         "pair_outlier_weeks",
     ],
 )
