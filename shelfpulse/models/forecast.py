@@ -1,5 +1,7 @@
 """Demand models learnt across series, always from the time before what they forecast."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
@@ -8,12 +10,18 @@ from pyspark.sql import functions as F
 from shelfpulse.columns import GRAIN, PAIR, WEEK, WEIGHT
 from shelfpulse.functions.labels import UNKNOWN_TIER
 from shelfpulse.models.baselines import error_sums
-from shelfpulse.models.forecast_cases import FEATURES, HORIZON_DAYS, cut_off, forecast_cases
+from shelfpulse.models.forecast_cases import (
+    FEATURES,
+    HORIZON_DAYS,
+    cut_off,
+    forecast_cases,
+    open_forecast_cases,
+)
 from shelfpulse.models.least_squares import LeastSquares
 from shelfpulse.operators.quantiles import exact_quantiles
 from shelfpulse.operators.rows import attach_scalars, by_dimension
 from shelfpulse.operators.segmentation import pair_profile, stability_tiers
-from shelfpulse.workspace import broadcast_if_small, materialize
+from shelfpulse.workspace import broadcast_if_small, materialize, stage
 
 MODEL = LeastSquares(FEATURES, target="miss", weight=WEIGHT)
 
@@ -33,17 +41,22 @@ def _forecast() -> Column:
     return F.col("base") + F.col("scale") * F.zeroifnull(MODEL.predict("coefficients"))
 
 
-def _forecast_all_cases(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
-    cases = forecast_cases(sales, features, stores, cut_off(sales))
-    sums = MODEL.sums(cases.where(F.col("lookback") > 0), [])
-    fitted = materialize(sums.select(MODEL.coefficients(PRIOR_ROWS).alias("coefficients")))
-    return attach_scalars(cases, fitted).withColumn("forecast", _forecast())
+@contextmanager
+def _forecast_all_cases(
+    sales: DataFrame, features: DataFrame, stores: DataFrame
+) -> Iterator[DataFrame]:
+    """Every case with its ``forecast``. The fit needs only sums, so no case is written for it."""
+    with open_forecast_cases(sales, features, stores, cut_off(sales)) as cases:
+        sums = MODEL.sums(cases.where(F.col("lookback") > 0), [])
+        fitted = materialize(sums.select(MODEL.coefficients(PRIOR_ROWS).alias("coefficients")))
+        yield attach_scalars(cases, fitted).withColumn("forecast", _forecast())
 
 
 def global_forecast(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
     """Forecast the last 13 weeks of every established series with one model for all."""
-    held_out = _forecast_all_cases(sales, features, stores).where(F.col("lookback") == 0)
-    return held_out.select(*GRAIN, "actual_sales", "forecast")
+    with _forecast_all_cases(sales, features, stores) as cases:
+        held_out = cases.where(F.col("lookback") == 0)
+        return stage(held_out.select(*GRAIN, "actual_sales", "forecast"), "forecasts")
 
 
 def upper_forecast(
@@ -56,11 +69,16 @@ def upper_forecast(
     The fewer those are, the more it leans on all errors, and those on the normal distribution.
     """
     noise_band = F.floor(F.log2(F.try_divide("spread", "scale")))
-    cases = _forecast_all_cases(sales, features, stores).withColumn("noise_band", noise_band)
     error = F.try_divide(F.col("actual_sales") - F.col("forecast"), F.col("spread"))
+    with _forecast_all_cases(sales, features, stores) as cases:
+        banded, lookback = cases.withColumn("noise_band", noise_band), F.col("lookback")
+        earlier = banded.where(lookback > 0).select("noise_band", error.alias("error"))
+        errors = stage(earlier, "forecast-errors")
+        figures = ("actual_sales", "forecast", "spread", "noise_band")
+        held_out = stage(banded.where(lookback == 0).select(*GRAIN, *figures), "forecasts")
 
     def multiples(keys: list[str], prior: float) -> DataFrame:
-        found = exact_quantiles(cases.where(F.col("lookback") > 0), keys, error, {"q": probability})
+        found = exact_quantiles(errors, keys, "error", {"q": probability})
         blended = (F.col("n") * F.col("q") + PRIOR_ERRORS * prior) / (F.col("n") + PRIOR_ERRORS)
         return found.select(*keys, blended.alias("multiple")).dropna()
 
@@ -68,9 +86,8 @@ def upper_forecast(
     (pooled,) = multiples([], normal).first() or (normal,)
     learnt, multiple = multiples(["noise_band"], pooled), F.coalesce("multiple", F.lit(pooled))
     return (
-        cases.where(F.col("lookback") == 0)
         # A band is a binary exponent, of which a double has about two thousand.
-        .join(F.broadcast(learnt), "noise_band", "left")
+        held_out.join(F.broadcast(learnt), "noise_band", "left")
         .withColumn("upper_forecast", F.col("forecast") + multiple * F.col("spread"))
         .select(*GRAIN, "actual_sales", "upper_forecast")
     )

@@ -7,9 +7,11 @@ held-out ones. A case's features use sales up to its origin only, plus the holid
 that are planned for its week. So nothing leaks from the future.
 """
 
-from contextlib import ExitStack
+import math
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfpulse.columns import (
@@ -27,12 +29,14 @@ from shelfpulse.functions.dates import DAYS_PER_RETAIL_YEAR
 from shelfpulse.operators.merge import join_stores, select_features
 from shelfpulse.operators.rows import union_all, without_nulls
 from shelfpulse.operators.segmentation import MIN_WEEKS
-from shelfpulse.operators.series import pair_series, value_days_earlier
+from shelfpulse.operators.series import pair_series
 from shelfpulse.operators.skew import Part, shared_parts
-from shelfpulse.workspace import broadcast_if_small, cached, stage
+from shelfpulse.workspace import broadcast_within_limit, cached, materialize, stage
 
 HORIZON_DAYS = 91
 
+MAX_WEEKS_PER_YEAR = 53
+
 # The days after which a value counts half, for the three views of a series' level.
 HALF_LIVES = {"recent_level": 28, "level": 182, "lasting_level": 3650}
 
@@ -83,109 +87,174 @@ def forecast_cases(
     series' usual error, in money. A case's ``weight`` grows with the money that its series moves.
     ``labels`` has at most one row per pair, whose further columns the pair's cases get.
 
-    All inputs are shuffled once, by store. Only what the features are made from is staged: it
-    mostly repeats from row to row, and takes a fraction of their space.
+    Only what the features are made from is staged: it mostly repeats from row to row, and takes
+    a fraction of their space.
     """
+    with _case_inputs(sales, features, stores, last_origin, labels) as inputs:
+        staged = stage(inputs, "forecast-cases")
+    return _with_features(staged, [] if labels is None else labels.drop(*PAIR).columns)
+
 
-    def cases_of(part: Part, series: DataFrame, seasons: DataFrame) -> DataFrame:
-        levels = _levels(_with_season(_history(series, last_origin), seasons))
-        targets = _with_season(_targets(series, last_origin), seasons)
-        cases = part.join(targets, levels, [*PAIR, "lookback"], "inner")
+@contextmanager
+def open_forecast_cases(
+    sales: DataFrame, features: DataFrame, stores: DataFrame, last_origin: Column
+) -> Iterator[DataFrame]:
+    """The rows of :func:`forecast_cases`, made anew for each pass instead of being written.
+
+    Stage or materialize results before leaving.
+    """
+    with _case_inputs(sales, features, stores, last_origin, None) as inputs:
+        yield _with_features(inputs, [])
+
+
+@contextmanager
+def _case_inputs(
+    sales: DataFrame,
+    features: DataFrame,
+    stores: DataFrame,
+    last_origin: Column,
+    labels: DataFrame | None,
+) -> Iterator[DataFrame]:
+    """What each case's features are made from. Inputs are shuffled once, by store, and cached."""
+
+    def kept(df: DataFrame) -> DataFrame:
+        # Spark knows how a cache is partitioned only once it is filled.
+        caches.enter_context(cached(df)).count()
+        return df
+
+    def cases_of(part: Part, packed: DataFrame) -> DataFrame:
+        established = _origins(packed, last_origin).where(F.col("n_known") >= MIN_WEEKS)
+        origins = part.join(kept(_levels(established, seasons)), packed, PAIR, "inner")
         if labels is not None:
-            cases = part.join(cases, part.rows_of(labels), PAIR)
-        return part.join(cases, _plans(part, features, stores), STORE_WEEK)
+            origins = part.join(origins, part.rows_of(labels), PAIR)
+        plans = kept(_plans(part, features, stores))
+        return part.join(_targets(origins, seasons), plans, STORE_WEEK)
 
     parts = shared_parts(["store"], *(without_nulls(df, "store") for df in (sales, features)))
     with ExitStack() as caches:
         totals = (pair_series(part.rows_of(sales), in_place=not part.is_hot) for part in parts)
-        series = [caches.enter_context(cached(own)) for own in totals]
-        history = union_all(_history(own, last_origin) for own in series)
-        seasons = broadcast_if_small(_seasonal_indexes(history))
-        cases = union_all(cases_of(*own, seasons) for own in zip(parts, series, strict=True))
-        staged = stage(cases.drop("week_of_year", "n_weeks"), "forecast-cases")
-    return _with_features(staged, [] if labels is None else labels.drop(*PAIR).columns)
+        series = [kept(_packed(own)) for own in totals]
+        all_origins = union_all(_origins(own, last_origin) for own in series)
+        years = materialize(_seasonal_indexes(all_origins))
+        seasons = broadcast_within_limit(years, years.count() * MAX_WEEKS_PER_YEAR)
+        yield union_all(cases_of(*own) for own in zip(parts, series, strict=True))
 
 
-def _own_lookback(last_origin: Column) -> Column:
-    """The origin at which a value is forecast."""
-    quarters_back = F.floor(F.datediff(last_origin, WEEK) / HORIZON_DAYS) + 1
-    return (quarters_back * HORIZON_DAYS).cast("int")
+def _packed(series: DataFrame) -> DataFrame:
+    """One row per series, with its ``dates`` in order and their ``amounts``."""
+    # A series has one value per date, so the calendar bounds this list.
+    points = F.sort_array(F.collect_list(F.struct(WEEK, AMOUNT))).alias("points")
+    dates, amounts = (F.col("points")[name] for name in (WEEK, AMOUNT))
+    whole = series.groupBy(*PAIR).agg(points)
+    return whole.select(*PAIR, dates.alias("dates"), amounts.alias("amounts"))
 
 
-def _targets(series: DataFrame, last_origin: Column) -> DataFrame:
-    """Each value up to the end of the last horizon, with its origin and last year's value."""
-    return series.withColumns(
-        {
-            "last_year": value_days_earlier(AMOUNT, PAIR, DAYS_PER_RETAIL_YEAR),
-            "week_of_year": F.weekofyear(WEEK),
-            "lookback": _own_lookback(last_origin),
-        }
-    ).where(F.col("lookback") >= 0)
+def _origins(packed: DataFrame, last_origin: Column) -> DataFrame:
+    """Each series once for the last origin and for every earlier one that has a value to forecast.
+
+    At that origin its first ``n_known`` values are known, and the next ``n_targets`` are forecast.
+    """
 
+    def own_lookback(date: Column) -> Column:
+        quarters_back = F.floor(F.datediff(last_origin, date) / HORIZON_DAYS) + 1
+        return (quarters_back * HORIZON_DAYS).cast("int")
 
-def _history(series: DataFrame, last_origin: Column) -> DataFrame:
-    """Each value once for every origin at which it is known, with its ``age`` then."""
+    per_date = {"lookbacks": own_lookback, "weeks_of_year": F.weekofyear}
+    lookback, lookbacks = F.col("lookback"), F.col("lookbacks")
+    n_earlier = F.array_position(lookbacks, lookback).cast("int") - 1
     return (
-        _with_origins(series, last_origin)
-        .select(*GRAIN, AMOUNT, "week_of_year", F.inline("origins"))
-        .withColumn("age", F.datediff(last_origin, WEEK) - F.col("lookback"))
-        .where(F.col("age") >= 0)
+        packed.withColumns({name: F.transform("dates", of) for name, of in per_date.items()})
+        .withColumn("past", F.filter(lookbacks, lambda own: own > 0))
+        .withColumn("lookback", F.explode(F.array_union("past", F.array(F.lit(0)))))
+        .select(
+            *packed.columns,
+            "weeks_of_year",
+            lookback,
+            F.date_sub(last_origin, lookback).alias("origin"),
+            F.when(lookback > 0, n_earlier).otherwise(F.size("past")).alias("n_known"),
+            (F.size(lookbacks) - F.size(F.array_remove(lookbacks, lookback))).alias("n_targets"),
+        )
     )
 
 
-def _with_season(values: DataFrame, seasons: DataFrame) -> DataFrame:
-    joined = values.join(seasons, ["lookback", "dept", "week_of_year"], "left")
-    return joined.fillna({"season": 1.0, "n_seasonal": 0})
+def _history(origins: DataFrame) -> DataFrame:
+    """Each value once for every origin at which it is known, with its ``age`` then."""
+    known, place = F.slice("amounts", 1, F.col("n_known")), F.col("place")
+    return origins.select("*", F.posexplode(known).alias("place", AMOUNT)).withColumns(
+        {
+            "age": F.datediff("origin", F.get("dates", place)),
+            "week_of_year": F.get("weeks_of_year", place),
+        }
+    )
 
 
-def _with_origins(series: DataFrame, last_origin: Column) -> DataFrame:
-    """Add, for each origin of the series, its mean up to that origin."""
-    whole, is_past = Window.partitionBy(*PAIR), F.col("lookback") > 0
-    earlier = whole.orderBy(F.desc("lookback")).rangeBetween(Window.unboundedPreceding, -1)
-    past_origins = F.collect_set(F.when(is_past, F.struct("lookback", "mean"))).over(whole)
-    last_mean = F.avg(F.when(is_past, F.col(AMOUNT))).over(whole)
-    last = F.struct(F.lit(0).alias("lookback"), last_mean.alias("mean"))
+def _targets(origins: DataFrame, seasons: DataFrame) -> DataFrame:
+    """The values that are forecast at each origin, with their season and last year's value."""
+    ahead = (F.slice(name, F.col("n_known") + 1, "n_targets") for name in ("dates", "amounts"))
+    values = origins.join(seasons, ["lookback", "dept"], "left").select(
+        "*", F.inline(F.arrays_zip(*ahead)).alias(WEEK, AMOUNT)
+    )
+    year_ago = F.array_position("dates", F.date_sub(WEEK, DAYS_PER_RETAIL_YEAR)).cast("int") - 1
     return (
-        series.withColumn("lookback", _own_lookback(last_origin))
-        .withColumn("mean", F.avg(AMOUNT).over(earlier))
-        .select(
-            *series.columns,
-            F.weekofyear(WEEK).alias("week_of_year"),
-            F.concat(past_origins, F.array(last)).alias("origins"),
-        )
+        _with_season(values.withColumn("week_of_year", F.weekofyear(WEEK)))
+        .withColumn("last_year", F.get("amounts", year_ago))
+        .drop("dates", "amounts", "n_known", "n_targets")
     )
 
 
-def _seasonal_indexes(history: DataFrame) -> DataFrame:
-    """How each department's series sell in each week of the year, relative to their means."""
+def _with_season(values: DataFrame) -> DataFrame:
+    """Replace the ``seasons`` of the whole year by that of the value's week."""
+    own, unseen = F.get("seasons", F.col("week_of_year") - 1), {"season": 1.0, "n_seasonal": 0}
+    found = values.withColumns({name: own[name] for name in unseen})
+    return found.fillna(unseen).drop("seasons", "week_of_year")
+
+
+def _seasonal_indexes(origins: DataFrame) -> DataFrame:
+    """How each department's series sell in each week of the year, relative to their means.
+
+    An origin and department has one row, whose ``seasons`` list the weeks in order.
+    """
+    total = F.aggregate(F.slice("amounts", 1, F.col("n_known")), F.lit(0.0), lambda a, b: a + b)
+    selling = origins.withColumn("mean", F.try_divide(total, "n_known")).where(F.col("mean") > 0)
     n_values = F.count("*")
     observed = F.sum(F.greatest(AMOUNT, F.lit(0.0))) / F.sum("mean")
     index = (observed * n_values + SEASON_PRIOR_VALUES) / (n_values + SEASON_PRIOR_VALUES)
-    selling = history.where(F.col("mean") > 0)
-    weeks = selling.groupBy("lookback", "dept", "week_of_year")
-    return weeks.agg(index.alias("season"), n_values.alias("n_seasonal"))
+    weeks = F.sequence(F.lit(1), F.lit(MAX_WEEKS_PER_YEAR))
+    in_order = F.transform(weeks, lambda week: F.try_element_at("by_week", week))
+    return (
+        _history(selling)
+        .groupBy("lookback", "dept", "week_of_year")
+        .agg(F.struct(index.alias("season"), n_values.alias("n_seasonal")).alias("index"))
+        .groupBy("lookback", "dept")
+        .agg(F.map_from_entries(F.collect_list(F.struct("week_of_year", "index"))).alias("by_week"))
+        .select("lookback", "dept", in_order.alias("seasons"))
+    )
 
 
-def _levels(history: DataFrame) -> DataFrame:
+def _levels(origins: DataFrame, seasons: DataFrame) -> DataFrame:
     """Each series' levels without the season, its scale, and its noise around the level."""
     amount, season = F.col(AMOUNT), F.col("season")
+    # The floor keeps a series that ended long ago from fading to nothing.
+    fades = {
+        f"{level}_fade": F.exp(math.log(0.5) * F.least(F.col("age") / days, F.lit(500.0)))
+        for level, days in HALF_LIVES.items()
+    }
 
     def faded_sum(term: Column, level: str = "level") -> Column:
-        # The floor keeps a series that ended long ago from fading to nothing.
-        return F.sum(term * F.pow(0.5, F.least(F.col("age") / HALF_LIVES[level], F.lit(500.0))))
+        return F.sum(term * F.col(f"{level}_fade"))
 
     levels = {name: faded_sum(amount, name) / faded_sum(season, name) for name in HALF_LIVES}
     season_squares = faded_sum(season * season)
     unexplained = faded_sum(amount * amount) - faded_sum(amount * season) ** 2 / season_squares
     return (
-        history.groupBy("lookback", *PAIR)
+        _with_season(_history(origins.join(seasons, ["lookback", "dept"], "left")))
+        .withColumns(fades)
+        .groupBy("lookback", *PAIR, "n_known", "n_targets")
         .agg(
-            F.count("*").alias("n_weeks"),
             F.avg(F.abs(amount)).alias("scale"),
             F.sqrt(F.greatest(unexplained, F.lit(0.0)) / season_squares).alias("noise"),
             *(level.alias(name) for name, level in levels.items()),
         )
-        .where(F.col("n_weeks") >= MIN_WEEKS)
     )
 
 

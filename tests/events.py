@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class Work(NamedTuple):
-    """Rows that tasks read from files and wrote to shuffles, and the most one task got or sent."""
+    """Rows that tasks read and shuffled, the most one task got or sent, and bytes of new files."""
 
     rows_read: int
     rows_shuffled: int
     largest_task: int
     largest_sender: int
+    bytes_written: int
 
 
 def log_settings(folder: Path) -> dict[str, str]:
@@ -63,4 +64,5 @@ def measure(spark: SparkSession, build: Callable[[], DataFrame]) -> Work:
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
         max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        sum(task["Output Metrics"]["Bytes Written"] for task in tasks),
     )

@@ -15,7 +15,7 @@ from shelfpulse.limits import (
     MAX_TASK_ROWS,
     MIN_SCAN_TASKS,
 )
-from shelfpulse.models.forecast_cases import cut_off, forecast_cases
+from shelfpulse.models.forecast_cases import cut_off, forecast_cases, open_forecast_cases
 from shelfpulse.operators import skew
 from shelfpulse.sources.tables import read_in_splits, read_merge_inputs, read_raw, table_path
 from tests.comparison import assert_same_rows
@@ -151,6 +151,26 @@ def test_reading_in_splits_changes_neither_the_rows_nor_the_session(spark, long_
     assert split.exceptAll(plain).isEmpty() and plain.exceptAll(split).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("name", "most_bytes"),
+    [
+        ("upper_demand_forecast", 12),
+    ],
+)
+def test_training_cases_are_not_written(spark, chain_dir, name, most_bytes):
+    session = session_with(spark, {})
+    work = measure(session, lambda: QUERIES[name](session, chain_dir))
+    # A ninth of the values is held out. The upper forecast adds a double for each earlier error.
+    assert work.bytes_written / N_SALES < most_bytes
+
+
+def test_open_cases_equal_the_staged_ones(either_session, spark, dirty_dir):
+    plain, own = (read_merge_inputs(session, dirty_dir) for session in (spark, either_session))
+    staged = forecast_cases(*plain, cut_off(plain.sales))
+    with open_forecast_cases(*own, cut_off(own.sales)) as cases:
+        assert_same_rows(cases, staged)
+
+
 def test_a_hot_store_has_the_same_forecast_cases(spark, dirty_dir):
     def cases(limit, n_parts):
         session = session_with(spark, {MAX_GROUP_ROWS: limit})
