@@ -155,6 +155,7 @@ def test_reading_in_splits_changes_neither_the_rows_nor_the_session(spark, long_
     ("name", "most_bytes"),
     [
         ("upper_demand_forecast", 12),
+        ("global_demand_forecast", 3),
     ],
 )
 def test_training_cases_are_not_written(spark, chain_dir, name, most_bytes):
