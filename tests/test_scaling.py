@@ -156,6 +156,7 @@ def test_reading_in_splits_changes_neither_the_rows_nor_the_session(spark, long_
     [
         ("upper_demand_forecast", 12),
         ("global_demand_forecast", 3),
+        ("global_forecast_errors", 3),
     ],
 )
 def test_training_cases_are_not_written(spark, chain_dir, name, most_bytes):
